@@ -1,0 +1,31 @@
+"""Joining a dimension onto facts in which a single key may hold a large share of all rows."""
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SALTS = 32
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def lookup_join(facts: DataFrame, table: DataFrame, table_bytes: int, on: Column, how: str) -> DataFrame:
+    """Join ``table``, measured to be at most ``table_bytes`` large, onto ``facts``.
+
+    A table within the session's broadcast limit is broadcast, and the facts do not move. A larger one is
+    shuffled in ``SALTS`` copies, and each input partition of the facts goes to one copy. That spreads a hot
+    key even if its rows are identical, and a retried task picks the same copy again.
+
+    The two sides must not share column names.
+    """
+    if table_bytes <= broadcast_limit(facts.sparkSession):
+        return facts.join(F.broadcast(table), on, how)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = table.withColumn("_copy", F.expr(f"explode(sequence(0, {SALTS - 1}))")).hint("merge")
+    return salted.join(copies, on & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
