@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,7 +70,7 @@ def _meter(spark: SparkSession, options: argparse.Namespace) -> None:
                 raise
             logger.exception("the cycle failed and will be tried again")
             wake_up = _now() + RETRY_AFTER
-        time.sleep(max((wake_up - _now()).total_seconds(), 0))
+        sleep(max((wake_up - _now()).total_seconds(), 0))
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The first character of an address's bits, which keeps the two families apart.
+IPV4_TAG, IPV6_TAG = "1", "0"
+
 # The address grammar of RFC 3986, section 3.2.2.
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _GROUP = "[0-9A-Fa-f]{1,4}"
@@ -32,32 +35,27 @@ def is_address(text: str) -> Column:
 
 
 def with_address_bits(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``address_bits``: ``4`` and 32 bits, or ``6`` and 128 bits; null if the text is no address.
+    """Add ``address_bits``: the family's tag and then 32 or 128 bits; null if the text is no address.
 
     The steps are separate columns because each is used several times by the next.
     """
-    octets = [f"bigint(substring_index(substring_index(_dotted, '.', {n}), '.', -1))" for n in (1, 2, 3, 4)]
-    number = " + ".join(f"shiftleft({octet}, {24 - 8 * n})" for n, octet in enumerate(octets))
-    undotted = """
-        coalesce(left(_ipv6, length(_ipv6) - length(_dotted))
-                 || hex(shiftright(_number, 16)) || ':' || hex(_number & 65535), _ipv6)
-    """
+    tail = f"substring_index({text}, ':', -1)"
+    shifts = (24, 16, 8, 0)
+    number = " | ".join(f"shiftleft(try_cast(_octets[{n}] AS bigint), {shift})" for n, shift in enumerate(shifts))
+    # Dotted text is valid exactly if its number is written the same way, which is cheaper than a pattern.
+    spelled = f"concat_ws('.', {', '.join(f'shiftright(_number, {shift}) & 255' for shift in shifts)})"
+    ipv4_bits = f"if({text} = {spelled}, bin(_number | shiftleft({IPV4_TAG}L, 32)), NULL)"
+
+    as_groups = "hex(shiftright(_number, 16)) || ':' || hex(_number & 65535)"
+    undotted = f"coalesce(left({text}, length({text}) - length({tail})) || {as_groups}, {text})"
     expanded = f"replace(_ipv6, '::', ':' || repeat('0:', 8 - regexp_count(_ipv6, '{_GROUP}')))"
-    padded = f"regexp_replace({expanded}, ':*({_GROUP}):*', '000$1:')"
-    halves = [f"lpad(conv(substr(_ipv6, {start}, 16), 16, 2), 64, '0')" for start in (1, 17)]
-    dotted = f"""
-        CASE WHEN contains(_ipv6, '.') THEN substring_index(_ipv6, ':', -1)
-             WHEN {_matches(text, _IPV4)} THEN {text} END
-    """
+    halves = [" || ".join(f"lpad(_groups[{n}], 4, '0')" for n in half) for half in (range(4), range(4, 8))]
+    ipv6_bits = " || ".join([f"'{IPV6_TAG}'", *(f"lpad(conv({half}, 16, 2), 64, '0')" for half in halves)])
     return (
-        rows.withColumn("_ipv6", F.expr(f"if(contains({text}, ':') AND {_matches(text, _IPV6)}, {text}, NULL)"))
-        .withColumn("_dotted", F.expr(dotted))
-        .withColumn("_number", F.expr(number))
-        .withColumn("_ipv6", F.expr(undotted))
-        .withColumn("_ipv6", F.expr(f"regexp_replace({padded}, '0*([^:]{{4}}):', '$1')"))
-        .withColumn(
-            "address_bits",
-            F.expr(f"coalesce('6' || {' || '.join(halves)}, '4' || lpad(bin(_number), 32, '0'))"),
-        )
-        .drop("_ipv6", "_dotted", "_number")
+        rows.withColumn("_octets", F.expr(rf"split({tail}, r'\.')"))
+        .withColumn("_number", F.expr(f"if(size(_octets) = 4, {number}, NULL)"))
+        .withColumn("_ipv6", F.expr(f"if(contains({text}, ':') AND {_matches(text, _IPV6)}, {undotted}, NULL)"))
+        .withColumn("_groups", F.expr(f"split(btrim({expanded}, ':'), ':')"))
+        .withColumn("address_bits", F.expr(f"if(_groups IS NULL, {ipv4_bits}, {ipv6_bits})"))
+        .drop("_octets", "_number", "_ipv6", "_groups")
     )

@@ -5,11 +5,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bucketmeter.functions.addresses import with_address_bits
+from bucketmeter.functions.addresses import IPV4_TAG, IPV6_TAG, with_address_bits
 from bucketmeter.functions.requests import is_direct
 from bucketmeter.operators.lookup import lookup_join
 
-_FAMILY_BITS = {"4": 32, "6": 128}
+_FAMILY_BITS = {IPV4_TAG: 32, IPV6_TAG: 128}
 _COPIES_PER_RANGE = 4
 _SPARE_COPIES = 1024
 _BYTES_PER_COPY = 512
@@ -27,9 +27,9 @@ class NetworkRanges:
         self._ranges = ranges.selectExpr(
             "region",
             "substring_index(cidr, '/', 1) AS network",
-            "if(contains(cidr, ':'), '6', '4') AS family",
+            f"if(contains(cidr, ':'), '{IPV6_TAG}', '{IPV4_TAG}') AS family",
             r"try_cast(regexp_extract(cidr, r'\A[^/]+/([0-9]+)\z', 1) AS int) AS length",
-        ).where(f"length <= if(family = '4', {_FAMILY_BITS['4']}, {_FAMILY_BITS['6']})")
+        ).where(f"length <= if(family = '{IPV4_TAG}', {_FAMILY_BITS[IPV4_TAG]}, {_FAMILY_BITS[IPV6_TAG]})")
 
     @cached_property
     def _histogram(self) -> dict[str, dict[int, int]]:
@@ -50,7 +50,7 @@ class NetworkRanges:
         return _BYTES_PER_COPY * sum(self._copies(family, self._width(family)) for family in _FAMILY_BITS)
 
     def _block_length(self, bits: str) -> str:
-        return f"if(startswith({bits}, '4'), {self._width('4') + 1}, {self._width('6') + 1})"
+        return f"if(startswith({bits}, '{IPV4_TAG}'), {self._width(IPV4_TAG) + 1}, {self._width(IPV6_TAG) + 1})"
 
     def _in_block(self, condition: str) -> Column:
         return F.expr(f"_block = left(address_bits, {self._block_length('address_bits')}) AND {condition}")

@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 Keep = Literal["first", "latest"]
 
+_PUBLISH_ORDER = ("published_at", "message_id")
 
-def chosen_values(columns: list[str], keep: Keep) -> list[Column]:
-    """Aggregates: each column's value in the group's first or latest message, in publish order."""
-    pick = {"first": "min_by", "latest": "max_by"}[keep]
-    return [F.expr(f"{pick}(`{name}`, struct(published_at, message_id)) AS `{name}`") for name in columns]
 
-
-def merge_replays(messages: DataFrame, keep: Keep = "first") -> DataFrame:
-    """One row per ``uuid``: its first or its latest message by ``published_at``, then ``message_id``.
+def merge_replays(messages: DataFrame, keep: Keep = "first", **summaries: Column) -> DataFrame:
+    """One row per ``uuid``: its first or latest message in publish order, and any aggregates in ``summaries``.
 
     This is an aggregate, not a window, so an id that was replayed without end collapses before the shuffle.
     """
-    return messages.groupBy("uuid").agg(*chosen_values([name for name in messages.columns if name != "uuid"], keep))
+    if keep not in ("first", "latest"):
+        raise ValueError(f"keep the 'first' or the 'latest' message, not {keep!r}")
+    columns = [name for name in messages.columns if name not in summaries]
+    values = [name for name in columns if name not in ("uuid", *_PUBLISH_ORDER)]
+    pick = F.min if keep == "first" else F.max
+    aggregates = {"chosen": pick(F.struct(*_PUBLISH_ORDER, *values))} | summaries
+    return (
+        messages.groupBy("uuid")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .selectExpr(*(name if name == "uuid" else f"chosen.{name}" for name in columns), *summaries)
+    )
 
 
 def standing(messages: DataFrame) -> DataFrame:

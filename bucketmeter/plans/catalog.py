@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from bucketmeter.plans import billing, insights, ledger, logs, storage, traffic
+from bucketmeter.plans import billing, insights, ledger, logs, steps, storage, traffic
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (billing, ledger, storage, traffic, logs, insights)
+    for module in (billing, ledger, storage, traffic, logs, insights, steps)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -109,13 +109,22 @@ def log_silences(logs: DataFrame, longer_than: Length = "30m") -> DataFrame:
 def deduplicate(logs: DataFrame) -> DataFrame:
     """One row per distinct log record, with its earliest delivery and its number of ``copies``.
 
-    Rows without any field, left by malformed lines, are dropped.
+    Rows without any field, left by malformed lines, are dropped. Delivery time and folder are compared as
+    one number, because the minimum of a struct would make Spark sort the whole log instead of hashing it.
     """
+    days, first_day = 10**7, "DATE '0001-01-01'"
+    delivery = f"CAST(unix_micros(delivered_at) AS decimal(19)) * {days} + datediff(log_date, {first_day})"
     return (
         logs.dropna("all", subset=list(LOG_FIELDS))
-        .groupBy(*LOG_FIELDS)
-        .agg(F.expr("min(struct(delivered_at, log_date)) AS earliest"), F.expr("count(*) AS copies"))
-        .select(*LOG_FIELDS, "earliest.log_date", "earliest.delivered_at", "copies")
+        .groupBy(F.struct(*LOG_FIELDS).alias("record"))
+        .agg(F.expr(f"min({delivery}) AS earliest"), F.expr("count(*) AS copies"))
+        .withColumn("day", F.expr(f"int(pmod(earliest, {days}))"))
+        .selectExpr(
+            "record.*",
+            f"date_add({first_day}, day) AS log_date",
+            f"timestamp_micros((earliest - day) div {days}) AS delivered_at",
+            "copies",
+        )
     )
 
 

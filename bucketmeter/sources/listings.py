@@ -59,6 +59,8 @@ def read_object_inventory(spark: SparkSession, path: str, file_format: str = "js
         objects = spark.read.schema(OBJECTS).parquet(path)
     elif file_format == "csv":
         objects = spark.read.options(**CSV_OPTIONS).csv(path, OBJECTS, mode="FAILFAST", enforceSchema=False)
+        # CSV cannot tell an empty key from a missing one, and every row of an export is an object.
+        objects = objects.fillna({"key": ""})
     else:
         responses = spark.read.json(path, LISTING_RESPONSE, mode="FAILFAST")
         entries = F.col("Contents").cast(ArrayType(LISTING_ENTRY))

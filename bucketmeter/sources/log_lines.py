@@ -1,38 +1,50 @@
-"""Cutting the lines of a server access log into typed fields."""
+"""Cutting the lines of a server access log into typed fields.
+
+Fields are separated by one space. Most are bare runs of non-space characters; the time stands in brackets,
+and three fields are quoted or ``-``. The last field is optional, and anything after it is ignored.
+"""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketmeter.schemas import LOG_FIELDS, LOG_RECORD, LONG
 
-# The grammar of a line. Fields are separated by one space and are runs of non-space characters, except
-# for the time in brackets and the quoted fields. The last field is optional and later ones are ignored.
-_BARE = "[^ ]*+"
-_QUOTED = '"[^"]*+"|-'
-_BRACKETED = r"[^\]]*+"
-_QUOTED_FIELDS = ("request_uri", "referrer", "useragent")
-_TIME_FIELD = "requestdatetime"
-_OPTIONAL_FIELD = LOG_FIELDS[-1]
-
-
-def _line_pattern(captured: Sequence[str]) -> str:
-    def group(field: str, token: str) -> str:
-        return f"({token})" if field in captured else f"(?:{token})"
-
-    def required(field: str) -> str:
-        if field == _TIME_FIELD:
-            return rf"\[{group(field, _BRACKETED)}\]"
-        return group(field, _QUOTED if field in _QUOTED_FIELDS else _BARE)
+# The fields that may hold spaces, each with the token that the unread ``_rest`` of a line must start with.
+_QUOTED = """if(startswith(_rest, '"'), substring_index(_rest, '"', 2) || '"', '-')"""
+_BRACKETED = "if(startswith(_rest, '['), substring_index(_rest, ']', 1) || ']', NULL)"
+_ENCLOSED = {"requestdatetime": _BRACKETED, "request_uri": _QUOTED, "referrer": _QUOTED, "useragent": _QUOTED}
+_LAST_REQUIRED = LOG_FIELDS[-2]
 
-    # The optional field is captured with its leading space, which tells an empty value from a missing one.
-    return r"(?s)\A" + " ".join(map(required, LOG_FIELDS[:-1])) + group(_OPTIONAL_FIELD, f" {_BARE}") + "?.*"
 
+def tokenize(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """Add ``is_valid`` and the text of the wanted ``fields`` of each ``line``, all null if it is malformed.
 
-def is_well_formed(line: str = "line") -> Column:
-    """The line follows the log's grammar."""
-    return F.col(line).rlike(_line_pattern(()))
+    A line is consumed from left to right by plain splits, which is much faster than one regular
+    expression. The tokens are handed on through ``inline`` so that Catalyst does not copy the whole chain
+    into later filters.
+    """
+    rows, rest, tokens = lines, "line", {}
+    for enclosed, run in groupby(LOG_FIELDS, key=lambda field: field if field in _ENCLOSED else None):
+        names = list(run)
+        column = f"_{names[0]}"
+        if enclosed:
+            rows = rows.withColumn("_rest", F.expr(rest)).withColumn(column, F.expr(_ENCLOSED[enclosed]))
+            tokens[enclosed] = column
+            # Cutting bytes is a plain copy, whereas cutting text would count the characters of the whole rest.
+            after = f"string(substr(binary(_rest), octet_length({column}) + 2))"
+            rest = f"if(startswith(_rest, {column} || ' '), {after}, NULL)"
+        else:
+            rows = rows.withColumn(column, F.expr(f"split({rest}, ' ', {len(names) + 1})"))
+            tokens |= {name: f"get({column}, {position})" for position, name in enumerate(names)}
+            rest = f"get({column}, {len(names)})"
+    tokens["requestdatetime"] = "substr(_requestdatetime, 2, length(_requestdatetime) - 2)"
+
+    record = ", ".join([*(f"{tokens[name]} AS {name}" for name in LOG_FIELDS if name in fields), "true AS is_valid"])
+    if_valid = f"inline_outer(if({tokens[_LAST_REQUIRED]} IS NOT NULL, array(struct({record})), NULL))"
+    return rows.selectExpr(if_valid, *(f"`{name}`" for name in lines.columns)).fillna({"is_valid": False})
 
 
 def as_integer(token: str) -> Column:
@@ -40,25 +52,6 @@ def as_integer(token: str) -> Column:
     return F.expr(rf"if({token} RLIKE r'\A[+-]?[0-9]+\z', try_cast({token} AS bigint), NULL)")
 
 
-def tokenize(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
-    """Add ``is_valid`` and the text of the wanted ``fields`` of each ``line``, all null if it is malformed.
-
-    A line is matched once: it is rewritten as its wanted tokens, one per row of text, and split. The
-    one-element ``explode`` keeps Catalyst from copying that match into later filters.
-    """
-    wanted = sorted(set(fields), key=LOG_FIELDS.index)
-    rewritten = F.regexp_replace("line", _line_pattern(wanted), "".join(f"${n + 1}\n" for n in range(len(wanted))))
-    tokens = {field: f"_tokens[{n}]" for n, field in enumerate(wanted)}
-    if _OPTIONAL_FIELD in tokens:
-        tokens[_OPTIONAL_FIELD] = f"substr(nullif({tokens[_OPTIONAL_FIELD]}, ''), 2)"
-    valid = f"size(_tokens) <=> {len(wanted) + 1}"
-    return lines.withColumn("_tokens", F.explode(F.array(F.split(rewritten, "\n")))).selectExpr(
-        *(f"if({valid}, {token}, NULL) AS {field}" for field, token in tokens.items()),
-        "* EXCEPT (_tokens)",
-        f"{valid} AS is_valid",
-    )
-
-
 def parse_access_logs(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
     """Replace the ``line`` column by typed log ``fields`` and ``is_valid``. No line makes this fail.
 

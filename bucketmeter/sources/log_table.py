@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bucketmeter.filesystem import Folder
 from bucketmeter.functions.times import log_time_sql
 from bucketmeter.schemas import LOG_TABLE
 from bucketmeter.sources.log_folders import day_folders, scan_log_days
@@ -18,16 +19,24 @@ def register_log_table(
 ) -> bool:
     """Parse the folders under ``root`` into a Parquet table at ``location``, partitioned by ``log_date``.
 
-    Every line gives a row, with null fields if it is malformed. An existing table is left untouched.
+    Every line gives a row, with null fields if it is malformed. An existing table is left untouched, and a
+    finished copy that the catalog does not know, as in a new session, is declared without writing it again.
 
     Returns:
-        Whether the table was created.
+        Whether the table was missing.
     """
-    if spark.catalog.tableExists(name):
+    table = _identifier(name)
+    if spark.catalog.tableExists(table):
         return False
-    rows = parse_access_logs(scan_log_days(spark, root, first_day)).select(*LOG_TABLE.names)
-    # An input file holds a single day, so the rows need no shuffle to be written by day.
-    rows.write.saveAsTable(name, format="parquet", mode="errorifexists", partitionBy="log_date", path=location)
+    if not Folder(spark, location).exists("_SUCCESS"):
+        rows = parse_access_logs(scan_log_days(spark, root, first_day)).select(*LOG_TABLE.names)
+        # An input file holds a single day, so the rows need no shuffle to be written by day.
+        rows.write.parquet(location, partitionBy="log_date")
+    spark.sql(f"""
+        CREATE TABLE {table} ({LOG_TABLE.toDDL()})
+        USING parquet PARTITIONED BY (log_date) LOCATION {_quoted(location)}
+    """)
+    spark.catalog.recoverPartitions(table)
     return True
 
 

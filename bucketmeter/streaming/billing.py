@@ -77,7 +77,9 @@ class LateCorrections:
 
     def start(self, logs: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Consume a stream of log records."""
-        return options.start(logs.sparkSession, logs.writeStream.foreachBatch(self.process), "corrections")
+        # Spark cannot prune columns across foreachBatch, so the unused ones are dropped here.
+        needed = logs.select(*BILLED_FIELDS, "log_date", "delivered_at")
+        return options.start(logs.sparkSession, needed.writeStream.foreachBatch(self.process), "corrections")
 
     def published(self) -> DataFrame:
         """Every publication so far, with its ``revision`` and ``cycle_time``."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bucketmeter.functions.quantities import total
 from bucketmeter.operators.intervals import with_request_time
 from bucketmeter.schemas import LOG_TABLE, RAW_LOGS
-from bucketmeter.sources.log_lines import is_well_formed, parse_access_logs
+from bucketmeter.sources.log_lines import parse_access_logs, tokenize
 from bucketmeter.streaming.runtime import StreamOptions
 
 
@@ -20,9 +20,10 @@ def stream_log_ingest(
     shuffles nor keeps state.
     """
     records = parse_access_logs(lines).where("is_valid").select(*LOG_TABLE.names)
+    malformed = tokenize(lines, fields=()).where("NOT is_valid").drop("is_valid")
     writers = {
         "table": records.writeStream.partitionBy("log_date").option("path", table_path),
-        "quarantine": lines.where(~is_well_formed()).writeStream.option("path", quarantine_path),
+        "quarantine": malformed.writeStream.option("path", quarantine_path),
     }
     return [options.start(lines.sparkSession, writer.format("parquet"), name) for name, writer in writers.items()]
 

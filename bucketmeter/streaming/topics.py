@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType
 from bucketmeter.functions.quantities import exact
 from bucketmeter.functions.times import iso_date, iso_month
 from bucketmeter.metering.ledger import Ledger
-from bucketmeter.operators.replays import chosen_values
+from bucketmeter.operators.replays import merge_replays
 from bucketmeter.schemas import DOUBLE, EVENTS, LONG, TEXT, struct_of
 from bucketmeter.sinks.versioned import VersionedTable
 from bucketmeter.streaming.runtime import StreamOptions
@@ -52,10 +52,9 @@ class MonthlyTotals:
         days = self._latest.partitions_of(events)
         if not days:
             return
-        values = [name for name in EVENTS.ledger_schema.names if name != "uuid"]
-        is_replayed = F.expr("bool_or(is_replayed) OR min(message_id) != max(message_id) AS is_replayed")
+        is_replayed = F.expr("bool_or(is_replayed) OR min(message_id) != max(message_id)")
         messages = self._latest.read(days).unionByName(events.withColumn("is_replayed", F.lit(False)))
-        self._latest.replace(messages.groupBy("uuid").agg(*chosen_values(values, "latest"), is_replayed))
+        self._latest.replace(merge_replays(messages, "latest", is_replayed=is_replayed))
 
         months = {day[:7] for day in days}
         self._totals.replace(
