@@ -1,47 +1,45 @@
-"""The command line: ``meter`` runs the metering service, ``job`` one of the ready-made jobs."""
+"""The command line: ``meter`` runs the metering service, ``job`` a ready-made job and ``stream`` a stream."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime, timedelta
-from time import sleep
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from bucketmeter.metering.cycles import Cycles
-from bucketmeter.metering.runs import Locations, Status, run_metering
-from bucketmeter.periods import Intervals, next_due_time, parse_interval, utc
-from bucketmeter.plans.catalog import JOBS
+from bucketmeter.metering.runs import Locations, Status
+from bucketmeter.metering.service import run_cycle, serve
+from bucketmeter.periods import parse_interval, utc
+from bucketmeter.plans.catalog import JOBS, STREAMS
 from bucketmeter.session import build_session, scratch_path
 from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks.targets import TARGET_FORMATS
 from bucketmeter.sources.listings import LISTING_FORMATS
+from bucketmeter.streaming.runtime import StreamOptions, await_all
 
 logger = logging.getLogger(__name__)
 
-RETRY_AFTER = timedelta(minutes=10)
-
 _LOG_LEVELS = (logging.WARNING, logging.INFO, logging.DEBUG)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its status: 0 on success, 1 after a temporary and 2 after a permanent failure.
 
-    Options are checked before a session is started or anything is written.
+    Options are checked before anything is written.
     """
     try:
         options = _parser().parse_args(argv)
     except SystemExit as stop:
         return stop.code
     logging.getLogger("bucketmeter").setLevel(_LOG_LEVELS[min(options.verbose, len(_LOG_LEVELS) - 1)])
-    return int(_attempt(lambda: options.run(spark or build_session(), options)))
-
-
-def _attempt(work: Callable[[], object]) -> Status:
     try:
-        work()
+        options.run(spark or build_session(), options)
+    except KeyboardInterrupt:
+        logger.info("stopped on request")
     except Exception as error:
         logger.exception("the run failed")
         return Status.of(error)
@@ -49,53 +47,43 @@ def _attempt(work: Callable[[], object]) -> Status:
 
 
 def _meter(spark: SparkSession, options: argparse.Namespace) -> None:
-    locations, settings = _from_options(Locations, options), _from_options(Settings, options)
     if options.clock and not options.once:
         raise ValueError("--clock needs --once")
+    locations, settings = _from_options(Locations, options), _from_options(Settings, options)
     cycles = Cycles(spark, options.progress or scratch_path(spark, "progress"), options.interval, options.backfill)
+    if options.once:
+        run_cycle(spark, cycles, locations, settings, options.clock)
+    else:
+        serve(spark, cycles, locations, settings)
 
-    def bill(due: Intervals, clock: datetime) -> None:
-        run_metering(spark, locations, due.start, clock, due.length, settings)
 
-    if options.once:
-        cycles.run(options.clock or _now(), bill)
-        return
-    while True:
-        clock = _now()
-        try:
-            cycles.run(clock, bill)
-            wake_up = next_due_time(clock, cycles.interval)
-        except Exception as error:
-            if Status.of(error) is Status.PERMANENT_FAILURE:
-                raise
-            logger.exception("the cycle failed and will be tried again")
-            wake_up = _now() + RETRY_AFTER
-        sleep(max((wake_up - _now()).total_seconds(), 0))
-
-
-def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
-    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _job_options(job)}
-    if "settings" in inspect.signature(job).parameters:
-        arguments["settings"] = _from_options(Settings, options)
-    result = job(spark, options.data, **arguments)
+def _job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    result = job(spark, options.data, **_arguments(job, options))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
-def _now() -> datetime:
-    return datetime.now(UTC)
+def _stream(stream: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    how = _from_options(StreamOptions, options)
+    await_all(stream(spark, options.data, options.target, how, **_arguments(stream, options)))
 
 
 def _from_options[T](kind: type[T], options: argparse.Namespace) -> T:
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
-def _job_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    parameters = inspect.signature(job).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "settings")]
+def _defaults(function: Callable) -> dict[str, Any]:
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    return {
+        name: _from_options(Settings, options) if isinstance(default, Settings) else getattr(options, name)
+        for name, default in _defaults(function).items()
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,9 +91,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("-v", "--verbose", action="count", default=0, help="log more; may be repeated")
     commands = parser.add_subparsers(required=True)
     _add_meter_options(commands.add_parser("meter", help="bill closed intervals and sample storage"))
-    jobs = commands.add_parser("job", help="run a ready-made job").add_subparsers(dest="job", metavar="NAME", required=True)
-    for name, job in JOBS.items():
-        _add_job_options(jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__), job)
+    for command, functions, add_options in (("job", JOBS, _add_job_options), ("stream", STREAMS, _add_stream_options)):
+        command_parser = commands.add_parser(command, help=f"run a ready-made {command}")
+        names = command_parser.add_subparsers(metavar="NAME", required=True)
+        for name, function in functions.items():
+            purpose = inspect.getdoc(function)
+            add_options(names.add_parser(name, help=purpose.splitlines()[0], description=purpose), function)
     return parser
 
 
@@ -128,19 +119,34 @@ def _add_meter_options(parser: argparse.ArgumentParser) -> None:
     _add_settings(parser)
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    parser.set_defaults(run=_job)
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    parser.set_defaults(run=partial(_job, job))
     parser.add_argument("--data", required=True, help="folder that holds the Parquet tables")
     parser.add_argument("--output", help="new folder for the result; without it the first rows are shown")
-    for parameter in _job_options(job):
-        default = parameter.default
-        if isinstance(default, tuple):
-            form = {"type": type(default[0]), "nargs": "+"}
+    _add_parameters(parser, job)
+
+
+def _add_stream_options(parser: argparse.ArgumentParser, stream: Callable) -> None:
+    parser.set_defaults(run=partial(_stream, stream))
+    parser.add_argument("--data", required=True, help="folder in which the input arrives")
+    parser.add_argument("--target", required=True, help="folder for the output")
+    parser.add_argument("--checkpoint", required=True, help="folder for offsets and state; reuse it to resume")
+    parser.add_argument("--once", action="store_true", help="process what has arrived and exit")
+    parser.add_argument("--every", default=StreamOptions.every, help="pause between batches (default %(default)s)")
+    parser.add_argument("--state-partitions", type=int, help="how many ways state is split; fixed at the first start")
+    _add_parameters(parser, stream)
+
+
+def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None:
+    """Offer each of the function's optional parameters as an option, typed like its default."""
+    for name, default in _defaults(function).items():
+        add = partial(parser.add_argument, "--" + name.replace("_", "-"), default=default, help="default %(default)s")
+        if isinstance(default, Settings):
+            _add_settings(parser)
+        elif isinstance(default, tuple):
+            add(type=type(default[0]), nargs="+")
         else:
-            form = {"type": str if default is None else type(default)}
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help="default %(default)s", **form)
-    if "settings" in inspect.signature(job).parameters:
-        _add_settings(parser)
+            add(type=str if default is None else type(default))
 
 
 def _add_settings(parser: argparse.ArgumentParser) -> None:

@@ -21,9 +21,8 @@ CYCLE_EVENTS = struct_of(struct_of(cycle_time=TIMESTAMP), EVENTS.schema)
 class Cycles:
     """The billing progress of one running service. A new instance on the same path is a restart.
 
-    The first cycle after a start goes back ``backfill`` intervals, to pick up logs that came late, or
-    further if the stored progress is older, so no outage leaves a gap. Later cycles go on from the end of
-    the last interval that was billed.
+    The first cycle after a start goes back ``backfill`` intervals, or further if the stored progress is older,
+    so no outage leaves a gap. Later cycles go on from the end of the last interval that was billed.
     """
 
     def __init__(self, spark: SparkSession, progress_path: str, interval: Length = "1d", backfill: int = 3):

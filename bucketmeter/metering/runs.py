@@ -104,8 +104,8 @@ def run_metering(
 
     def bill_access() -> None:
         ranges = NetworkRanges(read_ip_ranges(spark, locations.ip_ranges), settings.home_region)
-        target = locations.event_target
-        bill_log_files(spark, locations.logs, workspaces, ranges, intervals, target, settings.strict, locations.log_table)
+        root, target = locations.logs, locations.event_target
+        bill_log_files(spark, root, workspaces, ranges, intervals, target, settings.strict, locations.log_table)
 
     def sample_storage() -> None:
         objects = read_object_inventory(spark, locations.listing, locations.listing_format)

@@ -12,11 +12,12 @@ from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.session import materialize
 
 # Traits on scales where ordinary clients form one hump: logarithms of counts, and log-odds of shares.
+# Reads are taken per workspace, so that a gateway shared by many tenants does not look like one scraper.
 _TRAITS = {
     "refusals": "ln((refused + 1) / (calls - refused + 1))",
     "reach": "ln(workspaces)",
-    "harvest": "log1p(objects_read)",
-    "volume": "log1p(greatest(bytes, 0) / 1e9)",
+    "harvest": "log1p(objects_read / workspaces)",
+    "volume": "log1p(greatest(bytes, 0) / 1e9 / workspaces)",
     "burst": "ln(peak_minute_calls)",
     "persistence": "ln(calls / active_minutes)",
 }
@@ -87,5 +88,6 @@ def flag_clients(profiles: DataFrame, threshold: float = 2.5, min_calls: int = 1
         .withColumn("strongest", F.greatest(*scores))
         .withColumn("anomaly_score", F.expr(f"if(calls >= {min_calls}, greatest(strongest.score, 0), 0)"))
         .withColumn("is_abusive", F.col("anomaly_score") >= threshold)
-        .selectExpr(*profiles.columns, "anomaly_score", "is_abusive", "if(is_abusive, strongest.behaviour, NULL) AS behaviour")
+        .withColumn("behaviour", F.expr("if(is_abusive, strongest.behaviour, NULL)"))
+        .select(*profiles.columns, "anomaly_score", "is_abusive", "behaviour")
     )

@@ -13,7 +13,8 @@ _MIN_SAMPLES = 3
 _FLAT_SLOPE = 1e-9
 
 _LEVEL_HALF_LIFE_DAYS = 7
-_AVERAGE_DAYS_OF_PRIOR = 1
+# Every weekday starts out with this many imagined days of average traffic.
+_PRIOR_DAYS = 1
 _SPIKE_FACTOR = 3
 
 
@@ -75,7 +76,7 @@ def api_calls(events: DataFrame, first_day: Moment, horizon_days: int = 7) -> Da
             F.expr("sum(weight * clipped) AS weighted_calls"),
             F.expr("sum(coalesce(try_divide(clipped, overall), 1)) AS relative_calls"),
         )
-        .withColumn("factor", F.expr(f"(relative_calls + {_AVERAGE_DAYS_OF_PRIOR}) / (days + {_AVERAGE_DAYS_OF_PRIOR})"))
+        .withColumn("factor", F.expr(f"(relative_calls + {_PRIOR_DAYS}) / (days + {_PRIOR_DAYS})"))
     )
     forecast = (
         by_weekday.groupBy("workspace")

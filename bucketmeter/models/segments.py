@@ -1,5 +1,7 @@
 """Grouping workspaces by how they use the store."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -48,11 +50,12 @@ def assign_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
         return points.withColumn("segment", (position - 1).cast("int")).drop("profile")
 
     points = points.withColumn("profile", array_to_vector("profile"))
-    fits = side_by_side(points.sparkSession, *(lambda seed=seed: _fit(points, segments, seed) for seed in _SEEDS))
+    fits = side_by_side(points.sparkSession, *(partial(_fit, points, segments, seed) for seed in _SEEDS))
     best = min(fits, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
     return best.transform(points).drop("profile")
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    kmeans = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, featuresCol="profile", predictionCol="segment")
-    return kmeans.fit(points)
+    # One seeding step per segment finds enough different starting points even among very few profiles.
+    kmeans = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=_MAX_ITERATIONS)
+    return kmeans.setFeaturesCol("profile").setPredictionCol("segment").fit(points)

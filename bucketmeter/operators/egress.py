@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bucketmeter.functions.addresses import IPV4_TAG, IPV6_TAG, with_address_bits
 from bucketmeter.functions.requests import is_direct
-from bucketmeter.operators.lookup import lookup_join
+from bucketmeter.operators.joins import lookup_join
 
 _FAMILY_BITS = {IPV4_TAG: 32, IPV6_TAG: 128}
 _COPIES_PER_RANGE = 4

@@ -1,11 +1,9 @@
 """Following links of any length in a logarithmic number of passes. Every pass is checkpointed."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bucketmeter.operators.joins import size_bound, spread_join
 from bucketmeter.session import materialize
 
 
@@ -16,20 +14,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor whatever its shape (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     Neighbours are only ever aggregated, never gathered, so a hub costs no more than its edges.
     """
-    merges = []
+    passes = []
     edges = _simplified(edges)
-    for seed in count():
-        if edges.isEmpty():
-            break
+    # A table with a row per node is at most twice as large as the edges.
+    while node_bytes := 2 * size_bound(edges):
         candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        merge = materialize(
-            candidates.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS component"))
-        )
-        merges.append(merge)
-        edges = _simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge))
-    if not merges:
-        return edges.toDF("node", "component")
-    return reduce(lambda later, earlier: _relabelled(earlier, "component", later), reversed(merges))
+        chosen = F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(passes)})) AS component")
+        merges = materialize(candidates.groupBy("node").agg(chosen))
+        passes.append((merges, node_bytes))
+        for end in ("a", "b"):
+            edges = _relabelled(edges, end, merges, node_bytes)
+        edges = _simplified(edges)
+
+    components = edges.toDF("node", "component")
+    for merges, node_bytes in reversed(passes):
+        components = _relabelled(merges, "component", components, node_bytes)
+    return components
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -40,20 +40,25 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     """
     latest = materialize(nodes.withColumn("depth", F.lit(1)))
     finished = latest.where("parent IS NULL")
+    ancestor_bytes = size_bound(_as_ancestors(latest))
+    jump = {"parent": F.col("next_parent"), "origin": F.col("next_origin"), "depth": F.expr("depth + next_depth")}
     while not (unfinished := latest.where("parent IS NOT NULL")).isEmpty():
-        ancestors = finished.unionByName(unfinished).selectExpr(
-            "node AS parent", "parent AS next_parent", "origin AS next_origin", "depth AS next_depth"
-        )
-        jump = {"parent": F.col("next_parent"), "origin": F.col("next_origin"), "depth": F.expr("depth + next_depth")}
-        latest = materialize(unfinished.join(ancestors, "parent").withColumns(jump).select(*finished.columns))
+        ancestors = _as_ancestors(finished.unionByName(unfinished))
+        joined = spread_join(unfinished, ancestors, ["parent"], table_bytes=ancestor_bytes)
+        latest = materialize(joined.withColumns(jump).select(*finished.columns))
         finished = finished.unionByName(latest.where("parent IS NULL"))
     return finished.drop("parent")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, label_bytes: int) -> DataFrame:
+    labels = labels.selectExpr(f"node AS {column}", "component AS label")
+    joined = spread_join(rows, labels, [column], "left", label_bytes)
+    return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
 
 
-def _relabelled(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    joined = rows.join(merge.selectExpr(f"node AS {column}", "component AS merged"), column, "left")
-    return joined.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
+def _as_ancestors(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("node AS parent", "parent AS next_parent", "origin AS next_origin", "depth AS next_depth")

@@ -1,20 +1,25 @@
 """Billing work items whose periods are arbitrary: of any length, off the grid and overlapping."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import total
+from bucketmeter.functions.text import top_folder
 from bucketmeter.functions.times import utc_date
+from bucketmeter.operators import usage
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import timed_requests
+from bucketmeter.operators.joins import lookup_join, spread_join
 from bucketmeter.operators.records import to_billing_events
-from bucketmeter.operators.usage import CLASS_BYTES, MEASURES, WORK_ITEM, classified_totals, sku_quantities, usage_measures
 from bucketmeter.operators.workspaces import Workspaces, is_usable_name
 
-_ITEM = ("request_id", *WORK_ITEM)
+_ITEM = ("request_id", *usage.WORK_ITEM)
 _POINT = ["workspace", "log_date", "second"]
-_CLASS_CALLS = {egress_class: f"{egress_class.lower()}_calls" for egress_class in CLASS_BYTES}
-_COUNTERS = (*MEASURES, *_CLASS_CALLS.values())
+_CLASS_CALLS = {egress_class: f"{egress_class.lower()}_calls" for egress_class in usage.CLASS_BYTES}
+_COUNTERS = (*usage.MEASURES, *_CLASS_CALLS.values())
+
+_HOUR_SECONDS = 3_600
+_HOUR_SLOTS = 2**20
 
 
 def bill_work_items(items: DataFrame, logs: DataFrame, ranges: NetworkRanges) -> DataFrame:
@@ -25,19 +30,23 @@ def bill_work_items(items: DataFrame, logs: DataFrame, ranges: NetworkRanges) ->
     and an item is the reading at its end minus the reading just before its start, in each folder it covers.
     """
     items = items.where(is_usable_name()).select(*_ITEM)
-    asked = items.agg(F.min(utc_date("interval_start")), F.max(utc_date("interval_end"))).first()
-    logs = logs.where(F.col("log_date").between(*asked))
+    days_asked = items.agg(F.min(utc_date("interval_start")), F.max(utc_date("interval_end"))).first()
+    logs = logs.where(F.col("log_date").between(*days_asked))
 
     probes = _probes(items, logs)
     readings = _readings(logs, Workspaces(items), ranges, probes.select(*_POINT))
-    usage = (
-        probes.join(readings, _POINT)
+    null_if_unused = {
+        name: F.expr(f"if({_CLASS_CALLS[egress_class]} > 0, {name}, NULL)")
+        for egress_class, name in usage.CLASS_BYTES.items()
+    }
+    measured = (
+        spread_join(probes, readings, _POINT)
         .unionByName(items, allowMissingColumns=True)
         .groupBy(*_ITEM)
         .agg(*(total(f"sign * {counter}").alias(counter) for counter in _COUNTERS))
-        .withColumns({name: F.expr(f"if({_CLASS_CALLS[of]} > 0, {name}, NULL)") for of, name in CLASS_BYTES.items()})
+        .withColumns(null_if_unused)
     )
-    return to_billing_events(sku_quantities(usage), keep=["request_id"])
+    return to_billing_events(usage.sku_quantities(measured), keep=["request_id"])
 
 
 def _probes(items: DataFrame, logs: DataFrame) -> DataFrame:
@@ -62,12 +71,31 @@ def _readings(logs: DataFrame, workspaces: Workspaces, ranges: NetworkRanges, po
     """The running counters at the wanted points. A window holds one row per second, whatever the traffic."""
     class_calls = [total("calls", f"egress_class = '{of}'").alias(name) for of, name in _CLASS_CALLS.items()]
     so_far = Window.partitionBy("workspace", "log_date").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
-    second = F.unix_seconds("request_time").alias("second")
     return (
-        classified_totals(timed_requests(logs), workspaces, ranges, ["log_date", second])
+        usage.classified_totals(_with_coarse_second(logs, points), workspaces, ranges, ["log_date", "second"])
         .unionByName(points, allowMissingColumns=True)
         .groupBy(*_POINT)
-        .agg(*usage_measures(), *class_calls, F.expr("bool_or(match_kind IS NULL) AS is_wanted"))
+        .agg(*usage.usage_measures(), *class_calls, F.expr("bool_or(match_kind IS NULL) AS is_wanted"))
         .withColumns({counter: F.sum(counter).over(so_far) for counter in _COUNTERS})
         .where("is_wanted")
     )
+
+
+def _with_coarse_second(logs: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each request's ``second``, made no finer than the readings need, so that far fewer groups form.
+
+    If no reading of a key's owner lies inside an hour, all seconds after the hour's first are alike. The
+    hours with readings are hashed into a fixed number of slots; a collision only keeps needless detail.
+    Listings always keep their second, since they may count for other workspaces.
+    """
+
+    def slot(workspace: Column) -> Column:
+        return F.pmod(F.xxhash64(workspace, F.expr(f"floor(second / {_HOUR_SECONDS})")), F.lit(_HOUR_SLOTS))
+
+    into_hour = f"pmod(second, {_HOUR_SECONDS})"
+    inner_points = points.where(f"{into_hour} NOT IN (0, {_HOUR_SECONDS - 1})")
+    read_slots = inner_points.select(slot(F.col("workspace")).alias("read_slot")).distinct()
+    requests = timed_requests(logs).withColumn("second", F.unix_seconds("request_time"))
+    marked = lookup_join(requests, read_slots, 8 * _HOUR_SLOTS, slot(top_folder("key")) == F.col("read_slot"), "left")
+    needs_detail = "read_slot IS NOT NULL OR contains(request_uri, 'prefix=')"
+    return marked.withColumn("second", F.expr(f"if({needs_detail}, second, second - greatest({into_hour} - 1, 0))"))

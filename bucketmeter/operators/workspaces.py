@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bucketmeter.functions.text import URI_DELIMITERS, ascii_lower
-from bucketmeter.operators.lookup import lookup_join
+from bucketmeter.operators.joins import lookup_join
 from bucketmeter.session import materialize
 from bucketmeter.settings import Settings
 
@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 # The marker that access-point names carry after the workspace name.
 NAME_MARKER = "-s3"
 
+_MAX_WARNINGS = 100
 _ROW_OVERHEAD_BYTES = 32
 _ROWS_PER_TASK = 500_000
 
@@ -62,11 +63,12 @@ def rejected_access_points(access_points: DataFrame, settings: Settings) -> Data
 
 
 def warn_of_rejected(access_points: DataFrame, settings: Settings) -> None:
-    """Log how many access points cannot be metered. One bad name must not stop everyone else's billing."""
-    rejected = derive_workspaces(access_points, settings).where("NOT is_usable")
-    entries, example = rejected.selectExpr("count(*)", "min(access_point_name)").first()
-    if entries:
-        logger.warning("%d access points give no usable workspace name, among them %r", entries, example)
+    """Log the access points that cannot be metered. One bad name must not stop everyone else's billing."""
+    rejected = rejected_access_points(access_points, settings).orderBy("access_point_name").take(_MAX_WARNINGS + 1)
+    for name, reason in rejected[:_MAX_WARNINGS]:
+        logger.warning("access point %r is not metered: %s", name, reason)
+    if len(rejected) > _MAX_WARNINGS:
+        logger.warning("further access points are not metered; the job derive_workspaces lists them all")
 
 
 class Workspaces:

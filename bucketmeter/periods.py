@@ -103,6 +103,11 @@ class Intervals:
         start = grid_floor(since, interval)
         return cls(start, max(start, _last_closed_end(clock, interval)), parse_interval(interval))
 
+    @classmethod
+    def onwards(cls, since: Moment, interval: Length = DAY) -> Intervals:
+        """The grid intervals from the one holding ``since`` into the far future, for jobs that run on."""
+        return cls.closed(since, "9999-01-01", interval)
+
     def __len__(self) -> int:
         return (self.end - self.start) // self.length
 

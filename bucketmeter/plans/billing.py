@@ -63,13 +63,18 @@ def billing_grid(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The work items of a run: every workspace with every closed interval, and when that fell due."""
-    grid = intervals.billing_grid(Tables(spark, data_dir, settings).workspaces, Intervals.closed(since, clock, interval))
+    tables = Tables(spark, data_dir, settings)
+    grid = intervals.billing_grid(tables.workspaces, Intervals.closed(since, clock, interval))
     bucket = F.lit(settings.bucket).alias("bucket_name")
     return intervals.with_due_time(grid.select("workspace", bucket, "interval_start", "interval_end"))
 
 
 def weekly_sku_quantities(
-    spark: SparkSession, data_dir: str, start: str = "2025-02-26", end: str = "2025-04-02", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2025-02-26",
+    end: str = "2025-04-02",
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Calls, and GiB by egress class, side by side for every workspace and seven-day interval."""
     tables = Tables(spark, data_dir, settings)
@@ -105,7 +110,9 @@ def itemized_transfer_bill(
     return transfer.itemized_bill(tables.logs, tables.workspaces, tables.ranges, period, settings.strict)
 
 
-def billing_audit_sample(spark: SparkSession, data_dir: str, marks: int = 20, settings: Settings = DEFAULTS) -> DataFrame:
+def billing_audit_sample(
+    spark: SparkSession, data_dir: str, marks: int = 20, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A repeatable sample of each workspace's requests, drawn in proportion to the bytes charged."""
     tables = Tables(spark, data_dir, settings)
     return transfer.audit_sample(tables.logs, tables.workspaces, marks)

@@ -1,15 +1,20 @@
-"""The jobs by name, for the command line."""
+"""The jobs and streams by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from bucketmeter.plans import billing, insights, ledger, logs, steps, storage, streams, traffic
 
-from bucketmeter.plans import billing, insights, ledger, logs, steps, storage, traffic
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (billing, ledger, storage, traffic, logs, insights, steps)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = _public_functions(billing, ledger, storage, traffic, logs, insights, steps)
+STREAMS = _public_functions(streams)

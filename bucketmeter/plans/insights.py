@@ -18,7 +18,9 @@ def api_call_forecast(spark: SparkSession, data_dir: str, first_day: str = START
     return forecasts.api_calls(Tables(spark, data_dir).events, first_day, horizon_days)
 
 
-def workspace_usage_segments(spark: SparkSession, data_dir: str, count: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
+def workspace_usage_segments(
+    spark: SparkSession, data_dir: str, count: int = 5, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Workspaces clustered by how they use the store, as a basis for tariffs and support."""
     tables = Tables(spark, data_dir, settings)
     return segments.assign_segments(segments.usage_profiles(tables.logs, tables.workspaces, tables.ranges), count)

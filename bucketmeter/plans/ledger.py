@@ -102,7 +102,9 @@ def publish_record_messages(spark: SparkSession, data_dir: str, topics_path: str
             f"{kind.amount_column} AS amount",
         )
 
-    events, samples = side_by_side(spark, lambda: publish(tables.events, EVENTS), lambda: publish(tables.samples, SAMPLES))
+    events, samples = side_by_side(
+        spark, lambda: publish(tables.events, EVENTS), lambda: publish(tables.samples, SAMPLES)
+    )
     return events.unionByName(samples)
 
 

@@ -38,7 +38,8 @@ def filter_period(spark: SparkSession, data_dir: str, start: str = START, end: s
 def bucket_times(spark: SparkSession, data_dir: str, interval: str = "1d") -> DataFrame:
     """Every timed request with the one grid interval that holds it."""
     requests = intervals.timed_requests(Tables(spark, data_dir).logs)
-    return intervals.bucket_times(requests.select("requestid", "request_time", "delivered_at"), "request_time", interval)
+    placed = intervals.bucket_times(requests, "request_time", interval)
+    return placed.select("requestid", "request_time", "delivered_at", "interval_start", "interval_end")
 
 
 def with_due_time(spark: SparkSession, data_dir: str, interval: str = "1d") -> DataFrame:

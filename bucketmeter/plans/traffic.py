@@ -45,7 +45,9 @@ def transfer_by_destination_region(spark: SparkSession, data_dir: str, settings:
     return transfer.by_destination_region(tables.logs, tables.workspaces, tables.ranges)
 
 
-def top_egress_objects(spark: SparkSession, data_dir: str, places: int = 10, settings: Settings = DEFAULTS) -> DataFrame:
+def top_egress_objects(
+    spark: SparkSession, data_dir: str, places: int = 10, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The objects of each workspace that cause the most internet transfer."""
     tables = Tables(spark, data_dir, settings)
     return transfer.top_egress_objects(tables.logs, tables.workspaces, tables.ranges, places)
@@ -70,13 +72,17 @@ def calls_by_operation(spark: SparkSession, data_dir: str, settings: Settings =
     return activity.calls_by_operation(tables.logs, tables.workspaces, settings.strict)
 
 
-def peak_request_rates(spark: SparkSession, data_dir: str, window: str = "1m", settings: Settings = DEFAULTS) -> DataFrame:
+def peak_request_rates(
+    spark: SparkSession, data_dir: str, window: str = "1m", settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each workspace's busiest minute, to spot the runaway clients behind call charges and throttling."""
     tables = Tables(spark, data_dir, settings)
     return activity.peak_request_rates(tables.logs, tables.workspaces, window)
 
 
-def client_sessions(spark: SparkSession, data_dir: str, max_pause: str = "30m", settings: Settings = DEFAULTS) -> DataFrame:
+def client_sessions(
+    spark: SparkSession, data_dir: str, max_pause: str = "30m", settings: Settings = DEFAULTS
+) -> DataFrame:
     """Requests grouped into client sessions, so that a charge can be traced to one download or job."""
     tables = Tables(spark, data_dir, settings)
     return activity.client_sessions(tables.logs, tables.workspaces, max_pause)

@@ -16,9 +16,9 @@ from bucketmeter.periods import Intervals
 _HLL_BITS = 14
 # A rank error of at most 1 in 2,000.
 _QUANTILE_ACCURACY = 2_000
-# A count error of at most 3.5 in 8,192 of a shard's rows.
+# A count error of at most 3.5 in 8,192 of all rows.
 _TRACKED_ADDRESSES = 8_192
-_ADDRESS_SHARDS = 64
+_MERGING_TASKS = 1_024
 
 
 def daily_sketches(requests: DataFrame, workspaces: Workspaces, column: str) -> DataFrame:
@@ -83,19 +83,19 @@ def response_size_quantiles(logs: DataFrame, workspaces: Workspaces) -> DataFram
 def heavy_clients(logs: DataFrame, share: float = 0.0045) -> DataFrame:
     """The addresses estimated to make at least ``share`` of all direct requests, in one pass of fixed memory.
 
-    Counts are within 0.05% of the total. Addresses are dealt into a fixed number of shards, each with a
-    frequent-items sketch; at most ``1 / share`` addresses can qualify, so that many per shard are enough.
+    Each task keeps one frequent-items sketch, and the sketches are merged in two steps so that no task takes
+    them all. Counts are within 0.05% of the total. At most ``1 / share`` addresses can qualify, so asking
+    for that many leaves none out.
     """
     candidates = math.ceil(1 / share)
+    tracked = max(candidates, _TRACKED_ADDRESSES)
     return (
         logs.where(is_direct())
-        .groupBy(F.expr(f"pmod(xxhash64(remoteip), {_ADDRESS_SHARDS})"))
-        .agg(
-            F.expr("count(*) AS requests"),
-            F.expr(f"approx_top_k(remoteip, {candidates}, {max(candidates, _TRACKED_ADDRESSES)}) AS leaders"),
-        )
-        .selectExpr("sum(requests) AS total_requests", "flatten(collect_list(leaders)) AS leaders")
-        .selectExpr("inline(leaders) AS (remoteip, requests)", "total_requests")
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(F.expr("count(*) AS requests"), F.expr(f"approx_top_k_accumulate(remoteip, {tracked}) AS sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(requests) AS total_requests"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (remoteip, requests)", "total_requests")
         .where(F.col("requests") >= share * F.col("total_requests"))
     )
 

@@ -98,9 +98,8 @@ def storage_rolled_forward(
         .toDF("key", "time", "is_removal", "size")
         .groupBy("key", F.greatest(utc_date("time"), F.lit(days.start.date())).alias("usage_date"))
         .agg(F.expr("max(struct(time, is_removal, coalesce(size, 0) AS size)) AS state"))
-        .selectExpr(
-            "key", "usage_date", "if(state.is_removal, 0, 1) AS n_objects", "if(state.is_removal, 0, state.size) AS bytes"
-        )
+        .select("key", "usage_date", "state.*")
+        .selectExpr("key", "usage_date", "if(is_removal, 0, 1) AS n_objects", "if(is_removal, 0, size) AS bytes")
     )
     measures = ("n_objects", "bytes")
     per_key, per_workspace = (Window.partitionBy(name).orderBy("usage_date") for name in ("key", "workspace"))

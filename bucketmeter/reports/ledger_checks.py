@@ -8,6 +8,7 @@ from bucketmeter.functions.records import is_calls_event, is_daily
 from bucketmeter.functions.times import iso_date, iso_instant
 from bucketmeter.operators.replays import standing
 from bucketmeter.periods import Intervals
+from bucketmeter.session import materialize
 
 
 def ledger_gaps(events: DataFrame) -> DataFrame:
@@ -33,14 +34,13 @@ def overlapping_periods(events: DataFrame) -> DataFrame:
     that period lengths reach. A period is filed in the one or two cells of its own scale, and every start is
     looked up in its cell of each scale, so periods meet only their neighbours in time.
     """
-    periods = (
+    periods = materialize(
         events.select("workspace", "sku", "event_start", "event_end")
         .distinct()
         .withColumns({bound: F.unix_micros(iso_instant(f"event_{bound}")) for bound in ("start", "end")})
-        .where("start < end")
         .selectExpr("workspace", "sku", "struct(start, end, event_start, event_end) AS period")
         .withColumn("scale", F.expr("length(bin(period.end - period.start))"))
-    )
+    ).where("period.start < period.end")
     scales = F.lit(periods.agg(F.collect_set("scale")).first()[0]).cast("array<int>")
     earlier = periods.withColumnRenamed("period", "a").withColumn(
         "cell", F.expr("explode(sequence(shiftright(a.start, scale), shiftright(a.end - 1, scale)))")

@@ -8,6 +8,7 @@ from bucketmeter.functions.requests import is_direct, is_successful
 from bucketmeter.operators.attribution import attribute_by_key
 from bucketmeter.operators.graphs import connected_components, trace_to_roots
 from bucketmeter.operators.intervals import timed_requests
+from bucketmeter.operators.joins import spread_join
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.session import materialize
 
@@ -23,13 +24,9 @@ def linked_groups(logs: DataFrame, workspaces: Workspaces) -> DataFrame:
         .groupBy("workspace", F.when(is_write, F.col("requester")).alias("writer"))
         .agg(F.sum(F.when(is_direct(), F.col("bytessent"))).alias("bytes"))
     )
-    hubs = materialize(
-        activity.where("writer IS NOT NULL")
-        .groupBy("writer")
-        .agg(F.expr("min(workspace) AS hub"), F.expr("count(*) AS reach"))
-        .where("reach > 1")
-    )
-    components = connected_components(activity.join(hubs, "writer").selectExpr("workspace AS a", "hub AS b"))
+    writes = activity.where("writer IS NOT NULL").selectExpr("writer", "workspace AS a")
+    firsts = writes.groupBy("writer").agg(F.expr("min(a) AS b"))
+    components = connected_components(spread_join(writes, firsts, ["writer"]))
     members = materialize(
         activity.unionByName(workspaces.names, allowMissingColumns=True)
         .groupBy("workspace")
@@ -40,7 +37,7 @@ def linked_groups(logs: DataFrame, workspaces: Workspaces) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(workspace) AS group_id"), F.expr("count(*) AS group_size"), F.expr("sum(bytes) AS group_bytes")
     )
-    return members.join(materialize(groups), "component").select("workspace", "group_id", "group_size", "group_bytes")
+    return spread_join(members, groups, ["component"]).select("workspace", "group_id", "group_size", "group_bytes")
 
 
 def copy_lineage(logs: DataFrame) -> DataFrame:
@@ -66,10 +63,11 @@ def copy_lineage(logs: DataFrame) -> DataFrame:
         copies.selectExpr("copied_at", "stack(2, target_key, requestid, source_key, string(NULL)) AS (key, writer)")
         .groupBy("key", "copied_at")
         .agg(F.expr("min(writer) AS writer"))
-        .select(F.expr("key AS source_key"), "copied_at", F.last("writer", ignorenulls=True).over(earlier).alias("parent"))
+        .withColumn("parent", F.last("writer", ignorenulls=True).over(earlier))
         .where("parent IS NOT NULL")
+        .selectExpr("key AS source_key", "copied_at", "parent")
     )
-    forest = copies.join(parents, ["source_key", "copied_at"], "left").selectExpr(
+    forest = spread_join(copies, parents, ["source_key", "copied_at"], "left").selectExpr(
         "requestid AS node", "parent", "source_key AS origin", "copied_at", "source_key", "target_key"
     )
     return trace_to_roots(forest).selectExpr(

@@ -68,7 +68,8 @@ def name_conflicts(targets: DataFrame) -> DataFrame:
         "access_point_name", "workspace", ascii_lower(F.expr("left(workspace, cut)"))
     )
     conflict = """
-        CASE WHEN length(workspace_a) < length(workspace_b) THEN if(startswith(workspace_b, workspace_a), 'prefix', NULL)
+        CASE WHEN length(workspace_a) < length(workspace_b)
+                 THEN if(startswith(workspace_b, workspace_a), 'prefix', NULL)
              WHEN name_a < name_b THEN if(workspace_a = workspace_b, 'same', 'case') END
     """
     return (

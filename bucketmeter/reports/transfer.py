@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bucketmeter.functions.quantities import total
 from bucketmeter.functions.requests import is_direct, is_read
 from bucketmeter.functions.times import iso_text
 from bucketmeter.operators.attribution import attribute_by_key

@@ -63,11 +63,13 @@ def mount_log_folders(spark: SparkSession, name: str, root: str, first_day: date
     Returns:
         The table's rows; a filter on ``log_date`` keeps other folders from being opened.
     """
-    table = _identifier(name)
+    table, root = _identifier(name), root.rstrip("/")
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {table} (line STRING, log_date DATE)
-        USING text PARTITIONED BY (log_date) LOCATION {_quoted(root)}
+        USING text PARTITIONED BY (log_date) LOCATION {_quoted(root)} TBLPROPERTIES (log_root = {_quoted(root)})
     """)
+    if spark.sql(f"SHOW TBLPROPERTIES {table} ('log_root')").first()["value"] != root:
+        raise ValueError(f"the table {name} exists, but not over the log folders at {root}")
     partitions = [
         f"PARTITION (log_date = '{day}') LOCATION {_quoted(path)}"
         for day, path in day_folders(spark, root, first_day).items()

@@ -35,6 +35,10 @@ class Tables:
         """One of ``TABLE_SCHEMAS``, with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
 
+    def follow(self, table: str) -> DataFrame:
+        """A table that is a folder, as a stream of the files that are added to it."""
+        return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
+
     @property
     def logs(self) -> DataFrame:
         """One row per delivered log record."""

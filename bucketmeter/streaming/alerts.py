@@ -14,6 +14,8 @@ from bucketmeter.periods import DELIVERY_ALLOWANCE, MICROSECOND, Length, parse_i
 from bucketmeter.schemas import LONG, TEXT, TIMESTAMP, struct_of
 from bucketmeter.streaming.runtime import StreamOptions, on_clock, with_deadline
 
+EGRESS_LIMIT_BYTES = 256 * 2**20
+
 EGRESS_ALERTS = struct_of(workspace=TEXT, window_start=TIMESTAMP, window_end=TIMESTAMP, requests=LONG, bytes=LONG)
 MISSING_SAMPLE_ALERTS = struct_of(workspace=TEXT, last_heard=TIMESTAMP, alert_time=TIMESTAMP)
 
@@ -22,7 +24,7 @@ def egress_alerts(
     logs: DataFrame,
     workspaces: Workspaces,
     ranges: NetworkRanges,
-    limit_bytes: int = 256 * 2**20,
+    limit_bytes: int = EGRESS_LIMIT_BYTES,
     window: str = "1 hour",
     every: str = "15 minutes",
 ) -> DataFrame:

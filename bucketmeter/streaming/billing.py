@@ -23,7 +23,11 @@ from bucketmeter.sources.log_lines import parse_access_logs
 from bucketmeter.streaming.runtime import StreamOptions, on_clock, with_deadline
 
 INCREMENTS = struct_of(
-    workspace=TEXT, interval_start=TIMESTAMP, interval_end=TIMESTAMP, cycle_time=TIMESTAMP, **dict.fromkeys(MEASURES, LONG)
+    workspace=TEXT,
+    interval_start=TIMESTAMP,
+    interval_end=TIMESTAMP,
+    cycle_time=TIMESTAMP,
+    **dict.fromkeys(MEASURES, LONG),
 )
 REVISIONS = struct_of(EVENTS.schema, revision=IntegerType(), cycle_time=TIMESTAMP)
 

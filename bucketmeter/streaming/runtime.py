@@ -1,6 +1,8 @@
 """Starting streams, and closing their windows by the clock that the data carries."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from bucketmeter.functions.times import instant
 from bucketmeter.periods import Moment
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,25 @@ class StreamOptions:
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start one of the job's queries, with its checkpoint in the subfolder ``name``."""
         trigger = {"availableNow": True} if self.once else {"processingTime": self.every}
-        session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or session_partitions)
-        try:
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+        # A query copies the session's settings as it starts, so they need to differ only for that moment.
+        with _STARTING:
+            session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+            spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or session_partitions)
+            try:
+                return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
+            finally:
+                spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries to end. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def on_clock(stream: DataFrame, clock: str) -> DataFrame:

@@ -112,8 +112,9 @@ def _requests(random: Random, count: int) -> list[Row]:
         )
         if random.random() < 0.01:
             record |= dict.fromkeys(LOG_FIELDS)
-        later = {"log_date": record["log_date"] - DAY, "delivered_at": record["delivered_at"] + random.choice([0, 1]) * DAY}
-        records += random.choice([[record]] * 12 + [[record, record], [record, record | later]])
+        redelivered_at = record["delivered_at"] + random.choice([0, 1]) * DAY
+        refiled = record | {"log_date": record["log_date"] - DAY, "delivered_at": redelivered_at}
+        records += random.choice([[record]] * 12 + [[record, record], [record, refiled]])
     return records
 
 
@@ -145,8 +146,8 @@ def _damaged(random: Random, row: Row) -> Row:
 
 def _access_point_pages() -> list[Row]:
     names = [f"lab-prod-k7-{name}-s3" for name in NAMES]
-    names += ["lab-prod-k7-a", "LAB-PROD-K7-ab-s3", "lab-prod-k7-my-s3-data-s3", "lab-prod-k7-up-S3", "lab-prod-k7--s-s33"]
-    names += ["lab-prod-k7--s3", "lab-prod-k7-a/d-s3", "lab-prod-\N{KELVIN SIGN}7-nobody-s3", "x-lab-prod-k7-nobody", None]
+    names += [f"lab-prod-k7-{rest}" for rest in ("a", "my-s3-data-s3", "up-S3", "-s-s33", "-s3", "a/d-s3")]
+    names += ["LAB-PROD-K7-ab-s3", "lab-prod-\N{KELVIN SIGN}7-nobody-s3", "x-lab-prod-k7-nobody", None]
     entries = [{"bucket": "tenant-store", "name": name} for name in names]
     strangers = [None, {"bucket": "other-store", "name": "lab-prod-k7-nobody-s3"}, {"name": "lab-prod-k7-abcd-s3"}]
     pages = [entries[:9], None, [], entries[7:], strangers]
@@ -167,7 +168,7 @@ def _listing_pages(random: Random) -> list[Row]:
     odd_keys = [None, "", "#a/f", "a/line\nbreak", "a/back\\slash\\", '"a/quoted"', "a/trail ", "a/\t", "a/cr\r\nlf\r"]
     pages = [[_object(random, _key(random)) for _ in range(60)] for _ in range(8)]
     pages += [None, [], [None], pages[0][:5]]
-    listed = [{"page_id": number, "bucket": random.choice(BUCKETS), "contents": page} for number, page in enumerate(pages)]
+    listed = [{"page_id": n, "bucket": random.choice(BUCKETS), "contents": page} for n, page in enumerate(pages)]
     return [*listed, {"page_id": -1, "bucket": "tenant-store", "contents": [_object(random, key) for key in odd_keys]}]
 
 
@@ -187,8 +188,8 @@ def _inventory(random: Random) -> list[Row]:
 def _work_item(random: Random, number: int) -> Row:
     start = random.choice([_moment(random)] * 20 + [utc("1990-01-01")]) + random.choice([0, 0, 0.5]) * SECOND
     end = random.choice([_moment(random), start, start - 0.25 * SECOND, start + HOUR, start + DAY, utc("2200-01-01")])
-    workspace = random.choice([*FOLDERS, "a/d"])
-    return {"request_id": number, "workspace": workspace, "bucket_name": "any", "interval_start": start, "interval_end": end}
+    period = {"interval_start": start, "interval_end": end}
+    return {"request_id": number, "workspace": random.choice([*FOLDERS, "a/d"]), "bucket_name": "any", **period}
 
 
 def _events(random: Random) -> list[Row]:
@@ -212,7 +213,8 @@ def _samples(random: Random) -> list[Row]:
         time = utc("2024-12-29")
         for number in range(40):
             time += random.choice(pauses) + (long_pause * DAY if number == 15 else timedelta())
-            samples += [sample(workspace, time, round(random.uniform(0, 90 - 2 * number), 6))] * random.choice([1, 1, 2])
+            rate = round(random.uniform(0, 90 - 2 * number), 6)
+            samples += [sample(workspace, time, rate)] * random.choice([1, 1, 2])
     return samples
 
 

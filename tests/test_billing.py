@@ -41,7 +41,7 @@ def test_an_event_in_full(spark):
 
 def test_transfer_is_summed_by_class_and_every_request_is_a_call(spark):
     sent = [(HOME_ADDRESS, 40.25), ("2001:db8:1::9", 2), (CLOUD_ADDRESS, 10), ("198.51.100.1", 0), ("-", 14), (None, 9)]
-    requests = [request("2025-02-02T12:30", remoteip=address, bytessent=int(size * GIB) or None) for address, size in sent]
+    requests = [request("2025-02-02T12:30", remoteip=ip, bytessent=int(size * GIB) or None) for ip, size in sent]
     assert bill(spark, ["ws"], requests) == {
         ("ws", 12, "CALLS"): 6,
         ("ws", 12, "REGION"): 42.25,

@@ -42,7 +42,9 @@ def test_working_set(spark, data_dir):
 
 def test_sketches_stay_small_and_accurate_for_many_clients(spark):
     requests = spark.range(300_000).selectExpr(
-        "'ws/a' AS key", "string(id % 200000) AS remoteip", "'0' || (id % 3 + 1) || '/Mar/2025:12:00:00 +0000' AS requestdatetime"
+        "'ws/a' AS key",
+        "string(id % 200000) AS remoteip",
+        "'0' || (id % 3 + 1) || '/Mar/2025:12:00:00 +0000' AS requestdatetime",
     )
     sketches = estimates.client_sketches(requests, workspaces(spark, "ws"))
     assert sketches.selectExpr("max(length(sketch))").first()[0] < 17_000

@@ -35,9 +35,10 @@ def address_texts(random, count):
         four = ipaddress.IPv4Address(bytes(random.choice([0, 1, 10, 99, 128, 255]) for _ in range(4)))
         groups = [random.choice(["0", "0", "0", "1", "a0", "ffff", "1234"]) for _ in range(8)]
         six = ipaddress.IPv6Address(":".join(groups))
-        text = random.choice([str(four), str(six), six.exploded.upper(), f"{':'.join(groups[:6])}:{four}", f"1::{four}"])
-        cut = random.randrange(len(text))
-        texts += [text, text[:cut] + random.choice(["", ":", "::", ".", "0", "g", " ", "+", "-", "\n"]) + text[cut + 1 :]]
+        mixed = [f"{':'.join(groups[:6])}:{four}", f"1::{four}"]
+        text = random.choice([str(four), str(six), six.exploded.upper(), *mixed])
+        cut, edit = random.randrange(len(text)), random.choice(["", ":", "::", ".", "0", "g", " ", "+", "-", "\n"])
+        texts += [text, text[:cut] + edit + text[cut + 1 :]]
     return sorted(set(texts))
 
 
@@ -59,7 +60,8 @@ def test_time_text_is_isoformat_and_reads_back(spark):
 def test_gib_is_rounded_half_to_even(spark):
     random = Random(2)
     ties = [odd * 2**23 for odd in range(1, 200, 2)]
-    near_ties = [(2**23 + side) * pow(15_625, -1, 2**24) % 2**24 + size * 2**40 for side in (-1, 1) for size in range(50)]
+    closest_misses = [(2**23 + side) * pow(15_625, -1, 2**24) % 2**24 for side in (-1, 1)]
+    near_ties = [miss + tebibytes * 2**40 for miss in closest_misses for tebibytes in range(50)]
     sizes = ties + near_ties + [random.randrange(2 ** random.randrange(1, 53)) for _ in range(2_000)]
     assert evaluate(spark, "bigint", sizes, six_decimals(gib("x"))) == {size: round(size / 2**30, 6) for size in sizes}
 
@@ -111,7 +113,7 @@ def test_classification_agrees_with_testing_every_range(spark, shortest):
     random = Random(shortest)
     texts = address_texts(random, 1_500)
     networks = [
-        (f"{address}/{random.randint(shortest, address.max_prefixlen)}", random.choice(["north-1", "south-1", "east-1"]))
+        (f"{address}/{random.randint(shortest, address.max_prefixlen)}", random.choice(["north-1", "south-1"]))
         for address in random.sample(list(filter(None, map(parse_address, texts))), 40)
     ] + [(f"::/{shortest}", "east-1")]
     parsed = [(ipaddress.ip_network(cidr, strict=False), region) for cidr, region in networks]

@@ -3,12 +3,16 @@
 from random import Random
 from unittest import mock
 
+import pytest
+
 from bucketmeter.operators import graphs
 from tests.building import frame
 from tests.comparing import rows
 
 
-def test_components_of_a_long_path_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("fixture", ["spark", "no_broadcasts"])
+def test_components_of_a_long_path_a_hub_and_random_links(spark, request, fixture):
+    request.getfixturevalue(fixture)
     random = Random(6)
     edges = [(f"path-{n:04}", f"path-{n + 1:04}") for n in range(300)]
     edges += [("hub", f"spoke-{n}") for n in range(300)] + [("loop", "loop"), ("twice", "over"), ("over", "twice")]

@@ -15,6 +15,9 @@ LOOKUP_JOBS = [
     "usage_by_requester",
     "transfer_by_destination_region",
     "attribute_objects",
+    "bill_requested_periods",
+    "copy_lineage",
+    "linked_workspace_groups",
 ]
 # The jobs that decide something from a first look at their input.
 MEASURING_JOBS = [

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from bucketmeter import cli
+from bucketmeter.metering import service
 from bucketmeter.metering.cycles import CycleBilling, Cycles
 from bucketmeter.metering.history import ObjectHistory
 from bucketmeter.metering.ledger import Ledger, catch_up, restate
@@ -65,8 +66,8 @@ class TestLedger:
         requests = logs(spark, request("2025-03-03T08:00"), request("2025-03-04T08:00"), request("2025-03-05T08:00"))
 
         def run():
-            ledger = Ledger(spark, str(tmp_path))
-            catch_up(ledger, requests, workspaces(spark, "ws"), ranges(spark), Intervals.closed("2025-03-03", CLOCK), CLOCK)
+            ledger, closed = Ledger(spark, str(tmp_path)), Intervals.closed("2025-03-03", CLOCK)
+            catch_up(ledger, requests, workspaces(spark, "ws"), ranges(spark), closed, CLOCK)
             return [(start[8:10], *rest) for start, *rest in rows(ledger.read(), "event_start", "sku", "quantity")]
 
         with stopping_before_commit(), pytest.raises(ConnectionError):
@@ -83,7 +84,8 @@ class TestLedger:
 
     def test_restating_twice_confirms_everything(self, spark, tmp_path):
         ledger = Ledger(spark, str(tmp_path))
-        ledger.append(messages(spark, self.LATE, event("short", "2025-03-01", 4, length=6 * HOUR), event("gone", "2025-03-01", 2)))
+        others = [event("short", "2025-03-01", 4, length=6 * HOUR), event("gone", "2025-03-01", 2)]
+        ledger.append(messages(spark, self.LATE, *others))
         billed = frame(spark, EVENTS.schema, [event(name, "2025-03-01", 4) for name in ("ws", "short", "new")])
         outcomes = rows(restate(ledger, billed, CLOCK), "outcome", "old_quantity")
         assert outcomes == [("inserted", None), ("updated", 1), ("updated", 4)]
@@ -113,21 +115,21 @@ class TestObjectHistory:
 
 class TestCycles:
     @staticmethod
-    def days(service, clock):
-        return [day.day for day in service.run(clock, lambda *_: None).start_days()]
+    def days(cycles, clock):
+        return [day.day for day in cycles.run(clock, lambda *_: None).start_days()]
 
     def test_backfill_then_one_day_at_a_time(self, spark, tmp_path):
-        service = Cycles(spark, str(tmp_path))
-        assert self.days(service, "2025-03-10T12:00") == [7, 8, 9]
-        assert self.days(service, "2025-03-11T03:00") == []
-        assert self.days(service, "2025-03-11T03:00:01") == [10]
+        cycles = Cycles(spark, str(tmp_path))
+        assert self.days(cycles, "2025-03-10T12:00") == [7, 8, 9]
+        assert self.days(cycles, "2025-03-11T03:00") == []
+        assert self.days(cycles, "2025-03-11T03:00:01") == [10]
 
     def test_a_failed_cycle_is_redone_from_the_same_day(self, spark, tmp_path):
-        service = Cycles(spark, str(tmp_path))
+        cycles = Cycles(spark, str(tmp_path))
         with pytest.raises(ConnectionError):
-            service.run("2025-03-10T23:55", unreachable)
-        assert service.billed_until is None
-        assert self.days(service, "2025-03-11T00:05") == [7, 8, 9]
+            cycles.run("2025-03-10T23:55", unreachable)
+        assert cycles.billed_until is None
+        assert self.days(cycles, "2025-03-11T00:05") == [7, 8, 9]
 
     def test_a_restart_backfills_again_and_leaves_no_gap(self, spark, tmp_path):
         assert self.days(Cycles(spark, str(tmp_path)), "2025-03-10T12:00") == [7, 8, 9]
@@ -135,8 +137,8 @@ class TestCycles:
         assert self.days(Cycles(spark, str(tmp_path)), "2025-03-17T12:00") == [11, 12, 13, 14, 15, 16]
 
     def test_intervals_shorter_than_the_allowance_are_not_skipped(self, spark, tmp_path):
-        service = Cycles(spark, str(tmp_path), "1h", backfill=6)
-        billed = [service.run(f"2025-03-10T{hour}:00:01", lambda *_: None) for hour in (12, 13, 20)]
+        cycles = Cycles(spark, str(tmp_path), "1h", backfill=6)
+        billed = [cycles.run(f"2025-03-10T{hour}:00:01", lambda *_: None) for hour in (12, 13, 20)]
         assert [(due.start.hour, due.end.hour) for due in billed] == [(6, 9), (9, 10), (10, 17)]
 
     def test_a_cycle_sees_only_the_logs_delivered_by_its_time(self, spark, tmp_path):
@@ -183,7 +185,8 @@ class TestRuns:
     def test_a_single_run_backfills_three_days_by_default(self, spark, locations):
         assert self.meter(spark, locations, "--once", f"--clock={CLOCK}", "--log-table=run_logs") == 0
         events = locations.event_target.read(spark).where(f"sku = '{CALLS_SKU}'")
-        assert [(start[8:10], calls) for start, calls in rows(events, "event_start", "quantity")] == [("03", 0), ("04", 0), ("05", 1)]
+        calls_by_day = {utc(start).day: calls for start, calls in rows(events, "event_start", "quantity")}
+        assert calls_by_day == {3: 0, 4: 0, 5: 1}
         assert spark.table("run_logs").count() == 2
 
     @pytest.mark.parametrize("option", ["--interval=1w", "--interval=0h", "--interval=h", "--backfill=-1"])
@@ -206,9 +209,9 @@ class TestRuns:
             now[0] += seconds / 3_600 * HOUR
 
         with (
-            mock.patch.object(cli, "_now", lambda: now[0]),
-            mock.patch.object(cli, "sleep", sleep),
-            mock.patch.object(cli, "run_metering", side_effect=outcomes) as run,
+            mock.patch.object(service, "now", lambda: now[0]),
+            mock.patch.object(service, "sleep", sleep),
+            mock.patch.object(service, "run_metering", side_effect=outcomes) as run,
         ):
             assert self.meter(spark, locations) == 2
         assert [f"{call.args[2]:%m-%d} at {call.args[3]:%m-%d %X}" for call in run.call_args_list] == [
@@ -220,7 +223,8 @@ class TestRuns:
 
     def test_a_job_takes_its_options_from_the_command_line(self, spark, awkward_dir, tmp_path):
         output = str(tmp_path / "result")
-        argv = ["job", "delivery_allowance_tradeoff", "--data", awkward_dir, "--output", output, "--allowance-hours", "1", "5"]
+        argv = ["job", "delivery_allowance_tradeoff", "--data", awkward_dir, "--output", output]
+        argv += ["--allowance-hours", "1", "5"]
         assert cli.main(argv, spark) == 0
         assert rows(spark.read.parquet(output), "allowance_hours") == [(1,), (5,)]
         assert cli.main(argv, spark) == 2

@@ -66,7 +66,8 @@ class TestRereads:
             SELECT workspace, o.key, count(*) FILTER (request_time < '2025-03-20'),
                    count(*) FILTER (request_time >= '2025-03-20' AND request_time < '2025-03-27') > 0
             FROM owned_inventory AS o
-            LEFT JOIN (FROM requests JOIN decoded ON text = key WHERE is_read) AS r ON r.bucket = o.bucket AND plain = o.key
+            LEFT JOIN (FROM requests JOIN decoded ON text = key WHERE is_read) AS r
+                   ON r.bucket = o.bucket AND plain = o.key
             WHERE snapshot_time = (SELECT max(snapshot_time) FROM snapshots WHERE snapshot_time < '2025-03-20')
             GROUP BY ALL
         """
@@ -128,7 +129,8 @@ class TestAbuse:
             for _ in range(random.randint(1, 60))
         ]
         # The three abusers are made up for the test.
-        requests += [request(start + n * HOUR, f"{names[n % 20]}/{n}", remoteip="192.0.2.1", httpstatus="403") for n in range(40)]
+        scanner = {"remoteip": "192.0.2.1", "httpstatus": "403"}
+        requests += [request(start + n * HOUR, f"{names[n % 20]}/{n}", **scanner) for n in range(40)]
         requests += [request(start + n * 60 * SECOND, f"ws1/{n}", remoteip="192.0.2.2") for n in range(400)]
         requests += [request(start + n % 60 * SECOND, "ws2/a", remoteip="192.0.2.3", bytessent=1) for n in range(400)]
         requests += [request(remoteip=None), request(remoteip="-"), request(key=None), request(requestdatetime="-")]
@@ -136,7 +138,7 @@ class TestAbuse:
         flagged = rows(abuse.flag_clients(profiles).where("is_abusive"), "remoteip", "behaviour")
         assert flagged == [("192.0.2.1", "scanner"), ("192.0.2.2", "scraper"), ("192.0.2.3", "runaway")]
 
-    def test_few_clients_of_a_real_month_are_flagged(self, spark, larger_dir):
+    def test_few_clients_of_a_whole_month_are_flagged(self, spark, larger_dir):
         clients = insights.abusive_client_detection(spark, larger_dir)
         assert 0 < clients.selectExpr("avg(int(is_abusive))").first()[0] < 0.02
         refused_everywhere = clients.where("calls >= 20 AND refused > 0.9 * calls AND workspaces >= 10")

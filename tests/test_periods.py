@@ -68,7 +68,8 @@ def test_next_due_time(clock, interval, due):
 
 def test_due_time_of_a_row(spark):
     times = frame(spark, "time timestamp", [(utc("2025-01-01T12:00"),), (None,)])
-    assert rows(with_due_time(bucket_times(times, "time", "1d")), "due_time") == [(None,), (naive("2025-01-02T03:00:01"),)]
+    due = with_due_time(bucket_times(times, "time", "1d"))
+    assert rows(due, "due_time") == [(None,), (naive("2025-01-02T03:00:01"),)]
 
 
 @pytest.mark.parametrize(("start", "end"), [("2025-03-02", "2025-03-01"), ("2025-03-01", "2025-03-02T01:00")])
@@ -86,4 +87,5 @@ def test_grid_pairs_each_workspace_once_with_each_interval(spark):
 
 def test_period_bounds_are_included_and_cut_to_seconds(spark):
     requests = logs(spark, *(request(f"2025-03-05T12:00:0{second}", requestid=str(second)) for second in range(4)))
-    assert rows(filter_period(requests, "2025-03-05T12:00:01.9", "2025-03-05T12:00:02.9"), "requestid") == [("1",), ("2",)]
+    kept = filter_period(requests, "2025-03-05T12:00:01.9", "2025-03-05T12:00:02.9")
+    assert rows(kept, "requestid") == [("1",), ("2",)]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from bucketmeter.plans.catalog import JOBS
+from bucketmeter.schemas import BILLED_FIELDS
 
 LOG_JOBS = [
     "billing_events",
@@ -43,7 +44,8 @@ def test_the_log_is_scanned_once_without_python_or_nested_loops(plan_of, name):
 def test_billing_reads_six_columns_of_the_days_it_needs_and_parses_times_once(plan_of):
     plan = plan_of("billing_events")
     assert "GreaterThanOrEqual(log_date,2025-03-01), LessThanOrEqual(log_date,2025-04-01)" in plan
-    assert "struct<requestdatetime:string,remoteip:string,key:string,request_uri:string,bytessent:bigint,log_date:date>" in plan
+    read = re.search(r"ReadSchema: struct<(.*remoteip.*)>", plan)[1]
+    assert re.findall(r"(\w+):", read) == [*BILLED_FIELDS, "log_date"]
     assert plan.count("gettimestamp") == 1
 
 

@@ -47,11 +47,11 @@ def test_a_target_refuses_records_of_another_shape(spark, tmp_path):
 def test_messages_decode_to_the_standing_records(spark, awkward_dir):
     messages = rows(publish_record_messages(spark, awkward_dir))
     for kind, standing in ((EVENTS, "standing_events"), (SAMPLES, "standing_samples")):
-        decoded = []
+        decoded, shown_fields = [], ("uuid", "workspace", "sku", kind.time_column, kind.amount_column)
         for _, key, value, *shown in (message for message in messages if message[0] == kind.topic):
             record = json.loads(value)
             assert list(record) == kind.schema.names
-            assert [key, *shown] == [record[name] for name in ("uuid", "workspace", "sku", kind.time_column, kind.amount_column)]
+            assert [key, *shown] == [record[name] for name in shown_fields]
             decoded.append(tuple(record.values()))
         fields = ", ".join(f'"{name}"' for name in kind.schema.names)
         assert decoded == sql_rows(awkward_dir, f"SELECT {fields} FROM {standing}")

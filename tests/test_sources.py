@@ -62,8 +62,8 @@ def test_tokenizer_agrees_with_the_grammar_as_one_pattern(spark):
     for _ in range(8_000):
         line = LINE + " arn"
         for _ in range(random.randint(1, 3)):
-            cut = random.randrange(len(line))
-            line = line[:cut] + random.choice(["", " ", '"', '" ', "[", "]", "-", "\t", "é"]) + line[cut + random.randrange(2) :]
+            cut, edit = random.randrange(len(line)), random.choice(["", " ", '"', '" ', "[", "]", "-", "\t", "é"])
+            line = line[:cut] + edit + line[cut + random.randrange(2) :]
         lines.add(line)
     expected = {line: match.groups() if (match := grammar.match(line)) else (None,) * 25 for line in lines}
     tokens = rows(tokenize(frame(spark, "line string", [(line,) for line in lines])), "line", *LOG_FIELDS)
@@ -117,6 +117,8 @@ def test_mounted_folders_show_new_files_and_days(spark, tmp_path):
     mount_log_folders(spark, "mounted", str(tmp_path))
     sent = spark.sql("SELECT log_date, sum(bytessent) FROM mounted_parsed GROUP BY log_date")
     assert rows(sent) == [(date(2025, 3, 5), 2 * GIB), (date(2025, 3, 6), GIB)]
+    with pytest.raises(ValueError, match="not over the log folders"):
+        mount_log_folders(spark, "mounted", str(tmp_path / "elsewhere"))
 
 
 @pytest.mark.parametrize("file_format", LISTING_FORMATS)
@@ -157,4 +159,5 @@ def test_published_ranges(spark, tmp_path):
     }
     path = tmp_path / "ip-ranges.json"
     path.write_text(json.dumps(document, indent=2))
-    assert rows(read_ip_ranges(spark, str(path)), "cidr", "region") == [("10.0.0.0/8", "north-1"), ("2001:db8::/32", "south-1")]
+    networks = rows(read_ip_ranges(spark, str(path)), "cidr", "region")
+    assert networks == [("10.0.0.0/8", "north-1"), ("2001:db8::/32", "south-1")]

@@ -1,15 +1,18 @@
 """Streams, fed by hand. Every delivery is followed by a run of its own, so every step includes a restart."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bucketmeter import schemas
+from bucketmeter import cli, schemas
 from bucketmeter.metering.ledger import Ledger
 from bucketmeter.periods import HOUR, MICROSECOND, Intervals, utc
+from bucketmeter.plans.catalog import STREAMS
 from bucketmeter.settings import DEFAULTS
 from bucketmeter.sinks.journal import Journal
 from bucketmeter.sinks.targets import RecordTarget
@@ -17,7 +20,7 @@ from bucketmeter.sources.log_folders import stream_log_lines
 from bucketmeter.streaming.alerts import egress_alerts, missing_sample_alerts, write_alerts
 from bucketmeter.streaming.billing import LateCorrections, stream_billing_events
 from bucketmeter.streaming.ingest import ingested_by_day, stream_log_ingest
-from bucketmeter.streaming.runtime import StreamOptions, heartbeat
+from bucketmeter.streaming.runtime import StreamOptions, await_all, heartbeat
 from bucketmeter.streaming.storage import stream_storage_samples
 from bucketmeter.streaming.topics import MonthlyTotals, stream_merge_replays
 from tests.building import (
@@ -104,6 +107,7 @@ def test_late_logs_give_numbered_revisions_even_across_a_stop(spark, tmp_path):
         return LateCorrections(spark, str(tmp_path / "out"), tenants, networks, TWO_DAYS)
 
     def published():
+        """The day of the cycle, the day billed, the SKU's last word, the quantity and the revision."""
         revisions = rows(job().published(), "cycle_time", "event_start", "sku", "quantity", "revision")
         return [(cycle.day, utc(start).day, sku.rpartition("-")[2], *rest) for cycle, start, sku, *rest in revisions]
 
@@ -113,7 +117,12 @@ def test_late_logs_give_numbered_revisions_even_across_a_stop(spark, tmp_path):
     with stopping_at_commit(1), pytest.raises(StreamingQueryException):
         feed.deliver(request(delivered_at=DUE), request(delivered_at=DUE + MICROSECOND, bytessent=1))
     feed.beat("delivered_at", "2025-03-20")
-    assert published() == [(6, 5, "CALLS", 2, 1), (6, 5, "INTERNET", 2, 1), (7, 5, "CALLS", 3, 2), (7, 6, "CALLS", 0, 1)]
+    assert published() == [
+        (6, 5, "CALLS", 2, 1),
+        (6, 5, "INTERNET", 2, 1),
+        (7, 5, "CALLS", 3, 2),
+        (7, 6, "CALLS", 0, 1),
+    ]
 
 
 def test_a_snapshot_is_sampled_whole(spark, tmp_path):
@@ -139,8 +148,7 @@ def test_every_line_is_ingested_once(spark, tmp_path):
     for name, second_line in deliveries.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(f"{log_line(request())}\n{second_line}\n")
-        for query in stream_log_ingest(stream_log_lines(spark, str(root)), table, quarantine, options):
-            query.awaitTermination()
+        await_all(stream_log_ingest(stream_log_lines(spark, str(root)), table, quarantine, options))
     noon = naive("2025-03-05T12:00")
     assert rows(ingested_by_day(spark, table, quarantine)) == [
         (date(2025, 3, 5), 3, 1, 3 * GIB, noon, noon),
@@ -209,3 +217,16 @@ def test_a_silence_is_reported_while_it_lasts_and_only_once(spark, tmp_path):
     assert rows(spark.read.parquet(path)) == expected
     feed.deliver(sample("silent", heard + 70 * HOUR, 1))
     assert rows(spark.read.parquet(path)) == expected
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_runs_once_from_the_command_line(spark, awkward_dir, tmp_path, name):
+    data, target = tmp_path / "data", tmp_path / "target"
+    for table in Path(awkward_dir).iterdir():
+        (data / table.name).mkdir(parents=True)
+        shutil.copy(table, data / table.name)
+    (data / "2025/03/05").mkdir(parents=True)
+    (data / "2025/03/05/file").write_text(log_line(request()))
+    paths = [f"--data={data}", f"--target={target}", f"--checkpoint={tmp_path}/checkpoint"]
+    assert cli.main(["stream", name, "--once", "--state-partitions=2", *paths], spark) == 0
+    assert sum(pq.read_metadata(file).num_rows for file in target.rglob("*.parquet")) > 0
