@@ -2,17 +2,18 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketmeter.functions.addresses import IPV4_TAG, IPV6_TAG, with_address_bits
+from bucketmeter.functions.planning import once
 from bucketmeter.functions.requests import is_direct
-from bucketmeter.operators.joins import lookup_join
+from bucketmeter.operators.joins import lookup_join, size_bound
+from bucketmeter.session import materialize
 
 _FAMILY_BITS = {IPV4_TAG: 32, IPV6_TAG: 128}
 _COPIES_PER_RANGE = 4
-_SPARE_COPIES = 1024
-_BYTES_PER_COPY = 512
+_SPARE_COPIES = 1_024
 
 
 class NetworkRanges:
@@ -31,42 +32,59 @@ class NetworkRanges:
             r"try_cast(regexp_extract(cidr, r'\A[^/]+/([0-9]+)\z', 1) AS int) AS length",
         ).where(f"length <= if(family = '{IPV4_TAG}', {_FAMILY_BITS[IPV4_TAG]}, {_FAMILY_BITS[IPV6_TAG]})")
 
-    @cached_property
-    def _histogram(self) -> dict[str, dict[int, int]]:
-        """How many ranges each family has of each length: at most 162 numbers."""
-        counts = self._ranges.groupBy("family", "length").count().collect()
-        return {family: {n: count for of, n, count in counts if of == family} for family in _FAMILY_BITS}
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add the ``egress_class`` of each row's ``remoteip``; it is null for rows that are not direct.
+
+        Any range of the home region makes an address ``REGION``, any other range ``INTERREGION``. All else,
+        also text that is no address, is ``INTERNET``. Rows are never multiplied, so this suits streams.
+        """
+        return (
+            self._look_up(rows, self._segments, self._segment_bytes, "address_bits >= _from AND address_bits < _until")
+            .withColumn("egress_class", F.when(is_direct(), F.expr("coalesce(_class, 'INTERNET')")))
+            .drop("_from", "_until", "_class")
+        )
 
-    def _copies(self, family: str, width: int) -> int:
-        return sum(count << max(width - length, 0) for length, count in self._histogram[family].items())
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every range that holds its ``remoteip``, with ``region`` and ``range_length``.
 
-    def _width(self, family: str) -> int:
-        """The most leading bits that can name a block without copying the wide ranges too often."""
-        budget = _COPIES_PER_RANGE * self._copies(family, 0) + _SPARE_COPIES
-        return max(n for n in range(_FAMILY_BITS[family] + 1) if self._copies(family, n) <= budget)
+        A row that no range holds is kept once, with nulls.
+        """
+        ranges = materialize(self._by_block())
+        return (
+            self._look_up(rows, ranges, size_bound(ranges), "startswith(address_bits, _prefix)")
+            .withColumn("range_length", F.expr("length(_prefix) - 1"))
+            .drop("_prefix")
+        )
 
-    @property
-    def _bytes(self) -> int:
-        return _BYTES_PER_COPY * sum(self._copies(family, self._width(family)) for family in _FAMILY_BITS)
+    def _look_up(self, rows: DataFrame, table: DataFrame, table_bytes: int, holds: str) -> DataFrame:
+        in_block = F.expr(f"_block = left(address_bits, {self._block_length('address_bits')}) AND {holds}")
+        matched = lookup_join(with_address_bits(rows, "remoteip"), table, table_bytes, in_block, "left")
+        return matched.drop("address_bits", "_block")
 
-    def _block_length(self, bits: str) -> str:
-        return f"if(startswith({bits}, '{IPV4_TAG}'), {self._width(IPV4_TAG) + 1}, {self._width(IPV6_TAG) + 1})"
+    @cached_property
+    def _block_bits(self) -> dict[str, int]:
+        # One count per family and prefix length, so 162 at most.
+        counts = self._ranges.groupBy("family", "length").count().collect()
+        return {
+            family: _finest_blocks({length: count for tag, length, count in counts if tag == family}, bits)
+            for family, bits in _FAMILY_BITS.items()
+        }
 
-    def _in_block(self, condition: str) -> Column:
-        return F.expr(f"_block = left(address_bits, {self._block_length('address_bits')}) AND {condition}")
+    def _block_length(self, bits: str) -> str:
+        """SQL for how many characters of an address's or range's bits name its block, the tag included."""
+        return f"1 + if(startswith({bits}, '{IPV4_TAG}'), {self._block_bits[IPV4_TAG]}, {self._block_bits[IPV6_TAG]})"
 
     def _by_block(self) -> DataFrame:
         """Every usable range as a ``_prefix`` of bits with its ``region``, once per ``_block`` it touches."""
         block_length = self._block_length("_prefix")
+        block = f"left(_prefix || lpad(bin(part), free_bits, '0'), {block_length})"
         return (
             with_address_bits(self._ranges, "network")
-            .selectExpr("region", "explode(array(left(address_bits, length + 1))) AS _prefix")
+            .select("region", once(F.expr("left(address_bits, length + 1)")).alias("_prefix"))
             .where("_prefix IS NOT NULL")
             .selectExpr("*", f"greatest({block_length} - length(_prefix), 0) AS free_bits")
             .selectExpr("*", "explode(sequence(0L, shiftleft(1L, free_bits) - 1)) AS part")
-            .selectExpr(
-                "region", "_prefix", f"left(_prefix || lpad(bin(part), free_bits, '0'), {block_length}) AS _block"
-            )
+            .selectExpr("region", "_prefix", f"{block} AS _block")
         )
 
     @cached_property
@@ -77,42 +95,25 @@ class NetworkRanges:
         Running sums over these edges count the ranges that are open in each stretch.
         """
         sweep = Window.partitionBy("_block").orderBy("_from")
-        at_home = F.when(F.col("region") == self.home_region, F.col("step"))
-        return (
+        open_at_home = F.sum(F.when(F.col("region") == self.home_region, F.col("step"))).over(sweep)
+        egress_class = F.when(open_at_home > 0, "REGION").when(F.sum("step").over(sweep) > 0, "INTERREGION")
+        return materialize(
             self._by_block()
             .selectExpr("_block", "region", "stack(2, _prefix, 1, _prefix || '2', -1) AS (_from, step)")
-            .select(
-                "_block",
-                "_from",
-                F.lead("_from").over(sweep).alias("_until"),
-                F.when(F.sum(at_home).over(sweep) > 0, "REGION")
-                .when(F.sum("step").over(sweep) > 0, "INTERREGION")
-                .alias("_class"),
-            )
+            .select("_block", "_from", F.lead("_from").over(sweep).alias("_until"), egress_class.alias("_class"))
             .where("_from < _until AND _class IS NOT NULL")
         )
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the ``egress_class`` of each row's ``remoteip``; it is null for rows that are not direct.
+    @cached_property
+    def _segment_bytes(self) -> int:
+        return size_bound(self._segments)
 
-        Any range of the home region makes an address ``REGION``, any other range ``INTERREGION``. All else,
-        also text that is no address, is ``INTERNET``. Rows are never multiplied, so this suits streams.
-        """
-        holds = self._in_block("address_bits >= _from AND address_bits < _until")
-        return (
-            lookup_join(with_address_bits(rows, "remoteip"), self._segments, self._bytes, holds, "left")
-            .withColumn("egress_class", F.when(is_direct(), F.expr("coalesce(_class, 'INTERNET')")))
-            .drop("address_bits", "_block", "_from", "_until", "_class")
-        )
 
-    def holding(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every range that holds its ``remoteip``, with ``region`` and ``range_length``.
+def _finest_blocks(ranges_by_length: dict[int, int], address_bits: int) -> int:
+    """The most leading bits that can name a block without copying the wide ranges too often."""
 
-        A row that no range holds is kept once, with nulls.
-        """
-        holds = self._in_block("startswith(address_bits, _prefix)")
-        return (
-            lookup_join(with_address_bits(rows, "remoteip"), self._by_block(), self._bytes, holds, "left")
-            .withColumn("range_length", F.expr("length(_prefix) - 1"))
-            .drop("address_bits", "_block", "_prefix")
-        )
+    def copies(block_bits: int) -> int:
+        return sum(count * 2 ** max(block_bits - length, 0) for length, count in ranges_by_length.items())
+
+    budget = _COPIES_PER_RANGE * copies(0) + _SPARE_COPIES
+    return max(block_bits for block_bits in range(address_bits + 1) if copies(block_bits) <= budget)

@@ -5,18 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketmeter.functions.planning import once
 from bucketmeter.functions.times import interval_floor, parse_log_time, shifted, utc_date
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import DUE_AFTER, Intervals, Length, Moment, epoch_seconds, parse_interval, utc
 
 
 def with_request_time(logs: DataFrame) -> DataFrame:
-    """Add ``request_time``, which is null where the logged time cannot be read.
-
-    Parsing is the dearest step per row. It sits in a one-element ``explode`` so that Catalyst does not
-    copy it into every later filter.
-    """
-    return logs.withColumn("request_time", F.explode(F.array(parse_log_time("requestdatetime"))))
+    """Add ``request_time``, which is null where the logged time cannot be read."""
+    return logs.withColumn("request_time", once(parse_log_time("requestdatetime")))
 
 
 def timed_requests(logs: DataFrame) -> DataFrame:

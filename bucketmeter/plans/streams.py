@@ -12,7 +12,8 @@ from bucketmeter.sinks.targets import RecordTarget
 from bucketmeter.sources.log_folders import stream_log_lines
 from bucketmeter.sources.tables import Tables
 from bucketmeter.streaming import alerts
-from bucketmeter.streaming.billing import LateCorrections, stream_billing_events
+from bucketmeter.streaming.billing import stream_billing_events
+from bucketmeter.streaming.corrections import LateCorrections
 from bucketmeter.streaming.ingest import stream_log_ingest
 from bucketmeter.streaming.runtime import StreamOptions
 from bucketmeter.streaming.storage import stream_storage_samples

@@ -1,5 +1,6 @@
 """Making the log folders queryable by name in SQL, either in place or as a Parquet copy."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,11 @@ FIRST_LOG_DAY = date(2025, 1, 1)
 def register_log_table(
     spark: SparkSession, name: str, root: str, location: str, first_day: date = FIRST_LOG_DAY
 ) -> bool:
-    """Parse the folders under ``root`` into a Parquet table at ``location``, partitioned by ``log_date``.
+    """Parse the folders under ``root`` into a Parquet table under ``location``, partitioned by ``log_date``.
 
     Every line gives a row, with null fields if it is malformed. An existing table is left untouched, and a
     finished copy that the catalog does not know, as in a new session, is declared without writing it again.
+    Each attempt writes to a folder of its own, so one that stopped midway does not block the next.
 
     Returns:
         Whether the table was missing.
@@ -28,13 +30,16 @@ def register_log_table(
     table = _identifier(name)
     if spark.catalog.tableExists(table):
         return False
-    if not Folder(spark, location).exists("_SUCCESS"):
+    folder = Folder(spark, location)
+    finished = [attempt for attempt in folder.list() if folder.exists(f"{attempt}/_SUCCESS")]
+    path = f"{folder.path}/{finished[0] if finished else uuid.uuid4().hex}"
+    if not finished:
         rows = parse_access_logs(scan_log_days(spark, root, first_day)).select(*LOG_TABLE.names)
         # An input file holds a single day, so the rows need no shuffle to be written by day.
-        rows.write.parquet(location, partitionBy="log_date")
+        rows.write.parquet(path, partitionBy="log_date")
     spark.sql(f"""
         CREATE TABLE {table} ({LOG_TABLE.toDDL()})
-        USING parquet PARTITIONED BY (log_date) LOCATION {_quoted(location)}
+        USING parquet PARTITIONED BY (log_date) LOCATION {_quoted(path)}
     """)
     spark.catalog.recoverPartitions(table)
     return True

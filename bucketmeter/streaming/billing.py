@@ -1,36 +1,21 @@
-"""Billing from logs as they are delivered. The streams must be in order of ``delivered_at``."""
+"""Billing from log lines as they are delivered."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType
 
-from bucketmeter.functions.quantities import six_decimals
-from bucketmeter.functions.times import instant, interval_floor, shifted, utc_date
 from bucketmeter.operators.attribution import attributed_requests
 from bucketmeter.operators.egress import NetworkRanges
-from bucketmeter.operators.intervals import assign_intervals, billing_grid, with_due_time
+from bucketmeter.operators.intervals import assign_intervals, with_due_time
 from bucketmeter.operators.records import to_billing_events
-from bucketmeter.operators.usage import MEASURES, WORK_ITEM, classified_totals, sku_quantities, usage_measures
+from bucketmeter.operators.usage import WORK_ITEM, sku_quantities, usage_measures
 from bucketmeter.operators.workspaces import Workspaces
-from bucketmeter.periods import DUE_AFTER, MICROSECOND, Intervals, from_micros, utc
-from bucketmeter.schemas import BILLED_FIELDS, EVENTS, LONG, TEXT, TIMESTAMP, struct_of
+from bucketmeter.periods import Intervals
+from bucketmeter.schemas import BILLED_FIELDS
 from bucketmeter.sinks.targets import RecordTarget
-from bucketmeter.sinks.versioned import VersionedTable
 from bucketmeter.sources.log_lines import parse_access_logs
 from bucketmeter.streaming.runtime import StreamOptions, on_clock, with_deadline
 
-INCREMENTS = struct_of(
-    workspace=TEXT,
-    interval_start=TIMESTAMP,
-    interval_end=TIMESTAMP,
-    cycle_time=TIMESTAMP,
-    **dict.fromkeys(MEASURES, LONG),
-)
-REVISIONS = struct_of(EVENTS.schema, revision=IntegerType(), cycle_time=TIMESTAMP)
-
 
 def stream_billing_events(
     lines: DataFrame,
@@ -43,8 +28,8 @@ def stream_billing_events(
 ) -> StreamingQuery:
     """Publish each interval's events once, when deliveries have passed its due time.
 
-    Lines delivered after that are dropped, and idle workspaces get no events. State is one row per active
-    workspace and open interval.
+    The lines must be in order of ``delivered_at``. Those delivered after the due time are dropped, and idle
+    workspaces get no events. State is one row per active workspace and open interval.
     """
     logs = parse_access_logs(on_clock(lines, "delivered_at"), BILLED_FIELDS)
     on_time = with_due_time(assign_intervals(logs, intervals, strict)).where("delivered_at <= due_time")
@@ -56,84 +41,3 @@ def stream_billing_events(
         .agg(*usage_measures())
     )
     return options.start(lines.sparkSession, target.stream_writer(to_billing_events(sku_quantities(usage))), "events")
-
-
-class LateCorrections:
-    """Bills each interval when it falls due, then republishes the events that late logs change.
-
-    A cycle takes place at every due time. Each log row is read once and stored as an increment to the first
-    cycle that may count it. A correction is then a running sum of increments, with no second look at the log.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        workspaces: Workspaces,
-        ranges: NetworkRanges,
-        intervals: Intervals,
-        strict: bool = False,
-    ):
-        self._workspaces, self._ranges, self._intervals, self._strict = workspaces, ranges, intervals, strict
-        self._increments = VersionedTable(spark, f"{path}/increments", INCREMENTS, utc_date("interval_start"))
-        self._revisions = VersionedTable(spark, f"{path}/revisions", REVISIONS, utc_date("cycle_time"))
-        self._first_cycle = intervals.start + DUE_AFTER
-
-    def start(self, logs: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Consume a stream of log records."""
-        # Spark cannot prune columns across foreachBatch, so the unused ones are dropped here.
-        needed = logs.select(*BILLED_FIELDS, "log_date", "delivered_at")
-        return options.start(logs.sparkSession, needed.writeStream.foreachBatch(self.process), "corrections")
-
-    def published(self) -> DataFrame:
-        """Every publication so far, with its ``revision`` and ``cycle_time``."""
-        return self._revisions.read()
-
-    def process(self, logs: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Each step commits its progress with its rows, so a repeated batch is harmless."""
-        if batch_id > self._increments.notes.get("batch_id", -1):
-            self._store_increments(logs, batch_id)
-        if self._cycle_of(self._revisions) < self._cycle_of(self._increments):
-            self._publish(after=self._cycle_of(self._revisions), until=self._cycle_of(self._increments))
-
-    def _cycle_of(self, table: VersionedTable) -> datetime:
-        """The last cycle for which the table is complete."""
-        return utc(table.notes.get("cycle", self._first_cycle))
-
-    def _store_increments(self, logs: DataFrame, batch_id: int) -> None:
-        length, previous = self._intervals.length, self._cycle_of(self._increments)
-        clock = from_micros(logs.selectExpr("unix_micros(max(delivered_at))").first()[0] or 0)
-        completed = previous + max((clock - MICROSECOND - previous) // length, 0) * length
-        newly_due = Intervals(*(min(cycle - DUE_AFTER, self._intervals.end) for cycle in (previous, completed)), length)
-
-        next_cycle = interval_floor(shifted("delivered_at", length - MICROSECOND), length, self._first_cycle)
-        placed = with_due_time(assign_intervals(logs, self._intervals, self._strict))
-        by = ["interval_start", "interval_end", F.greatest("due_time", next_cycle).alias("cycle_time")]
-        idle = with_due_time(billing_grid(self._workspaces, newly_due)).withColumnRenamed("due_time", "cycle_time")
-        increments = (
-            classified_totals(placed, self._workspaces, self._ranges, by, self._strict)
-            .unionByName(idle, allowMissingColumns=True)
-            .groupBy(*WORK_ITEM, "cycle_time")
-            .agg(*usage_measures())
-        )
-        self._increments.append(increments, batch_id=batch_id, cycle=completed.isoformat())
-
-    def _publish(self, after: datetime, until: datetime) -> None:
-        in_cycles = (F.col("cycle_time") > instant(after)) & (F.col("cycle_time") <= instant(until))
-        affected_days = self._increments.partitions_of(self._increments.read().where(in_cycles))
-        item = Window.partitionBy(*WORK_ITEM).orderBy("cycle_time")
-        event = Window.partitionBy(*WORK_ITEM, "sku").orderBy("cycle_time")
-        usage_so_far = (
-            self._increments.read(affected_days)
-            .withColumns({measure: F.sum(measure).over(item) for measure in MEASURES})
-            .distinct()
-        )
-        changes = (
-            sku_quantities(usage_so_far)
-            .withColumn("quantity", six_decimals(F.col("quantity")))
-            .withColumn("previous", F.lag("quantity").over(event))
-            .where("quantity IS DISTINCT FROM previous")
-            .withColumn("revision", F.row_number().over(event))
-            .where(in_cycles)
-        )
-        self._revisions.append(to_billing_events(changes, keep=["revision", "cycle_time"]), cycle=until.isoformat())

@@ -18,7 +18,8 @@ from bucketmeter.sinks.journal import Journal
 from bucketmeter.sinks.targets import RecordTarget
 from bucketmeter.sources.log_folders import stream_log_lines
 from bucketmeter.streaming.alerts import egress_alerts, missing_sample_alerts, write_alerts
-from bucketmeter.streaming.billing import LateCorrections, stream_billing_events
+from bucketmeter.streaming.billing import stream_billing_events
+from bucketmeter.streaming.corrections import LateCorrections
 from bucketmeter.streaming.ingest import ingested_by_day, stream_log_ingest
 from bucketmeter.streaming.runtime import StreamOptions, await_all, heartbeat
 from bucketmeter.streaming.storage import stream_storage_samples
