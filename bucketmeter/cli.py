@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import timedelta
 from functools import partial
 from typing import Any
 
@@ -86,6 +87,13 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, Any
     }
 
 
+def _interval(text: str) -> timedelta:
+    try:
+        return parse_interval(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("bucketmeter", description="Meter the use of a shared storage bucket.")
     parser.add_argument("-v", "--verbose", action="count", default=0, help="log more; may be repeated")
@@ -112,7 +120,7 @@ def _add_meter_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--target-format", choices=TARGET_FORMATS, default="parquet")
     parser.add_argument("--log-table", help="declare the log folders as this table, and read them through it")
     parser.add_argument("--progress", help="folder that remembers progress across restarts")
-    parser.add_argument("--interval", type=parse_interval, default="1d", help="such as 30s, 30m, 2h or 1d (default)")
+    parser.add_argument("--interval", type=_interval, default="1d", help="such as 30s, 30m, 2h or 1d (default)")
     parser.add_argument("--backfill", type=int, default=3, help="intervals to go back at start-up (default 3)")
     parser.add_argument("--once", action="store_true", help="run one cycle and exit")
     parser.add_argument("--clock", type=utc, help="with --once: the ISO time of the run (default now)")

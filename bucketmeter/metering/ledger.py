@@ -65,20 +65,24 @@ def catch_up(
     intervals: Intervals,
     clock: Moment,
     strict: bool = False,
-) -> None:
+) -> DataFrame:
     """Bill every pair of workspace and interval that the ledger lacks, and add the events that are new.
 
     The ledger is the only record of progress. So this closes gaps, bills new workspaces back to the first
     interval, and finishes whatever an earlier run left undone. Only the log days still needed are read.
+
+    Returns:
+        The events of ``intervals`` that were added at ``clock``, as stored.
     """
     done = billed_items(ledger, intervals)
     pending = billing_grid(workspaces, intervals).join(done, list(WORK_ITEM), "left_anti")
     start, end = pending.selectExpr("unix_micros(min(interval_start))", "unix_micros(max(interval_end))").first()
-    if start is None:
-        return
-    needed = Intervals(from_micros(start), from_micros(end), intervals.length)
-    usage = interval_usage(logs, workspaces, ranges, needed, strict).join(done, list(WORK_ITEM), "left_anti")
-    ledger.insert_new(as_published(to_billing_events(sku_quantities(usage)), clock), needed.start_days())
+    if start is not None:
+        needed = Intervals(from_micros(start), from_micros(end), intervals.length)
+        usage = interval_usage(logs, workspaces, ranges, needed, strict).join(done, list(WORK_ITEM), "left_anti")
+        ledger.insert_new(as_published(to_billing_events(sku_quantities(usage)), clock), needed.start_days())
+    is_added = F.isnull("message_id") & (F.col("published_at") == instant(clock))
+    return ledger.read(intervals.start_days()).where(is_added).select(*EVENTS.schema.names)
 
 
 def restate(ledger: Ledger, events: DataFrame, clock: Moment) -> DataFrame:

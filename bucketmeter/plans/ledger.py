@@ -4,6 +4,7 @@ Jobs that store a ledger keep it at ``ledger_path``, by default a new path in th
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,12 @@ def catch_up(
     """At each of ``clocks``, bill the closed workspace-days that the ledger lacks; return the added events."""
     tables = Tables(spark, data_dir, settings)
     ledger = _open_ledger(spark, ledger_path, starting_with=tables.events)
-    for clock in clocks:
+
+    def run(clock: str) -> DataFrame:
         closed = Intervals.closed(since, clock)
-        ledgers.catch_up(ledger, tables.logs, tables.workspaces, tables.ranges, closed, clock, settings.strict)
-    return ledger.read().where("message_id IS NULL").select(*EVENTS.schema.names)
+        return ledgers.catch_up(ledger, tables.logs, tables.workspaces, tables.ranges, closed, clock, settings.strict)
+
+    return reduce(DataFrame.unionByName, [run(clock) for clock in clocks])
 
 
 def restate_ledger(

@@ -74,8 +74,11 @@ def peak_request_rates(logs: DataFrame, workspaces: Workspaces, window: Length =
     return (
         timed_requests(attribute_by_key(logs, workspaces))
         .groupBy("workspace", F.unix_seconds("request_time").alias("second"))
-        .agg(F.count("*"), total("bytessent"), F.expr("count_if(httpstatus = '503')"))
-        .toDF("workspace", "second", *measures)
+        .agg(
+            F.expr("count(*) AS peak_requests"),
+            total("bytessent").alias("peak_bytes"),
+            F.expr("count_if(httpstatus = '503') AS throttled"),
+        )
         .withColumn("own_block", F.expr(f"floor(second / {block})"))
         .withColumn("block", F.expr(f"explode(sequence(own_block, floor((second + {width - 1}) / {block})))"))
         .withColumns({measure: F.sum(measure).over(sliding) for measure in measures})
@@ -89,9 +92,10 @@ def peak_request_rates(logs: DataFrame, workspaces: Workspaces, window: Length =
 def client_sessions(logs: DataFrame, workspaces: Workspaces, max_pause: Length = "30m") -> DataFrame:
     """The sessions of each workspace and client address; a longer pause than ``max_pause`` starts a new one.
 
-    All requests in a time slot of that length belong to one session, so sessions are built from slots and
-    no task sorts a client's requests. A key is new to a session if the last slot in which the client used
-    it lies before the session's start, which turns distinct keys into a sum.
+    All requests in a time slot of that length belong to one session, so sessions are built from slots. A key
+    is new to a session if the last slot in which the client used it lies before the session's start, which
+    turns distinct keys into a sum and saves joining sessions back to requests. What is sorted per client is
+    one row per pair of slots, a number that the calendar bounds however much the client does.
     """
     pause = parse_interval(max_pause)
     client = ["workspace", "remoteip"]
@@ -100,8 +104,12 @@ def client_sessions(logs: DataFrame, workspaces: Workspaces, max_pause: Length =
     slots = (
         timed_requests(attribute_by_key(logs.where(is_direct()), workspaces))
         .groupBy(*client, "key", interval_floor("request_time", pause).alias("slot"))
-        .agg(F.min("request_time"), F.max("request_time"), F.count("*"), total("bytessent"))
-        .toDF(*client, "key", "slot", "first_time", "last_time", "requests", "bytes")
+        .agg(
+            F.expr("min(request_time) AS first_time"),
+            F.expr("max(request_time) AS last_time"),
+            F.expr("count(*) AS requests"),
+            total("bytessent").alias("bytes"),
+        )
         .withColumn("slot_before", F.lag("slot").over(Window.partitionBy(*client, "key").orderBy("slot")))
         .groupBy(*client, "slot", "slot_before")
         .agg(*extent, *volume, F.expr("count(*) AS keys"))

@@ -1,10 +1,11 @@
 """How workspaces and objects are related, through shared writers and server-side copies."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import total
 from bucketmeter.functions.requests import is_direct, is_successful
+from bucketmeter.functions.times import utc_date
 from bucketmeter.operators.attribution import attribute_by_key
 from bucketmeter.operators.graphs import connected_components, trace_to_roots
 from bucketmeter.operators.intervals import timed_requests
@@ -43,8 +44,7 @@ def linked_groups(logs: DataFrame, workspaces: Workspaces) -> DataFrame:
 def copy_lineage(logs: DataFrame) -> DataFrame:
     """Every server-side copy with the object its chain of copies started from and its place in that chain.
 
-    A copy's parent is the latest earlier copy that wrote its source. That as-of lookup runs over one row
-    per key and second, however often a key is copied.
+    A copy logs two rows under one request id. Its parent is the latest earlier copy that wrote its source.
     """
     is_target = "operation = 'REST.COPY.OBJECT'"
     halves = logs.where(is_successful()).where(f"{is_target} OR operation = 'REST.COPY.OBJECT_GET'")
@@ -58,18 +58,36 @@ def copy_lineage(logs: DataFrame) -> DataFrame:
         )
         .dropna()
     )
-    earlier = Window.partitionBy("key").orderBy("copied_at").rowsBetween(Window.unboundedPreceding, -1)
-    parents = (
-        copies.selectExpr("copied_at", "stack(2, target_key, requestid, source_key, string(NULL)) AS (key, writer)")
-        .groupBy("key", "copied_at")
-        .agg(F.expr("min(writer) AS writer"))
-        .withColumn("parent", F.last("writer", ignorenulls=True).over(earlier))
-        .where("parent IS NOT NULL")
-        .selectExpr("key AS source_key", "copied_at", "parent")
-    )
-    forest = spread_join(copies, parents, ["source_key", "copied_at"], "left").selectExpr(
+    forest = spread_join(copies, _parents(copies), ["source_key", "copied_at"], "left").selectExpr(
         "requestid AS node", "parent", "source_key AS origin", "copied_at", "source_key", "target_key"
     )
     return trace_to_roots(forest).selectExpr(
         "node AS requestid", "copied_at", "source_key", "target_key", "origin AS origin_key", "depth AS generation"
     )
+
+
+def _parents(copies: DataFrame) -> DataFrame:
+    """For each key and time at which a copy touched it, the last copy that had written it before, if any.
+
+    The writer is carried forward within each day and then from day to day, so that a key that is copied all
+    the time is not sorted in one task.
+    """
+    moments = (
+        copies.selectExpr("copied_at", "stack(2, target_key, requestid, source_key, string(NULL)) AS (key, writer)")
+        .groupBy("key", utc_date("copied_at").alias("day"), "copied_at")
+        .agg(F.expr("min(writer) AS writer"))
+    )
+
+    def previous_writer(timeline: WindowSpec) -> Column:
+        return F.last("writer", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = (
+        moments.groupBy("key", "day")
+        .agg(F.expr("max_by(writer, copied_at) FILTER (WHERE writer IS NOT NULL) AS writer"))
+        .select("key", "day", previous_writer(Window.partitionBy("key").orderBy("day")).alias("before_day"))
+    )
+    return (
+        moments.withColumn("within_day", previous_writer(Window.partitionBy("key", "day").orderBy("copied_at")))
+        .join(days, ["key", "day"])
+        .selectExpr("key AS source_key", "copied_at", "coalesce(within_day, before_day) AS parent")
+    )

@@ -47,7 +47,7 @@ class VersionedTable:
         return self._journal.state.get("partitions", {})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in."""
+        """The names of the partitions that ``rows`` belong in; the rows themselves stay on the cluster."""
         return [part or _NULL_PARTITION for (part,) in rows.select(self._partition).distinct().collect()]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Starting streams, and closing their windows by the clock that the data carries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -12,7 +13,6 @@ from pyspark.sql.types import StructType
 from bucketmeter.functions.times import instant
 from bucketmeter.periods import Moment
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -36,14 +36,26 @@ class StreamOptions:
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start one of the job's queries, with its checkpoint in the subfolder ``name``."""
         trigger = {"availableNow": True} if self.once else {"processingTime": self.every}
-        # A query copies the session's settings as it starts, so they need to differ only for that moment.
-        with _STARTING:
-            session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-            spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or session_partitions)
-            try:
-                return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
-            finally:
-                spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+        # Merging sessions within tasks first keeps a hot key's rows from all being shuffled to one.
+        settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _while_starting(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query copies them as it starts, and keeps its copy."""
+    with _STARTING:
+        previous = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                spark.conf.set(name, value)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -62,3 +62,8 @@ def test_jobs_without_sql_give_no_rows_for_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", LOOKUP_JOBS)
 def test_when_nothing_can_be_broadcast(spark, no_broadcasts, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["billing_audit_sample", "client_sessions", "top_egress_objects", "object_history"])
+def test_when_groups_span_partitions(spark, many_partitions, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])

@@ -18,11 +18,26 @@ LOG_JOBS = [
     "top_egress_objects",
     "delivery_allowance_tradeoff",
     "storage_rolled_forward",
+    "usage_by_requester",
+    "billing_audit_sample",
+    "cross_workspace_transfer",
+    "copy_lineage",
+    "abusive_client_detection",
 ]
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
+def plan_of(spark, sample_dir, capsys, monkeypatch):
+    """The plans of a job: those of the steps that it checkpoints, and that of its result."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def explain_and_checkpoint(step):
+        step.explain("formatted")
+        return checkpoint(step)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+
     def explain(name):
         JOBS[name](spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
