@@ -1 +1,4 @@
-"""Column expressions. All are Spark built-ins, and none depends on the session's time zone."""
+"""Column expressions. All are Spark built-ins, and none depends on the session's time zone.
+
+A parameter typed ``str`` alone is SQL text: usually a column's name, but any expression will do.
+"""

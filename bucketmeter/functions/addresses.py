@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The first character of an address's bits, which keeps the two families apart.
 IPV4_TAG, IPV6_TAG = "1", "0"
 
+_OCTET_SHIFTS = (24, 16, 8, 0)
+
 # The address grammar of RFC 3986, section 3.2.2.
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _GROUP = "[0-9A-Fa-f]{1,4}"
@@ -22,13 +24,10 @@ def _trailing_groups(count: int) -> str:
     return f"(?:{_GROUP}:){{{count - 2}}}(?:{_GROUP}:{_GROUP}|{_IPV4})"
 
 
+# Either all eight groups, or ``::`` with n groups after it and at most 7 - n before.
 _IPV6 = "|".join([_trailing_groups(8), *(f"{_leading_groups(7 - n)}::{_trailing_groups(n)}" for n in range(8))])
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
-
-
 def is_address(text: str) -> Column:
     """The text is an IPv4 or IPv6 address."""
     return F.expr(_matches(text, f"{_IPV4}|{_IPV6}"))
@@ -39,23 +38,48 @@ def with_address_bits(rows: DataFrame, text: str) -> DataFrame:
 
     The steps are separate columns because each is used several times by the next.
     """
+    # Both families can end in four dotted octets.
     tail = f"substring_index({text}, ':', -1)"
-    shifts = (24, 16, 8, 0)
-    number = " | ".join(f"shiftleft(try_cast(_octets[{n}] AS bigint), {shift})" for n, shift in enumerate(shifts))
-    # Dotted text is valid exactly if its number is written the same way, which is cheaper than a pattern.
-    spelled = f"concat_ws('.', {', '.join(f'shiftright(_number, {shift}) & 255' for shift in shifts)})"
-    ipv4_bits = f"if({text} = {spelled}, bin(_number | shiftleft({IPV4_TAG}L, 32)), NULL)"
-
-    as_groups = "hex(shiftright(_number, 16)) || ':' || hex(_number & 65535)"
-    undotted = f"coalesce(left({text}, length({text}) - length({tail})) || {as_groups}, {text})"
-    expanded = f"replace(_ipv6, '::', ':' || repeat('0:', 8 - regexp_count(_ipv6, '{_GROUP}')))"
-    halves = [" || ".join(f"lpad(_groups[{n}], 4, '0')" for n in half) for half in (range(4), range(4, 8))]
-    ipv6_bits = " || ".join([f"'{IPV6_TAG}'", *(f"lpad(conv({half}, 16, 2), 64, '0')" for half in halves)])
+    is_ipv6 = f"contains({text}, ':') AND {_matches(text, _IPV6)}"
+    bits = f"if(_groups IS NULL, {_ipv4_bits(text, '_number')}, {_ipv6_bits('_groups')})"
     return (
         rows.withColumn("_octets", F.expr(rf"split({tail}, r'\.')"))
-        .withColumn("_number", F.expr(f"if(size(_octets) = 4, {number}, NULL)"))
-        .withColumn("_ipv6", F.expr(f"if(contains({text}, ':') AND {_matches(text, _IPV6)}, {undotted}, NULL)"))
-        .withColumn("_groups", F.expr(f"split(btrim({expanded}, ':'), ':')"))
-        .withColumn("address_bits", F.expr(f"if(_groups IS NULL, {ipv4_bits}, {ipv6_bits})"))
+        .withColumn("_number", F.expr(_octets_as_number("_octets")))
+        .withColumn("_ipv6", F.expr(f"if({is_ipv6}, {_without_dots(text, tail, '_number')}, NULL)"))
+        .withColumn("_groups", F.expr(_eight_groups("_ipv6")))
+        .withColumn("address_bits", F.expr(bits))
         .drop("_octets", "_number", "_ipv6", "_groups")
     )
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+
+
+def _octets_as_number(octets: str) -> str:
+    placed = [f"shiftleft(try_cast({octets}[{n}] AS bigint), {shift})" for n, shift in enumerate(_OCTET_SHIFTS)]
+    return f"if(size({octets}) = 4, {' | '.join(placed)}, NULL)"
+
+
+def _ipv4_bits(text: str, number: str) -> str:
+    """Dotted text is valid exactly if its number is written the same way, which is cheaper than a pattern."""
+    octets = ", ".join(f"shiftright({number}, {shift}) & 255" for shift in _OCTET_SHIFTS)
+    return f"if({text} = concat_ws('.', {octets}), bin({number} | shiftleft({IPV4_TAG}L, 32)), NULL)"
+
+
+def _without_dots(ipv6: str, tail: str, number: str) -> str:
+    """Rewrite an ending such as ``10.3.2.1`` as the two groups ``A03:201``."""
+    groups = f"hex(shiftright({number}, 16)) || ':' || hex({number} & 65535)"
+    return f"coalesce(left({ipv6}, length({ipv6}) - length({tail})) || {groups}, {ipv6})"
+
+
+def _eight_groups(ipv6: str) -> str:
+    """Split into groups, with the zeros that ``::`` stands for put back."""
+    zeros = f"repeat('0:', 8 - regexp_count({ipv6}, '{_GROUP}'))"
+    return f"split(btrim(replace({ipv6}, '::', ':' || {zeros}), ':'), ':')"
+
+
+def _ipv6_bits(groups: str) -> str:
+    """``conv`` handles 64 bits, so the address is converted in two halves."""
+    halves = [" || ".join(f"lpad({groups}[{n}], 4, '0')" for n in half) for half in (range(4), range(4, 8))]
+    return " || ".join([f"'{IPV6_TAG}'", *(f"lpad(conv({half}, 16, 2), 64, '0')" for half in halves)])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +59,14 @@ class CycleBilling:
     """Bills cycles from a deployment's tables, and keeps every cycle's events with the cycle's time."""
 
     def __init__(self, spark: SparkSession, data_dir: str, target_path: str, settings: Settings = DEFAULTS):
-        self._spark, self._data_dir, self._settings = spark, data_dir, settings
+        self._open_tables = partial(Tables, spark, data_dir, settings)
         self._target = VersionedTable(spark, target_path, CYCLE_EVENTS, utc_date("cycle_time"))
 
     def bill(self, due: Intervals, clock: datetime) -> None:
         """Publish all events of ``due``, or none, from the current workspaces and the logs delivered by ``clock``."""
-        tables = Tables(self._spark, self._data_dir, self._settings)
+        tables = self._open_tables()
         delivered = tables.logs.where(F.col("delivered_at") <= instant(clock))
-        events = billing_events(delivered, tables.workspaces, tables.ranges, due, self._settings.strict)
+        events = billing_events(delivered, tables.workspaces, tables.ranges, due, tables.settings.strict)
         self._target.append(events.withColumn("cycle_time", instant(clock)))
 
     def published(self) -> DataFrame:

@@ -12,7 +12,7 @@ from bucketmeter.reports.statements import storage_levels
 _MIN_SAMPLES = 3
 _FLAT_SLOPE = 1e-9
 
-_LEVEL_HALF_LIFE_DAYS = 7
+_HALF_LIFE_DAYS = 7
 # Every weekday starts out with this many imagined days of average traffic.
 _PRIOR_DAYS = 1
 _SPIKE_FACTOR = 3
@@ -51,24 +51,36 @@ def api_calls(events: DataFrame, first_day: Moment, horizon_days: int = 7) -> Da
     ``mean_calls`` and, where the day has been billed, ``actual_calls`` are there for comparison.
     """
     cutoff = f"DATE '{utc(first_day).date()}'"
-    workspace = Window.partitionBy("workspace")
-    weekday = Window.partitionBy("workspace", F.dayofweek("usage_date"))
     observed = (
         standing(events.where(is_calls_event()))
         .where(is_daily())
         .select("workspace", iso_date("event_start").alias("usage_date"), "quantity")
     )
-    typical = F.greatest(F.median("quantity").over(weekday), F.avg("quantity").over(workspace))
-    by_weekday = (
-        observed.where(f"usage_date < {cutoff}")
-        .withColumns(
-            {
-                "clipped": F.least("quantity", _SPIKE_FACTOR * typical),
-                "weight": F.expr(f"pow(0.5, datediff({cutoff}, usage_date) / {_LEVEL_HALF_LIFE_DAYS})"),
-            }
+    history = observed.withColumn("age", F.expr(f"datediff({cutoff}, usage_date)")).where("age > 0")
+    return (
+        _fit_weekly_rhythm(history)
+        .withColumn("usage_date", F.expr(f"explode(sequence({cutoff}, date_add({cutoff}, {horizon_days - 1})))"))
+        .join(observed.where(f"usage_date >= {cutoff}"), ["workspace", "usage_date"], "left")
+        .selectExpr(
+            "workspace",
+            "usage_date",
+            "greatest(coalesce(level, mean_calls) * coalesce(factors[dayofweek(usage_date)], 1), 0) AS predicted_calls",
+            "mean_calls",
+            "quantity AS actual_calls",
         )
+    )
+
+
+def _fit_weekly_rhythm(history: DataFrame) -> DataFrame:
+    """Per workspace: ``mean_calls``, the current ``level``, and the ``factors`` of the up to seven known weekdays."""
+    workspace = Window.partitionBy("workspace")
+    weekday = Window.partitionBy("workspace", "weekday")
+    typical = F.greatest(F.median("quantity").over(weekday), F.avg("quantity").over(workspace))
+    weekdays = (
+        history.withColumns({"weekday": F.dayofweek("usage_date"), "weight": 0.5 ** (F.col("age") / _HALF_LIFE_DAYS)})
+        .withColumn("clipped", F.least("quantity", _SPIKE_FACTOR * typical))
         .withColumn("overall", F.avg("clipped").over(workspace))
-        .groupBy("workspace", F.dayofweek("usage_date").alias("weekday"))
+        .groupBy("workspace", "weekday")
         .agg(
             F.expr("count(*) AS days"),
             F.expr("sum(quantity) AS calls"),
@@ -78,19 +90,8 @@ def api_calls(events: DataFrame, first_day: Moment, horizon_days: int = 7) -> Da
         )
         .withColumn("factor", F.expr(f"(relative_calls + {_PRIOR_DAYS}) / (days + {_PRIOR_DAYS})"))
     )
-    forecast = (
-        by_weekday.groupBy("workspace")
-        .agg(
-            F.expr("sum(calls) / sum(days) AS mean_calls"),
-            F.expr("try_divide(sum(weighted_calls), sum(weight * factor)) AS level"),
-            F.expr("map_from_entries(collect_list(struct(weekday, factor))) AS factors"),
-        )
-        .withColumn("usage_date", F.expr(f"explode(sequence({cutoff}, date_add({cutoff}, {horizon_days - 1})))"))
-    )
-    return forecast.join(observed.where(f"usage_date >= {cutoff}"), ["workspace", "usage_date"], "left").selectExpr(
-        "workspace",
-        "usage_date",
-        "greatest(coalesce(level, mean_calls) * coalesce(factors[dayofweek(usage_date)], 1), 0) AS predicted_calls",
-        "mean_calls",
-        "quantity AS actual_calls",
+    return weekdays.groupBy("workspace").agg(
+        F.expr("sum(calls) / sum(days) AS mean_calls"),
+        F.expr("try_divide(sum(weighted_calls), sum(weight * factor)) AS level"),
+        F.expr("map_from_entries(collect_list(struct(weekday, factor))) AS factors"),
     )

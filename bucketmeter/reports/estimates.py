@@ -93,6 +93,7 @@ def heavy_clients(logs: DataFrame, share: float = 0.0045) -> DataFrame:
         logs.where(is_direct())
         .groupBy(F.spark_partition_id() % _MERGING_TASKS)
         .agg(F.expr("count(*) AS requests"), F.expr(f"approx_top_k_accumulate(remoteip, {tracked}) AS sketch"))
+        # Unlike a global aggregate, a constant group gives no row when there are no requests.
         .groupBy(F.lit("all"))
         .agg(F.expr("sum(requests) AS total_requests"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (remoteip, requests)", "total_requests")

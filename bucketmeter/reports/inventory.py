@@ -83,19 +83,8 @@ def storage_rolled_forward(
     Only an object's last change of a day matters, and within one second a removal beats a write and a larger
     write a smaller. So even a key that is rewritten without end leaves one row per day to be sorted.
     """
-    taken = min(snapshot_times(inventory), default=EPOCH)
-    in_bucket = F.col("bucket") == settings.bucket
-    writes = is_successful() & F.expr("operation IN ('REST.PUT.OBJECT', 'REST.COPY.OBJECT')")
-    removes = (is_successful() & F.expr("operation = 'REST.DELETE.OBJECT'")) | F.expr("operation = 'S3.EXPIRE.OBJECT'")
-    stored = at_snapshots(inventory, [taken]).where(in_bucket).select("key", "snapshot_time", F.lit(False), "size")
-    changed = (
-        timed_requests(logs.where(in_bucket & F.isnotnull("key") & (writes | removes)))
-        .where(F.col("request_time") > instant(taken))
-        .select(percent_decode("key"), "request_time", removes, "objectsize")
-    )
     daily_states = (
-        stored.union(changed)
-        .toDF("key", "time", "is_removal", "size")
+        _object_changes(inventory, logs, settings)
         .groupBy("key", F.greatest(utc_date("time"), F.lit(days.start.date())).alias("usage_date"))
         .agg(F.expr("max(struct(time, is_removal, coalesce(size, 0) AS size)) AS state"))
         .select("key", "usage_date", "state.*")
@@ -108,6 +97,7 @@ def storage_rolled_forward(
         "usage_date",
         *((F.col(name) - F.lag(name, 1, 0).over(per_key)).alias(name) for name in measures),
     )
+    # The blank rows of the calendar fill the days without changes, and mark which rows belong in the result.
     return (
         growth.unionByName(workspace_days(workspaces, days), allowMissingColumns=True)
         .groupBy("workspace", "usage_date")
@@ -118,6 +108,26 @@ def storage_rolled_forward(
     )
 
 
+def _object_changes(inventory: DataFrame, logs: DataFrame, settings: Settings) -> DataFrame:
+    """The earliest snapshot as a write of each object, followed by the logged writes and removals."""
+    taken = min(snapshot_times(inventory), default=EPOCH)
+    in_bucket = F.col("bucket") == settings.bucket
+    writes = is_successful() & F.expr("operation IN ('REST.PUT.OBJECT', 'REST.COPY.OBJECT')")
+    removes = (is_successful() & F.expr("operation = 'REST.DELETE.OBJECT'")) | F.expr("operation = 'S3.EXPIRE.OBJECT'")
+    initial = (
+        at_snapshots(inventory, [taken])
+        .where(in_bucket)
+        .selectExpr("key", "snapshot_time AS time", "false AS is_removal", "size")
+    )
+    logged = (
+        timed_requests(logs.where(in_bucket & F.isnotnull("key") & (writes | removes)))
+        .where(F.col("request_time") > instant(taken))
+        .withColumns({"key": percent_decode("key"), "is_removal": removes})
+        .selectExpr("key", "request_time AS time", "is_removal", "objectsize AS size")
+    )
+    return initial.unionByName(logged)
+
+
 def folder_sizes(objects: DataFrame) -> DataFrame:
     """The size of every folder at every depth. Objects are added up in their own folder before rolling up."""
     own_folder = F.expr("left(key, length(key) - length(substring_index(key, '/', -1))) AS own_folder")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bucketmeter.functions.quantities import exact
+from bucketmeter.functions.quantities import exact, total
 from bucketmeter.functions.records import is_calls_event
 from bucketmeter.functions.times import iso_date, iso_instant, iso_month, midnight, shifted, utc_date
 from bucketmeter.operators.intervals import workspace_days
@@ -87,7 +87,10 @@ def month_to_date_usage(events: DataFrame) -> DataFrame:
 def daily_storage_levels(
     samples: DataFrame, workspaces: Workspaces, days: Intervals, stale_after: Length = "48h"
 ) -> DataFrame:
-    """Each workspace's last known level at the end of every day, flagged if that sample is old or missing."""
+    """Each workspace's last known level at the end of every day, flagged if that sample is old or missing.
+
+    Each day's last sample is merged with a blank calendar, whose rows mark the result, and carried forward.
+    """
     counts_from = F.greatest(utc_date("sampled_at"), F.lit(days.start.date())).alias("usage_date")
     so_far = Window.partitionBy("workspace").orderBy("usage_date")
     oldest_fresh = shifted(midnight("usage_date"), DAY - parse_interval(stale_after))
@@ -107,36 +110,42 @@ def daily_storage_levels(
 def storage_gib_hours(samples: DataFrame) -> DataFrame:
     """GiB-hours per workspace and month, with each sample's level holding until the next sample.
 
-    Samples are ordered within their day, and the days' summaries among each other, so no task has to
-    sort all the samples of a workspace.
+    Samples are ordered within their day, and the days' summaries among each other, so no task has to sort
+    all the samples of a workspace. Only the bridge from a day's last sample to the next can cross months.
     """
-    in_day = Window.partitionBy("workspace", "day").orderBy("time")
-    days = (
-        storage_levels(samples)
-        .select("workspace", "rate", utc_date("sampled_at").alias("day"), F.unix_micros("sampled_at").alias("time"))
-        .withColumn("held", F.lead("time").over(in_day) - F.col("time"))
-        .groupBy("workspace", "day")
-        .agg(
-            F.expr("min(time) AS first_time"),
-            F.expr("max(time) AS last_time"),
-            F.expr("max_by(rate, time) AS last_rate"),
-            F.expr("coalesce(sum(rate * held), 0) AS inner_area"),
-        )
-    )
-    next_time = F.lead("first_time").over(Window.partitionBy("workspace").orderBy("day"))
-    months = F.sequence(F.trunc("day", "month"), utc_date(F.timestamp_micros("next_time")), F.expr("INTERVAL 1 MONTH"))
+    next_day_first = F.lead("first_time").over(Window.partitionBy("workspace").orderBy("day"))
+    bridge_end_day = utc_date(F.timestamp_micros("bridge_end"))
+    months = F.sequence(F.trunc("day", "month"), bridge_end_day, F.expr("INTERVAL 1 MONTH"))
     month_start, month_end = (F.unix_micros(midnight(F.add_months("month", ahead))) for ahead in (0, 1))
-    bridged = F.least("next_time", month_end) - F.greatest("last_time", month_start)
     hour = HOUR // MICROSECOND
     return (
-        days.withColumn("next_time", F.coalesce(next_time, "last_time"))
+        _sampled_days(samples)
+        .withColumn("bridge_end", F.coalesce(next_day_first, "last_time"))
         .withColumn("month", F.explode(months))
-        .withColumn("bridged", bridged)
+        .withColumn("bridged", F.least("bridge_end", month_end) - F.greatest("last_time", month_start))
+        .withColumn("is_own_month", F.expr("month <= day"))
         .groupBy("workspace", iso_month("month").alias("billing_month"))
         .agg(
-            F.expr(f"sum(bridged + if(month <= day, last_time - first_time, 0)) / {hour} AS covered_hours"),
-            F.expr(f"sum(bridged * last_rate + if(month <= day, inner_area, 0)) / {hour} AS gib_hours"),
+            F.expr(f"sum(bridged + if(is_own_month, last_time - first_time, 0)) / {hour} AS covered_hours"),
+            F.expr(f"sum(bridged * last_rate + if(is_own_month, inner_area, 0)) / {hour} AS gib_hours"),
         )
         .where("covered_hours > 0")
         .withColumn("mean_gib", F.expr("gib_hours / covered_hours"))
     )
+
+
+def _sampled_days(samples: DataFrame) -> DataFrame:
+    """Per workspace and day: its first and last sample, and the GiB-microseconds between the two."""
+    next_time = F.lead("time").over(Window.partitionBy("workspace", "day").orderBy("time"))
+    return (
+        storage_levels(samples)
+        .withColumns({"day": utc_date("sampled_at"), "time": F.unix_micros("sampled_at")})
+        .withColumn("held_for", next_time - F.col("time"))
+        .groupBy("workspace", "day")
+        .agg(
+            F.expr("min(time) AS first_time"),
+            F.expr("max(time) AS last_time"),
+            F.expr("max_by(rate, time) AS last_rate"),
+            total("rate * held_for").alias("inner_area"),
+        )
+    )

@@ -2,6 +2,9 @@
 
 Fields are separated by one space. Most are bare runs of non-space characters; the time stands in brackets,
 and three fields are quoted or ``-``. The last field is optional, and anything after it is ignored.
+
+A line is consumed from left to right by plain splits, which is faster than one regular expression. The column
+``_rest`` holds what is still unread, and turns null as soon as the line breaks the grammar.
 """
 
 from collections.abc import Sequence
@@ -12,39 +15,33 @@ from pyspark.sql import functions as F
 
 from bucketmeter.schemas import LOG_FIELDS, LOG_RECORD, LONG
 
-# The fields that may hold spaces, each with the token that the unread ``_rest`` of a line must start with.
+# The fields that may hold spaces, each with the token that ``_rest`` has to start with.
 _QUOTED = """if(startswith(_rest, '"'), substring_index(_rest, '"', 2) || '"', '-')"""
 _BRACKETED = "if(startswith(_rest, '['), substring_index(_rest, ']', 1) || ']', NULL)"
 _ENCLOSED = {"requestdatetime": _BRACKETED, "request_uri": _QUOTED, "referrer": _QUOTED, "useragent": _QUOTED}
 _LAST_REQUIRED = LOG_FIELDS[-2]
 
 
-def tokenize(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
-    """Add ``is_valid`` and the text of the wanted ``fields`` of each ``line``, all null if it is malformed.
+def parse_access_logs(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """Replace the ``line`` column by typed log ``fields`` and ``is_valid``. No line makes this fail.
 
-    A line is consumed from left to right by plain splits, which is much faster than one regular
-    expression. The tokens are handed on through ``inline`` so that Catalyst does not copy the whole chain
-    into later filters.
+    Tokens stay as logged: quotes are kept, nothing is decoded, and ``-`` is null only in the numbers.
     """
-    rows, rest, tokens = lines, "line", {}
-    for enclosed, run in groupby(LOG_FIELDS, key=lambda field: field if field in _ENCLOSED else None):
-        names = list(run)
-        column = f"_{names[0]}"
-        if enclosed:
-            rows = rows.withColumn("_rest", F.expr(rest)).withColumn(column, F.expr(_ENCLOSED[enclosed]))
-            tokens[enclosed] = column
-            # Cutting bytes is a plain copy, whereas cutting text would count the characters of the whole rest.
-            after = f"string(substr(binary(_rest), octet_length({column}) + 2))"
-            rest = f"if(startswith(_rest, {column} || ' '), {after}, NULL)"
-        else:
-            rows = rows.withColumn(column, F.expr(f"split({rest}, ' ', {len(names) + 1})"))
-            tokens |= {name: f"get({column}, {position})" for position, name in enumerate(names)}
-            rest = f"get({column}, {len(names)})"
-    tokens["requestdatetime"] = "substr(_requestdatetime, 2, length(_requestdatetime) - 2)"
-
-    record = ", ".join([*(f"{tokens[name]} AS {name}" for name in LOG_FIELDS if name in fields), "true AS is_valid"])
-    if_valid = f"inline_outer(if({tokens[_LAST_REQUIRED]} IS NOT NULL, array(struct({record})), NULL))"
-    return rows.selectExpr(if_valid, *(f"`{name}`" for name in lines.columns)).fillna({"is_valid": False})
+    numbers = {field: as_integer(field) for field in fields if LOG_RECORD[field].dataType == LONG}
+    return tokenize(lines, fields).withColumns(numbers).drop("line")
+
+
+def tokenize(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """Add ``is_valid`` and the text of the wanted ``fields`` of each ``line``, all null if it is malformed."""
+    rows = lines.withColumn("_rest", F.col("line"))
+    for is_enclosed, run in groupby(LOG_FIELDS, key=lambda field: field in _ENCLOSED):
+        rows = _take_enclosed(rows, list(run)) if is_enclosed else _take_bare(rows, list(run))
+    rows = rows.withColumn("requestdatetime", F.expr("substr(requestdatetime, 2, length(requestdatetime) - 2)"))
+
+    # Handing the record on through a generator keeps Catalyst from copying the steps above into later filters.
+    record = ", ".join([*(field for field in LOG_FIELDS if field in fields), "true AS is_valid"])
+    if_complete = f"inline_outer(if({_LAST_REQUIRED} IS NOT NULL, array(struct({record})), NULL))"
+    return rows.select(F.expr(if_complete), *lines.columns).fillna({"is_valid": False})
 
 
 def as_integer(token: str) -> Column:
@@ -52,10 +49,15 @@ def as_integer(token: str) -> Column:
     return F.expr(rf"if({token} RLIKE r'\A[+-]?[0-9]+\z', try_cast({token} AS bigint), NULL)")
 
 
-def parse_access_logs(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
-    """Replace the ``line`` column by typed log ``fields`` and ``is_valid``. No line makes this fail.
+def _take_bare(rows: DataFrame, fields: list[str]) -> DataFrame:
+    parts = {name: F.expr(f"get(_parts, {position})") for position, name in enumerate([*fields, "_rest"])}
+    return rows.withColumn("_parts", F.split("_rest", " ", len(parts))).withColumns(parts)
 
-    Tokens stay as logged: quotes are kept, nothing is decoded, and ``-`` is null only in the numbers.
-    """
-    numbers = {field: as_integer(field) for field in fields if LOG_RECORD[field].dataType == LONG}
-    return tokenize(lines, fields).withColumns(numbers).drop("line")
+
+def _take_enclosed(rows: DataFrame, fields: list[str]) -> DataFrame:
+    for field in fields:
+        # Cutting bytes is a plain copy, whereas cutting text would count the characters of the whole rest.
+        after = f"string(substr(binary(_rest), octet_length({field}) + 2))"
+        rows = rows.withColumn(field, F.expr(_ENCLOSED[field]))
+        rows = rows.withColumn("_rest", F.expr(f"if(startswith(_rest, {field} || ' '), {after}, NULL)"))
+    return rows
