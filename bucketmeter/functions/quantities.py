@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 GIB = 2**30
 
 
-def total(column: str, where: str = "true") -> Column:
+def total(column: str, where: Column | str | None = None) -> Column:
     """Aggregate: the sum of a column over the rows that meet a condition, or 0 if they hold no value."""
-    return F.expr(f"coalesce(sum(CASE WHEN {where} THEN {column} END), 0)")
+    if where is None:
+        return F.expr(f"coalesce(sum({column}), 0)")
+    condition = F.expr(where) if isinstance(where, str) else where
+    return F.coalesce(F.sum(F.when(condition, F.expr(column))), F.lit(0))
 
 
 def gib(byte_count: str) -> Column:

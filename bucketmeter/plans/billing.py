@@ -135,3 +135,19 @@ def unbilled_transfer_by_reason(spark: SparkSession, data_dir: str, settings: Se
 def workspace_name_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pairs of workspace names that will cause wrong or confusing charges."""
     return overcharges.name_conflicts(storage_targets(Tables(spark, data_dir).access_points, settings))
+
+
+def unlisted_tenant_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Folders that serve requests but have no access point, and so are billed to nobody."""
+    tables = Tables(spark, data_dir, settings)
+    return overcharges.unlisted_tenant_usage(tables.logs, tables.events, tables.workspaces, settings)
+
+
+def strict_accounting_impact(
+    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whose bill would change, and by how much, on switching to exact accounting."""
+    default, strict = (
+        billing_events(spark, data_dir, start, end, settings=replace(settings, strict=rules)) for rules in (False, True)
+    )
+    return overcharges.strict_impact(default, strict)

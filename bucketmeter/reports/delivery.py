@@ -48,7 +48,7 @@ def allowance_tradeoff(logs: DataFrame, workspaces: Workspaces, allowance_hours:
     return (
         timed_requests(attribute_by_key(logs, workspaces))
         .groupBy("workspace", F.greatest(hours_needed, F.lit(0)).alias("hours_needed"))
-        .agg(F.expr("count(*) AS requests"), F.sum(F.when(is_direct(), F.col("bytessent"))).alias("bytes"))
+        .agg(F.expr("count(*) AS requests"), total("bytessent", is_direct()).alias("bytes"))
         .select("*", choices)
         .unionByName(logs.sparkSession.range(1, numPartitions=1).select(choices), allowMissingColumns=True)
         .groupBy("allowance_hours")

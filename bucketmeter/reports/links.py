@@ -23,7 +23,7 @@ def linked_groups(logs: DataFrame, workspaces: Workspaces) -> DataFrame:
     activity = materialize(
         attribute_by_key(logs, workspaces)
         .groupBy("workspace", F.when(is_write, F.col("requester")).alias("writer"))
-        .agg(F.sum(F.when(is_direct(), F.col("bytessent"))).alias("bytes"))
+        .agg(total("bytessent", is_direct()).alias("bytes"))
     )
     writes = activity.where("writer IS NOT NULL").selectExpr("writer", "workspace AS a")
     firsts = writes.groupBy("writer").agg(F.expr("min(a) AS b"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bucketmeter.functions.quantities import total
-from bucketmeter.functions.requests import is_direct
+from bucketmeter.functions.quantities import exact, total
+from bucketmeter.functions.requests import is_direct, is_successful
 from bucketmeter.functions.text import ascii_lower, top_folder
-from bucketmeter.functions.times import midnight, utc_date
+from bucketmeter.functions.times import iso_instant, midnight, utc_date
 from bucketmeter.operators.attribution import attributed_requests, charge_top_names, with_top_name
-from bucketmeter.operators.intervals import assign_intervals, with_request_time
+from bucketmeter.operators.intervals import assign_intervals, timed_requests, with_request_time
 from bucketmeter.operators.storage import charged_totals
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import Intervals
@@ -119,3 +119,41 @@ def orphan_storage(objects: DataFrame, workspaces: Workspaces, settings: Setting
             F.expr("max(newest) AS newest"),
         )
     )
+
+
+def unlisted_tenant_usage(logs: DataFrame, events: DataFrame, workspaces: Workspaces, settings: Settings) -> DataFrame:
+    """The shared bucket's folders that serve requests although no access point names them, so nobody pays.
+
+    ``billed_until`` is the end of the folder's last event: set if it lost its access point, null if it never had one.
+    """
+    served = logs.where((F.col("bucket") == settings.bucket) & is_successful() & F.expr("contains(key, '/')"))
+    traffic = (
+        timed_requests(served)
+        .groupBy(top_folder("key").alias("folder"))
+        .agg(
+            F.expr("count(*) AS requests"),
+            total("bytessent", is_direct()).alias("transfer_bytes"),
+            F.expr("max(request_time) AS last_request"),
+        )
+    )
+    billed = events.groupBy(F.expr("workspace AS folder")).agg(F.max(iso_instant("event_end")).alias("billed_until"))
+    unlisted = workspaces.flag(traffic, "folder", "is_listed").where("NOT is_listed").drop("is_listed")
+    return unlisted.join(billed, "folder", "left")
+
+
+def strict_impact(default_events: DataFrame, strict_events: DataFrame) -> DataFrame:
+    """Each workspace's total per SKU under both rule sets, where exact accounting would change it."""
+    default, strict = (
+        events.select("workspace", "sku", exact("quantity").alias(rules))
+        for events, rules in ((default_events, "by_default"), (strict_events, "if_strict"))
+    )
+    return (
+        default.unionByName(strict, allowMissingColumns=True)
+        .groupBy("workspace", "sku")
+        .agg(
+            total("by_default").cast("double").alias("default_quantity"),
+            total("if_strict").cast("double").alias("strict_quantity"),
+            (total("if_strict") - total("by_default")).cast("double").alias("change"),
+        )
+        .where("change != 0")
+    )
