@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import total
-from bucketmeter.operators.attribution import attribute_by_key
+from bucketmeter.operators.attribution import with_presumed_owner
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.schemas import EGRESS_CLASSES
@@ -23,7 +23,7 @@ _MAX_ITERATIONS = 100
 def usage_profiles(logs: DataFrame, workspaces: Workspaces, ranges: NetworkRanges, min_requests: int = 20) -> DataFrame:
     """The ``FEATURES`` of each workspace with enough requests: the shares that read, write and go to each class."""
     per_address = (
-        attribute_by_key(logs, workspaces)
+        with_presumed_owner(logs)
         .groupBy("workspace", "remoteip")
         .agg(
             F.expr("count(*) AS n"),
@@ -38,6 +38,7 @@ def usage_profiles(logs: DataFrame, workspaces: Workspaces, ranges: NetworkRange
         .agg(total("n").alias("requests"), *((part / total("n")).alias(name) for name, part in zip(FEATURES, parts)))
         .where(f"requests >= {min_requests}")
         .drop("requests")
+        .transform(workspaces.keep)
     )
 
 

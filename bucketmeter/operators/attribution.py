@@ -11,9 +11,18 @@ from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.settings import Settings
 
 
+def with_presumed_owner(rows: DataFrame) -> DataFrame:
+    """The rows whose ``key`` lies in a folder, with that folder's name as ``workspace``, be it one or not.
+
+    Reports add these rows up first and only then apply ``Workspaces.keep``. If the names are broadcast,
+    Catalyst moves that join down to the scan; if they are too many, only totals are shuffled for it.
+    """
+    return rows.where("contains(key, '/')").withColumn("workspace", top_name("key"))
+
+
 def attribute_by_key(rows: DataFrame, workspaces: Workspaces) -> DataFrame:
     """The rows whose ``key`` lies in a workspace's folder, with that owner as ``workspace``."""
-    return workspaces.keep(rows.withColumn("workspace", top_folder("key")))
+    return workspaces.keep(with_presumed_owner(rows))
 
 
 def attribute_by_listing(logs: DataFrame, workspaces: Workspaces, strict: bool = False) -> DataFrame:

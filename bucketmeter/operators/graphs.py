@@ -1,10 +1,10 @@
-"""Following links of any length in a logarithmic number of passes. Every pass is checkpointed."""
+"""Following links of any length in a logarithmic number of passes. Every pass is stored in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketmeter.operators.joins import size_bound, spread_join
-from bucketmeter.session import materialize
+from bucketmeter.session import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,20 +38,20 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     Each row's ``origin`` is replaced by its root's, and ``depth`` counts the nodes on the way, both ends
     included. Other columns are kept. Each pass doubles the distance that the unfinished rows have covered.
     """
-    latest = materialize(nodes.withColumn("depth", F.lit(1)))
+    latest = materialize_as_table(nodes.withColumn("depth", F.lit(1)))
     finished = latest.where("parent IS NULL")
     ancestor_bytes = size_bound(_as_ancestors(latest))
     jump = {"parent": F.col("next_parent"), "origin": F.col("next_origin"), "depth": F.expr("depth + next_depth")}
     while not (unfinished := latest.where("parent IS NOT NULL")).isEmpty():
         ancestors = _as_ancestors(finished.unionByName(unfinished))
         joined = spread_join(unfinished, ancestors, ["parent"], table_bytes=ancestor_bytes)
-        latest = materialize(joined.withColumns(jump).select(*finished.columns))
+        latest = materialize_as_table(joined.withColumns(jump).select(*finished.columns))
         finished = finished.unionByName(latest.where("parent IS NULL"))
     return finished.drop("parent")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return materialize_as_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame, label_bytes: int) -> DataFrame:

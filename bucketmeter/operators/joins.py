@@ -1,7 +1,8 @@
 """Joins for inputs in which a single key may hold a large share of all rows.
 
 A table is broadcast only if it was measured to fit the session's broadcast limit. Otherwise the join is
-salted, and adaptive execution splits any partition that is still too large.
+salted, and adaptive execution splits any partition that is still too large. Salted joins ask for a
+sort-merge join, because Spark's own size estimates do not see how much an ``explode`` adds.
 """
 
 import re
@@ -39,7 +40,7 @@ def lookup_join(facts: DataFrame, table: DataFrame, table_bytes: int, on: Column
         return facts.join(F.broadcast(table), on, how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_copy", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, on & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
+    return salted.join(copies.hint("merge"), on & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
 
 
 def spread_join(
@@ -52,5 +53,5 @@ def spread_join(
     if table_bytes is not None and fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), keys)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

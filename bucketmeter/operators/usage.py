@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import gib, total
 from bucketmeter.functions.requests import is_direct
-from bucketmeter.operators.attribution import call_totals
+from bucketmeter.operators.attribution import call_totals, with_presumed_owner
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import assign_intervals, billing_grid
 from bucketmeter.operators.records import to_billing_events
@@ -102,9 +102,10 @@ def api_calls(calls: DataFrame, grid: DataFrame) -> DataFrame:
     return grid.join(counts, list(WORK_ITEM), "left").fillna({"api_calls": 0})
 
 
-def transfer_by_ip(requests: DataFrame) -> DataFrame:
-    """The bytes and GiB that owned requests sent, per workspace, interval and remote address."""
-    per_address = traffic_by(requests.where("remoteip IS NOT NULL"), *WORK_ITEM, "remoteip")
+def transfer_by_ip(logs: DataFrame, workspaces: Workspaces, intervals: Intervals, strict: bool = False) -> DataFrame:
+    """The bytes and GiB sent from each workspace's keys, per interval and remote address."""
+    requests = assign_intervals(with_presumed_owner(logs.where("remoteip IS NOT NULL")), intervals, strict)
+    per_address = workspaces.keep(traffic_by(requests, *WORK_ITEM, "remoteip"))
     return per_address.drop("requests").withColumn("total_gb_transferred", gib("bytes"))
 
 

@@ -90,10 +90,8 @@ def filter_billable_transfer(
     spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The transfer per workspace, day and address that is billed here and not by the content network."""
-    tables = Tables(spark, data_dir, settings)
-    owned = attribution.attribute_by_key(tables.logs, tables.workspaces)
-    placed = intervals.assign_intervals(owned, Intervals.between(start, end), settings.strict)
-    return usage.filter_billable_transfer(usage.transfer_by_ip(placed))
+    tables, days = Tables(spark, data_dir, settings), Intervals.between(start, end)
+    return usage.filter_billable_transfer(usage.transfer_by_ip(tables.logs, tables.workspaces, days, settings.strict))
 
 
 def transfer_by_sku(

@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bucketmeter.functions.requests import is_direct
 from bucketmeter.functions.times import utc_date
 from bucketmeter.operators import usage
-from bucketmeter.operators.attribution import attribute_by_key
-from bucketmeter.operators.intervals import assign_intervals
 from bucketmeter.operators.workspaces import storage_targets
 from bucketmeter.periods import Intervals
 from bucketmeter.plans.defaults import END, START
@@ -28,8 +26,7 @@ def transfer_by_ip(
 ) -> DataFrame:
     """The data sent per workspace, day and remote address, and whether it is billable here."""
     tables = Tables(spark, data_dir, settings)
-    owned = attribute_by_key(tables.logs, tables.workspaces)
-    return usage.transfer_by_ip(assign_intervals(owned, Intervals.between(start, end), settings.strict)).select(
+    return usage.transfer_by_ip(tables.logs, tables.workspaces, Intervals.between(start, end), settings.strict).select(
         "workspace",
         utc_date("interval_start").alias("usage_date"),
         "remoteip",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bucketmeter.functions.quantities import total
 from bucketmeter.functions.requests import is_direct
 from bucketmeter.functions.times import interval_floor
-from bucketmeter.operators.attribution import attribute_by_key, call_totals
+from bucketmeter.operators.attribution import call_totals, with_presumed_owner
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import timed_requests
 from bucketmeter.operators.usage import classified_totals
@@ -72,13 +72,14 @@ def peak_request_rates(logs: DataFrame, workspaces: Workspaces, window: Length =
     sliding = Window.partitionBy("workspace", "block").orderBy("second").rangeBetween(1 - width, 0)
     measures = ("peak_requests", "peak_bytes", "throttled")
     return (
-        timed_requests(attribute_by_key(logs, workspaces))
+        timed_requests(with_presumed_owner(logs))
         .groupBy("workspace", F.unix_seconds("request_time").alias("second"))
         .agg(
             F.expr("count(*) AS peak_requests"),
             total("bytessent").alias("peak_bytes"),
             F.expr("count_if(httpstatus = '503') AS throttled"),
         )
+        .transform(workspaces.keep)
         .withColumn("own_block", F.expr(f"floor(second / {block})"))
         .withColumn("block", F.expr(f"explode(sequence(own_block, floor((second + {width - 1}) / {block})))"))
         .withColumns({measure: F.sum(measure).over(sliding) for measure in measures})
@@ -102,7 +103,7 @@ def client_sessions(logs: DataFrame, workspaces: Workspaces, max_pause: Length =
     extent = [F.expr("min(first_time) AS first_time"), F.expr("max(last_time) AS last_time")]
     volume = [F.expr("sum(requests) AS requests"), F.expr("sum(bytes) AS bytes")]
     slots = (
-        timed_requests(attribute_by_key(logs.where(is_direct()), workspaces))
+        timed_requests(with_presumed_owner(logs.where(is_direct())))
         .groupBy(*client, "key", interval_floor("request_time", pause).alias("slot"))
         .agg(
             F.expr("min(request_time) AS first_time"),
@@ -110,6 +111,7 @@ def client_sessions(logs: DataFrame, workspaces: Workspaces, max_pause: Length =
             F.expr("count(*) AS requests"),
             total("bytessent").alias("bytes"),
         )
+        .transform(workspaces.keep)
         .withColumn("slot_before", F.lag("slot").over(Window.partitionBy(*client, "key").orderBy("slot")))
         .groupBy(*client, "slot", "slot_before")
         .agg(*extent, *volume, F.expr("count(*) AS keys"))

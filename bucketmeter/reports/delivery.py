@@ -9,7 +9,7 @@ from bucketmeter.functions.addresses import is_address
 from bucketmeter.functions.quantities import total
 from bucketmeter.functions.requests import is_direct
 from bucketmeter.functions.times import interval_floor, parse_log_time, shifted, utc_date
-from bucketmeter.operators.attribution import attribute_by_key, call_totals
+from bucketmeter.operators.attribution import call_totals, with_presumed_owner
 from bucketmeter.operators.intervals import assign_intervals, timed_requests, with_due_time, with_interval_end
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import DAY, HOUR, MICROSECOND, SECOND, Intervals, Length, parse_interval
@@ -46,9 +46,10 @@ def allowance_tradeoff(logs: DataFrame, workspaces: Workspaces, allowance_hours:
     choices = F.explode(F.lit(sorted(set(allowance_hours)))).alias("allowance_hours")
     missed = "hours_needed > allowance_hours"
     return (
-        timed_requests(attribute_by_key(logs, workspaces))
+        timed_requests(with_presumed_owner(logs))
         .groupBy("workspace", F.greatest(hours_needed, F.lit(0)).alias("hours_needed"))
         .agg(F.expr("count(*) AS requests"), total("bytessent", is_direct()).alias("bytes"))
+        .transform(workspaces.keep)
         .select("*", choices)
         .unionByName(logs.sparkSession.range(1, numPartitions=1).select(choices), allowMissingColumns=True)
         .groupBy("allowance_hours")

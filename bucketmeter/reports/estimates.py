@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bucketmeter.functions.requests import is_direct, is_read
 from bucketmeter.functions.times import iso_month, utc_date
-from bucketmeter.operators.attribution import attribute_by_key
+from bucketmeter.operators.attribution import with_presumed_owner
 from bucketmeter.operators.intervals import timed_requests
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import Intervals
@@ -26,9 +26,10 @@ def daily_sketches(requests: DataFrame, workspaces: Workspaces, column: str) ->
     # Hashed first, because the sketch would skip empty text.
     sketch = F.hll_sketch_agg(F.xxhash64(column), _HLL_BITS)
     return (
-        timed_requests(attribute_by_key(requests, workspaces))
+        timed_requests(with_presumed_owner(requests))
         .groupBy("workspace", utc_date("request_time").alias("usage_date"))
         .agg(F.expr("count(*) AS requests"), sketch.alias("sketch"))
+        .transform(workspaces.keep)
     )
 
 
@@ -67,13 +68,14 @@ def working_set(logs: DataFrame, workspaces: Workspaces, days: Intervals, traili
 def response_size_quantiles(logs: DataFrame, workspaces: Workspaces) -> DataFrame:
     """The median, 90th and 99th percentile and the maximum of the bytes that each workspace's reads sent."""
     return (
-        attribute_by_key(logs.where(is_read() & F.isnotnull("bytessent")), workspaces)
+        with_presumed_owner(logs.where(is_read() & F.isnotnull("bytessent")))
         .groupBy("workspace")
         .agg(
             F.expr("count(*) AS read_requests"),
             F.percentile_approx("bytessent", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"),
             F.expr("max(bytessent) AS max_bytes"),
         )
+        .transform(workspaces.keep)
         .selectExpr(
             "workspace", "read_requests", "at[0] AS p50_bytes", "at[1] AS p90_bytes", "at[2] AS p99_bytes", "max_bytes"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bucketmeter.functions.quantities import total
 from bucketmeter.functions.requests import is_direct, is_successful
 from bucketmeter.functions.times import utc_date
-from bucketmeter.operators.attribution import attribute_by_key
+from bucketmeter.operators.attribution import with_presumed_owner
 from bucketmeter.operators.graphs import connected_components, trace_to_roots
 from bucketmeter.operators.intervals import timed_requests
 from bucketmeter.operators.joins import spread_join
@@ -21,9 +21,10 @@ def linked_groups(logs: DataFrame, workspaces: Workspaces) -> DataFrame:
     """
     is_write = is_successful() & F.expr("operation = 'REST.PUT.OBJECT' AND requester != '-'")
     activity = materialize(
-        attribute_by_key(logs, workspaces)
+        with_presumed_owner(logs)
         .groupBy("workspace", F.when(is_write, F.col("requester")).alias("writer"))
         .agg(total("bytessent", is_direct()).alias("bytes"))
+        .transform(workspaces.keep)
     )
     writes = activity.where("writer IS NOT NULL").selectExpr("writer", "workspace AS a")
     firsts = writes.groupBy("writer").agg(F.expr("min(a) AS b"))

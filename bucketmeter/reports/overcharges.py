@@ -10,6 +10,7 @@ from bucketmeter.functions.times import iso_instant, midnight, utc_date
 from bucketmeter.operators.attribution import attributed_requests, charge_top_names, with_top_name
 from bucketmeter.operators.intervals import assign_intervals, timed_requests, with_request_time
 from bucketmeter.operators.storage import charged_totals
+from bucketmeter.operators.usage import traffic_by
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import Intervals
 from bucketmeter.session import materialize
@@ -85,18 +86,21 @@ def unbilled_transfer_by_reason(logs: DataFrame, workspaces: Workspaces) -> Data
     day = utc_date("request_time")
     days_late = F.datediff("log_date", day)
     in_own_folder = days_late.between(0, 1) | ((days_late == -1) & (midnight(day) == F.col("request_time")))
-    reason = (
+    reason_if_owned = (
         F.when(F.isnull("request_time"), "unreadable_time")
         .when(F.expr("key IS NULL OR key = '-'"), "no_key")
-        .when(F.expr("NOT has_owner"), "no_owner")
         .when(~is_direct(), "not_direct")
         .when(~in_own_folder, "misfiled")
         .otherwise("billable")
     )
+    by_folder = traffic_by(
+        with_request_time(logs), "log_date", top_folder("key").alias("folder"), reason_if_owned.alias("reason")
+    )
+    reason = "if(has_owner OR reason IN ('unreadable_time', 'no_key'), reason, 'no_owner')"
     return (
-        workspaces.flag(with_request_time(logs).withColumn("folder", top_folder("key")), "folder", "has_owner")
-        .groupBy("log_date", reason.alias("reason"))
-        .agg(F.expr("count(*) AS requests"), total("bytessent").alias("bytes"))
+        workspaces.flag(by_folder, "folder", "has_owner")
+        .groupBy("log_date", F.expr(f"{reason} AS reason"))
+        .agg(F.expr("sum(requests) AS requests"), F.expr("sum(bytes) AS bytes"))
     )
 
 

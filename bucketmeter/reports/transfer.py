@@ -1,11 +1,11 @@
 """Where outbound data went, who fetched it, and the evidence behind transfer charges."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketmeter.functions.requests import is_direct, is_read
 from bucketmeter.functions.times import iso_text
-from bucketmeter.operators.attribution import attribute_by_key
+from bucketmeter.operators.attribution import attribute_by_key, with_presumed_owner
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import assign_intervals
 from bucketmeter.operators.records import with_record_id
@@ -44,7 +44,7 @@ def by_destination_region(logs: DataFrame, workspaces: Workspaces, ranges: Netwo
 
     The home region wins wherever it holds the address; among other regions the narrowest range decides.
     """
-    per_address = traffic_by(attribute_by_key(logs.where(is_direct()), workspaces), "workspace", "remoteip")
+    per_address = _owners_transfer(logs, workspaces, "remoteip")
     is_away = F.col("region") != ranges.home_region
     egress_class = F.when(is_away, "INTERREGION").when(~is_away, "REGION").otherwise("INTERNET")
     return (
@@ -61,10 +61,9 @@ def top_egress_objects(logs: DataFrame, workspaces: Workspaces, ranges: NetworkR
 
     Spark turns the rank filter into a limit within every task, so a workspace's keys are never sorted in one.
     """
-    reads = attribute_by_key(logs.where(is_direct() & is_read()), workspaces)
     ranking = Window.partitionBy("workspace").orderBy(F.desc("bytes"), "key")
     return (
-        ranges.classify(traffic_by(reads, "workspace", "key", "remoteip"))
+        ranges.classify(_owners_transfer(logs.where(is_read()), workspaces, "key", "remoteip"))
         .where("egress_class = 'INTERNET'")
         .groupBy("workspace", "key")
         .agg(F.expr("sum(bytes) AS bytes"), F.expr("sum(requests) AS requests"), F.expr("count(*) AS addresses"))
@@ -77,8 +76,7 @@ def top_egress_objects(logs: DataFrame, workspaces: Workspaces, ranges: NetworkR
 def cross_workspace_transfer(logs: DataFrame, workspaces: Workspaces, targets: DataFrame) -> DataFrame:
     """Transfer that its owner pays for but that came through another workspace's access point."""
     name = "if(contains(accesspointarn, '/'), substr(accesspointarn, instr(accesspointarn, '/') + 1), NULL)"
-    owned = attribute_by_key(logs.where(is_direct()), workspaces)
-    routes = materialize(traffic_by(owned, "workspace", F.expr(f"{name} AS access_point_name")))
+    routes = materialize(_owners_transfer(logs, workspaces, F.expr(f"{name} AS access_point_name")))
     callers = (
         routes.join(targets.selectExpr("access_point_name", "workspace AS caller_workspace"), "access_point_name")
         .where("caller_workspace != workspace")
@@ -109,9 +107,8 @@ def audit_sample(logs: DataFrame, workspaces: Workspaces, marks: int = 20) -> Da
     def marks_on(size: str) -> str:
         return f"int({marks_up_to('reached')} - {marks_up_to(f'reached - {size}')})"
 
-    charged = logs.where(is_direct()).where("requestid IS NOT NULL AND bytessent > 0")
     requests = materialize(
-        traffic_by(attribute_by_key(charged, workspaces), "workspace", "requestid")
+        _owners_transfer(logs.where("requestid IS NOT NULL AND bytessent > 0"), workspaces, "requestid")
         .repartitionByRange("workspace", "requestid")
         .select("workspace", "requestid", "bytes", F.spark_partition_id().alias("block"))
     )
@@ -135,3 +132,8 @@ def audit_sample(logs: DataFrame, workspaces: Workspaces, marks: int = 20) -> Da
         .selectExpr("workspace", "requestid", "bytes", f"{marks_on('bytes')} AS marks", "workspace_bytes")
         .where("marks > 0")
     )
+
+
+def _owners_transfer(logs: DataFrame, workspaces: Workspaces, *by: Column | str) -> DataFrame:
+    """The direct ``requests`` and their ``bytes`` per owning workspace and the columns ``by``."""
+    return workspaces.keep(traffic_by(with_presumed_owner(logs.where(is_direct())), "workspace", *by))

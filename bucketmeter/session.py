@@ -43,6 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that a loop feeds back into itself.
+
+    A checkpoint keeps the size estimate of the plan behind it. Joins multiply estimates, so in a loop their
+    digits grow exponentially until planning stalls. A written table starts again from its true size.
+    """
+    path = scratch_path(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors while the block runs. Lost parts are computed again."""

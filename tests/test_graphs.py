@@ -32,7 +32,7 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, request, fixtur
 def test_a_chain_of_a_thousand_takes_ten_passes(spark):
     chain = [(n, n - 1 if n > 1 else None, f"origin-{n}") for n in range(1, 1_001)]
     nodes = frame(spark, "node int, parent int, origin string", [*chain, (0, None, "alone")])
-    with mock.patch.object(graphs, "materialize", wraps=graphs.materialize) as checkpoints:
+    with mock.patch.object(graphs, "materialize_as_table", wraps=graphs.materialize_as_table) as passes:
         traced = rows(graphs.trace_to_roots(nodes), "node", "origin", "depth")
     assert traced == [(0, "alone", 1), *((n, "origin-1", n) for n in range(1, 1_001))]
-    assert checkpoints.call_count == 1 + 10
+    assert passes.call_count == 1 + 10

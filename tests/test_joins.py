@@ -38,6 +38,12 @@ def test_spread_join(facts, table, no_broadcasts, many_partitions):
     assert_whole_and_spread(spread_join(facts, table, ["key"], "left", size_bound(table)), facts, table)
 
 
+def test_a_table_measured_as_large_is_not_broadcast_on_sparks_smaller_estimate(facts, table, capsys):
+    lookup_join(facts, table.withColumnRenamed("key", "name"), 2**40, F.expr("key = name"), "left").explain()
+    spread_join(facts, table, ["key"], "inner", 2**40).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_the_size_bound_covers_the_widest_row(spark):
     assert size_bound(frame(spark, "name string", [])) == 0
     assert size_bound(frame(spark, "name string", [("é" * 500,), (None,)])) >= 2_000
