@@ -1,8 +1,5 @@
 """The stored ledger of published records, and the jobs that complete and correct it."""
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +9,7 @@ from bucketmeter.functions.times import instant, iso_date, iso_instant
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import billing_grid
 from bucketmeter.operators.records import to_billing_events
-from bucketmeter.operators.replays import merge_replays
+from bucketmeter.operators.replays import merge_replays, without_ids_of
 from bucketmeter.operators.usage import WORK_ITEM, interval_usage, sku_quantities
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import Intervals, Moment, from_micros
@@ -32,13 +29,10 @@ class Ledger(VersionedTable):
         super().__init__(spark, path, kind.ledger_schema, iso_date(kind.time_column))
         self.kind = kind
 
-    def insert_new(self, messages: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Add the first message of each id that the ledger lacks. Stored rows never change.
-
-        A caller that knows the ``days`` of the messages saves a pass over them by naming them.
-        """
-        held = self.read(self.partitions_of(messages) if days is None else days)
-        self.append(merge_replays(messages, "first").join(held.select("uuid"), "uuid", "left_anti"))
+    def insert_new(self, messages: DataFrame) -> None:
+        """Add the first message of each id that the ledger lacks. Stored rows never change."""
+        held = self.read(self.partitions_of(messages))
+        self.append(without_ids_of(merge_replays(messages, "first"), held))
 
     def upsert(self, messages: DataFrame) -> None:
         """Keep the latest message of each id. The order in which loads are applied does not matter."""
@@ -80,7 +74,8 @@ def catch_up(
     if start is not None:
         needed = Intervals(from_micros(start), from_micros(end), intervals.length)
         usage = interval_usage(logs, workspaces, ranges, needed, strict).join(done, list(WORK_ITEM), "left_anti")
-        ledger.insert_new(as_published(to_billing_events(sku_quantities(usage)), clock), needed.start_days())
+        new_events = without_ids_of(to_billing_events(sku_quantities(usage)), ledger.read(needed.start_days()))
+        ledger.append(as_published(new_events, clock))
     is_added = F.isnull("message_id") & (F.col("published_at") == instant(clock))
     return ledger.read(intervals.start_days()).where(is_added).select(*EVENTS.schema.names)
 
@@ -93,7 +88,7 @@ def restate(ledger: Ledger, events: DataFrame, clock: Moment) -> DataFrame:
     """
     events = materialize(events)
     stored = ledger.read(ledger.partitions_of(events))
-    ledger.replace(stored.join(events.select("uuid"), "uuid", "left_anti").unionByName(as_published(events, clock)))
+    ledger.replace(without_ids_of(stored, events).unionByName(as_published(events, clock)))
 
     is_same = F.expr("event_end = old_end") & (exact("quantity") == exact("old_quantity"))
     outcome = F.when(F.isnull("old_end"), "inserted").when(is_same, "confirmed").otherwise("updated")

@@ -64,7 +64,8 @@ def assign_intervals(logs: DataFrame, intervals: Intervals, strict: bool = False
     falls only in the later one.
     """
     own = f"_second - pmod(_second - {epoch_seconds(intervals.start)}, {intervals.seconds})"
-    starts = "array(_own)" if strict else f"if(_own = _second, array(_own, _own - {intervals.seconds}), array(_own))"
+    counts_twice = "false" if strict else "_own = _second"
+    starts = f"if({counts_twice}, array(_own, _own - {intervals.seconds}), array(_own))"
     placed = (
         with_request_time(filed_between(logs, intervals.start, intervals.end))
         .withColumn("_second", F.unix_seconds("request_time"))

@@ -31,3 +31,8 @@ def merge_replays(messages: DataFrame, keep: Keep = "first", **summaries: Column
 def standing(messages: DataFrame) -> DataFrame:
     """The records that count for billing: the first message of each id."""
     return merge_replays(messages, "first")
+
+
+def without_ids_of(records: DataFrame, others: DataFrame) -> DataFrame:
+    """The records whose ``uuid`` does not occur among ``others``."""
+    return records.join(others.select("uuid"), "uuid", "left_anti")

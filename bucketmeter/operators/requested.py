@@ -34,7 +34,8 @@ def bill_work_items(items: DataFrame, logs: DataFrame, ranges: NetworkRanges) ->
     logs = logs.where(F.col("log_date").between(*days_asked))
 
     probes = _probes(items, logs)
-    readings = _readings(logs, Workspaces(items), ranges, probes.select(*_POINT))
+    workspaces = Workspaces(items.select("workspace").distinct())
+    readings = _readings(logs, workspaces, ranges, probes.select(*_POINT))
     null_if_unused = {
         name: F.expr(f"if({_CLASS_CALLS[egress_class]} > 0, {name}, NULL)")
         for egress_class, name in usage.CLASS_BYTES.items()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bucketmeter.filesystem import Folder
+from bucketmeter.operators.replays import without_ids_of
 from bucketmeter.periods import Moment, utc
 from bucketmeter.schemas import EVENTS, SAMPLES, TEXT, RecordKind, struct_of
 from bucketmeter.session import empty_frame
@@ -61,7 +62,7 @@ class RecordTarget:
         held = self.read(records.sparkSession)
         if since is not None:
             held = held.where(f"{self.kind.time_column} >= '{utc(since).date()}'")
-        self.append(check_schema(records, self.kind).join(held.select("uuid"), "uuid", "left_anti"))
+        self.append(without_ids_of(check_schema(records, self.kind), held))
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records exactly once. It needs the target to itself."""

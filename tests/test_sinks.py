@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -95,6 +96,14 @@ def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     assert one.startswith(shared_folder(spark))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_steps_side_by_side_all_finish_before_errors_are_raised(spark):
     finished = []
     assert side_by_side(spark, lambda: 1, lambda: 2) == [1, 2]
