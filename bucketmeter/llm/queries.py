@@ -59,9 +59,8 @@ def pack(docs: DataFrame, *carry: str, tokenizer_dir: str | None = None) -> Data
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """The model of the labelled documents: 0 is harmless, 1 is toxic, and 2 is toxic and of no other worth either."""
-    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    """The model of the documents that have a ``toxic`` label."""
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     return fit_severity_model(read_table(spark, data_dir, "documents"), labels)
 
 

@@ -1,12 +1,13 @@
-"""Grading toxicity with a cumulative-link ordinal regression (McCullagh, 1980) on the words that a text holds.
+"""Grading toxicity with a cumulative-link ordinal regression (McCullagh, 1980) on sparse text features.
 
 One weight vector scores a text, and ordered thresholds turn the score into a probability for every grade:
-``P(grade > k) = sigmoid(score - threshold[k])``. Weights are sparse and never negative, so neither the length of a
-text nor harmless padding can hide what is toxic in it.
+``P(grade > k) = sigmoid(score - threshold[k])``. The features are words and their stems. Weights are sparse and
+never negative, so neither the length of a text nor harmless padding can hide what is toxic in it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,9 @@ from bucketmeter.session import materialize
 
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1024
+STEM_LETTERS = 5
+# A feature's value is how often a text has it, levelling off here.
+SATURATION = 2
 
 _STEPS = 600
 _LEARNING_RATE = 0.3
@@ -26,20 +30,19 @@ _LEARNING_RATE = 0.3
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The ``grades`` in rising order, a threshold between each two, and the ``weights`` of words."""
+    """The ``grades`` in rising order, a threshold between each two, and the ``weights`` of words and stems."""
 
     grades: tuple[float, ...]
     thresholds: tuple[float, ...]
     weights: Mapping[str, float]
 
     def score(self, text: Column | str) -> Column:
-        """The sum of the weights of the distinct words in a text."""
+        """The weighted sum of a text's features."""
         if not self.weights:
             return F.lit(0.0)
-        weight_of = F.str_to_map(F.lit(",".join(f"{word}:{weight}" for word, weight in self.weights.items())))
+        weight_of = F.str_to_map(F.lit(",".join(f"{feature}:{weight}" for feature, weight in self.weights.items())))
         weight_of = weight_of.cast("map<string, double>")
-        found = F.array_distinct(_only(words_of(text), list(self.weights)))
-        return F.aggregate(found, F.lit(0.0), lambda total, word: total + weight_of[word])
+        return F.aggregate(_known_features(text, self.weights), F.lit(0.0), lambda total, one: total + weight_of[one])
 
     def exceedance(self, score: Column) -> list[Column]:
         """For each grade but the highest, the probability of a higher one."""
@@ -51,35 +54,42 @@ def fit_severity_model(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
-    penalty: float = 0.5,
+    penalty: float = 0.2,
+    tiers: int = 3,
 ) -> SeverityModel:
     """Fit on at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and a numeric ``grade``; 0 is harmless. Spark picks the ``max_features`` words that go
-    most clearly with high grades, and only which of those each example holds is collected. ``penalty`` weighs the
-    sum of the weights against the log-likelihood.
+    ``labels`` has ``doc_id`` and a numeric ``grade``; 0 is harmless. Spark picks the ``max_features`` features that
+    go most clearly with high grades, and only the examples' values of those are collected. ``penalty`` weighs the
+    sum of the weights against the log-likelihood. If the labels know just one grade of toxicity, the toxic examples
+    are first divided into ``tiers`` grades of equal size, by how much of what marks them out they hold.
 
     Labels with a null or without a document are ignored. Copies of a text are one example, with their highest
-    grade. Without examples the model finds everything harmless.
+    grade. Without toxic examples the model finds everything harmless.
     """
     graded = labels.select("doc_id", F.col("grade").cast("double")).dropna().join(docs, "doc_id", "left_semi")
     chosen = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_examples)), "doc_id")
-    vocabularies = texts.select(F.array_join(F.array_distinct(words_of("text")), " ").alias("words"), "grade")
-    examples = materialize(vocabularies.groupBy("words").agg(F.max("grade").alias("grade")))
-    examples = examples.withColumn("words", F.array_remove(F.split("words", " "), ""))
+    examples = materialize(texts.groupBy("text").agg(F.max("grade").alias("grade")))
 
-    features = _telling_words(examples, max_features)
-    table = examples.select("grade", _only(F.col("words"), features).alias("words")).toArrow()
+    features = _telling_features(examples, max_features)
+    table = examples.select("grade", _known_features("text", features).alias("features")).toArrow()
     grades = np.union1d([0.0], table["grade"].to_numpy())
     if len(grades) == 1:
         return SeverityModel((0.0,), (), {})
-    held, number_of = table["words"].combine_chunks(), {word: number for number, word in enumerate(features)}
+    held, number_of = table["features"].combine_chunks(), {name: number for number, name in enumerate(features)}
     rows = held.value_parent_indices().to_numpy()
-    columns = np.array([number_of[word] for word in held.flatten().to_pylist()], np.int64)
+    columns = np.array([number_of[name] for name in held.flatten().to_pylist()], np.int64)
+    fit = partial(fit_cumulative_link, rows, columns, features=len(features), penalty=penalty)
+
     levels = np.searchsorted(grades, table["grade"].to_numpy())
-    weights, thresholds = fit_cumulative_link(rows, columns, levels, len(features), penalty)
-    used = {word: round(weight, 6) for word, weight in zip(features, weights.tolist()) if weight > 0}
+    weights, thresholds = fit(levels)
+    if len(grades) == 2 and tiers > 1:
+        scores = np.bincount(rows, weights[columns], len(levels)).round(6)
+        tier = 1 + np.searchsorted(np.quantile(scores[levels > 0], np.arange(1, tiers) / tiers), scores)
+        grades = np.union1d([0.0], levels * tier)
+        weights, thresholds = fit(np.searchsorted(grades, levels * tier))
+    used = {name: round(weight, 6) for name, weight in zip(features, weights.tolist()) if weight > 0}
     return SeverityModel(tuple(grades.tolist()), tuple(thresholds.round(6).tolist()), used)
 
 
@@ -137,17 +147,34 @@ def fit_cumulative_link(
     return values[:features], np.cumsum(values[features:])
 
 
-def _telling_words(examples: DataFrame, most: int) -> list[str]:
-    """The words whose examples exceed the mean grade by the most standard errors."""
+def _telling_features(examples: DataFrame, most: int) -> list[str]:
+    """The features whose examples exceed the mean grade by the most standard errors."""
     mean = examples.agg(F.avg("grade")).first()[0] or 0.0
-    by_word = examples.select(F.explode("words").alias("word"), "grade").groupBy("word")
-    excess = by_word.agg(F.count("*").alias("examples"), (F.sum("grade") - mean * F.count("*")).alias("excess"))
-    ranked = excess.where("examples > 1 AND excess > 0").orderBy(F.expr("excess / sqrt(examples)").desc(), "word")
-    return [row.word for row in ranked.limit(most).collect()]
+    features = F.array_distinct(_with_stems(F.array_distinct(words_of("text"))))
+    by_feature = examples.select(F.explode(features).alias("name"), "grade").groupBy("name")
+    excess = by_feature.agg(F.count("*").alias("examples"), (F.sum("grade") - mean * F.count("*")).alias("excess"))
+    ranked = excess.where("examples > 1 AND excess > 0").orderBy(F.expr("excess / sqrt(examples)").desc(), "name")
+    return [row.name for row in ranked.limit(most).collect()]
+
+
+def _known_features(text: Column | str, vocabulary: Collection[str]) -> Column:
+    """The features of a text that are in ``vocabulary``, each as many times as its value."""
+    stems = sorted({feature[:STEM_LETTERS] for feature in vocabulary})
+    words = F.filter(words_of(text), lambda word: word.substr(1, STEM_LETTERS).isin(stems))
+    known = F.sort_array(F.filter(_with_stems(words), lambda feature: feature.isin(list(vocabulary))))
+    return _let(known, lambda run: F.filter(run, lambda feature, at: ~feature.eqNullSafe(F.get(run, at - SATURATION))))
+
+
+def _with_stems(words: Column) -> Column:
+    def stem(word: Column) -> Column:
+        return F.when(F.length(word) > STEM_LETTERS, word.substr(1, STEM_LETTERS))
+
+    return _let(words, lambda bound: F.concat(bound, F.array_compact(F.transform(bound, stem))))
 
 
-def _only(words: Column, vocabulary: list[str]) -> Column:
-    return F.filter(words, lambda word: word.isin(vocabulary))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _toxicity(model: SeverityModel, score: Column) -> Column:
