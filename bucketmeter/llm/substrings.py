@@ -13,7 +13,6 @@ splits those. What is gathered for one document is bounded by its own length.
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
