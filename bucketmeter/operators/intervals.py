@@ -1,6 +1,7 @@
 """Placing rows on the billing calendar."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,18 @@ from pyspark.sql import functions as F
 from bucketmeter.functions.planning import once
 from bucketmeter.functions.times import interval_floor, parse_log_time, shifted, utc_date
 from bucketmeter.operators.workspaces import Workspaces
-from bucketmeter.periods import DUE_AFTER, Intervals, Length, Moment, epoch_seconds, parse_interval, utc
+from bucketmeter.periods import (
+    DAY,
+    DELIVERY_ALLOWANCE,
+    EPOCH,
+    SECOND,
+    Intervals,
+    Length,
+    Moment,
+    epoch_seconds,
+    parse_interval,
+    utc,
+)
 
 
 def with_request_time(logs: DataFrame) -> DataFrame:
@@ -26,6 +38,17 @@ def filed_between(logs: DataFrame, start: Moment, end: Moment) -> DataFrame:
     return logs.where(f"log_date BETWEEN DATE '{utc(start).date()}' AND DATE '{utc(end).date()}'")
 
 
+def filed_on(logs: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The rows in the given day folders. The filter reaches the scan, so the days between are skipped."""
+    return logs.where(f"log_date IN ({', '.join(f"DATE '{day}'" for day in sorted(days)) or 'NULL'})")
+
+
+def logged_days(logs: DataFrame) -> Intervals:
+    """Every day that a request of the log can be billed in: those of its folders, and the one before."""
+    first, last = logs.agg(F.min("log_date"), F.max("log_date")).first()
+    return Intervals.between(str(first - DAY), str(last + DAY)) if first else Intervals.between(EPOCH, EPOCH)
+
+
 def filter_period(logs: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """The requests made and filed within a period, both bounds included and cut to whole seconds."""
     return with_request_time(filed_between(logs, start, end)).where(
@@ -44,9 +67,9 @@ def bucket_times(rows: DataFrame, column: str, interval: Length) -> DataFrame:
     return with_interval_end(rows.withColumn("interval_start", interval_floor(column, length)), length)
 
 
-def with_due_time(rows: DataFrame) -> DataFrame:
+def with_due_time(rows: DataFrame, allowance: timedelta = DELIVERY_ALLOWANCE) -> DataFrame:
     """Add ``due_time``, the first second at which the interval ending at ``interval_end`` may be billed."""
-    return rows.withColumn("due_time", shifted("interval_end", DUE_AFTER))
+    return rows.withColumn("due_time", shifted("interval_end", allowance + SECOND))
 
 
 def closed_intervals(spark: SparkSession, since: Moment, clock: Moment, interval: Length) -> DataFrame:

@@ -15,7 +15,7 @@ DAY = timedelta(days=1)
 MICROSECOND = timedelta(microseconds=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# Where the grid is counted from, and how long logs may take to arrive before an interval is billed.
+# Where the grid is counted from, and how long logs may by default take to arrive before an interval is billed.
 GRID_ORIGIN = datetime(2020, 1, 1, tzinfo=UTC)
 DELIVERY_ALLOWANCE = 3 * HOUR
 DUE_AFTER = DELIVERY_ALLOWANCE + SECOND
@@ -60,18 +60,23 @@ def parse_interval(interval: Length) -> timedelta:
     return interval
 
 
+def parse_allowance(allowance: str) -> timedelta:
+    """Read a delivery allowance, which is written like an interval but may be zero."""
+    return timedelta() if re.fullmatch("0+[smhd]", allowance) else parse_interval(allowance)
+
+
 def grid_floor(moment: Moment, interval: Length) -> datetime:
     """The start of the grid interval that holds ``moment``."""
     return utc(moment) - (utc(moment) - GRID_ORIGIN) % parse_interval(interval)
 
 
-def next_due_time(clock: Moment, interval: Length) -> datetime:
+def next_due_time(clock: Moment, interval: Length, allowance: timedelta = DELIVERY_ALLOWANCE) -> datetime:
     """When the first interval that is still open at ``clock`` falls due."""
-    return _last_closed_end(clock, interval) + parse_interval(interval) + DUE_AFTER
+    return _last_closed_end(clock, interval, allowance) + parse_interval(interval) + allowance + SECOND
 
 
-def _last_closed_end(clock: Moment, interval: Length) -> datetime:
-    return grid_floor(utc(clock) - DELIVERY_ALLOWANCE - MICROSECOND, interval)
+def _last_closed_end(clock: Moment, interval: Length, allowance: timedelta) -> datetime:
+    return grid_floor(utc(clock) - allowance - MICROSECOND, interval)
 
 
 @dataclass(frozen=True)
@@ -95,13 +100,15 @@ class Intervals:
         return cls(utc(start), utc(end), parse_interval(interval))
 
     @classmethod
-    def closed(cls, since: Moment, clock: Moment, interval: Length = DAY) -> Intervals:
+    def closed(
+        cls, since: Moment, clock: Moment, interval: Length = DAY, allowance: timedelta = DELIVERY_ALLOWANCE
+    ) -> Intervals:
         """The grid intervals from the one holding ``since`` to the last one that is closed at ``clock``.
 
         An interval is closed once more than the delivery allowance has passed since its end.
         """
         start = grid_floor(since, interval)
-        return cls(start, max(start, _last_closed_end(clock, interval)), parse_interval(interval))
+        return cls(start, max(start, _last_closed_end(clock, interval, allowance)), parse_interval(interval))
 
     @classmethod
     def onwards(cls, since: Moment, interval: Length = DAY) -> Intervals:
@@ -116,6 +123,10 @@ class Intervals:
         """The length of one interval in seconds."""
         return self.length // SECOND
 
+    def part(self, first: int, end: int) -> Intervals:
+        """The intervals numbered from ``first`` up to, but not including, ``end``."""
+        return Intervals(self.start + first * self.length, self.start + end * self.length, self.length)
+
     def start_days(self) -> list[date]:
         """Every date from the start of the first interval to the start of the last."""
         if not self:

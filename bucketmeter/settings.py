@@ -1,6 +1,9 @@
 """What distinguishes one deployment from another."""
 
 from dataclasses import dataclass
+from datetime import timedelta
+
+from bucketmeter.periods import DELIVERY_ALLOWANCE
 
 
 @dataclass(frozen=True)
@@ -13,12 +16,14 @@ class Settings:
         home_region: The cloud region that holds the bucket.
         strict: Use exact accounting, in which nothing is billed twice or to a workspace with a
             similar name. The README sets out how the two rule sets differ.
+        allowance: How long after an interval's end its logs are waited for.
     """
 
     bucket: str = "tenant-store"
     name_prefix: str = "lab-prod-k7-"
     home_region: str = "north-1"
     strict: bool = False
+    allowance: timedelta = DELIVERY_ALLOWANCE
 
 
 DEFAULTS = Settings()
