@@ -1,13 +1,13 @@
 """Flagging clients whose behaviour is far from that of their peers and costs tenants money."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import total
 from bucketmeter.functions.requests import is_direct, is_read
 from bucketmeter.operators.attribution import attributed_requests
 from bucketmeter.operators.egress import NetworkRanges
-from bucketmeter.operators.intervals import timed_requests
+from bucketmeter.operators.intervals import with_request_time
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.session import materialize
 
@@ -18,8 +18,8 @@ _TRAITS = {
     "reach": "ln(workspaces)",
     "harvest": "log1p(objects_read / workspaces)",
     "volume": "log1p(greatest(bytes, 0) / 1e9 / workspaces)",
-    "burst": "ln(peak_minute_calls)",
-    "persistence": "ln(calls / active_minutes)",
+    "burst": "ln(greatest(peak_minute_calls, 1))",
+    "persistence": "ln(greatest(timed_calls, 1) / greatest(active_minutes, 1))",
 }
 # A behaviour shows only if all of its traits are unusually high.
 BEHAVIOURS = {
@@ -27,14 +27,28 @@ BEHAVIOURS = {
     "scraper": ("harvest", "volume"),
     "runaway": ("burst", "persistence"),
 }
+# An extreme cost needs no pattern behind it.
+COSTS = {
+    "bulk_transfer": "log1p(greatest(bytes, 0) / 1e9)",
+    "call_flood": "ln(calls / workspaces)",
+    "rereading": "ln((reads + 1) / (objects_read + 1))",
+    "guessing": "log1p(refused / workspaces)",
+}
+# The pattern of a client with so many calls counts half.
+_HALF_EVIDENCE_CALLS = 5
 # In a normal distribution this quantile lies one standard deviation above the median.
 _UPPER_QUANTILE = 0.8413
 _MIN_SPREAD = 0.25
+# Costs vary more. At the default threshold this flags a cost only from about forty times the median.
+_MIN_COST_SPREAD = 1.5
+
 
+def client_profiles(logs: DataFrame, workspaces: Workspaces, ranges: NetworkRanges, strict: bool = False) -> DataFrame:
+    """What each client address made tenants pay for: its calls, refusals, reach, reads, bytes and pace.
 
-def client_profiles(logs: DataFrame, workspaces: Workspaces, ranges: NetworkRanges) -> DataFrame:
-    """What each client address did in the workspaces: its calls, refusals, reach, reads, bytes and pace."""
-    calls = timed_requests(attributed_requests(logs.where(is_direct()), workspaces, strict=True))
+    Only the pace needs a readable time.
+    """
+    calls = with_request_time(attributed_requests(logs.where(is_direct()), workspaces, strict))
     activity = materialize(
         calls.groupBy(
             "remoteip",
@@ -45,14 +59,21 @@ def client_profiles(logs: DataFrame, workspaces: Workspaces, ranges: NetworkRang
             F.expr("count(*) AS calls"),
             F.expr("count_if(startswith(httpstatus, '4')) AS refused"),
             total("bytessent", "match_kind = 'key'").alias("bytes"),
+            F.count_if(is_read()).alias("reads"),
         )
     )
-    sums = [total(name).alias(name) for name in ("calls", "refused", "bytes")]
+    sums = [total(name).alias(name) for name in ("calls", "refused", "bytes", "reads")]
     pace = (
         activity.groupBy("remoteip", "minute")
         .agg(*sums)
+        .withColumn("timed_calls", F.expr("if(minute IS NULL, 0, calls)"))
         .groupBy("remoteip")
-        .agg(*sums, F.expr("count(*) AS active_minutes"), F.expr("max(calls) AS peak_minute_calls"))
+        .agg(
+            *sums,
+            F.expr("sum(timed_calls) AS timed_calls"),
+            F.expr("count(minute) AS active_minutes"),
+            F.expr("max(timed_calls) AS peak_minute_calls"),
+        )
     )
     breadth = activity.groupBy("remoteip").agg(
         F.expr("count(DISTINCT workspace) AS workspaces"), F.expr("count(DISTINCT object) AS objects_read")
@@ -60,34 +81,36 @@ def client_profiles(logs: DataFrame, workspaces: Workspaces, ranges: NetworkRang
     return ranges.classify(pace.join(breadth, "remoteip"))
 
 
-def flag_clients(profiles: DataFrame, threshold: float = 2.5, min_calls: int = 10) -> DataFrame:
-    """Add to each profile its ``anomaly_score``, ``is_abusive`` and, if so, the ``behaviour`` it shows.
+def flag_clients(profiles: DataFrame, threshold: float = 2.5) -> DataFrame:
+    """Add to each profile its ``anomaly_score``, ``is_abusive`` and, if so, the ``behaviour`` or cost that shows it.
 
-    Normal is learned per egress class, since batch jobs in the cloud differ from people on the internet. A
-    trait is measured in spreads above the median of the clients with at least ``min_calls``; quantiles are
-    used so that the abusers do not shift the norm. A behaviour scores as its weakest trait does. Clients
-    with fewer calls give too little evidence and score 0.
+    Normal is learned per egress class, since batch jobs in the cloud differ from people on the internet. Traits
+    and costs are measured in spreads above the median of all clients; quantiles are used so that the abusers do
+    not shift the norm. A behaviour scores as its weakest trait does. Few calls say little about a pattern, so
+    they weigh less in the norm and in a behaviour's score. A cost counts in full.
     """
-    clients = materialize(profiles).withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()})
-    # One row per egress class, so three at most.
-    norms = F.broadcast(
-        clients.where(f"calls >= {min_calls}")
-        .groupBy("egress_class")
-        .agg(*(F.percentile_approx(name, [0.5, _UPPER_QUANTILE]).alias(f"{name}_norm") for name in _TRAITS))
+    measures = _TRAITS | COSTS
+    clients = materialize(profiles).withColumns({name: F.expr(measure) for name, measure in measures.items()})
+    clients = clients.withColumn("evidence", F.expr(f"1 / (1 + pow({_HALF_EVIDENCE_CALLS} / calls, 2))"))
+    # Rounding bounds the histogram behind a quantile. There is one row per egress class, so three at most.
+    quantiles = f"array(0.5, {_UPPER_QUANTILE}), ceil(1000 * evidence)"
+    norms = clients.groupBy("egress_class").agg(
+        *(F.expr(f"percentile(round({name}, 2), {quantiles}) AS {name}_norm") for name in measures)
     )
 
     def excess(name: str) -> str:
-        return f"({name} - {name}_norm[0]) / greatest({name}_norm[1] - {name}_norm[0], {_MIN_SPREAD})"
+        least = _MIN_COST_SPREAD if name in COSTS else _MIN_SPREAD
+        return f"({name} - {name}_norm[0]) / greatest({name}_norm[1] - {name}_norm[0], {least})"
+
+    def strongest(scores: dict[str, str]) -> Column:
+        return F.greatest(*(F.expr(f"struct({score} AS score, '{name}' AS name)") for name, score in scores.items()))
 
-    scores = [
-        F.expr(f"struct(least({', '.join(map(excess, traits))}) AS score, '{behaviour}' AS behaviour)")
-        for behaviour, traits in BEHAVIOURS.items()
-    ]
+    patterns = {name: f"evidence * least({', '.join(map(excess, traits))})" for name, traits in BEHAVIOURS.items()}
     return (
-        clients.join(norms, "egress_class", "left")
-        .withColumn("strongest", F.greatest(*scores))
-        .withColumn("anomaly_score", F.expr(f"if(calls >= {min_calls}, greatest(strongest.score, 0), 0)"))
+        clients.join(F.broadcast(norms), "egress_class")
+        .withColumns({"pattern": strongest(patterns), "cost": strongest({name: excess(name) for name in COSTS})})
+        .withColumn("anomaly_score", F.expr("greatest(pattern.score, cost.score, 0)"))
         .withColumn("is_abusive", F.col("anomaly_score") >= threshold)
-        .withColumn("behaviour", F.expr("if(is_abusive, strongest.behaviour, NULL)"))
+        .withColumn("behaviour", F.expr(f"if(pattern.score >= {threshold}, pattern, if(is_abusive, cost, NULL)).name"))
         .select(*profiles.columns, "anomaly_score", "is_abusive", "behaviour")
     )

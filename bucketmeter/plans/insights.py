@@ -39,4 +39,5 @@ def abusive_client_detection(
 ) -> DataFrame:
     """Every client's behaviour, with the scanners, scrapers and runaway jobs among them flagged."""
     tables = Tables(spark, data_dir, settings)
-    return abuse.flag_clients(abuse.client_profiles(tables.logs, tables.workspaces, tables.ranges), threshold)
+    profiles = abuse.client_profiles(tables.logs, tables.workspaces, tables.ranges, settings.strict)
+    return abuse.flag_clients(profiles, threshold)

@@ -14,7 +14,7 @@ from bucketmeter.plans import insights
 from bucketmeter.schemas import EVENTS
 from bucketmeter.settings import DEFAULTS
 from bucketmeter.sources.tables import Tables
-from tests.building import event, frame, logs, ranges, request, workspaces
+from tests.building import GIB, event, frame, listing, logs, ranges, request, workspaces
 from tests.comparing import assert_same_rows, rows, sql_rows
 
 
@@ -143,3 +143,20 @@ class TestAbuse:
         assert 0 < clients.selectExpr("avg(int(is_abusive))").first()[0] < 0.02
         refused_everywhere = clients.where("calls >= 20 AND refused > 0.9 * calls AND workspaces >= 10")
         assert set(rows(refused_everywhere, "behaviour")) == {("scanner",)}
+
+    def test_an_extreme_cost_is_flagged_on_its_own(self, spark, larger_dir):
+        tables, minutes = Tables(spark, larger_dir), [utc("2025-03-05") + n * 60 * SECOND for n in range(5_000)]
+        # The three clients are made up for the test.
+        requests = [request(time, "opendata/large", remoteip="a", bytessent=5 * GIB) for time in minutes]
+        requests += [request(time, f"opendata/{time}", remoteip="b", httpstatus="403", bytessent=0) for time in minutes]
+        requests += [request(key="opendata/huge", remoteip="c", bytessent=100 * GIB, requestdatetime="-")] * 9
+        profiles = abuse.client_profiles(tables.logs.union(logs(spark, *requests)), tables.workspaces, tables.ranges)
+        behaviours = dict(rows(abuse.flag_clients(profiles), "remoteip", "behaviour"))
+        assert [behaviours[client] for client in "abc"] == ["bulk_transfer", "guessing", "bulk_transfer"]
+        assert sum(map(bool, behaviours.values())) < 0.02 * len(behaviours)
+
+    @pytest.mark.parametrize(("strict", "calls"), [(False, 3), (True, 2)])
+    def test_a_profile_counts_the_calls_that_are_billed(self, spark, strict, calls):
+        requests = logs(spark, listing("2025-03-05", "ws10%2F"), request(key="ws1/a", requestdatetime="-"))
+        profiles = abuse.client_profiles(requests, workspaces(spark, "ws1", "ws10"), ranges(spark), strict)
+        assert rows(profiles, "calls", "timed_calls", "active_minutes") == [(calls, calls - 1, 1)]
