@@ -28,15 +28,29 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
 
+    def data_files(self, name: str) -> dict[str, int]:
+        """The size of each file in the subfolder ``name`` that a reader opens, or of the file ``name`` itself."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._system.listStatus(self._at(name))}
+        return {file: size for file, size in sizes.items() if not file.startswith(("_", "."))}
+
+    def qualified(self) -> str:
+        """The path with its scheme and authority, as file listings spell it."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def make(self, name: str = "") -> None:
         """Create the subfolder ``name``, or the folder itself, with any missing parents."""
-        self._system.mkdirs(self._at(name))
+        if not self.exists(name):
+            self._system.mkdirs(self._at(name))
 
     def move(self, name: str, target: str) -> None:
         """Rename an entry. An existing target is never replaced."""
         if self.exists(target) or not self._system.rename(self._at(name), self._at(target)):
             raise FileExistsError(f"cannot move {name} to {target} in {self.path}")
 
+    def set_time(self, name: str, millis: int) -> None:
+        """Set a file's modification time, in milliseconds since 1970."""
+        self._system.setTimes(self._at(name), millis, -1)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._at(name))

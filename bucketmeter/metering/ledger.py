@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import exact
 from bucketmeter.functions.records import is_calls_event
-from bucketmeter.functions.times import instant, iso_date, iso_instant
+from bucketmeter.functions.times import instant, iso_date, iso_instant, utc_date
 from bucketmeter.operators.egress import NetworkRanges
-from bucketmeter.operators.intervals import billing_grid
+from bucketmeter.operators.intervals import billing_grid, filed_on
 from bucketmeter.operators.records import to_billing_events
 from bucketmeter.operators.replays import merge_replays, without_ids_of
 from bucketmeter.operators.usage import WORK_ITEM, interval_usage, sku_quantities
 from bucketmeter.operators.workspaces import Workspaces
-from bucketmeter.periods import Intervals, Moment, from_micros
+from bucketmeter.periods import DAY, Intervals, Moment
 from bucketmeter.schemas import EVENTS, RecordKind
 from bucketmeter.session import materialize
 from bucketmeter.sinks.versioned import VersionedTable
@@ -66,18 +66,16 @@ def catch_up(
     interval, and finishes whatever an earlier run left undone. Only the log days still needed are read.
 
     Returns:
-        The events of ``intervals`` that were added at ``clock``, as stored.
+        The events that this call added, as stored.
     """
     done = billed_items(ledger, intervals)
-    pending = billing_grid(workspaces, intervals).join(done, list(WORK_ITEM), "left_anti")
-    start, end = pending.selectExpr("unix_micros(min(interval_start))", "unix_micros(max(interval_end))").first()
-    if start is not None:
-        needed = Intervals(from_micros(start), from_micros(end), intervals.length)
-        usage = interval_usage(logs, workspaces, ranges, needed, strict).join(done, list(WORK_ITEM), "left_anti")
-        new_events = without_ids_of(to_billing_events(sku_quantities(usage)), ledger.read(needed.start_days()))
-        ledger.append(as_published(new_events, clock))
-    is_added = F.isnull("message_id") & (F.col("published_at") == instant(clock))
-    return ledger.read(intervals.start_days()).where(is_added).select(*EVENTS.schema.names)
+    pending = materialize(billing_grid(workspaces, intervals).join(done, list(WORK_ITEM), "left_anti"))
+    spans = pending.select(utc_date("interval_start"), utc_date("interval_end")).distinct().collect()
+    log_days = {first + offset * DAY for first, last in spans for offset in range((last - first).days + 1)}
+    usage = interval_usage(filed_on(logs, log_days), workspaces, ranges, intervals, strict)
+    events = to_billing_events(sku_quantities(usage.join(pending, list(WORK_ITEM), "left_semi")))
+    new_events = without_ids_of(events, ledger.read(first for first, _ in spans))
+    return ledger.append(as_published(new_events, clock)).select(*EVENTS.schema.names)
 
 
 def restate(ledger: Ledger, events: DataFrame, clock: Moment) -> DataFrame:

@@ -39,7 +39,7 @@ def catch_up(
     ledger = _open_ledger(spark, ledger_path, starting_with=tables.events)
 
     def run(clock: str) -> DataFrame:
-        closed = Intervals.closed(since, clock)
+        closed = Intervals.closed(since, clock, allowance=settings.allowance)
         return ledgers.catch_up(ledger, tables.logs, tables.workspaces, tables.ranges, closed, clock, settings.strict)
 
     return reduce(DataFrame.unionByName, [run(clock) for clock in clocks])

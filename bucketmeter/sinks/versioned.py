@@ -4,17 +4,24 @@ Spark's own partition overwrite deletes a partition before it moves the new one
 loses rows. Here a change is written to a new folder and then made current by one journal entry.
 """
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bucketmeter.filesystem import Folder
 from bucketmeter.session import empty_frame
 from bucketmeter.sinks.journal import Journal
 
+FILE_BYTES = 32 * 2**20
+MAX_FOLDERS = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -28,7 +35,7 @@ class VersionedTable:
         """``partition`` is an expression over the rows that gives a date, a number or a plain word."""
         self.spark = spark
         self.schema = schema
-        self._partition = partition.cast("string").alias("part")
+        self.partition = partition.cast("string").alias("part")
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, f"{self._folder.path}/_journal")
 
@@ -48,44 +55,95 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` belong in; the rows themselves stay on the cluster."""
-        return [part or _NULL_PARTITION for (part,) in rows.select(self._partition).distinct().collect()]
+        return [part or _NULL_PARTITION for (part,) in rows.select(self.partition).distinct().collect()]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Other partitions are not even listed."""
         wanted = self._current if partitions is None else {str(partition) for partition in partitions}
-        paths = [f"{self._folder.path}/{name}" for part in sorted(wanted) for name in self._current.get(part, ())]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` and record ``notes``, both or neither."""
-        written = self._write(rows)
-        self._commit({part: [*self._current.get(part, ()), name] for part, name in written.items()}, notes)
+        return self._read(name for part in sorted(wanted) for name in self._current.get(part, ()))
+
+    def files(self, partition: Any) -> dict[str, int]:
+        """The size of each data file that a reader of the partition opens, by its path within the table."""
+        return {
+            name if name.endswith(file) else f"{name}/{file}": size
+            for name in self._current.get(str(partition), ())
+            for file, size in self._folder.data_files(name).items()
+        }
+
+    def append(self, rows: DataFrame, apart: Column | None = None, **notes: Any) -> DataFrame:
+        """Add ``rows`` and record ``notes``, both or neither, and return the rows as stored.
+
+        Rows that differ in the number ``apart`` go to different files. A partition that earlier appends have left
+        in more than ``MAX_FOLDERS`` folders is compacted before it gets another.
+        """
+        written = self._write(rows, apart)
+        self.compact(part for part in written if sum(map(_is_folder, self._current.get(part, ()))) > MAX_FOLDERS)
+        self._commit({part: [*self._current.get(part, ()), *names] for part, names in written.items()}, notes)
+        return self._read(chain(*written.values()))
 
     def replace(self, rows: DataFrame, emptied: Iterable[str] = (), **notes: Any) -> None:
         """Make ``rows`` the whole content of the partitions they belong in and of those in ``emptied``."""
-        written = self._write(rows)
-        self._commit({part: [] for part in emptied} | {part: [name] for part, name in written.items()}, notes)
+        self._commit({part: [] for part in emptied} | self._write(rows), notes)
+
+    def forget(self, partitions: Iterable[str], **notes: Any) -> None:
+        """Take the partitions out of the table and record ``notes``."""
+        self._commit({part: [] for part in partitions}, notes)
+
+    def compact(self, partitions: Iterable[Any] | None = None, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small files until each partition has at most one under ``file_bytes``. No other file is touched."""
+        sizes = {str(part): self.files(part) for part in (self.partitions if partitions is None else partitions)}
+        small = {part: [name for name in files if files[name] < file_bytes] for part, files in sizes.items()}
+        small = {part: names for part, names in small.items() if len(names) > 1}
+        if not small:
+            return
+        # Merged files compress better, so they are planned at twice the size. Another pass takes any that fall short.
+        counts = {part: max(1, sum(map(sizes[part].get, names)) // (2 * file_bytes)) for part, names in small.items()}
+        count = F.from_json(F.lit(json.dumps(counts)), "map<string, int>")[F.coalesce("part", F.lit(_NULL_PARTITION))]
+        rows = self._read(chain(*small.values())).select("*", self.partition)
+        number = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), count)
+        merged = self._store(rows.repartition(sum(counts.values()), "part", number), ["part"])
+        large = {part: sorted(sizes[part].keys() - names) for part, names in small.items()}
+        self._commit({part: [*large[part], *merged[part]] for part in small}, {})
+        self.compact(small, file_bytes)
 
     def superseded(self) -> list[str]:
-        """The folders that the current version does not use. Expiring them is left to the table's owner."""
-        in_use = {name for names in self._current.values() for name in names}
-        writes = [name for name in self._folder.list() if name.startswith("write-")]
-        names = [name for write in writes for name in self._partition_folders(write).values()]
-        return [f"{self._folder.path}/{name}" for name in names if name not in in_use]
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"write-{uuid.uuid4().hex}"
+        """The folders and files that the current version does not use. Expiring them is left to the table's owner."""
+        in_use = {PurePosixPath(name) for names in self._current.values() for name in names}
+        partly_used = {parent for path in in_use for parent in path.parents}
+
+        def unused(folder: PurePosixPath) -> Iterator[PurePosixPath]:
+            for path in (folder / name for name in self._folder.list(str(folder)) if not name.startswith(("_", "."))):
+                if path in partly_used:
+                    yield from unused(path)
+                elif path not in in_use:
+                    yield path
+
+        writes = [PurePosixPath(name) for name in self._folder.list() if name.startswith("write-")]
+        return [f"{self._folder.path}/{path}" for write in writes for path in unused(write)]
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, apart: Column | None = None) -> dict[str, list[str]]:
+        levels = {"part": self.partition} | ({} if apart is None else {"apart": apart})
         # Rebalancing gathers a small partition into one file and splits a large one over several tasks.
-        by_partition = rows.select(*self.schema.names, self._partition).hint("rebalance", "part")
-        by_partition.write.parquet(f"{self._folder.path}/{write}", partitionBy="part")
-        return self._partition_folders(write)
+        return self._store(rows.select(*self.schema.names).withColumns(levels).hint("rebalance", *levels), [*levels])
 
-    def _partition_folders(self, write: str) -> dict[str, str]:
-        names = [name for name in self._folder.list(write) if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{write}/{name}" for name in names}
+    def _store(self, rows: DataFrame, levels: list[str]) -> dict[str, list[str]]:
+        """Write the rows to a new folder, and give each partition's innermost folders there."""
+        write = f"write-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/{write}", partitionBy=levels)
+        names = [write]
+        for level in levels:
+            names = [f"{name}/{sub}" for name in names for sub in self._folder.list(name) if sub.startswith(level)]
+        return {part: list(group) for part, group in groupby(names, lambda name: name.split("/")[1].partition("=")[2])}
 
     def _commit(self, partitions: dict[str, list[str]], notes: dict[str, Any]) -> None:
         if partitions or notes:
-            self._journal.commit(partitions=self._current | partitions, notes=self.notes | notes)
+            current = {part: names for part, names in (self._current | partitions).items() if names}
+            self._journal.commit(partitions=current, notes=self.notes | notes)
+
+
+def _is_folder(name: str) -> bool:
+    return not name.endswith(".parquet")
