@@ -52,7 +52,7 @@ def api_calls(events: DataFrame, first_day: Moment, horizon_days: int = 7) -> Da
     """
     cutoff = f"DATE '{utc(first_day).date()}'"
     observed = (
-        standing(events.where(is_calls_event()))
+        standing(events.where(is_calls_event()), "workspace", "event_start", "event_end", "quantity")
         .where(is_daily())
         .select("workspace", iso_date("event_start").alias("usage_date"), "quantity")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Keep = Literal["first", "latest"]
 
+EVENT_VALUES = ("workspace", "sku", "event_start", "event_end", "quantity")
+
 _PUBLISH_ORDER = ("published_at", "message_id")
 
 
@@ -28,9 +30,12 @@ def merge_replays(messages: DataFrame, keep: Keep = "first", **summaries: Column
     )
 
 
-def standing(messages: DataFrame) -> DataFrame:
-    """The records that count for billing: the first message of each id."""
-    return merge_replays(messages, "first")
+def standing(messages: DataFrame, *columns: str) -> DataFrame:
+    """The records that count for billing: the first message of each id.
+
+    Catalyst cannot prune what the aggregate packs together, so callers name the ``columns`` they need, if not all.
+    """
+    return merge_replays(messages.select("uuid", *_PUBLISH_ORDER, *columns) if columns else messages, "first")
 
 
 def without_ids_of(records: DataFrame, others: DataFrame) -> DataFrame:

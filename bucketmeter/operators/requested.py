@@ -8,10 +8,11 @@ from bucketmeter.functions.text import top_folder
 from bucketmeter.functions.times import utc_date
 from bucketmeter.operators import usage
 from bucketmeter.operators.egress import NetworkRanges
-from bucketmeter.operators.intervals import timed_requests
+from bucketmeter.operators.intervals import filed_on, timed_requests
 from bucketmeter.operators.joins import lookup_join, spread_join
 from bucketmeter.operators.records import to_billing_events
 from bucketmeter.operators.workspaces import Workspaces, is_usable_name
+from bucketmeter.session import materialize
 
 _ITEM = ("request_id", *usage.WORK_ITEM)
 _POINT = ["workspace", "log_date", "second"]
@@ -29,11 +30,9 @@ def bill_work_items(items: DataFrame, logs: DataFrame, ranges: NetworkRanges) ->
     ruinous. Usage is instead read like a meter: the log becomes running totals per workspace and day folder,
     and an item is the reading at its end minus the reading just before its start, in each folder it covers.
     """
-    items = items.where(is_usable_name()).select(*_ITEM)
-    days_asked = items.agg(F.min(utc_date("interval_start")), F.max(utc_date("interval_end"))).first()
-    logs = logs.where(F.col("log_date").between(*days_asked))
-
-    probes = _probes(items, logs)
+    items = materialize(items.where(is_usable_name()).select(*_ITEM))
+    probes = materialize(_probes(items, logs))
+    logs = filed_on(logs, [day for (day,) in probes.select("log_date").distinct().collect()])
     workspaces = Workspaces(items.select("workspace").distinct())
     readings = _readings(logs, workspaces, ranges, probes.select(*_POINT))
     null_if_unused = {

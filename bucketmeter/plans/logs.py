@@ -42,9 +42,11 @@ def log_silences(spark: SparkSession, data_dir: str, longer_than: str = "30m") -
     return delivery.log_silences(Tables(spark, data_dir).logs, longer_than)
 
 
-def interval_completeness(spark: SparkSession, data_dir: str, interval: str = "5h") -> DataFrame:
+def interval_completeness(
+    spark: SparkSession, data_dir: str, interval: str = "5h", settings: Settings = DEFAULTS
+) -> DataFrame:
     """When each interval fell due, how complete its logs were by then, and their delivery lag."""
-    return delivery.interval_completeness(Tables(spark, data_dir).logs, interval)
+    return delivery.interval_completeness(Tables(spark, data_dir).logs, interval, settings)
 
 
 def late_log_shortfall(
@@ -52,7 +54,7 @@ def late_log_shortfall(
 ) -> DataFrame:
     """The workspace-days that on-time billing under-counts because their logs came late."""
     tables = Tables(spark, data_dir, settings)
-    return delivery.late_log_shortfall(tables.logs, tables.workspaces, Intervals.between(start, end), settings.strict)
+    return delivery.late_log_shortfall(tables.logs, tables.workspaces, Intervals.between(start, end), settings)
 
 
 def delivery_allowance_tradeoff(

@@ -96,13 +96,13 @@ def client_sessions(logs: DataFrame, workspaces: Workspaces, max_pause: Length =
     All requests in a time slot of that length belong to one session, so sessions are built from slots. A key
     is new to a session if the last slot in which the client used it lies before the session's start, which
     turns distinct keys into a sum and saves joining sessions back to requests. What is sorted per client is
-    one row per pair of slots, a number that the calendar bounds however much the client does.
+    one row per slot, however much the client does.
     """
     pause = parse_interval(max_pause)
     client = ["workspace", "remoteip"]
     extent = [F.expr("min(first_time) AS first_time"), F.expr("max(last_time) AS last_time")]
     volume = [F.expr("sum(requests) AS requests"), F.expr("sum(bytes) AS bytes")]
-    slots = (
+    pairs = materialize(
         timed_requests(with_presumed_owner(logs.where(is_direct())))
         .groupBy(*client, "key", interval_floor("request_time", pause).alias("slot"))
         .agg(
@@ -116,12 +116,16 @@ def client_sessions(logs: DataFrame, workspaces: Workspaces, max_pause: Length =
         .groupBy(*client, "slot", "slot_before")
         .agg(*extent, *volume, F.expr("count(*) AS keys"))
     )
-    in_order = Window.partitionBy(*client).orderBy("first_time", "slot_before")
-    active_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_seconds("first_time") - F.unix_seconds(active_until) <= pause // SECOND
+    in_order = Window.partitionBy(*client).orderBy("slot")
+    continues = F.unix_seconds("first_time") - F.unix_seconds(F.lag("last_time").over(in_order)) <= pause // SECOND
+    sessions = (
+        pairs.groupBy(*client, "slot")
+        .agg(*extent)
+        .withColumn("continues", continues)
+        .select(*client, "slot", F.max(F.expr("if(continues, NULL, slot)")).over(in_order).alias("first_slot"))
+    )
     return (
-        slots.withColumn("continues", continues)
-        .withColumn("first_slot", F.max(F.expr("if(continues, NULL, slot)")).over(in_order))
+        pairs.join(sessions, [*client, "slot"])
         .groupBy(*client, "first_slot")
         .agg(*extent, *volume, F.expr("sum(if(slot_before >= first_slot, 0, keys)) AS distinct_keys"))
         .withColumnsRenamed({"first_time": "session_start", "last_time": "session_end"})

@@ -14,17 +14,18 @@ from bucketmeter.operators.intervals import assign_intervals, timed_requests, wi
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import DAY, HOUR, MICROSECOND, SECOND, Intervals, Length, parse_interval
 from bucketmeter.schemas import LOG_FIELDS
+from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sources.log_lines import as_integer, tokenize
 
 DEFECTS = ("malformed", "unreadable_time", "bad_bytes", "bad_address")
 
 
-def late_log_shortfall(logs: DataFrame, workspaces: Workspaces, days: Intervals, strict: bool = False) -> DataFrame:
+def late_log_shortfall(logs: DataFrame, workspaces: Workspaces, days: Intervals, settings: Settings) -> DataFrame:
     """The workspace-days with calls whose logs came after the day was due, and so need billing again."""
     by = [utc_date("interval_start").alias("usage_date"), F.expr("delivered_at > due_time AS is_late")]
-    placed = with_due_time(assign_intervals(logs, days, strict))
+    placed = with_due_time(assign_intervals(logs, days, settings.strict), settings.allowance)
     return (
-        call_totals(placed, workspaces, [*by, is_direct().alias("is_direct")], strict)
+        call_totals(placed, workspaces, [*by, is_direct().alias("is_direct")], settings.strict)
         .groupBy("workspace", "usage_date")
         .agg(
             total("calls").alias("calls"),
@@ -62,7 +63,7 @@ def allowance_tradeoff(logs: DataFrame, workspaces: Workspaces, allowance_hours:
     )
 
 
-def interval_completeness(logs: DataFrame, interval: Length) -> DataFrame:
+def interval_completeness(logs: DataFrame, interval: Length, settings: Settings = DEFAULTS) -> DataFrame:
     """Per grid interval: how many requests had arrived when it fell due, and exact quantiles of their lag.
 
     Quantiles are read off a histogram of whole seconds, whose size does not grow with the traffic.
@@ -71,7 +72,7 @@ def interval_completeness(logs: DataFrame, interval: Length) -> DataFrame:
     placed = timed_requests(logs).withColumn("interval_start", interval_floor("request_time", length))
     bounds = ["interval_start", "interval_end", "due_time"]
     histogram = (
-        with_due_time(with_interval_end(placed, length))
+        with_due_time(with_interval_end(placed, length), settings.allowance)
         .groupBy(*bounds, F.expr("unix_seconds(delivered_at) - unix_seconds(request_time) AS lag"))
         .agg(F.expr("count(*) AS n"), F.expr("count_if(delivered_at <= due_time) AS n_on_time"))
     )
@@ -146,14 +147,21 @@ def quality_by_day(raw_logs: DataFrame, quarantine: DataFrame) -> DataFrame:
 
     Lines are told apart by SHA-256, so that digests are shuffled and not the log's text.
     """
-    volume = raw_logs.groupBy("log_date").agg(
-        F.expr("count(DISTINCT log_file) AS n_files"), F.expr("count(*) AS n_lines")
+    texts = raw_logs.selectExpr("log_date", "stack(2, true, unhex(sha2(line, 256)), false, binary(log_file))")
+    volume = (
+        texts.toDF("log_date", "is_line", "text")
+        .groupBy("log_date", "is_line", "text")
+        .agg(F.expr("count(*) AS copies"))
+        .groupBy("log_date")
+        .agg(
+            F.expr("count_if(NOT is_line) AS n_files"),
+            F.expr("count_if(is_line) AS n_texts"),
+            total("copies", "is_line").alias("n_lines"),
+        )
     )
-    variety = raw_logs.groupBy("log_date").agg(F.expr("count(DISTINCT unhex(sha2(line, 256))) AS n_texts"))
     defects = quarantine.groupBy("log_date").agg(*(F.expr(f"count_if(reason = '{d}') AS {d}") for d in DEFECTS))
     return (
-        volume.join(variety, "log_date")
-        .join(defects, "log_date", "left")
+        volume.join(defects, "log_date", "left")
         .fillna(0, list(DEFECTS))
         .selectExpr(
             "log_date",

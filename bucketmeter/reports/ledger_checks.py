@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bucketmeter.functions.quantities import exact, total
 from bucketmeter.functions.records import is_calls_event, is_daily
 from bucketmeter.functions.times import iso_date, iso_instant
-from bucketmeter.operators.replays import standing
+from bucketmeter.operators.replays import EVENT_VALUES, standing
 from bucketmeter.periods import Intervals
 from bucketmeter.session import materialize
 
@@ -69,7 +69,7 @@ def overlapping_periods(events: DataFrame) -> DataFrame:
 def reconcile(events: DataFrame, metered: DataFrame, days: Intervals) -> DataFrame:
     """Compare, id by id, the standing daily events of ``days`` with the ``metered`` events of those days."""
     in_days = events.where(f"event_start >= '{days.start.date()}' AND event_start < '{days.end.date()}'")
-    published = standing(in_days).where(is_daily())
+    published = standing(in_days, *EVENT_VALUES).where(is_daily())
     record = ["workspace", "sku", "uuid"]
     pairs = published.select(*record, exact("quantity").alias("published")).join(
         metered.select(*record, exact("quantity").alias("metered")), record, "full"
@@ -88,7 +88,7 @@ def usage_spikes(events: DataFrame, factor: float = 4.0, lookback_days: int = 14
     """The daily events above ``factor`` times the median of the days before, given ``min_days`` of them."""
     recent = Window.partitionBy("workspace", "sku").orderBy(F.unix_date("usage_date")).rangeBetween(-lookback_days, -1)
     return (
-        standing(events)
+        standing(events, *EVENT_VALUES)
         .where(is_daily())
         .select("workspace", "sku", iso_date("event_start").alias("usage_date"), "quantity")
         .withColumn("history", F.sort_array(F.collect_list("quantity").over(recent)))

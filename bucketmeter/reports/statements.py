@@ -15,13 +15,14 @@ from bucketmeter.schemas import TRANSFER_SKU_PREFIX
 
 def storage_levels(samples: DataFrame) -> DataFrame:
     """The standing samples as ``workspace``, ``sampled_at`` and ``rate``."""
-    return standing(samples).select("workspace", iso_instant("sample_time").alias("sampled_at"), "rate")
+    levels = standing(samples, "workspace", "sample_time", "rate")
+    return levels.select("workspace", iso_instant("sample_time").alias("sampled_at"), "rate")
 
 
 def usage_summary(events: DataFrame, samples: DataFrame, workspaces: Workspaces, bucket: str) -> DataFrame:
     """Each workspace's latest storage beside its total transfer and calls; the totals are null if never billed."""
     is_transfer = F.col("sku").startswith(TRANSFER_SKU_PREFIX)
-    flows = standing(events).groupBy("workspace").agg(
+    flows = standing(events, "workspace", "sku", "quantity").groupBy("workspace").agg(
         F.sum(F.when(is_transfer, exact("quantity"))).cast("double").alias("data_transfer_gb"),
         F.sum(F.when(is_calls_event(), exact("quantity"))).cast("long").alias("api_calls_count"),
     )
@@ -37,7 +38,7 @@ def usage_summary(events: DataFrame, samples: DataFrame, workspaces: Workspaces,
 def monthly_usage_statement(events: DataFrame) -> DataFrame:
     """Quantities per month, SKU and workspace, with subtotals per month and totals per SKU marked ``*``."""
     by_workspace = (
-        standing(events)
+        standing(events, "workspace", "sku", "event_start", "quantity")
         .groupBy(iso_month("event_start").alias("month"), "sku", F.expr("workspace AS tenant"))
         .agg(
             F.sum(exact("quantity")).alias("amount"),
@@ -60,7 +61,7 @@ def monthly_usage_statement(events: DataFrame) -> DataFrame:
 def month_to_date_usage(events: DataFrame) -> DataFrame:
     """Each day's quantity with the month so far, the trailing seven days and the same day a week before."""
     daily = (
-        standing(events)
+        standing(events, "workspace", "sku", "event_start", "quantity")
         .groupBy("workspace", "sku", iso_date("event_start").alias("usage_date"))
         .agg(F.sum(exact("quantity")).alias("amount"))
     )
