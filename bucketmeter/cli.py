@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from typing import Any
 
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from bucketmeter.metering.cycles import Cycles
 from bucketmeter.metering.runs import Locations, Status
 from bucketmeter.metering.service import run_cycle, serve
-from bucketmeter.periods import parse_interval, utc
+from bucketmeter.periods import parse_allowance, parse_interval, utc
 from bucketmeter.plans.catalog import JOBS, STREAMS
 from bucketmeter.session import build_session, scratch_path
 from bucketmeter.settings import DEFAULTS, Settings
@@ -51,7 +51,8 @@ def _meter(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.clock and not options.once:
         raise ValueError("--clock needs --once")
     locations, settings = _from_options(Locations, options), _from_options(Settings, options)
-    cycles = Cycles(spark, options.progress or scratch_path(spark, "progress"), options.interval, options.backfill)
+    progress = options.progress or scratch_path(spark, "progress")
+    cycles = Cycles(spark, progress, options.interval, options.backfill, settings.allowance, options.republish)
     if options.once:
         run_cycle(spark, cycles, locations, settings, options.clock)
     else:
@@ -118,10 +119,13 @@ def _add_meter_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--events", required=True, help="target for billing events")
     parser.add_argument("--samples", required=True, help="target for storage samples")
     parser.add_argument("--target-format", choices=TARGET_FORMATS, default="parquet")
-    parser.add_argument("--log-table", help="declare the log folders as this table, and read them through it")
+    parser.add_argument("--log-table", help="make the log folders queryable in SQL under this name")
+    parser.add_argument("--first-log-day", type=date.fromisoformat, default=date.min, help="refuse earlier intervals")
+    parser.add_argument("--reports", help="folder for reports on rejected access points")
     parser.add_argument("--progress", help="folder that remembers progress across restarts")
     parser.add_argument("--interval", type=_interval, default="1d", help="such as 30s, 30m, 2h or 1d (default)")
     parser.add_argument("--backfill", type=int, default=3, help="intervals to go back at start-up (default 3)")
+    parser.add_argument("--republish", action="store_true", help="send backfilled events again, under the same ids")
     parser.add_argument("--once", action="store_true", help="run one cycle and exit")
     parser.add_argument("--clock", type=utc, help="with --once: the ISO time of the run (default now)")
     _add_settings(parser)
@@ -140,6 +144,8 @@ def _add_stream_options(parser: argparse.ArgumentParser, stream: Callable) -> No
     parser.add_argument("--target", required=True, help="folder for the output")
     parser.add_argument("--checkpoint", required=True, help="folder for offsets and state; reuse it to resume")
     parser.add_argument("--once", action="store_true", help="process what has arrived and exit")
+    parser.add_argument("--until", type=utc, help="with --once: the input is complete up to this ISO time")
+    parser.add_argument("--batch-bytes", type=int, help="the most input that one batch takes; the rest waits")
     parser.add_argument("--every", default=StreamOptions.every, help="pause between batches (default %(default)s)")
     parser.add_argument("--state-partitions", type=int, help="how many ways state is split; fixed at the first start")
     _add_parameters(parser, stream)
@@ -162,3 +168,4 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--name-prefix", default=DEFAULTS.name_prefix, help="start of the access points' names")
     parser.add_argument("--home-region", default=DEFAULTS.home_region, help="the bucket's region")
     parser.add_argument("--strict", action="store_true", help="use exact accounting")
+    parser.add_argument("--allowance", type=parse_allowance, default=DEFAULTS.allowance, help="wait for logs (3h)")

@@ -32,9 +32,13 @@ def percent_decode(text: str) -> Column:
     """)
 
 
-def listing_stems(uri: str, delimiters: str = URI_DELIMITERS) -> Column:
-    """What follows each ``prefix=`` that has a slash somewhere after it, up to a slash or a delimiter."""
-    stems = f"regexp_extract_all({uri}, 'prefix=(?=([^/{delimiters}]*+)[^/]*+/)', 1)"
+def listing_stems(uri: str, longest: int, delimiters: str = URI_DELIMITERS) -> Column:
+    """What follows each ``prefix=`` that has a slash somewhere after it, up to a slash or a delimiter.
+
+    Only the first ``longest`` characters are taken, so the work is linear in the URI however often it repeats.
+    """
+    to_last_slash = f"left({uri}, length({uri}) - length(substring_index({uri}, '/', -1)))"
+    stems = f"regexp_extract_all({to_last_slash}, 'prefix=(?=([^/{delimiters}]{{0,{longest}}}))', 1)"
     return F.expr(f"if(contains({uri}, 'prefix='), {stems}, array())")
 
 

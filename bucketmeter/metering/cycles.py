@@ -1,7 +1,7 @@
 """A series of metering cycles: what each has to bill, and a record of what each published."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bucketmeter.functions.times import instant, utc_date
 from bucketmeter.operators.usage import billing_events
-from bucketmeter.periods import Intervals, Length, Moment, parse_interval, utc
+from bucketmeter.periods import DELIVERY_ALLOWANCE, Intervals, Length, Moment, parse_interval, utc
 from bucketmeter.schemas import EVENTS, TIMESTAMP, struct_of
 from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks.journal import Journal
@@ -24,12 +24,23 @@ class Cycles:
 
     The first cycle after a start goes back ``backfill`` intervals, or further if the stored progress is older,
     so no outage leaves a gap. Later cycles go on from the end of the last interval that was billed.
+    ``republish`` says whether backfilled events are sent again or keep their first quantity.
     """
 
-    def __init__(self, spark: SparkSession, progress_path: str, interval: Length = "1d", backfill: int = 3):
+    def __init__(
+        self,
+        spark: SparkSession,
+        progress_path: str,
+        interval: Length = "1d",
+        backfill: int = 3,
+        allowance: timedelta = DELIVERY_ALLOWANCE,
+        republish: bool = False,
+    ):
         if backfill < 0:
             raise ValueError(f"backfill is a number of intervals, not {backfill}")
         self.interval = parse_interval(interval)
+        self.allowance = allowance
+        self.republish = republish
         self._backfill = backfill * self.interval
         self._journal = Journal(spark, progress_path)
         self._since: datetime | None = None
@@ -48,7 +59,7 @@ class Cycles:
         clock = utc(clock)
         if self._since is None:
             self._since = min(clock - self._backfill, self.billed_until or clock)
-        due = Intervals.closed(self._since, clock, self.interval)
+        due = Intervals.closed(self._since, clock, self.interval, self.allowance)
         bill(due, clock)
         self._journal.commit(billed_until=max(due.end, self.billed_until or due.end).isoformat())
         self._since = due.end

@@ -2,7 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from enum import IntEnum
+from functools import partial
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,8 @@ from bucketmeter.filesystem import Folder
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.storage import storage_samples
 from bucketmeter.operators.usage import billing_events
-from bucketmeter.operators.workspaces import Workspaces, warn_of_rejected
-from bucketmeter.periods import Intervals, Length, Moment
+from bucketmeter.operators.workspaces import Workspaces, report_rejected
+from bucketmeter.periods import Intervals, Length, Moment, utc
 from bucketmeter.schemas import BILLED_FIELDS, EVENTS, SAMPLES
 from bucketmeter.session import side_by_side
 from bucketmeter.settings import DEFAULTS, Settings
@@ -20,7 +22,7 @@ from bucketmeter.sinks.targets import RecordTarget
 from bucketmeter.sources.listings import read_access_points, read_object_inventory
 from bucketmeter.sources.log_folders import scan_log_days
 from bucketmeter.sources.log_lines import parse_access_logs
-from bucketmeter.sources.log_table import mount_log_folders
+from bucketmeter.sources.log_table import define_live_log_table
 from bucketmeter.sources.ranges import read_ip_ranges
 
 logger = logging.getLogger(__name__)
@@ -37,7 +39,9 @@ class Locations:
         ip_ranges: The cloud's network ranges.
         events: The target for billing events, in ``target_format``.
         samples: The target for storage samples, in ``target_format``.
-        log_table: If given, the log folders are declared as a table of this name and read through it.
+        log_table: If given, the log folders are made queryable in SQL under this name.
+        first_log_day: The day from which the logs are complete. Earlier intervals are refused, not billed as idle.
+        reports: The folder for reports on rejected access points; by default the shared folder.
     """
 
     logs: str
@@ -49,6 +53,8 @@ class Locations:
     listing_format: str = "json"
     target_format: str = "parquet"
     log_table: str | None = None
+    first_log_day: date = date.min
+    reports: str | None = None
 
     def __post_init__(self) -> None:
         if self.events.rstrip("/") == self.samples.rstrip("/"):
@@ -88,31 +94,38 @@ def run_metering(
     clock: Moment,
     interval: Length = "1d",
     settings: Settings = DEFAULTS,
+    republish: bool = False,
 ) -> None:
     """Bill the intervals from ``since`` that are closed at ``clock``, and sample storage at ``clock``.
 
-    Both passes use the same workspaces and run side by side. Repeating a run adds nothing twice.
+    Both passes use the same workspaces and run side by side. Repeating a run adds nothing twice. With
+    ``republish``, events that runs at other clocks have published go out again, under the same ids and with the
+    quantities that the logs give now.
 
     Raises:
         ExceptionGroup: If a pass failed. The other one is still completed, since a missed storage sample
             cannot be taken afterwards.
     """
-    intervals = Intervals.closed(since, clock, interval)
+    intervals = Intervals.closed(since, clock, interval, settings.allowance)
+    if intervals and intervals.start.date() < locations.first_log_day:
+        raise ValueError(f"the logs begin on {locations.first_log_day}, so {intervals.start} cannot be billed")
     access_points = read_access_points(spark, locations.access_points)
-    warn_of_rejected(access_points, settings)
     workspaces = Workspaces.discover(access_points, settings).frozen()
 
     def bill_access() -> None:
         ranges = NetworkRanges(read_ip_ranges(spark, locations.ip_ranges), settings.home_region)
-        root, target = locations.logs, locations.event_target
-        bill_log_files(spark, root, workspaces, ranges, intervals, target, settings.strict, locations.log_table)
+        root, target, published_at = locations.logs, locations.event_target, clock if republish else None
+        if locations.log_table:
+            define_live_log_table(spark, locations.log_table, root, locations.first_log_day)
+        bill_log_files(spark, root, workspaces, ranges, intervals, target, settings.strict, published_at)
 
     def sample_storage() -> None:
         objects = read_object_inventory(spark, locations.listing, locations.listing_format)
-        locations.sample_target.publish(storage_samples(objects, workspaces, settings, clock), since=clock)
+        locations.sample_target.publish(storage_samples(objects, workspaces, settings, clock), [utc(clock).date()])
         logger.info("sampled storage at %s", clock)
 
-    side_by_side(spark, bill_access, sample_storage)
+    report = partial(report_rejected, access_points, settings, locations.reports)
+    side_by_side(spark, bill_access, sample_storage, report)
 
 
 def bill_log_files(
@@ -123,18 +136,15 @@ def bill_log_files(
     intervals: Intervals,
     target: RecordTarget,
     strict: bool = False,
-    log_table: str | None = None,
+    published_at: Moment | None = None,
 ) -> None:
     """Publish the billing events of ``intervals``, reading only the day folders that they touch."""
     if not Folder(spark, root).exists():
         # Going on would publish zero calls for everyone, under the ids that the true counts need.
         raise FileNotFoundError(f"the log root {root} does not exist")
-    if log_table:
-        lines = mount_log_folders(spark, log_table, root)
-    else:
-        lines = scan_log_days(spark, root, intervals.start.date(), intervals.end.date())
+    lines = scan_log_days(spark, root, intervals.start.date(), intervals.end.date())
     events = billing_events(parse_access_logs(lines, BILLED_FIELDS), workspaces, ranges, intervals, strict)
-    target.publish(events, since=intervals.start)
+    target.publish(events, intervals.start_days(), published_at)
     logger.info("billed %d intervals from %s to %s", len(intervals), intervals.start, intervals.end)
 
 

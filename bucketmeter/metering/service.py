@@ -27,7 +27,7 @@ def run_cycle(
     """Meter whatever is due at ``clock``, by default now."""
 
     def bill(due: Intervals, time: datetime) -> None:
-        run_metering(spark, locations, due.start, time, due.length, settings)
+        run_metering(spark, locations, due.start, time, due.length, settings, cycles.republish)
 
     cycles.run(clock or now(), bill)
 
@@ -38,7 +38,7 @@ def serve(spark: SparkSession, cycles: Cycles, locations: Locations, settings: S
         started = now()
         try:
             run_cycle(spark, cycles, locations, settings, started)
-            wake_up = next_due_time(started, cycles.interval)
+            wake_up = next_due_time(started, cycles.interval, cycles.allowance)
         except Exception as error:
             if Status.of(error) is Status.PERMANENT_FAILURE:
                 raise

@@ -39,54 +39,51 @@ def attributed_requests(logs: DataFrame, workspaces: Workspaces, strict: bool =
     that matches both ways is two calls. Under strict accounting the listed folder must equal the name, and
     a request is at most one call per workspace.
     """
-    return _settle(_claims(logs, workspaces, strict), workspaces, strict)
+    return _settle(_claims(logs, workspaces, strict), workspaces)
 
 
 def call_totals(
-    logs: DataFrame, workspaces: Workspaces, by: Sequence[Column | str], strict: bool = False
+    logs: DataFrame, workspaces: Workspaces, by: Sequence[Column | str], strict: bool = False, requests: str = "1"
 ) -> DataFrame:
     """Partial totals of ``attributed_requests``: rows of workspace, match kind, ``by``, ``calls`` and ``bytes``.
 
     Requests that make the same claim are added up before names are matched, so that join and all later
-    work see a small fraction of the log. A group may be spread over several rows.
+    work see a small fraction of the log. A group may be spread over several rows. ``requests`` says how many
+    requests a row of ``logs`` stands for.
     """
     totals = (
         _claims(logs, workspaces, strict)
-        .groupBy(*by, "match_kind", "_stem", "_earlier_stems")
-        .agg(F.expr("count(*) AS calls"), total("bytessent").alias("bytes"))
+        .groupBy(*by, "match_kind", "_stems", "_is_whole")
+        .agg(total(requests).alias("calls"), total("bytessent").alias("bytes"))
     )
-    return _settle(totals, workspaces, strict)
+    return _settle(totals, workspaces)
 
 
 def _claims(logs: DataFrame, workspaces: Workspaces, strict: bool) -> DataFrame:
-    """One row per text of a request that may name a workspace: its key's folder, then its listing prefixes.
+    """Up to two rows per request, with ``_stems`` that may name workspaces: its key's folder, and its listing prefixes.
 
-    Exploding one list, not uniting two selections, keeps it to a single scan of the log.
+    No stem holds a slash, so slashes part them. Exploding one list, not uniting two selections, keeps it to a
+    single scan of the log.
     """
     owner = top_folder("key")
     if strict:
-        stems = F.array_distinct(F.array(owner, listed_folder("request_uri")))
+        claims = F.array_distinct(F.array(owner, listed_folder("request_uri")))
     else:
-        stems = F.concat(F.array(owner), listing_stems("request_uri", workspaces.unused_delimiters))
+        stems = listing_stems("request_uri", workspaces.longest_name, workspaces.unused_delimiters)
+        claims = F.array(owner, F.array_join(stems, "/"))
     return (
-        logs.withColumn("_stems", stems)
-        .selectExpr("*", "posexplode_outer(_stems) AS (_position, _stem)")
-        .where("_stem IS NOT NULL")
+        logs.select("*", F.posexplode_outer(claims).alias("_position", "_stems"))
+        .where("_stems != ''")
         .selectExpr(
-            "* EXCEPT (_stems, _position)",
+            "* EXCEPT (_position)",
             "if(_position = 0, 'key', 'listing') AS match_kind",
-            "if(_position > 1, '/' || array_join(slice(_stems, 2, _position - 1), '/'), '') AS _earlier_stems",
+            f"_position = 0 OR {strict} AS _is_whole",
         )
     )
 
 
-def _settle(claims: DataFrame, workspaces: Workspaces, strict: bool) -> DataFrame:
-    """Match claims to workspaces. Of several prefixes in one URI, only the first to name a workspace counts."""
-    return (
-        workspaces.starting(claims, "_stem", whole="true" if strict else "match_kind = 'key'")
-        .where("_earlier_stems = '' OR NOT contains(_earlier_stems, '/' || workspace)")
-        .drop("_stem", "_earlier_stems")
-    )
+def _settle(claims: DataFrame, workspaces: Workspaces) -> DataFrame:
+    return workspaces.starting(claims, "_stems", whole="_is_whole").drop("_stems", "_is_whole")
 
 
 def owned_objects(objects: DataFrame, workspaces: Workspaces, settings: Settings) -> DataFrame:

@@ -36,6 +36,12 @@ def next_snapshot(times: Sequence[Moment]) -> Column:
     return F.get(instants(times), F.array_position(instants(times), F.col("snapshot_time")).cast("int"))
 
 
+def top_name_totals(objects: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+    """The shared bucket's ``n_objects`` and ``bytes`` per top name and the columns ``by``."""
+    named = with_top_name(objects, settings).groupBy(*by, "top_name", "in_folder")
+    return named.agg(F.count("*").alias("n_objects"), total("size").alias("bytes"))
+
+
 def charged_totals(
     objects: DataFrame, workspaces: Workspaces, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,12 +49,7 @@ def charged_totals(
 
     Objects are added up by top name first, so the prefix join sees a row per folder, not per object.
     """
-    totals = (
-        with_top_name(objects, settings)
-        .groupBy(*by, "top_name", "in_folder")
-        .agg(F.count("*").alias("n_objects"), total("size").alias("bytes"))
-    )
-    return charge_top_names(totals, workspaces, settings)
+    return charge_top_names(top_name_totals(objects, settings, by), workspaces, settings)
 
 
 def storage_size(charged: DataFrame, workspaces: Workspaces, times: Sequence[Moment]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import gib, total
 from bucketmeter.functions.requests import is_direct
+from bucketmeter.functions.text import top_folder
 from bucketmeter.operators.attribution import call_totals, with_presumed_owner
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import assign_intervals, billing_grid
@@ -77,6 +78,31 @@ def interval_usage(
     )
 
 
+def condense(placed: DataFrame, ranges: NetworkRanges, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Add up ``requests`` per interval and ``by``, keeping all that decides who pays under either rule set.
+
+    That is the key's folder, a listing's URI and the egress class. No workspace needs to be known yet.
+    """
+    bounds = ["interval_start", "interval_end"]
+    folder = F.concat(top_folder("key"), F.lit("/")).alias("key")
+    listing = F.expr("if(contains(request_uri, 'prefix='), request_uri, NULL) AS request_uri")
+    by_address = ranges.classify(traffic_by(placed, *bounds, *by, folder, listing, "remoteip")).drop("remoteip")
+    groups = by_address.drop("requests", "bytes").columns
+    return by_address.groupBy(*groups).agg(total("requests").alias("requests"), total("bytes").alias("bytessent"))
+
+
+def condensed_usage(
+    condensed: DataFrame, workspaces: Workspaces, intervals: Intervals, strict: bool = False
+) -> DataFrame:
+    """``interval_usage`` from the condensed requests of ``intervals``."""
+    return (
+        call_totals(condensed, workspaces, ["interval_start", "interval_end", "egress_class"], strict, "requests")
+        .unionByName(billing_grid(workspaces, intervals), allowMissingColumns=True)
+        .groupBy(*WORK_ITEM)
+        .agg(*usage_measures())
+    )
+
+
 def sku_quantities(usage: DataFrame) -> DataFrame:
     """Stack the usage measures into rows of ``sku`` and unrounded ``quantity``; other columns are kept."""
     quantities = {CALLS_SKU: F.expr("double(key_calls + listing_calls)")}

@@ -1,6 +1,7 @@
 """Who is metered: workspaces are derived from the names of the shared bucket's access points."""
 
 import logging
+import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bucketmeter.functions.text import URI_DELIMITERS, ascii_lower
 from bucketmeter.operators.joins import lookup_join
-from bucketmeter.session import materialize
+from bucketmeter.session import materialize, scratch_path
 from bucketmeter.settings import Settings
 
 logger = logging.getLogger(__name__)
@@ -16,7 +17,6 @@ logger = logging.getLogger(__name__)
 # The marker that access-point names carry after the workspace name.
 NAME_MARKER = "-s3"
 
-_MAX_WARNINGS = 100
 _ROW_OVERHEAD_BYTES = 32
 _ROWS_PER_TASK = 500_000
 
@@ -62,13 +62,20 @@ def rejected_access_points(access_points: DataFrame, settings: Settings) -> Data
     )
 
 
-def warn_of_rejected(access_points: DataFrame, settings: Settings) -> None:
-    """Log the access points that cannot be metered. One bad name must not stop everyone else's billing."""
-    rejected = rejected_access_points(access_points, settings).orderBy("access_point_name").take(_MAX_WARNINGS + 1)
-    for name, reason in rejected[:_MAX_WARNINGS]:
-        logger.warning("access point %r is not metered: %s", name, reason)
-    if len(rejected) > _MAX_WARNINGS:
-        logger.warning("further access points are not metered; the job derive_workspaces lists them all")
+def report_rejected(access_points: DataFrame, settings: Settings, reports: str | None = None) -> DataFrame:
+    """Write all ``rejected_access_points`` as JSON, log their number and the path, and return them.
+
+    One bad name must not stop everyone else's billing. The report is a new folder in ``reports``, by default in
+    the shared folder.
+    """
+    spark, rejected = access_points.sparkSession, rejected_access_points(access_points, settings)
+    path = f"{reports}/rejected-{uuid.uuid4().hex}" if reports else scratch_path(spark, "rejected")
+    rejected.write.json(path)
+    stored = spark.read.json(path, rejected.schema)
+    count, example = stored.selectExpr("count(*)", "min(access_point_name)").first()
+    if count:
+        logger.warning("%d access points, such as %r, are not metered; %s lists them all", count, example, path)
+    return stored
 
 
 class Workspaces:
@@ -106,6 +113,11 @@ class Workspaces:
             f"array({', '.join(in_names)}) AS delimiter_in_names",
         ).first()
 
+    @property
+    def longest_name(self) -> int:
+        """The characters of the longest name. No more of a text can decide which names it starts with."""
+        return max(self._extent.lengths, default=0)
+
     @property
     def unused_delimiters(self) -> str:
         """The URI delimiters that no name holds. Text cut at one of them still starts with the same names."""
@@ -130,20 +142,17 @@ class Workspaces:
         return self._join(rows, figures, "workspace", "left").drop("_name")
 
     def starting(self, rows: DataFrame, text: str, whole: str = "false") -> DataFrame:
-        """Repeat each row for every ``workspace`` that its ``text`` column starts with.
+        """Repeat each row once for every ``workspace`` that its ``text``, or a part of it after a slash, starts with.
 
         A prefix condition would plan as a nested loop. Instead the text is cut at each length that a name
-        has, a few dozen at most, and the pieces are matched by equality. Rows that meet the condition
+        has, a few dozen at most, and the distinct pieces are matched by equality. Rows that meet the condition
         ``whole`` match only a name equal to their whole text.
         """
-        lengths = f"CAST(array({', '.join(map(str, self._extent.lengths))}) AS array<int>)"
-        pieces = (
-            rows.withColumn("_length", F.length(text))
-            .withColumn("_cut", F.expr(f"explode(if({whole}, array(_length), {lengths}))"))
-            .where("_cut <= _length")
-            .withColumn("workspace", F.expr(f"left({text}, _cut)"))
-        )
-        return self.keep(pieces.drop("_length", "_cut"))
+        lengths = self._extent.lengths or [1]
+        of_text = ", ".join(f"left({text}, {length})" for length in lengths)
+        of_parts = ", ".join(f"regexp_extract_all({text}, '(?<![^/])[^/]{{{length}}}', 0)" for length in lengths)
+        pieces = f"array_distinct(if(contains({text}, '/'), concat({of_parts}), array({of_text})))"
+        return self.keep(rows.withColumn("workspace", F.expr(f"explode(if({whole}, array({text}), {pieces}))")))
 
     def each_with(self, column: str, values: Column, count: int) -> DataFrame:
         """One row per workspace and element of ``values``, a constant array of ``count`` elements."""

@@ -5,15 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketmeter.functions.quantities import gib
+from bucketmeter.functions.quantities import gib, six_decimals
 from bucketmeter.operators import attribution, intervals, usage
 from bucketmeter.operators.requested import bill_work_items
-from bucketmeter.operators.workspaces import storage_targets
+from bucketmeter.operators.storage import top_name_totals
+from bucketmeter.operators.workspaces import Workspaces, storage_targets
 from bucketmeter.periods import Intervals
 from bucketmeter.plans.defaults import END, START
 from bucketmeter.reports import overcharges, transfer
-from bucketmeter.schemas import EVENTS
-from bucketmeter.session import scratch_path
+from bucketmeter.schemas import EVENTS, STORAGE_SKU
+from bucketmeter.session import materialize, scratch_path
 from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks.exports import write_table
 from bucketmeter.sources.tables import Tables
@@ -64,9 +65,10 @@ def billing_grid(
 ) -> DataFrame:
     """The work items of a run: every workspace with every closed interval, and when that fell due."""
     tables = Tables(spark, data_dir, settings)
-    grid = intervals.billing_grid(tables.workspaces, Intervals.closed(since, clock, interval))
+    grid = intervals.billing_grid(tables.workspaces, Intervals.closed(since, clock, interval, settings.allowance))
     bucket = F.lit(settings.bucket).alias("bucket_name")
-    return intervals.with_due_time(grid.select("workspace", bucket, "interval_start", "interval_end"))
+    items = grid.select("workspace", bucket, "interval_start", "interval_end")
+    return intervals.with_due_time(items, settings.allowance)
 
 
 def weekly_sku_quantities(
@@ -144,10 +146,23 @@ def unlisted_tenant_usage(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def strict_accounting_impact(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Whose bill would change, and by how much, on switching to exact accounting."""
-    default, strict = (
-        billing_events(spark, data_dir, start, end, settings=replace(settings, strict=rules)) for rules in (False, True)
-    )
-    return overcharges.strict_impact(default, strict)
+    """Whose bill would change, and by how much, on switching to exact accounting.
+
+    Calls and transfer are totals over the period, by default the whole log. Storage is the GiB of the live listing.
+    """
+    tables = Tables(spark, data_dir, settings)
+    days, is_boundary_copy = tables.days(start, end), F.expr("request_time = interval_end AS is_boundary_copy")
+    requests = usage.condense(intervals.assign_intervals(tables.logs, days), tables.ranges, [is_boundary_copy])
+    requests, folders = materialize(requests), materialize(top_name_totals(tables.objects, settings))
+
+    def bill(rules: Settings) -> DataFrame:
+        workspaces = Workspaces.discover(tables.access_points, rules)
+        counted = requests.where("NOT is_boundary_copy") if rules.strict else requests
+        flows = usage.sku_quantities(usage.condensed_usage(counted, workspaces, days, rules.strict))
+        charged = attribution.charge_top_names(folders, workspaces, rules).groupBy("workspace")
+        levels = charged.agg(F.lit(STORAGE_SKU).alias("sku"), gib("sum(bytes)").alias("quantity"))
+        return flows.select(*levels.columns).union(levels).withColumn("quantity", six_decimals(F.col("quantity")))
+
+    return overcharges.strict_impact(*(bill(replace(settings, strict=strict)) for strict in (False, True)))

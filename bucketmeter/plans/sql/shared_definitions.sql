@@ -118,6 +118,15 @@ all_calls AS NOT MATERIALIZED (
     JOIN strict_workspaces ON starts_with(key, workspace || '/') OR folder = workspace
 ),
 calls AS (SELECT * FROM all_calls WHERE source = 'table'),
+logged_days AS (
+    SELECT opens, opens + INTERVAL 1 DAY AS closes
+    FROM (SELECT unnest(generate_series(min(log_date) - INTERVAL 1 DAY, max(log_date)::TIMESTAMP, INTERVAL 1 DAY)) AS opens
+          FROM access_logs)
+),
+logged_calls AS (
+    SELECT * FROM calls JOIN logged_days ON request_time BETWEEN opens AND closes
+                                        AND log_date BETWEEN opens::DATE AND closes::DATE
+),
 daily_calls AS (
     SELECT * FROM calls JOIN days ON request_time BETWEEN opens AND closes
                                  AND log_date BETWEEN opens::DATE AND closes::DATE

@@ -1,13 +1,15 @@
-"""The result of each single step of a metering run, for finding out where a number came from."""
+"""The result of each single step of a metering run, for finding out where a number came from.
+
+Steps that bill by day cover the whole log, unless ``start`` or ``end`` narrows it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bucketmeter.functions.quantities import gib
 from bucketmeter.operators import attribution, intervals, records, replays, storage, usage, workspaces
-from bucketmeter.periods import Intervals, from_micros
+from bucketmeter.periods import from_micros
 from bucketmeter.plans.defaults import END, START
-from bucketmeter.schemas import CALLS_SKU, EVENTS, SAMPLES
+from bucketmeter.schemas import EVENTS, SAMPLES
 from bucketmeter.session import scratch_path
 from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks import targets
@@ -56,10 +58,11 @@ def closed_intervals(spark: SparkSession, data_dir: str, interval: str = "1h") -
 
 
 def assign_intervals(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every request with each day that it is billed in."""
-    placed = intervals.assign_intervals(Tables(spark, data_dir).logs, Intervals.between(start, end), settings.strict)
+    tables = Tables(spark, data_dir, settings)
+    placed = intervals.assign_intervals(tables.logs, tables.days(start, end), settings.strict)
     return placed.select("requestid", "request_time", "log_date", "interval_start", "interval_end")
 
 
@@ -77,25 +80,27 @@ def attribute_by_listing(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def api_calls(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The number of API calls of every workspace on every day."""
-    tables, days = Tables(spark, data_dir, settings), Intervals.between(start, end)
+    tables = Tables(spark, data_dir, settings)
+    days = tables.days(start, end)
     placed = intervals.assign_intervals(tables.logs, days, settings.strict)
     calls = attribution.call_totals(placed, tables.workspaces, ["interval_start", "interval_end"], settings.strict)
     return usage.api_calls(calls, intervals.billing_grid(tables.workspaces, days))
 
 
 def filter_billable_transfer(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The transfer per workspace, day and address that is billed here and not by the content network."""
-    tables, days = Tables(spark, data_dir, settings), Intervals.between(start, end)
+    tables = Tables(spark, data_dir, settings)
+    days = tables.days(start, end)
     return usage.filter_billable_transfer(usage.transfer_by_ip(tables.logs, tables.workspaces, days, settings.strict))
 
 
 def transfer_by_sku(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The billable bytes and unrounded GiB of every workspace, day and transfer SKU."""
     billable = filter_billable_transfer(spark, data_dir, start, end, settings)
@@ -103,20 +108,20 @@ def transfer_by_sku(
 
 
 def sku_quantities(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The unrounded quantity of every workspace, day and SKU."""
-    tables, days = Tables(spark, data_dir, settings), Intervals.between(start, end)
+    tables = Tables(spark, data_dir, settings)
+    days = tables.days(start, end)
     measured = usage.interval_usage(tables.logs, tables.workspaces, tables.ranges, days, settings.strict)
     return usage.sku_quantities(measured)
 
 
 def to_billing_events(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The daily call counts alone as billing events. They need no network ranges."""
-    counts = api_calls(spark, data_dir, start, end, settings)
-    return records.to_billing_events(counts.withColumns({"sku": F.lit(CALLS_SKU), "quantity": F.col("api_calls")}))
+    """The quantities of every workspace, day and SKU as billing events: rounded, and with their ids."""
+    return records.to_billing_events(sku_quantities(spark, data_dir, start, end, settings))
 
 
 def storage_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

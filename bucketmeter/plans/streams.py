@@ -1,4 +1,9 @@
-"""The streams, bound to a deployment's tables. Each follows a table's folder as files are added to it."""
+"""The streams, bound to a deployment's tables. Each follows its input as files are added to it.
+
+Where a stream takes them, ``logs`` is the root of ``yyyy/MM/dd`` log folders, and ``snapshots`` and ``listings`` are
+dated exports of the inventory and the access points. They replace the corresponding tables. Workspaces are looked
+up anew whenever a stream needs them.
+"""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -6,23 +11,54 @@ from pyspark.sql.streaming import StreamingQuery
 from bucketmeter.metering.ledger import Ledger
 from bucketmeter.periods import Intervals
 from bucketmeter.plans.defaults import START
-from bucketmeter.schemas import EVENTS, SAMPLES
+from bucketmeter.schemas import BILLED_FIELDS, EVENTS, SAMPLES
 from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks.targets import RecordTarget
+from bucketmeter.sources.dated_exports import DatedExports, Roster, current_roster
 from bucketmeter.sources.log_folders import stream_log_lines
+from bucketmeter.sources.log_lines import parse_access_logs
 from bucketmeter.sources.tables import Tables
 from bucketmeter.streaming import alerts
 from bucketmeter.streaming.billing import stream_billing_events
 from bucketmeter.streaming.corrections import LateCorrections
-from bucketmeter.streaming.ingest import stream_log_ingest
+from bucketmeter.streaming.ingest import follow_ingested, stream_log_ingest
 from bucketmeter.streaming.runtime import StreamOptions
-from bucketmeter.streaming.storage import stream_storage_samples
+from bucketmeter.streaming.storage import stream_marked_snapshots, stream_storage_samples
 from bucketmeter.streaming.topics import MonthlyTotals, stream_merge_replays
 
 
+def service(
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    options: StreamOptions,
+    logs: str | None = None,
+    snapshots: str | None = None,
+    listings: str | None = None,
+    start: str = START,
+    end: str | None = None,
+    interval: str = "1d",
+    settings: Settings = DEFAULTS,
+) -> list[StreamingQuery]:
+    """The whole meter: keep the log table, bill every workspace when an interval is due, and sample each snapshot.
+
+    The target gets ``access_logs.parquet``, ``events`` and ``samples``.
+    """
+    tables, log_table = Tables(spark, data_dir, settings), f"{target}/access_logs.parquet"
+    intervals = Intervals.between(start, end, interval) if end else Intervals.onwards(start, interval)
+    (ingesting,) = ingest(spark, logs or data_dir, log_table, options)
+    (sampling,) = storage(spark, data_dir, f"{target}/samples", options, snapshots, listings, settings)
+    if options.once:
+        ingesting.awaitTermination()
+    rows, roster = follow_ingested(spark, log_table), _roster(tables, listings)
+    events = RecordTarget(f"{target}/events", EVENTS)
+    charging = stream_billing_events(rows, roster, tables.ranges, intervals, events, options, settings, bill_idle=True)
+    return [ingesting, sampling, charging]
+
+
 def ingest(spark: SparkSession, data_dir: str, target: str, options: StreamOptions) -> list[StreamingQuery]:
-    """Parse the log files in the data folder's day folders into the target's table and quarantine."""
-    return stream_log_ingest(stream_log_lines(spark, data_dir), f"{target}/table", f"{target}/quarantine", options)
+    """Parse the log files in the data folder's day folders into a log table with a quarantine."""
+    return [stream_log_ingest(stream_log_lines(spark, data_dir, **options.source_options), target, options)]
 
 
 def billing(
@@ -30,14 +66,18 @@ def billing(
     data_dir: str,
     target: str,
     options: StreamOptions,
+    logs: str | None = None,
+    listings: str | None = None,
     start: str = START,
     interval: str = "1d",
     settings: Settings = DEFAULTS,
 ) -> list[StreamingQuery]:
-    """Bill from raw log lines as they arrive, publishing each interval's events once."""
-    tables, intervals = Tables(spark, data_dir, settings), Intervals.onwards(start, interval)
-    lines, events = tables.follow("raw_logs"), RecordTarget(target, EVENTS)
-    return [stream_billing_events(lines, tables.workspaces, tables.ranges, intervals, events, options, settings.strict)]
+    """Bill from log lines as they arrive, publishing each interval's events once."""
+    tables, limits = Tables(spark, data_dir, settings), options.source_options
+    lines = stream_log_lines(spark, logs, **limits) if logs else tables.follow("raw_logs", **limits)
+    rows, roster = parse_access_logs(lines, BILLED_FIELDS), _roster(tables, listings)
+    intervals, events = Intervals.onwards(start, interval), RecordTarget(target, EVENTS)
+    return [stream_billing_events(rows, roster, tables.ranges, intervals, events, options, settings)]
 
 
 def corrections(
@@ -51,30 +91,41 @@ def corrections(
 ) -> list[StreamingQuery]:
     """Bill each interval on time, then publish corrected events under the same ids as late logs arrive."""
     tables, intervals = Tables(spark, data_dir, settings), Intervals.onwards(start, interval)
-    job = LateCorrections(spark, target, tables.workspaces, tables.ranges, intervals, settings.strict)
-    return [job.start(tables.follow("access_logs"), options)]
+    job = LateCorrections(spark, target, tables.discover_workspaces, tables.ranges, intervals, settings)
+    return [job.start(tables.follow("access_logs", **options.source_options), options)]
 
 
 def storage(
-    spark: SparkSession, data_dir: str, target: str, options: StreamOptions, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    options: StreamOptions,
+    snapshots: str | None = None,
+    listings: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> list[StreamingQuery]:
     """Publish one storage sample per workspace whenever an inventory snapshot is complete."""
     tables, samples = Tables(spark, data_dir, settings), RecordTarget(target, SAMPLES)
-    return [stream_storage_samples(tables.follow("object_inventory"), tables.workspaces, settings, samples, options)]
+    roster = _roster(tables, listings)
+    if snapshots:
+        return [stream_marked_snapshots(DatedExports(spark, snapshots), roster, settings, samples, options)]
+    inventory = tables.follow("object_inventory", **options.source_options)
+    return [stream_storage_samples(inventory, roster, settings, samples, options)]
 
 
 def first_records(spark: SparkSession, data_dir: str, target: str, options: StreamOptions) -> list[StreamingQuery]:
     """Consume both record topics and keep the first message of each id, in one ledger per topic."""
-    tables = Tables(spark, data_dir)
+    tables, limits = Tables(spark, data_dir), options.source_options
     return [
-        stream_merge_replays(tables.follow(table), Ledger(spark, f"{target}/{kind.topic}", kind), options)
+        stream_merge_replays(tables.follow(table, **limits), Ledger(spark, f"{target}/{kind.topic}", kind), options)
         for table, kind in (("billing_ledger", EVENTS), ("sample_ledger", SAMPLES))
     ]
 
 
 def monthly_totals(spark: SparkSession, data_dir: str, target: str, options: StreamOptions) -> list[StreamingQuery]:
     """Keep live monthly totals, letting replays replace earlier quantities."""
-    return [MonthlyTotals(spark, target).start(Tables(spark, data_dir).follow("billing_ledger"), options)]
+    events = Tables(spark, data_dir).follow("billing_ledger", **options.source_options)
+    return [MonthlyTotals(spark, target).start(events, options)]
 
 
 def egress_alerts(
@@ -87,13 +138,21 @@ def egress_alerts(
 ) -> list[StreamingQuery]:
     """Alert when a workspace sends unusually much to the internet within an hour."""
     tables = Tables(spark, data_dir, settings)
-    raised = alerts.egress_alerts(tables.follow("access_logs"), tables.workspaces, tables.ranges, limit_bytes)
-    return [alerts.write_alerts(raised, target, options)]
+    logs = options.with_end(tables.follow("access_logs", **options.source_options), "delivered_at")
+    raised = alerts.egress_alerts(logs, tables.ranges, limit_bytes, allowance=settings.allowance)
+    return [alerts.write_workspace_alerts(raised, tables.discover_workspaces, target, options)]
 
 
 def missing_samples(
     spark: SparkSession, data_dir: str, target: str, options: StreamOptions, silence: str = "36h"
 ) -> list[StreamingQuery]:
     """Alert when a workspace's storage samples stop arriving."""
-    raised = alerts.missing_sample_alerts(Tables(spark, data_dir).follow("sample_ledger"), silence)
+    samples = Tables(spark, data_dir).follow("sample_ledger", **options.source_options)
+    raised = alerts.missing_sample_alerts(options.with_end(samples, "published_at"), silence)
     return [alerts.write_alerts(raised, target, options)]
+
+
+def _roster(tables: Tables, listings: str | None) -> Roster:
+    if listings:
+        return DatedExports(tables.spark, listings).roster(tables.settings)
+    return current_roster(tables.discover_workspaces)

@@ -8,7 +8,7 @@ from bucketmeter.functions.requests import is_direct, is_successful
 from bucketmeter.functions.text import ascii_lower, top_folder
 from bucketmeter.functions.times import iso_instant, midnight, utc_date
 from bucketmeter.operators.attribution import attributed_requests, charge_top_names, with_top_name
-from bucketmeter.operators.intervals import assign_intervals, timed_requests, with_request_time
+from bucketmeter.operators.intervals import assign_intervals, with_request_time
 from bucketmeter.operators.storage import charged_totals
 from bucketmeter.operators.usage import traffic_by
 from bucketmeter.operators.workspaces import Workspaces
@@ -128,28 +128,32 @@ def orphan_storage(objects: DataFrame, workspaces: Workspaces, settings: Setting
 def unlisted_tenant_usage(logs: DataFrame, events: DataFrame, workspaces: Workspaces, settings: Settings) -> DataFrame:
     """The shared bucket's folders that serve requests although no access point names them, so nobody pays.
 
+    A folder serves if any request to it succeeded. All its requests then count, as they would in a bill.
     ``billed_until`` is the end of the folder's last event: set if it lost its access point, null if it never had one.
     """
-    served = logs.where((F.col("bucket") == settings.bucket) & is_successful() & F.expr("contains(key, '/')"))
+    in_folders = logs.where((F.col("bucket") == settings.bucket) & F.expr("contains(key, '/')"))
     traffic = (
-        timed_requests(served)
+        with_request_time(in_folders)
         .groupBy(top_folder("key").alias("folder"))
         .agg(
             F.expr("count(*) AS requests"),
             total("bytessent", is_direct()).alias("transfer_bytes"),
             F.expr("max(request_time) AS last_request"),
+            F.bool_or(is_successful()).alias("serves"),
         )
+        .where("serves")
+        .drop("serves")
     )
     billed = events.groupBy(F.expr("workspace AS folder")).agg(F.max(iso_instant("event_end")).alias("billed_until"))
     unlisted = workspaces.flag(traffic, "folder", "is_listed").where("NOT is_listed").drop("is_listed")
     return unlisted.join(billed, "folder", "left")
 
 
-def strict_impact(default_events: DataFrame, strict_events: DataFrame) -> DataFrame:
-    """Each workspace's total per SKU under both rule sets, where exact accounting would change it."""
+def strict_impact(default_bill: DataFrame, strict_bill: DataFrame) -> DataFrame:
+    """Each workspace's total ``quantity`` per SKU under both rule sets, where exact accounting would change it."""
     default, strict = (
-        events.select("workspace", "sku", exact("quantity").alias(rules))
-        for events, rules in ((default_events, "by_default"), (strict_events, "if_strict"))
+        bill.select("workspace", "sku", exact("quantity").alias(rules))
+        for bill, rules in ((default_bill, "by_default"), (strict_bill, "if_strict"))
     )
     return (
         default.unionByName(strict, allowMissingColumns=True)

@@ -47,6 +47,10 @@ BILLED_FIELDS = ("requestdatetime", "remoteip", "key", "request_uri", "bytessent
 
 LOG_TABLE = struct_of(LOG_RECORD, log_date=DATE)
 ACCESS_LOGS = struct_of(LOG_TABLE, delivered_at=TIMESTAMP)
+# What ingesting stores; only malformed lines keep their text. The last two columns name the folders.
+INGESTED_LOGS = struct_of(
+    LOG_RECORD, delivered_at=TIMESTAMP, log_file=TEXT, line=TEXT, is_valid=T.BooleanType(), log_date=DATE
+)
 RAW_LOGS = struct_of(log_file=TEXT, log_date=DATE, delivered_at=TIMESTAMP, line=TEXT)
 
 ACCESS_POINT = struct_of(bucket=TEXT, name=TEXT)

@@ -1,5 +1,7 @@
 """Writing tables out in the file layouts that the sources read, for archives, hand-overs and replays."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +39,20 @@ def write_log_folders(lines: DataFrame, root: str) -> None:
             _merge_folder(tree, f"{incoming}/{written}", written.removeprefix("log_date=").replace("-", "/"))
 
 
+def replay_log_deliveries(lines: DataFrame, root: str) -> None:
+    """Like ``write_log_folders``, with a file per delivery, dated ``delivered_at`` rounded up to milliseconds."""
+    tree, incoming = Folder(lines.sparkSession, root), f"_incoming/{uuid.uuid4().hex}"
+    timed = lines.selectExpr("line", "concat(log_date, '.', (unix_micros(delivered_at) + 999) div 1000) AS delivery")
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    timed.repartition(tasks, "delivery").write.partitionBy("delivery").text(f"{tree.path}/{incoming}")
+    for written in tree.list(incoming):
+        day, _, millis = written.removeprefix("delivery=").replace("-", "/").partition(".")
+        for file in tree.data_files(f"{incoming}/{written}"):
+            tree.set_time(f"{incoming}/{written}/{file}", int(millis))
+            tree.make(day)
+            tree.move(f"{incoming}/{written}/{file}", f"{day}/{millis}-{file}")
+
+
 def export_access_points(pages: DataFrame, path: str) -> None:
     """Write access-point pages as JSON responses, one per line."""
     _as_responses(pages, ["access_point_list", "next_token"], ACCESS_POINT_RESPONSE).write.json(path)

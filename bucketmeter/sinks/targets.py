@@ -1,21 +1,24 @@
 """Publishing billing events and storage samples. Each record type has a target of its own."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bucketmeter.filesystem import Folder
+from bucketmeter.functions.times import instant, iso_date
 from bucketmeter.operators.replays import without_ids_of
-from bucketmeter.periods import Moment, utc
-from bucketmeter.schemas import EVENTS, SAMPLES, TEXT, RecordKind, struct_of
-from bucketmeter.session import empty_frame
+from bucketmeter.periods import Moment
+from bucketmeter.schemas import EVENTS, SAMPLES, TEXT, TIMESTAMP, RecordKind, struct_of
+from bucketmeter.session import empty_frame, materialize
 
 MESSAGES = struct_of(key=TEXT, value=TEXT)
 TARGET_FORMATS = ("parquet", "json", "messages")
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+_DAY = "record_day"
+_FILE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def check_schema(records: DataFrame, kind: RecordKind) -> DataFrame:
@@ -25,10 +28,9 @@ def check_schema(records: DataFrame, kind: RecordKind) -> DataFrame:
     return records.select(*kind.schema.names)
 
 
-def to_messages(records: DataFrame, kind: RecordKind) -> DataFrame:
-    """Records as the ``key`` and JSON ``value`` columns that Spark's message-broker sinks take."""
-    value = F.to_json(F.struct(*kind.schema.names), _KEEP_NULLS)
-    return check_schema(records, kind).select(F.expr("uuid AS key"), value.alias("value"))
+def message_columns(kind: RecordKind) -> list[Column]:
+    """A record as the ``key`` and JSON ``value`` columns that Spark's message-broker sinks take."""
+    return [F.expr("uuid AS key"), F.to_json(F.struct(*kind.schema.names), _FILE_OPTIONS).alias("value")]
 
 
 def from_messages(messages: DataFrame, kind: RecordKind) -> DataFrame:
@@ -38,7 +40,11 @@ def from_messages(messages: DataFrame, kind: RecordKind) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordTarget:
-    """A folder of published records, as ``parquet`` or ``json`` rows or as keyed ``messages`` in Parquet."""
+    """Published records, as ``parquet`` or ``json`` rows or as keyed ``messages`` in Parquet.
+
+    Each day of the records' own time has a folder. An id is derived from that time, so publishing looks only at
+    the days that it adds to, however long the history is.
+    """
 
     path: str
     kind: RecordKind
@@ -48,44 +54,58 @@ class RecordTarget:
         if self.file_format not in TARGET_FORMATS:
             raise ValueError(f"unknown target format {self.file_format!r}; use one of {', '.join(TARGET_FORMATS)}")
 
-    def append(self, records: DataFrame) -> None:
+    def append(self, records: DataFrame, published_at: Moment | None = None) -> None:
         """Add all records, as a topic would."""
-        self._encode(records).write.save(self.path, self._storage_format, "append", **_KEEP_NULLS)
-
-    def publish(self, records: DataFrame, since: Moment | None = None) -> None:
+        rows = check_schema(records, self.kind)
+        columns = message_columns(self.kind) if self.file_format == "messages" else rows.columns
+        stamp = [] if published_at is None else [instant(published_at).alias("published_at")]
+        by_day = rows.select(*columns, *stamp, iso_date(self.kind.time_column).alias(_DAY)).hint("rebalance", _DAY)
+        by_day.write.save(self.path, self._storage_format, "append", _DAY, **_FILE_OPTIONS)
+
+    def publish(
+        self, records: DataFrame, days: Iterable[date] | None = None, published_at: Moment | None = None
+    ) -> None:
         """Add the records whose ids the target lacks, so that a repeated or resumed run adds nothing twice.
 
         Args:
             records: Records with distinct ids.
-            since: A time that none of the records precedes. Older files are then skipped when looking for ids.
+            days: All days that the records can be of. Naming them saves a pass over the records.
+            published_at: Publish the records anew under this time, even if their ids are held under another.
         """
-        held = self.read(records.sparkSession)
-        if since is not None:
-            held = held.where(f"{self.kind.time_column} >= '{utc(since).date()}'")
-        self.append(without_ids_of(check_schema(records, self.kind), held))
-
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of records exactly once. It needs the target to itself."""
-        return self._encode(records).writeStream.format(self._storage_format).options(path=self.path, **_KEEP_NULLS)
+        records = check_schema(records, self.kind)
+        if days is None:
+            records = materialize(records)
+            days = [day for (day,) in records.select(iso_date(self.kind.time_column)).distinct().collect()]
+        held = self.publications(records.sparkSession, days)
+        if published_at is not None:
+            held = held.where(F.col("published_at") == instant(published_at))
+        self.append(without_ids_of(records, held), published_at)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The published records; for ``messages``, after their ``key`` and ``value``."""
-        is_messages = self.file_format == "messages"
-        schema = MESSAGES if is_messages else self.kind.schema
-        if Folder(spark, self.path).exists():
-            stored = spark.read.load(self.path, self._storage_format, schema)
-        else:
-            stored = empty_frame(spark, schema)
-        return from_messages(stored, self.kind) if is_messages else stored
+        return self.publications(spark).drop("published_at")
+
+    def publications(self, spark: SparkSession, days: Iterable[date | str] | None = None) -> DataFrame:
+        """``read`` for the given days or all, with the ``published_at`` of the records that were given one."""
+        is_messages, present = self.file_format == "messages", self._day_folders(spark)
+        schema = struct_of(MESSAGES if is_messages else self.kind.schema, published_at=TIMESTAMP)
+        names = sorted(present[day] for day in (present if days is None else present.keys() & map(str, days)))
+        paths = [self.path] if days is None else [f"{self.path}/{name}" for name in names]
+        stored = spark.read.load(paths, self._storage_format, schema) if names else empty_frame(spark, schema)
+        return (from_messages(stored, self.kind) if is_messages else stored).drop(_DAY)
+
+    def files_by_day(self, spark: SparkSession) -> dict[str, int]:
+        """How many files each day has. Files are only ever added, so a consumer can tell from this what is new."""
+        folder = Folder(spark, self.path)
+        return {day: len(folder.data_files(name)) for day, name in self._day_folders(spark).items()}
+
+    def _day_folders(self, spark: SparkSession) -> dict[str, str]:
+        return {name.partition("=")[2]: name for name in Folder(spark, self.path).list() if name.startswith(_DAY)}
 
     @property
     def _storage_format(self) -> str:
         return "json" if self.file_format == "json" else "parquet"
 
-    def _encode(self, records: DataFrame) -> DataFrame:
-        encode = to_messages if self.file_format == "messages" else check_schema
-        return encode(records, self.kind)
-
 
 def write_billing_events(events: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Publish billing events to ``path``, once per id, and return what the target then holds."""

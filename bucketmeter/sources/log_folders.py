@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketmeter.filesystem import Folder
@@ -15,6 +15,8 @@ from bucketmeter.session import empty_frame
 from bucketmeter.sources.log_lines import parse_access_logs
 
 LOG_LINES = struct_of(line=TEXT, log_date=DATE)
+# The date of the folder that the file being read lies in.
+LOG_DATE_SQL = "try_cast(replace(left(substring_index(_metadata.file_path, '/', -4), 10), '/', '-') AS date) log_date"
 
 
 def day_folders(spark: SparkSession, root: str, first: date, last: date = date.max) -> dict[date, str]:
@@ -35,7 +37,7 @@ def scan_log_days(spark: SparkSession, root: str, first: date, last: date = date
     paths = list(day_folders(spark, root, first, last).values())
     if not paths:
         return empty_frame(spark, LOG_LINES)
-    return spark.read.text(paths).select(F.expr("value AS line"), _log_date())
+    return spark.read.text(paths).select(F.expr("value AS line"), F.expr(LOG_DATE_SQL))
 
 
 def read_period(
@@ -52,21 +54,19 @@ def stream_log_lines(spark: SparkSession, root: str, **options: str) -> DataFram
 
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
     """
+    if not Folder(spark, root).exists():
+        # A pattern that matches nothing would look like a quiet bucket, and be billed as one.
+        raise FileNotFoundError(f"the log root {root} does not exist")
     days = "/".join("[0-9]" * digits for digits in (4, 2, 2))
     files = spark.readStream.options(**options).text(f"{root.rstrip('/')}/{days}")
     return files.select(
         F.expr("_metadata.file_name AS log_file"),
-        _log_date(),
+        F.expr(LOG_DATE_SQL),
         F.expr("_metadata.file_modification_time AS delivered_at"),
         F.expr("value AS line"),
     )
 
 
-def _log_date() -> Column:
-    folder = "left(substring_index(_metadata.file_path, '/', -4), 10)"
-    return F.expr(f"try_cast(replace({folder}, '/', '-') AS date) AS log_date")
-
-
 def _folder_day(path: str) -> date | None:
     try:
         return date.fromisoformat(path.replace("/", "-"))

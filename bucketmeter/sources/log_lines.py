@@ -7,7 +7,7 @@ A line is consumed from left to right by plain splits, which is faster than one
 ``_rest`` holds what is still unread, and turns null as soon as the line breaks the grammar.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from bucketmeter.schemas import LOG_FIELDS, LOG_RECORD, LONG
 _QUOTED = """if(startswith(_rest, '"'), substring_index(_rest, '"', 2) || '"', '-')"""
 _BRACKETED = "if(startswith(_rest, '['), substring_index(_rest, ']', 1) || ']', NULL)"
 _ENCLOSED = {"requestdatetime": _BRACKETED, "request_uri": _QUOTED, "referrer": _QUOTED, "useragent": _QUOTED}
+_UNWRAPPED = {"requestdatetime": "substr(requestdatetime, 2, length(requestdatetime) - 2) AS requestdatetime"}
 _LAST_REQUIRED = LOG_FIELDS[-2]
 
 
@@ -31,33 +32,50 @@ def parse_access_logs(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> D
     return tokenize(lines, fields).withColumns(numbers).drop("line")
 
 
+def parsing_query(lines: str, carried: Sequence[str]) -> str:
+    """``parse_access_logs`` as SQL, for views: all fields of the query ``lines``, then its ``carried`` columns."""
+    typed = [f"{_integer_sql(name)} AS {name}" if LOG_RECORD[name].dataType == LONG else name for name in LOG_FIELDS]
+    for step in [*_steps(LOG_FIELDS, carried), [*typed, *carried]]:
+        lines = f"SELECT {', '.join(step)} FROM ({lines})"
+    return lines
+
+
 def tokenize(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
     """Add ``is_valid`` and the text of the wanted ``fields`` of each ``line``, all null if it is malformed."""
-    rows = lines.withColumn("_rest", F.col("line"))
-    for is_enclosed, run in groupby(LOG_FIELDS, key=lambda field: field in _ENCLOSED):
-        rows = _take_enclosed(rows, list(run)) if is_enclosed else _take_bare(rows, list(run))
-    rows = rows.withColumn("requestdatetime", F.expr("substr(requestdatetime, 2, length(requestdatetime) - 2)"))
-
-    # Handing the record on through a generator keeps Catalyst from copying the steps above into later filters.
-    record = ", ".join([*(field for field in LOG_FIELDS if field in fields), "true AS is_valid"])
-    if_complete = f"inline_outer(if({_LAST_REQUIRED} IS NOT NULL, array(struct({record})), NULL))"
-    return rows.select(F.expr(if_complete), *lines.columns).fillna({"is_valid": False})
+    for step in _steps(fields, lines.columns):
+        lines = lines.selectExpr(*step)
+    return lines.fillna({"is_valid": False})
 
 
 def as_integer(token: str) -> Column:
     """The token as a 64-bit integer, or null. A bare cast would also accept surrounding tabs."""
-    return F.expr(rf"if({token} RLIKE r'\A[+-]?[0-9]+\z', try_cast({token} AS bigint), NULL)")
+    return F.expr(_integer_sql(token))
+
+
+def _integer_sql(token: str) -> str:
+    return rf"if({token} RLIKE r'\A[+-]?[0-9]+\z', try_cast({token} AS bigint), NULL)"
+
+
+def _steps(fields: Sequence[str], carried: Sequence[str]) -> list[list[str]]:
+    """The select lists that, one over the other, cut ``line`` into its tokens."""
+    steps = [["*", "line AS _rest"]]
+    for is_enclosed, run in groupby(LOG_FIELDS, key=lambda field: field in _ENCLOSED):
+        steps += _take_enclosed(list(run)) if is_enclosed else _take_bare(list(run))
+
+    # Handing the record on through a generator keeps Catalyst from copying the steps above into later filters.
+    record = ", ".join([*(_UNWRAPPED.get(name, name) for name in LOG_FIELDS if name in fields), "true AS is_valid"])
+    return [*steps, [f"inline_outer(if({_LAST_REQUIRED} IS NOT NULL, array(struct({record})), NULL))", *carried]]
 
 
-def _take_bare(rows: DataFrame, fields: list[str]) -> DataFrame:
-    parts = {name: F.expr(f"get(_parts, {position})") for position, name in enumerate([*fields, "_rest"])}
-    return rows.withColumn("_parts", F.split("_rest", " ", len(parts))).withColumns(parts)
+def _take_bare(fields: list[str]) -> Iterator[list[str]]:
+    parts = [f"get(_parts, {position}) AS {name}" for position, name in enumerate([*fields, "_rest"])]
+    yield ["* EXCEPT (_rest)", f"split(_rest, ' ', {len(parts)}) AS _parts"]
+    yield ["* EXCEPT (_parts)", *parts]
 
 
-def _take_enclosed(rows: DataFrame, fields: list[str]) -> DataFrame:
+def _take_enclosed(fields: list[str]) -> Iterator[list[str]]:
     for field in fields:
         # Cutting bytes is a plain copy, whereas cutting text would count the characters of the whole rest.
         after = f"string(substr(binary(_rest), octet_length({field}) + 2))"
-        rows = rows.withColumn(field, F.expr(_ENCLOSED[field]))
-        rows = rows.withColumn("_rest", F.expr(f"if(startswith(_rest, {field} || ' '), {after}, NULL)"))
-    return rows
+        yield ["*", f"{_ENCLOSED[field]} AS {field}"]
+        yield ["* EXCEPT (_rest)", f"if(startswith(_rest, {field} || ' '), {after}, NULL) AS _rest"]

@@ -1,5 +1,6 @@
 """Making the log folders queryable by name in SQL, either in place or as a Parquet copy."""
 
+import re
 import uuid
 from datetime import date
 
@@ -8,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bucketmeter.filesystem import Folder
 from bucketmeter.functions.times import log_time_sql
 from bucketmeter.schemas import LOG_TABLE
-from bucketmeter.sources.log_folders import day_folders, scan_log_days
-from bucketmeter.sources.log_lines import parse_access_logs
+from bucketmeter.sources.log_folders import LOG_DATE_SQL, scan_log_days
+from bucketmeter.sources.log_lines import parse_access_logs, parsing_query
 
-# Folders before this day are not part of the log table.
+# Folders before this day are not part of the Parquet copy, unless another day is given.
 FIRST_LOG_DAY = date(2025, 1, 1)
 
 
@@ -59,32 +60,39 @@ def summarize_log_table(spark: SparkSession, name: str) -> DataFrame:
     """)
 
 
-def mount_log_folders(spark: SparkSession, name: str, root: str, first_day: date = FIRST_LOG_DAY) -> DataFrame:
-    """Declare the folders under ``root`` as an external table of ``line`` and ``log_date``, copying nothing.
+def summarize_operations(spark: SparkSession, name: str) -> DataFrame:
+    """What a log table holds per day and operation: rows, those through an access point, bytes and largest object."""
+    return spark.sql(f"""
+        SELECT log_date,
+               coalesce(operation, '-') AS operation,
+               count(*) AS n_rows,
+               count_if(accesspointarn != '-') AS with_access_point,
+               coalesce(sum(bytessent), 0) AS bytes_sent,
+               max(objectsize) AS largest_object
+        FROM {_identifier(name)}
+        GROUP BY ALL
+    """)
 
-    The table is created if it is missing, and day folders that have appeared since are added to it. The
-    session also gets a view of the parsed fields, named like the table with ``_parsed`` added.
 
-    Returns:
-        The table's rows; a filter on ``log_date`` keeps other folders from being opened.
+def define_live_log_table(spark: SparkSession, name: str, root: str, first_day: date = date.min) -> None:
+    """Put a view of the typed fields and ``log_date`` of all lines under ``root`` in the catalog, if it is missing.
+
+    Nothing is copied. Every query lists the folders anew, so it sees new days and late files, and a filter on
+    ``log_date`` keeps other days' files from being opened. Folders before ``first_day`` are invisible.
     """
-    table, root = _identifier(name), root.rstrip("/")
-    spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {table} (line STRING, log_date DATE)
-        USING text PARTITIONED BY (log_date) LOCATION {_quoted(root)} TBLPROPERTIES (log_root = {_quoted(root)})
-    """)
-    if spark.sql(f"SHOW TBLPROPERTIES {table} ('log_root')").first()["value"] != root:
-        raise ValueError(f"the table {name} exists, but not over the log folders at {root}")
-    partitions = [
-        f"PARTITION (log_date = '{day}') LOCATION {_quoted(path)}"
-        for day, path in day_folders(spark, root, first_day).items()
-    ]
-    if partitions:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
-    spark.catalog.refreshTable(table)
-    lines = spark.table(table)
-    parse_access_logs(lines).createOrReplaceTempView(f"{name.rpartition('.')[2]}_parsed")
-    return lines
+    table, root = _identifier(name), Folder(spark, root).qualified()
+    depth = len(re.findall("[^/]+", root))
+    lines = f"""
+        SELECT value AS line, {LOG_DATE_SQL}
+        FROM text.`{root.replace("`", "``")}` WITH (recursiveFileLookup = 'true')
+        WHERE _metadata.file_path RLIKE '^([^/]+/+){{{depth}}}[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[^/]+$'
+    """
+    source = f"{root} from {first_day}"
+    if not spark.catalog.tableExists(table):
+        rows = parsing_query(f"SELECT * FROM ({lines}) WHERE log_date >= DATE '{first_day}'", ["log_date"])
+        spark.sql(f"CREATE VIEW {table} TBLPROPERTIES (log_source = {_quoted(source)}) AS {rows}")
+    if spark.sql(f"SHOW TBLPROPERTIES {table} ('log_source')").first()["value"] != source:
+        raise ValueError(f"the table {name} exists, but not over the log folders at {source}")
 
 
 def _identifier(name: str) -> str:

@@ -2,11 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from bucketmeter import schemas
 from bucketmeter.operators.egress import NetworkRanges
+from bucketmeter.operators.intervals import logged_days
 from bucketmeter.operators.workspaces import Workspaces
+from bucketmeter.periods import Intervals, Moment, utc
 from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sources.listings import flatten_access_points, flatten_listing
 
@@ -33,11 +36,24 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """One of ``TABLE_SCHEMAS``, with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
+        return self._load(self.spark.read, table)
 
-    def follow(self, table: str) -> DataFrame:
-        """A table that is a folder, as a stream of the files that are added to it."""
-        return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
+    def follow(self, table: str, **options: str) -> DataFrame:
+        """A table that is a folder, as a stream of the files that are added to it. ``options`` go to the source."""
+        return self._load(self.spark.readStream.options(**options), table)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
+        # The log table may be the output of the ingest stream, which has more columns.
+        stored = schemas.INGESTED_LOGS if table == "access_logs" else TABLE_SCHEMAS[table]
+        return reader.schema(stored).parquet(f"{self.data_dir}/{table}.parquet").selectExpr(*TABLE_SCHEMAS[table].names)
+
+    def days(self, start: Moment | None = None, end: Moment | None = None) -> Intervals:
+        """The days from ``start`` to ``end``, which default to the first and last that the log can be billed in."""
+        if start and end:
+            return Intervals.between(start, end)
+        logged = logged_days(self.logs)
+        first = utc(start or min(logged.start, utc(end or logged.end)))
+        return Intervals.between(first, end or max(first, logged.end))
 
     @property
     def logs(self) -> DataFrame:
@@ -69,10 +85,14 @@ class Tables:
         """One row per entry of the live object listing."""
         return flatten_listing(self.read("listing_pages"))
 
+    def discover_workspaces(self) -> Workspaces:
+        """The workspaces that have an access point now."""
+        return Workspaces.discover(self.access_points, self.settings)
+
     @cached_property
     def workspaces(self) -> Workspaces:
-        """The workspaces that have an access point."""
-        return Workspaces.discover(self.access_points, self.settings)
+        """The workspaces that had an access point when they were first asked for."""
+        return self.discover_workspaces()
 
     @cached_property
     def ranges(self) -> NetworkRanges:

@@ -1,17 +1,23 @@
 """Early warnings, as streaming DataFrames for append mode: each alert appears once and never changes."""
 
+import uuid
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bucketmeter.filesystem import Folder
 from bucketmeter.functions.times import shifted
-from bucketmeter.operators.attribution import attribute_by_key
+from bucketmeter.operators.attribution import with_presumed_owner
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import timed_requests
 from bucketmeter.operators.usage import traffic_by
 from bucketmeter.operators.workspaces import Workspaces
 from bucketmeter.periods import DELIVERY_ALLOWANCE, MICROSECOND, Length, parse_interval
 from bucketmeter.schemas import LONG, TEXT, TIMESTAMP, struct_of
+from bucketmeter.session import cached
 from bucketmeter.streaming.runtime import StreamOptions, on_clock, with_deadline
 
 EGRESS_LIMIT_BYTES = 256 * 2**20
@@ -22,26 +28,26 @@ MISSING_SAMPLE_ALERTS = struct_of(workspace=TEXT, last_heard=TIMESTAMP, alert_ti
 
 def egress_alerts(
     logs: DataFrame,
-    workspaces: Workspaces,
     ranges: NetworkRanges,
     limit_bytes: int = EGRESS_LIMIT_BYTES,
     window: str = "1 hour",
     every: str = "15 minutes",
+    allowance: timedelta = DELIVERY_ALLOWANCE,
 ) -> DataFrame:
-    """The sliding windows in which a workspace sent more than ``limit_bytes`` to the internet.
+    """The sliding windows in which a top-level folder sent more than ``limit_bytes`` to the internet.
 
     The log must be in order of ``delivered_at``. Only requests delivered within the delivery allowance
-    count, so a window is final that long after its end.
+    count, so a window is final that long after its end. The folder is named as ``workspace``, be it one or not.
     """
-    requests = timed_requests(attribute_by_key(on_clock(logs, "delivered_at"), workspaces))
-    prompt = F.col("delivered_at").between(F.col("request_time"), shifted("request_time", DELIVERY_ALLOWANCE))
+    requests = timed_requests(with_presumed_owner(on_clock(logs, "delivered_at")))
+    prompt = F.col("delivered_at").between(F.col("request_time"), shifted("request_time", allowance))
     windowed = (
         ranges.classify(requests.where(prompt))
         .where("egress_class = 'INTERNET'")
         .withColumn("span", F.window("request_time", window, every))
     )
     bounds = [F.expr("span.start AS window_start"), F.expr("span.end AS window_end")]
-    closing = with_deadline(windowed, "delivered_at", shifted("span.end", DELIVERY_ALLOWANCE))
+    closing = with_deadline(windowed, "delivered_at", shifted("span.end", allowance))
     return traffic_by(closing, "workspace", *bounds, "deadline").where(f"bytes > {limit_bytes}").drop("deadline")
 
 
@@ -66,4 +72,23 @@ def missing_sample_alerts(samples: DataFrame, silence: Length = "36h") -> DataFr
 
 def write_alerts(alerts: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Append alerts to Parquet at ``path``, exactly once."""
-    return options.start(alerts.sparkSession, alerts.writeStream.format("parquet").option("path", path), "alerts")
+    writer = alerts.writeStream.format("parquet").option("path", path)
+    return options.start_with_end(alerts.sparkSession, writer, "alerts")
+
+
+def write_workspace_alerts(
+    alerts: DataFrame, discover: Callable[[], Workspaces], path: str, options: StreamOptions
+) -> StreamingQuery:
+    """Like ``write_alerts``, for the alerts that name a current workspace. Each ``batch`` adds a folder in one step."""
+    folder = Folder(alerts.sparkSession, path)
+    folder.make()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        draft, final = f"_draft-{uuid.uuid4().hex}", f"batch={batch_id}"
+        with cached(batch):
+            # Counting runs the whole batch, which Spark needs in order to commit its state.
+            if batch.count() and not folder.exists(final):
+                discover().keep(batch).write.parquet(f"{folder.path}/{draft}")
+                folder.move(draft, final)
+
+    return options.start_with_end(alerts.sparkSession, alerts.writeStream.foreachBatch(write), "alerts")

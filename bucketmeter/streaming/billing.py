@@ -1,43 +1,83 @@
-"""Billing from log lines as they are delivered."""
+"""Billing from logs as they are delivered."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bucketmeter.operators.attribution import attributed_requests
+from bucketmeter.functions.times import instant, utc_date
 from bucketmeter.operators.egress import NetworkRanges
 from bucketmeter.operators.intervals import assign_intervals, with_due_time
 from bucketmeter.operators.records import to_billing_events
-from bucketmeter.operators.usage import WORK_ITEM, sku_quantities, usage_measures
-from bucketmeter.operators.workspaces import Workspaces
-from bucketmeter.periods import Intervals
-from bucketmeter.schemas import BILLED_FIELDS
+from bucketmeter.operators.usage import condense, condensed_usage, sku_quantities
+from bucketmeter.periods import MICROSECOND, SECOND, Intervals, from_micros
+from bucketmeter.schemas import BILLED_FIELDS, LONG, TEXT, TIMESTAMP, struct_of
+from bucketmeter.session import cached
+from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks.targets import RecordTarget
-from bucketmeter.sources.log_lines import parse_access_logs
-from bucketmeter.streaming.runtime import StreamOptions, on_clock, with_deadline
+from bucketmeter.sinks.versioned import VersionedTable
+from bucketmeter.sources.dated_exports import Roster
+from bucketmeter.streaming.runtime import StreamOptions
+
+OPEN_USAGE = struct_of(
+    interval_start=TIMESTAMP,
+    interval_end=TIMESTAMP,
+    key=TEXT,
+    request_uri=TEXT,
+    egress_class=TEXT,
+    requests=LONG,
+    bytessent=LONG,
+)
 
 
 def stream_billing_events(
-    lines: DataFrame,
-    workspaces: Workspaces,
+    logs: DataFrame,
+    roster: Roster,
     ranges: NetworkRanges,
     intervals: Intervals,
     target: RecordTarget,
     options: StreamOptions,
-    strict: bool = False,
+    settings: Settings = DEFAULTS,
+    bill_idle: bool = False,
 ) -> StreamingQuery:
-    """Publish each interval's events once, when deliveries have passed its due time.
+    """Publish each interval's events once, when deliveries or the end of input have passed its due time.
 
-    The lines must be in order of ``delivered_at``. Those delivered after the due time are dropped, and idle
-    workspaces get no events. State is one row per active workspace and open interval.
+    The log records must be in order of ``delivered_at``; those delivered after the due time are dropped. Each
+    batch is added up by folder, and only when an interval is due is it matched to the workspaces of that moment,
+    so a tenant who has just joined pays for the whole interval. Idle workspaces get events only with ``bill_idle``.
+    The sums of open intervals lie beside the checkpoint, and are dropped from there once they are published.
     """
-    logs = parse_access_logs(on_clock(lines, "delivered_at"), BILLED_FIELDS)
-    on_time = with_due_time(assign_intervals(logs, intervals, strict)).where("delivered_at <= due_time")
-    calls = ranges.classify(attributed_requests(on_time, workspaces, strict))
-    usage = (
-        with_deadline(calls, "delivered_at", F.col("due_time"))
-        .withColumns({"calls": F.lit(1), "bytes": F.expr("coalesce(bytessent, 0)")})
-        .groupBy(*WORK_ITEM, "deadline")
-        .agg(*usage_measures())
-    )
-    return options.start(lines.sparkSession, target.stream_writer(to_billing_events(sku_quantities(usage))), "events")
+    spark = logs.sparkSession
+    state = open_usage(spark, options)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > state.notes.get("batch_id", -1):
+            with cached(batch):
+                clock = batch.selectExpr("unix_micros(max(delivered_at))").first()[0]
+                placed = with_due_time(assign_intervals(batch, intervals, settings.strict), settings.allowance)
+                sums = condense(placed.where("delivered_at <= due_time"), ranges)
+                state.append(sums, batch_id=batch_id, clock=max(clock or 0, state.notes.get("clock", 0)))
+        # More files of the latest instant may follow.
+        publish_due(from_micros(state.notes["clock"]) - MICROSECOND)
+
+    def publish_due(clock: datetime) -> None:
+        first_due = intervals.start + intervals.length + settings.allowance + SECOND
+        published, due = state.notes.get("published", 0), (clock - first_due) // intervals.length + 1
+        due_times = [first_due + number * intervals.length for number in range(published, min(due, len(intervals)))]
+        for workspaces, times in roster(due_times) if due_times else ():
+            run, published = intervals.part(published, published + len(times)), published + len(times)
+            in_run = F.col("interval_start").between(instant(run.start), instant(run.end - run.length))
+            usage = condensed_usage(state.read(run.start_days()).where(in_run), workspaces, run, settings.strict)
+            billed = usage if bill_idle else usage.where("key_calls + listing_calls > 0")
+            target.publish(to_billing_events(sku_quantities(billed)), run.start_days())
+            state.forget([day for day in state.partitions if day < str(run.end.date())], published=published)
+
+    # Spark cannot prune columns across foreachBatch, so the unused ones are dropped here.
+    writer = logs.select(*BILLED_FIELDS, "log_date", "delivered_at").writeStream.foreachBatch(process)
+    return options.start(spark, writer, "events", at_end=publish_due)
+
+
+def open_usage(spark: SparkSession, options: StreamOptions) -> VersionedTable:
+    """What the billing stream has added up for the intervals that are not yet published."""
+    return VersionedTable(spark, f"{options.checkpoint}/open-usage", OPEN_USAGE, utc_date("interval_start"))

@@ -1,5 +1,6 @@
 """Billing on time, and correcting the bill as late logs arrive."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,9 +15,10 @@ from bucketmeter.operators.intervals import assign_intervals, billing_grid, with
 from bucketmeter.operators.records import to_billing_events
 from bucketmeter.operators.usage import MEASURES, WORK_ITEM, classified_totals, sku_quantities, usage_measures
 from bucketmeter.operators.workspaces import Workspaces
-from bucketmeter.periods import DUE_AFTER, MICROSECOND, Intervals, from_micros, utc
+from bucketmeter.periods import MICROSECOND, SECOND, Intervals, from_micros, utc
 from bucketmeter.schemas import BILLED_FIELDS, EVENTS, LONG, TEXT, TIMESTAMP, struct_of
-from bucketmeter.session import materialize
+from bucketmeter.session import cached
+from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks.versioned import VersionedTable
 from bucketmeter.streaming.runtime import StreamOptions
 
@@ -35,31 +37,33 @@ class LateCorrections:
 
     A cycle takes place at every due time, and is published once deliveries have passed it. Each log row is
     read once and stored as an increment to the first cycle that may count it. A correction is then a running
-    sum of increments, with no second look at the log and no limit on how late a row may be.
+    sum of increments, with no second look at the log and no limit on how late a row may be. ``discover`` gives
+    the workspaces anew for every batch.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        workspaces: Workspaces,
+        discover: Callable[[], Workspaces],
         ranges: NetworkRanges,
         intervals: Intervals,
-        strict: bool = False,
+        settings: Settings = DEFAULTS,
     ):
-        self._workspaces = workspaces
+        self._discover = discover
         self._ranges = ranges
         self._intervals = intervals
-        self._strict = strict
+        self._settings = settings
+        self._due_after = settings.allowance + SECOND
         self._increments = VersionedTable(spark, f"{path}/increments", INCREMENTS, utc_date("interval_start"))
         self._revisions = VersionedTable(spark, f"{path}/revisions", REVISIONS, utc_date("cycle_time"))
-        self._cycle_origin = intervals.start + DUE_AFTER
+        self._cycle_origin = intervals.start + self._due_after
 
     def start(self, logs: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Consume a stream of log records that is in order of ``delivered_at``."""
+        """Consume a stream of log records. One that is out of order of ``delivered_at`` counts in the next cycle."""
         # Spark cannot prune columns across foreachBatch, so the unused ones are dropped here.
-        needed = logs.select(*BILLED_FIELDS, "log_date", "delivered_at")
-        return options.start(logs.sparkSession, needed.writeStream.foreachBatch(self.process), "corrections")
+        needed = options.with_end(logs.select(*BILLED_FIELDS, "log_date", "delivered_at"), "delivered_at")
+        return options.start_with_end(logs.sparkSession, needed.writeStream.foreachBatch(self.process), "corrections")
 
     def published(self) -> DataFrame:
         """Every publication so far, with its ``revision`` and ``cycle_time``."""
@@ -88,24 +92,27 @@ class LateCorrections:
         length, previous = self._intervals.length, self._last_cycle(self._increments)
         clock = from_micros(logs.selectExpr("unix_micros(max(delivered_at))").first()[0] or 0)
         complete = previous + max((clock - MICROSECOND - previous) // length, 0) * length
-        due_from, due_until = (min(cycle - DUE_AFTER, self._intervals.end) for cycle in (previous, complete))
-
-        increments = materialize(self._increments_of(logs, newly_due=Intervals(due_from, due_until, length)))
-        latest_cycles = increments.groupBy(utc_date("interval_start")).agg(F.unix_micros(F.max("cycle_time")))
-        touched = {str(day): from_micros(cycle).isoformat() for day, cycle in latest_cycles.collect()}
-        pending = self._pending_days() | touched
-        self._increments.append(increments, batch_id=batch_id, cycle=complete.isoformat(), pending=pending)
-
-    def _increments_of(self, logs: DataFrame, newly_due: Intervals) -> DataFrame:
-        """A batch's usage by work item and cycle, with a zero for every item that has just fallen due."""
-        length = self._intervals.length
+        due_from, due_until = (min(cycle - self._due_after, self._intervals.end) for cycle in (previous, complete))
+
+        increments = self._increments_of(logs, Intervals(due_from, due_until, length), first_cycle=previous + length)
+        with cached(increments):
+            latest_cycles = increments.groupBy(utc_date("interval_start")).agg(F.unix_micros(F.max("cycle_time")))
+            touched = {str(day): from_micros(cycle).isoformat() for day, cycle in latest_cycles.collect()}
+            pending = self._pending_days()
+            pending |= {day: max(cycle, pending.get(day, cycle)) for day, cycle in touched.items()}
+            self._increments.append(increments, batch_id=batch_id, cycle=complete.isoformat(), pending=pending)
+
+    def _increments_of(self, logs: DataFrame, newly_due: Intervals, first_cycle: datetime) -> DataFrame:
+        """A batch's usage by work item and unpublished cycle, with a zero for every item that has just fallen due."""
+        length, strict, allowance = self._intervals.length, self._settings.strict, self._settings.allowance
         next_cycle = interval_floor(shifted("delivered_at", length - MICROSECOND), length, self._cycle_origin)
-        by = ["interval_start", "interval_end", F.greatest("due_time", next_cycle).alias("cycle_time")]
-        placed = with_due_time(assign_intervals(logs, self._intervals, self._strict))
-        zeros = with_due_time(billing_grid(self._workspaces, newly_due)).withColumnRenamed("due_time", "cycle_time")
+        cycle = F.greatest("due_time", next_cycle, instant(first_cycle)).alias("cycle_time")
+        workspaces = self._discover()
+        placed = with_due_time(assign_intervals(logs, self._intervals, strict), allowance)
+        zeros = with_due_time(billing_grid(workspaces, newly_due), allowance)
         return (
-            classified_totals(placed, self._workspaces, self._ranges, by, self._strict)
-            .unionByName(zeros, allowMissingColumns=True)
+            classified_totals(placed, workspaces, self._ranges, ["interval_start", "interval_end", cycle], strict)
+            .unionByName(zeros.withColumnRenamed("due_time", "cycle_time"), allowMissingColumns=True)
             .groupBy(*WORK_ITEM, "cycle_time")
             .agg(*usage_measures())
         )

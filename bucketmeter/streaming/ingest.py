@@ -6,39 +6,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bucketmeter.functions.quantities import total
 from bucketmeter.operators.intervals import with_request_time
-from bucketmeter.schemas import LOG_TABLE, RAW_LOGS
-from bucketmeter.sources.log_lines import parse_access_logs, tokenize
+from bucketmeter.schemas import INGESTED_LOGS, RAW_LOGS
+from bucketmeter.sources.log_lines import parse_access_logs
 from bucketmeter.streaming.runtime import StreamOptions
 
 
-def stream_log_ingest(
-    lines: DataFrame, table_path: str, quarantine_path: str, options: StreamOptions
-) -> list[StreamingQuery]:
+def stream_log_ingest(lines: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Append well-formed lines to the log table, parsed, and malformed ones to the quarantine, unchanged.
 
-    Each output has its own file sink, whose commit log makes every line appear exactly once. Neither
-    shuffles nor keeps state.
+    The two are the folders ``is_valid=true`` and ``is_valid=false`` of one file sink, each divided by day. So a line
+    is read once, and one commit log makes it appear exactly once. Rows keep their delivery time, and ``path`` can
+    serve as the table ``access_logs`` of every job and stream.
     """
-    records = parse_access_logs(lines).where("is_valid").select(*LOG_TABLE.names)
-    malformed = tokenize(lines, fields=()).where("NOT is_valid").drop("is_valid")
-    writers = {
-        "table": records.writeStream.partitionBy("log_date").option("path", table_path),
-        "quarantine": malformed.writeStream.option("path", quarantine_path),
-    }
-    return [options.start(lines.sparkSession, writer.format("parquet"), name) for name, writer in writers.items()]
-
-
-def ingested_by_day(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
-    """What the two outputs hold per day folder, for checking against what was delivered."""
-    stored = with_request_time(spark.read.schema(LOG_TABLE).parquet(table_path))
-    quarantined = spark.read.schema(RAW_LOGS).parquet(quarantine_path)
+    parsed = parse_access_logs(lines.withColumn("original", F.col("line")))
+    rows = parsed.withColumn("line", F.expr("if(is_valid, NULL, original)")).select(*INGESTED_LOGS.names)
+    writer = rows.writeStream.format("parquet").partitionBy("is_valid", "log_date").option("path", path)
+    return options.start(lines.sparkSession, writer, "ingest")
+
+
+def follow_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed rows as a stream. It takes whole commits of the ingest, and so keeps their order of delivery."""
+    return spark.readStream.schema(INGESTED_LOGS).parquet(path).where("is_valid")
+
+
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed lines, with the files that brought them."""
+    return spark.read.schema(INGESTED_LOGS).parquet(path).where("NOT is_valid").select(*RAW_LOGS.names)
+
+
+def ingested_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """What table and quarantine hold per day folder, for checking against what was delivered."""
     return (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(quarantined.selectExpr("log_date", "false AS is_stored"), allowMissingColumns=True)
+        with_request_time(spark.read.schema(INGESTED_LOGS).parquet(path))
         .groupBy("log_date")
         .agg(
-            F.expr("count_if(is_stored) AS stored_rows"),
-            F.expr("count_if(NOT is_stored) AS quarantined_rows"),
+            F.expr("count_if(is_valid) AS stored_rows"),
+            F.expr("count_if(NOT is_valid) AS quarantined_rows"),
             total("bytessent").alias("bytes_sent"),
             F.expr("min(request_time) AS first_time"),
             F.expr("max(request_time) AS last_time"),

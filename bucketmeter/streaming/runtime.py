@@ -1,8 +1,10 @@
 """Starting streams, and closing their windows by the clock that the data carries."""
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from bucketmeter.filesystem import Folder
 from bucketmeter.functions.times import instant
-from bucketmeter.periods import Moment
+from bucketmeter.periods import Moment, epoch_micros, utc
 
 _STARTING = Lock()
+_WATERMARK_LAG = timedelta(milliseconds=1)
 
 
 @dataclass(frozen=True)
@@ -26,22 +30,65 @@ class StreamOptions:
         every: The pause between batches of a job that runs on.
         state_partitions: How many ways state is split, fixed at the first start. By default the session's
             number of shuffle partitions, which adaptive execution cannot reduce in a stream.
+        batch_bytes: The most input that one batch takes, so that a backlog is worked off in steps.
+        until: With ``once``: the input is complete up to this time. Whatever falls due by then is published,
+            although no later row has arrived to show it.
     """
 
     checkpoint: str
     once: bool = False
     every: str = "1 minute"
     state_partitions: int | None = None
+    batch_bytes: int | None = None
+    until: Moment | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start one of the job's queries, with its checkpoint in the subfolder ``name``."""
+    def __post_init__(self) -> None:
+        if self.until and not self.once:
+            raise ValueError("only a single run can have an end of input")
+
+    @property
+    def source_options(self) -> dict[str, str]:
+        """The options for a file source. By default Spark would skip files that turn up with an old time."""
+        return {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": str(self.batch_bytes)} if self.batch_bytes else {})
+
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, name: str, at_end: Callable[[datetime], None] | None = None
+    ) -> StreamingQuery:
+        """Start one of the job's queries, with its checkpoint in the subfolder ``name``.
+
+        If the input has an end, wait until it is used up and then call ``at_end`` with its time.
+        """
         trigger = {"availableNow": True} if self.once else {"processingTime": self.every}
         # Merging sessions within tasks first keeps a hot key's rows from all being shuffled to one.
         settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with _while_starting(spark, settings):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
+        if self.until and at_end:
+            query.awaitTermination()
+            at_end(utc(self.until))
+        return query
+
+    def with_end(self, stream: DataFrame, clock: str) -> DataFrame:
+        """The stream, and after it the heartbeat by which ``start_with_end`` moves its watermark."""
+        ends = self._ends(stream.sparkSession)
+        ends.make()
+        times = stream.sparkSession.readStream.options(**self.source_options).text(ends.path)
+        beats = times.selectExpr(f"timestamp_micros(bigint(value)) AS {clock}")
+        return stream.unionByName(beats, allowMissingColumns=True)
+
+    def start_with_end(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """``start`` for a query whose windows close by a watermark, and whose input went through ``with_end``."""
+
+        def close_windows(time: datetime) -> None:
+            self._ends(spark).write_text(uuid.uuid4().hex, str(epoch_micros(time + _WATERMARK_LAG)))
+            self.start(spark, writer, name).awaitTermination()
+
+        return self.start(spark, writer, name, close_windows)
+
+    def _ends(self, spark: SparkSession) -> Folder:
+        return Folder(spark, f"{self.checkpoint}/ends-of-input")
 
 
 @contextmanager

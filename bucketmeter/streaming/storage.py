@@ -1,41 +1,77 @@
 """Storage samples from inventory snapshots as they arrive."""
 
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bucketmeter.functions.quantities import total
-from bucketmeter.operators.attribution import attribute_objects
+from bucketmeter.operators.attribution import charge_top_names, with_top_name
 from bucketmeter.operators.records import to_rate_samples
-from bucketmeter.operators.storage import snapshot_times, storage_size
-from bucketmeter.operators.workspaces import Workspaces
+from bucketmeter.operators.storage import at_snapshots, snapshot_times, storage_size, top_name_totals
+from bucketmeter.periods import utc
 from bucketmeter.session import cached
 from bucketmeter.settings import Settings
 from bucketmeter.sinks.targets import RecordTarget
+from bucketmeter.sources.dated_exports import DatedExports, Roster
 from bucketmeter.streaming.runtime import StreamOptions, on_clock
 
 
+def stream_marked_snapshots(
+    exports: DatedExports,
+    roster: Roster,
+    settings: Settings,
+    target: RecordTarget,
+    options: StreamOptions,
+    file_format: str = "parquet",
+) -> StreamingQuery:
+    """Publish one sample per workspace as soon as a snapshot is marked complete, in whatever order they arrive."""
+
+    def publish(markers: DataFrame, _batch_id: int) -> None:
+        names = {utc(name): name for (name,) in markers.distinct().collect()}
+
+        def totals_at(times: Sequence[datetime]) -> DataFrame:
+            objects = exports.snapshots([names[time] for time in times], file_format)
+            return top_name_totals(objects, settings, ["snapshot_time"])
+
+        _publish(sorted(names), totals_at, roster, settings, target)
+
+    return options.start(exports.spark, exports.follow().writeStream.foreachBatch(publish), "marked-samples")
+
+
 def stream_storage_samples(
-    inventory: DataFrame, workspaces: Workspaces, settings: Settings, target: RecordTarget, options: StreamOptions
+    inventory: DataFrame, roster: Roster, settings: Settings, target: RecordTarget, options: StreamOptions
 ) -> StreamingQuery:
-    """Publish one sample per workspace for each snapshot of a stream that is in snapshot order.
+    """Publish one sample per workspace for each snapshot of a stream of objects that is in snapshot order.
 
-    A snapshot may span any number of files and batches. It is complete, and is published, once a later
-    snapshot or a heartbeat arrives. Until then its state is one running sum per workspace.
+    A snapshot may span any number of files and batches. With no marker to go by, it counts as complete once a
+    later snapshot, a heartbeat or the end of input arrives. Until then its state is one running sum per top name.
     """
 
     def publish(complete: DataFrame, _batch_id: int) -> None:
         with cached(complete):
-            if times := snapshot_times(complete):
-                sizes = storage_size(complete.where("workspace IS NOT NULL"), workspaces, times)
-                target.publish(to_rate_samples(sizes), since=times[0])
-
-    objects = on_clock(inventory, "snapshot_time").where("bucket IS NOT NULL")
-    # The second branch gives each snapshot a group without workspace, so that one that charges nobody is seen.
-    charged = (
-        attribute_objects(objects, workspaces, settings)
-        .select("snapshot_time", "workspace", "size")
+            _publish(snapshot_times(complete), partial(at_snapshots, complete), roster, settings, target)
+
+    objects = on_clock(options.with_end(inventory, "snapshot_time"), "snapshot_time").where("bucket IS NOT NULL")
+    # The second branch gives each snapshot a group without a name, so that one that charges nobody is seen.
+    totals = (
+        with_top_name(objects, settings)
         .unionByName(objects.select("snapshot_time"), allowMissingColumns=True)
-        .groupBy("snapshot_time", "workspace")
+        .groupBy("snapshot_time", "top_name", "in_folder")
         .agg(total("size").alias("bytes"))
     )
-    return options.start(inventory.sparkSession, charged.writeStream.foreachBatch(publish), "samples")
+    return options.start_with_end(inventory.sparkSession, totals.writeStream.foreachBatch(publish), "samples")
+
+
+def _publish(
+    times: Sequence[datetime],
+    totals_at: Callable[[Sequence[datetime]], DataFrame],
+    roster: Roster,
+    settings: Settings,
+    target: RecordTarget,
+) -> None:
+    for workspaces, run in roster(times) if times else ():
+        sizes = storage_size(charge_top_names(totals_at(run), workspaces, settings), workspaces, run)
+        target.publish(to_rate_samples(sizes), {time.date() for time in run})

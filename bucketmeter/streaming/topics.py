@@ -7,19 +7,20 @@ in tables partitioned by the record's day instead, of which a batch opens only t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DecimalType
 
 from bucketmeter.functions.quantities import exact
 from bucketmeter.functions.times import iso_date, iso_month
 from bucketmeter.metering.ledger import Ledger
-from bucketmeter.operators.replays import merge_replays
-from bucketmeter.schemas import DOUBLE, EVENTS, LONG, TEXT, struct_of
+from bucketmeter.operators.replays import merge_replays, without_ids_of
+from bucketmeter.schemas import EVENTS, LONG, TEXT, struct_of
+from bucketmeter.session import cached
 from bucketmeter.sinks.versioned import VersionedTable
 from bucketmeter.streaming.runtime import StreamOptions
 
 LATEST_EVENTS = struct_of(EVENTS.ledger_schema, is_replayed=BooleanType())
 MONTHLY_TOTALS = struct_of(
-    workspace=TEXT, sku=TEXT, billing_month=TEXT, quantity=DOUBLE, n_events=LONG, replayed_events=LONG
+    workspace=TEXT, sku=TEXT, billing_month=TEXT, quantity=DecimalType(28, 6), n_events=LONG, replayed_events=LONG
 )
 
 
@@ -45,24 +46,30 @@ class MonthlyTotals:
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._totals.read()
+        return self._totals.read().withColumn("quantity", F.col("quantity").cast("double"))
 
-    def process(self, events: DataFrame, _batch_id: int) -> None:
-        """Merge one batch and add up the months it touches. Doing either again gives the same rows."""
+    def process(self, events: DataFrame, batch_id: int) -> None:
+        """Merge one batch, and move the totals by what it changed. No other event is added up again.
+
+        The totals commit first, together with the batch's number, so a batch that is repeated counts once.
+        """
         days = self._latest.partitions_of(events)
         if not days:
             return
         is_replayed = F.expr("bool_or(is_replayed) OR min(message_id) != max(message_id)")
-        messages = self._latest.read(days).unionByName(events.withColumn("is_replayed", F.lit(False)))
-        self._latest.replace(merge_replays(messages, "latest", is_replayed=is_replayed))
-
-        months = {day[:7] for day in days}
-        self._totals.replace(
-            self._latest.read(day for day in self._latest.partitions if day[:7] in months)
-            .groupBy("workspace", "sku", iso_month("event_start").alias("billing_month"))
-            .agg(
-                F.sum(exact("quantity")).cast("double").alias("quantity"),
-                F.expr("count(*) AS n_events"),
-                F.expr("count_if(is_replayed) AS replayed_events"),
-            )
-        )
+        held = self._latest.read(days)
+        before = held.join(events.select("uuid"), "uuid", "left_semi")
+        messages = before.unionByName(events.withColumn("is_replayed", F.lit(False)))
+        after = merge_replays(messages, "latest", is_replayed=is_replayed)
+        with cached(after):
+            if batch_id > self._totals.notes.get("batch_id", -1):
+                terms = self._totals.read({day[:7] for day in days}).union(_signed(after, 1)).union(_signed(before, -1))
+                sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in MONTHLY_TOTALS[3:]]
+                self._totals.replace(terms.groupBy("workspace", "sku", "billing_month").agg(*sums), batch_id=batch_id)
+            self._latest.replace(without_ids_of(held, after).unionByName(after))
+
+
+def _signed(events: DataFrame, sign: int) -> DataFrame:
+    """What each event adds to its month's total, or takes from it."""
+    amounts = [exact("quantity"), F.lit(1), F.col("is_replayed").cast("int")]
+    return events.select("workspace", "sku", iso_month("event_start"), *(sign * amount for amount in amounts))

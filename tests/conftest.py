@@ -47,16 +47,22 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def _data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A month of a small deployment."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_data_root() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """A month of a deployment that is large enough to judge estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(_data_root() / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """The accounting rules, on cases small enough to work out by hand."""
 
+import time
+
 import pytest
 
 from bucketmeter.operators.attribution import attributed_requests
@@ -123,3 +125,14 @@ def test_workspace_names(spark, strict, derived):
     assert rows(storage_targets(access_points, settings)) == [(derived, "shared", "PRE.FIX-My-s3-data-s3")]
     rejected = rows(rejected_access_points(access_points, settings))
     assert rejected == [("pre.fix--s3", "empty_name"), ("pre.fix-a/b", "slash_in_name")]
+
+
+def test_a_uri_of_a_thousand_prefixes_costs_no_more_than_its_length(spark):
+    requests = [listing("2025-02-02T12:30", f"{n}{'prefix=' * 1_100}ws1&prefix=last&prefix=ws10") for n in range(1_000)]
+    started = time.monotonic()
+    billed = bill(spark, ["ws1", "ws10", "last", "prefix=pre", "absent"], requests)
+    assert time.monotonic() - started < 60
+    assert {name: calls for (name, hour, _), calls in billed.items() if hour == 12} == {
+        **dict.fromkeys(["ws1", "ws10", "last", "prefix=pre"], 1_000),
+        "absent": 0,
+    }

@@ -1,21 +1,23 @@
 """The ledger, object history, cycles and whole runs, including stops and repeats."""
 
 import json
+from functools import partial
 from unittest import mock
 
 import pytest
 
 from bucketmeter import cli
 from bucketmeter.metering import service
+from bucketmeter.metering.consumer import ConsumerLedger
 from bucketmeter.metering.cycles import CycleBilling, Cycles
 from bucketmeter.metering.history import ObjectHistory
 from bucketmeter.metering.ledger import Ledger, catch_up, restate
 from bucketmeter.metering.runs import Locations, published_records, run_metering
 from bucketmeter.operators.storage import at_snapshots, snapshot_times
-from bucketmeter.periods import HOUR, Intervals, utc
+from bucketmeter.periods import DAY, HOUR, Intervals, utc
 from bucketmeter.schemas import CALLS_SKU, EVENTS, STORAGE_SKU, TRANSFER_SKU_PREFIX
 from bucketmeter.sinks.journal import Journal
-from bucketmeter.sinks.targets import RecordTarget
+from bucketmeter.sinks.targets import TARGET_FORMATS, RecordTarget
 from bucketmeter.sources.tables import Tables
 from tests.building import GIB, event, frame, log_line, logs, naive, ranges, request, workspaces, write_tables
 from tests.comparing import rows
@@ -82,6 +84,28 @@ class TestLedger:
         assert run() == complete
         assert run() == complete
 
+    def test_a_repeated_catch_up_returns_nothing_even_after_a_restatement_at_its_clock(self, spark, tmp_path):
+        ledger, closed = Ledger(spark, str(tmp_path)), Intervals.closed("2025-03-05", CLOCK)
+        run = partial(catch_up, ledger, logs(spark, request()), workspaces(spark, "ws"), ranges(spark), closed, CLOCK)
+        assert rows(run(), "sku") == [(CALLS_SKU,), (INTERNET_SKU,)]
+        assert rows(run()) == []
+        restate(ledger, frame(spark, EVENTS.schema, [event("ws", "2025-03-05", 4)]), CLOCK)
+        assert rows(run()) == []
+
+    def test_two_distant_gaps_read_four_log_days(self, spark, tmp_path):
+        march, ledger = Intervals.between("2025-03-01", "2025-04-01"), Ledger(spark, str(tmp_path / "ledger"))
+        ledger.append(messages(spark, *(event("ws", str(day), 9) for day in march.start_days()[1:-1])))
+        late = [request(f"2025-03-{day}T23:59", remoteip="-") for day in ("01", "31")]
+        requests = logs(spark, *late, *(row | {"log_date": row["log_date"] + DAY} for row in late))
+        requests.write.parquet(str(tmp_path / "access_logs.parquet"), partitionBy="log_date")
+        for day in march.start_days()[2:-1]:
+            # An unreadable file, made up for the test.
+            (folder := tmp_path / f"access_logs.parquet/log_date={day}").mkdir()
+            (folder / "damaged.parquet").write_text("not Parquet")
+        stored = Tables(spark, str(tmp_path)).logs
+        added = catch_up(ledger, stored, workspaces(spark, "ws"), ranges(spark), march, CLOCK)
+        assert rows(added, "quantity") == [(2,), (2,)]
+
     def test_restating_twice_confirms_everything(self, spark, tmp_path):
         ledger = Ledger(spark, str(tmp_path))
         others = [event("short", "2025-03-01", 4, length=6 * HOUR), event("gone", "2025-03-01", 2)]
@@ -189,7 +213,36 @@ class TestRuns:
         assert calls_by_day == {3: 0, 4: 0, 5: 1}
         assert spark.table("run_logs").count() == 2
 
-    @pytest.mark.parametrize("option", ["--interval=1w", "--interval=0h", "--interval=h", "--backfill=-1"])
+    def test_a_log_table_hides_no_day_from_the_bill(self, spark, locations, tmp_path):
+        (tmp_path / "logs/2024/12/30").mkdir(parents=True)
+        (tmp_path / "logs/2024/12/30/old").write_text(log_line(request("2024-12-30T12:00")))
+        assert self.meter(spark, locations, "--once", "--backfill=1", "--clock=2024-12-31T04", "--log-table=old") == 0
+        assert rows(locations.event_target.read(spark), "sku", "quantity") == [(CALLS_SKU, 1), (INTERNET_SKU, 1)]
+
+    def test_every_rejected_name_is_reported(self, spark, locations, tmp_path, caplog):
+        unusable = [{"Bucket": "tenant-store", "Name": f"lab-prod-k7-a/{number}"} for number in range(149)]
+        (tmp_path / "access-points/more.json").write_text(json.dumps({"AccessPointList": unusable}))
+        assert self.meter(spark, locations, "--once", f"--clock={CLOCK}", f"--reports={tmp_path}/reports") == 0
+        assert spark.read.json(f"{tmp_path}/reports/*").distinct().count() == 150
+        assert "150 access points" in caplog.text
+
+    @pytest.mark.parametrize("file_format", TARGET_FORMATS)
+    def test_republished_events_reach_the_consumer(self, spark, locations, tmp_path, file_format):
+        ledger = ConsumerLedger(spark, str(tmp_path / "consumer"))
+
+        def run(clock):
+            options = "--once", "--backfill=1", "--allowance=1h", "--republish", f"--target-format={file_format}"
+            assert self.meter(spark, locations, *options, f"--clock={clock}") == 0
+            ledger.consume(RecordTarget(locations.events, EVENTS, file_format))
+            return rows(ledger.read(), "quantity", "publications", "previous_quantity")
+
+        assert run("2025-03-06T01:00:01") == [(1, 1, None)] * 2
+        (tmp_path / "logs/2025/03/05/late").write_text(log_line(request()))
+        assert run("2025-03-06T09:00:00.000007") == run("2025-03-06T09:00:00.000007") == [(2, 2, 1)] * 2
+
+    @pytest.mark.parametrize(
+        "option", ["--interval=1w", "--interval=0h", "--interval=h", "--backfill=-1", "--first-log-day=9999-01-01"]
+    )
     def test_a_bad_option_is_refused_before_anything_is_written(self, spark, locations, tmp_path, option):
         assert self.meter(spark, locations, "--once", option) == 2
         assert not (tmp_path / "out").exists()

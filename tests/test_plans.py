@@ -28,15 +28,14 @@ LOG_JOBS = [
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys, monkeypatch):
-    """The plans of a job: those of the steps that it checkpoints, and that of its result."""
+    """The plans of a job: those of the steps that it checkpoints or writes, and that of its result."""
     frame_class = type(spark.range(0))
-    checkpoint = frame_class.checkpoint
 
-    def explain_and_checkpoint(step):
-        step.explain("formatted")
-        return checkpoint(step)
+    def explaining(action):
+        return lambda step: step.explain("formatted") or action(step)
 
-    monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+    monkeypatch.setattr(frame_class, "checkpoint", explaining(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "write", property(explaining(frame_class.write.fget)))
 
     def explain(name):
         JOBS[name](spark, sample_dir).explain("formatted")
@@ -80,3 +79,28 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
 
 def test_the_latest_snapshot_is_selected_in_the_scan(plan_of):
     assert "EqualTo(snapshot_time," in plan_of("cold_storage")
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("bill_requested_periods", "billing_requests", 1),
+        ("bill_requested_periods", "access_logs", 1),
+        ("catch_up", "access_logs", 2),
+        ("log_quality_by_day", "raw_logs", 2),
+        ("strict_accounting_impact", "access_logs", 1),
+        ("strict_accounting_impact", "ip_ranges", 1),
+        ("strict_accounting_impact", "listing_pages", 1),
+    ],
+)
+def test_large_inputs_are_not_scanned_again_and_again(plan_of, name, table, scans):
+    assert plan_of(name).count(f"{table}.parquet") == scans
+
+
+@pytest.mark.parametrize(
+    ("name", "values"),
+    [("monthly_usage_statement", "event_start sku workspace quantity"), ("usage_summary", "sku workspace quantity")],
+)
+def test_ledger_reports_read_only_the_columns_they_use(plan_of, name, values):
+    read = re.search(r"ReadSchema: struct<(.*quantity.*)>", plan_of(name))[1]
+    assert re.findall(r"(\w+):", read) == ["uuid", *values.split(), "message_id", "published_at"]

@@ -1,6 +1,7 @@
 """Record targets, versioned tables and the shared folder."""
 
 import json
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -12,8 +13,9 @@ from pyspark.sql.types import StructType
 from bucketmeter.plans.ledger import publish_record_messages
 from bucketmeter.schemas import EVENTS, SAMPLES
 from bucketmeter.session import scratch_path, shared_folder, side_by_side
+from bucketmeter.sinks.journal import Journal
 from bucketmeter.sinks.targets import TARGET_FORMATS, RecordTarget
-from bucketmeter.sinks.versioned import VersionedTable
+from bucketmeter.sinks.versioned import MAX_FOLDERS, VersionedTable
 from tests.building import event, frame, sample
 from tests.comparing import rows, sql_rows
 
@@ -30,10 +32,21 @@ def test_publishing_again_adds_only_new_ids(spark, tmp_path, file_format):
     first, changed, new = event('é"', "2025-03-01", 0.000001), event('é"', "2025-03-01", 9), event("b", "2025-03-02", 2)
     assert target.read(spark).isEmpty()
     target.publish(frame(spark, EVENTS.schema, [first]))
-    target.publish(frame(spark, EVENTS.schema, [changed, new]), since="2025-03-01")
+    target.publish(frame(spark, EVENTS.schema, [changed, new]), [date(2025, 3, 1), date(2025, 3, 2)])
     assert rows(target.read(spark), *EVENTS.schema.names) == rows(frame(spark, EVENTS.schema, [first, new]))
 
 
+@pytest.mark.parametrize("file_format", TARGET_FORMATS)
+def test_publishing_a_day_opens_no_other_days_files(spark, tmp_path, file_format):
+    target = RecordTarget(str(tmp_path), EVENTS, file_format)
+    target.publish(frame(spark, EVENTS.schema, [event("a", f"2025-03-0{day}", 1) for day in (1, 2, 3)]))
+    for day in (1, 3):
+        # An unreadable file, made up for the test.
+        (tmp_path / f"record_day=2025-03-0{day}/damaged.gz").write_text("not compressed")
+    target.publish(frame(spark, EVENTS.schema, [event("a", "2025-03-02", 9), event("b", "2025-03-02", 2)]))
+    assert rows(target.publications(spark, [date(2025, 3, 2)]), "workspace", "quantity") == [("a", 1), ("b", 2)]
+
+
 def test_a_target_refuses_records_of_another_shape(spark, tmp_path):
     target = RecordTarget(str(tmp_path / "events"), EVENTS, "messages")
     events = frame(spark, EVENTS.schema, [event("a", "2025-03-01", 1)])
@@ -82,6 +95,34 @@ def test_a_write_that_fails_changes_nothing(spark, tmp_path):
     assert (rows(reopened.read()), reopened.notes) == ([(1, "a")], {})
 
 
+def test_many_small_appends_leave_few_live_folders(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    for number in range(3 * MAX_FOLDERS):
+        table.append(spark.sql(f"SELECT 1 AS day, '{number:02}' AS value"))
+        assert len(table.files(1)) <= MAX_FOLDERS + 1
+    assert rows(open_table(spark, tmp_path).read()) == [(1, f"{number:02}") for number in range(3 * MAX_FOLDERS)]
+
+
+def test_compaction_keeps_every_row_and_large_file_even_across_a_stop(spark, tmp_path):
+    table, limit = open_table(spark, tmp_path), 20_000
+    values = spark.range(6_000).selectExpr("nullif(int(id % 2), 0) AS day", "sha2(string(id div 4), 256) AS value")
+    untouched = table.append(values.where("day = 1").union(frame(spark, COLUMNS, [(2, "a")]))).inputFiles()
+    table.append(values, apart=F.ascii("value"))
+    before = rows(table.read())
+    with mock.patch.object(Journal, "commit", side_effect=ConnectionError("stopped")), pytest.raises(ConnectionError):
+        table.compact(file_bytes=limit)
+
+    table = open_table(spark, tmp_path)
+    assert len(table.files(1)) == 17
+    table.compact(file_bytes=limit)
+    compacted = set(table.read().inputFiles())
+    assert rows(table.read()) == before and compacted >= set(untouched)
+    assert all(sum(size < limit for size in table.files(day).values()) <= 1 for day in table.partitions)
+    assert not any(path in file for path in table.superseded() for file in compacted)
+    table.compact(file_bytes=limit)
+    assert set(table.read().inputFiles()) == compacted
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = open_table(spark, tmp_path), open_table(spark, tmp_path)
     one.append(frame(spark, COLUMNS, [(1, "a")]))

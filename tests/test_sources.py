@@ -8,12 +8,12 @@ from random import Random
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from bucketmeter.schemas import LOG_FIELDS
+from bucketmeter.schemas import LOG_FIELDS, LOG_TABLE
 from bucketmeter.sinks.exports import export_access_points, export_listing, write_log_folders
 from bucketmeter.sources.listings import LISTING_FORMATS, read_access_points, read_object_inventory
 from bucketmeter.sources.log_folders import LOG_LINES, read_period, scan_log_days
 from bucketmeter.sources.log_lines import parse_access_logs, tokenize
-from bucketmeter.sources.log_table import mount_log_folders, register_log_table, summarize_log_table
+from bucketmeter.sources.log_table import define_live_log_table, register_log_table, summarize_log_table
 from bucketmeter.sources.ranges import read_ip_ranges
 from bucketmeter.sources.tables import Tables
 from tests.building import GIB, frame, log_line, request
@@ -107,18 +107,35 @@ def test_a_forgotten_table_is_declared_again_over_its_files(spark, tmp_path):
     assert spark.table("forgotten").count() == 1
 
 
-def test_mounted_folders_show_new_files_and_days(spark, tmp_path):
-    line = log_line(request())
-    deliver(tmp_path, "2024/12/31", line)
-    deliver(tmp_path, "2025/03/05", line)
-    assert mount_log_folders(spark, "mounted", str(tmp_path)).count() == 1
-    deliver(tmp_path, "2025/03/05", line)
+def test_the_live_table_shows_new_files_and_days_to_other_sessions(spark, tmp_path):
+    line, reader = log_line(request()), spark.newSession()
+
+    def sent():
+        return rows(reader.sql("SELECT log_date, count(*), sum(bytessent) FROM live GROUP BY log_date"))
+
+    for _ in range(2):
+        define_live_log_table(spark, "live", str(tmp_path), first_day=date(2025, 1, 1))
+    assert reader.table("live").schema.simpleString() == LOG_TABLE.simpleString()
+    assert sent() == []
+    for folder in ("2024/12/31", "2025/02/30", "copies/2025/03/05", "2025/03/05"):
+        deliver(tmp_path, folder, line)
+    assert sent() == [(date(2025, 3, 5), 1, GIB)]
+    deliver(tmp_path, "2025/03/05", line, "")
     deliver(tmp_path, "2025/03/06", line)
-    mount_log_folders(spark, "mounted", str(tmp_path))
-    sent = spark.sql("SELECT log_date, sum(bytessent) FROM mounted_parsed GROUP BY log_date")
-    assert rows(sent) == [(date(2025, 3, 5), 2 * GIB), (date(2025, 3, 6), GIB)]
+    assert sent() == [(date(2025, 3, 5), 3, 2 * GIB), (date(2025, 3, 6), 1, GIB)]
     with pytest.raises(ValueError, match="not over the log folders"):
-        mount_log_folders(spark, "mounted", str(tmp_path / "elsewhere"))
+        define_live_log_table(spark, "live", str(tmp_path / "elsewhere"))
+
+
+def test_a_query_of_the_live_table_opens_no_other_days_files(spark, tmp_path):
+    define_live_log_table(spark, "pruned", str(tmp_path))
+    for folder in ("2025/03/05", "2025/03/06"):
+        deliver(tmp_path, folder, LINE)
+    # An unreadable file, made up for the test.
+    (tmp_path / "2025/03/06/damaged.gz").write_text("not compressed")
+    assert rows(spark.sql("SELECT bytessent FROM pruned WHERE log_date = '2025-03-05'")) == [(512,)]
+    with pytest.raises(Py4JJavaError):
+        spark.table("pruned").collect()
 
 
 @pytest.mark.parametrize("file_format", LISTING_FORMATS)

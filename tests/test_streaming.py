@@ -1,6 +1,8 @@
 """Streams, fed by hand. Every delivery is followed by a run of its own, so every step includes a restart."""
 
+import os
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -11,23 +13,30 @@ from pyspark.errors import StreamingQueryException
 
 from bucketmeter import cli, schemas
 from bucketmeter.metering.ledger import Ledger
-from bucketmeter.periods import HOUR, MICROSECOND, Intervals, utc
+from bucketmeter.periods import DAY, HOUR, MICROSECOND, SECOND, Intervals, utc
+from bucketmeter.plans import streams
 from bucketmeter.plans.catalog import STREAMS
 from bucketmeter.settings import DEFAULTS
+from bucketmeter.sinks.exports import replay_log_deliveries
 from bucketmeter.sinks.journal import Journal
 from bucketmeter.sinks.targets import RecordTarget
-from bucketmeter.sources.log_folders import stream_log_lines
-from bucketmeter.streaming.alerts import egress_alerts, missing_sample_alerts, write_alerts
-from bucketmeter.streaming.billing import stream_billing_events
+from bucketmeter.sources.dated_exports import DatedExports, current_roster
+from bucketmeter.sources.log_lines import parse_access_logs
+from bucketmeter.sources.tables import Tables
+from bucketmeter.streaming.alerts import egress_alerts, missing_sample_alerts, write_alerts, write_workspace_alerts
+from bucketmeter.streaming.billing import open_usage, stream_billing_events
 from bucketmeter.streaming.corrections import LateCorrections
-from bucketmeter.streaming.ingest import ingested_by_day, stream_log_ingest
+from bucketmeter.streaming.ingest import ingested_by_day, quarantined_lines
 from bucketmeter.streaming.runtime import StreamOptions, await_all, heartbeat
 from bucketmeter.streaming.storage import stream_storage_samples
 from bucketmeter.streaming.topics import MonthlyTotals, stream_merge_replays
 from tests.building import (
     GIB,
+    RANGES,
     arrow_table,
     event,
+    frame,
+    listing,
     log_line,
     naive,
     ranges,
@@ -36,6 +45,7 @@ from tests.building import (
     sample,
     stored,
     workspaces,
+    write_tables,
 )
 from tests.comparing import rows
 
@@ -60,8 +70,9 @@ class Feed:
         heartbeat(self.spark, self.schema, clock, time).write.parquet(str(self.inbox), mode="append")
         return self.run()
 
-    def run(self):
-        query = self.start(self.spark.readStream.schema(self.schema).parquet(str(self.inbox)), self.options)
+    def run(self, until=None):
+        stream = self.spark.readStream.schema(self.schema).parquet(str(self.inbox))
+        query = self.start(stream, replace(self.options, until=until))
         query.awaitTermination()
         return query
 
@@ -79,33 +90,100 @@ def stopping_at_commit(number):
     return mock.patch.object(Journal, "commit", commit_then_stop)
 
 
-def test_a_day_is_billed_once_after_its_due_time(spark, tmp_path):
-    target = RecordTarget(str(tmp_path / "events"), schemas.EVENTS)
-    tenants, networks = workspaces(spark, "ws", "idle"), ranges(spark)
-
+def billing_feed(spark, folder, target, tenants):
     def start(lines, options):
-        return stream_billing_events(lines, tenants, networks, TWO_DAYS, target, options)
+        roster = current_roster(lambda: workspaces(spark, *tenants))
+        return stream_billing_events(parse_access_logs(lines), roster, ranges(spark), TWO_DAYS, target, options)
+
+    return Feed(spark, folder, schemas.RAW_LOGS, start)
 
-    feed = Feed(spark, tmp_path, schemas.RAW_LOGS, start)
+
+def test_a_day_is_billed_once_after_its_due_time(spark, tmp_path):
+    target = RecordTarget(str(tmp_path / "events"), schemas.EVENTS)
+    feed = billing_feed(spark, tmp_path, target, ["ws", "idle"])
     from_the_future = request("2025-03-06T23:00", delivered_at=DUE - HOUR)
     feed.deliver(*map(raw_line, [request(), from_the_future, request(delivered_at=DUE)]))
     assert target.read(spark).isEmpty()
 
     unbilled = request("2025-03-06T03:00", "nobody/a")
-    query = feed.deliver(*map(raw_line, [request(delivered_at=DUE), request(delivered_at=DUE + MICROSECOND), unbilled]))
+    with stopping_at_commit(1), pytest.raises(StreamingQueryException):
+        feed.deliver(*map(raw_line, [request(delivered_at=DUE), request(delivered_at=DUE + MICROSECOND), unbilled]))
+    feed.run()
     assert rows(target.read(spark), "workspace", "quantity") == [("ws", 3), ("ws", 3)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert open_usage(spark, feed.options).partitions == ["2025-03-06"]
 
-    query = feed.beat("delivered_at", "2025-03-08")
+    feed.run(until=DUE + DAY)
     assert rows(target.read(spark), "quantity") == [(1,), (1,), (3,), (3,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 0
+    assert open_usage(spark, feed.options).partitions == []
+
+
+def test_a_tenant_who_joins_pays_for_the_whole_open_day(spark, tmp_path):
+    target, tenants = RecordTarget(str(tmp_path / "events"), schemas.EVENTS), ["ws"]
+    feed = billing_feed(spark, tmp_path, target, tenants)
+    feed.deliver(raw_line(request(key="new&longer/a")), raw_line(listing("2025-03-05T13:00", "new&longer%2F")))
+    tenants.append("new&longer")
+    feed.run(until=DUE)
+    assert rows(target.read(spark), "workspace", "quantity") == [("new&longer", 1), ("new&longer", 2)]
+
+
+def test_the_running_service_meters_a_new_tenant_and_feeds_corrections(spark, tmp_path):
+    data_dir, target = write_tables(tmp_path / "data", ip_ranges=RANGES), str(tmp_path / "out")
+    logs, snapshots = tmp_path / "logs/2025/03/05", DatedExports(spark, str(tmp_path / "snapshots"))
+    logs.mkdir(parents=True)
+
+    def list_tenants(*names):
+        entries = [{"bucket": "tenant-store", "name": f"lab-prod-k7-{name}"} for name in names]
+        write_tables(tmp_path / "data", ip_ranges=RANGES, access_point_pages=[{"access_point_list": entries}])
+
+    def deliver(time):
+        (draft := tmp_path / f"{time:%d-%H}").write_text(log_line(request(key="newcomer/a", remoteip="-")))
+        os.utime(draft, (time.timestamp(),) * 2)
+        draft.rename(logs / draft.name)
+
+    def settle():
+        for query in running:
+            query.processAllAvailable()
+
+    list_tenants("ws")
+    for hours in (2, 1):
+        deliver(DUE - hours * HOUR)
+    options = StreamOptions(str(tmp_path / "checkpoint"), every="200 milliseconds", batch_bytes=1)
+    inputs = {name: str(tmp_path / name) for name in ("logs", "snapshots")}
+    running = streams.service(spark, data_dir, target, options, start="2025-03-05", **inputs)
+    try:
+        settle()
+        assert [batch.numInputRows for batch in running[0].recentProgress if batch.numInputRows] == [1, 1]
+        list_tenants("ws", "newcomer")
+        snapshots.add(DUE, frame(spark, schemas.OBJECTS, [stored(DUE, "newcomer/a")]).write.parquet)
+        deliver(DUE + HOUR)
+        settle()
+    finally:
+        for query in running:
+            query.stop()
+    events, samples = (RecordTarget(f"{target}/{kind.name}s", kind) for kind in (schemas.EVENTS, schemas.SAMPLES))
+    assert rows(events.read(spark), "workspace", "quantity") == [("newcomer", 2), ("ws", 0)]
+    assert rows(samples.read(spark), "workspace", "rate") == [("newcomer", 1), ("ws", 0)]
+
+    job = LateCorrections(spark, f"{tmp_path}/revised", lambda: workspaces(spark, "newcomer"), ranges(spark), TWO_DAYS)
+    job.start(Tables(spark, target).follow("access_logs"), replace(options, once=True, until=DUE + DAY))
+    assert rows(job.published().where("quantity > 0"), "revision", "quantity") == [(1, 2), (2, 3)]
+    assert Tables(spark, target).logs.where("delivered_at IS NOT NULL AND log_date = '2025-03-05'").count() == 3
+
+
+def test_a_row_out_of_order_gives_a_revision(spark, tmp_path):
+    job = LateCorrections(spark, str(tmp_path / "out"), lambda: workspaces(spark, "ws"), ranges(spark), TWO_DAYS)
+    feed = Feed(spark, tmp_path, schemas.ACCESS_LOGS, job.start)
+    feed.deliver(request(remoteip="-"), request(key="nobody/a", delivered_at=DUE + SECOND))
+    feed.deliver(request(remoteip="-", delivered_at=DUE - SECOND))
+    feed.run(until=DUE + DAY)
+    assert rows(job.published().where("quantity > 0"), "revision", "quantity") == [(1, 1), (2, 2)]
 
 
 def test_late_logs_give_numbered_revisions_even_across_a_stop(spark, tmp_path):
     tenants, networks = workspaces(spark, "ws"), ranges(spark)
 
     def job():
-        return LateCorrections(spark, str(tmp_path / "out"), tenants, networks, TWO_DAYS)
+        return LateCorrections(spark, str(tmp_path / "out"), lambda: tenants, networks, TWO_DAYS)
 
     def published():
         """The day of the cycle, the day billed, the SKU's last word, the quantity and the revision."""
@@ -130,7 +208,7 @@ def test_a_snapshot_is_sampled_whole(spark, tmp_path):
     target, tenants = RecordTarget(str(tmp_path / "samples"), schemas.SAMPLES), workspaces(spark, "ws")
 
     def start(inventory, options):
-        return stream_storage_samples(inventory, tenants, DEFAULTS, target, options)
+        return stream_storage_samples(inventory, current_roster(lambda: tenants), DEFAULTS, target, options)
 
     feed = Feed(spark, tmp_path, schemas.OBJECT_INVENTORY, start)
     feed.deliver(stored("2025-03-01T01:00:00.000431", "ws/a"))
@@ -142,20 +220,20 @@ def test_a_snapshot_is_sampled_whole(spark, tmp_path):
 
 
 def test_every_line_is_ingested_once(spark, tmp_path):
-    root, table, quarantine = tmp_path / "logs", str(tmp_path / "table"), str(tmp_path / "quarantine")
+    root, table = tmp_path / "logs", str(tmp_path / "table")
     options = StreamOptions(str(tmp_path / "checkpoint"), once=True)
     # The junk lines are made up for the test.
     deliveries = {"2025/03/05/a": " junk\t", "2025/03/06/b": "", "2025/03/05/late": log_line(request())}
     for name, second_line in deliveries.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(f"{log_line(request())}\n{second_line}\n")
-        await_all(stream_log_ingest(stream_log_lines(spark, str(root)), table, quarantine, options))
+        await_all(streams.ingest(spark, str(root), table, options))
     noon = naive("2025-03-05T12:00")
-    assert rows(ingested_by_day(spark, table, quarantine)) == [
+    assert rows(ingested_by_day(spark, table)) == [
         (date(2025, 3, 5), 3, 1, 3 * GIB, noon, noon),
         (date(2025, 3, 6), 1, 1, GIB, noon, noon),
     ]
-    assert rows(spark.read.parquet(quarantine), "log_file", "line") == [("a", " junk\t"), ("b", "")]
+    assert rows(quarantined_lines(spark, table), "log_file", "line") == [("a", " junk\t"), ("b", "")]
 
 
 def test_an_id_is_passed_on_once_however_late_its_replay(spark, tmp_path):
@@ -191,10 +269,11 @@ def test_an_egress_alert_waits_until_its_window_is_final(spark, tmp_path):
     path, tenants, networks = str(tmp_path / "alerts"), workspaces(spark, "ws", "quiet"), ranges(spark)
 
     def start(logs, options):
-        return write_alerts(egress_alerts(logs, tenants, networks, limit_bytes=GIB), path, options)
+        return write_workspace_alerts(egress_alerts(logs, networks, limit_bytes=GIB), lambda: tenants, path, options)
 
     feed = Feed(spark, tmp_path, schemas.ACCESS_LOGS, start)
     last_moment = utc("2025-03-05T15:14:59")
+    feed.deliver(request("2025-03-05T12:00", "nobody/a", bytessent=9 * GIB))
     feed.deliver(request("2025-03-05T12:00", "quiet/a"), request("2025-03-05T12:14:59", delivered_at=last_moment))
     feed.deliver(
         request("2025-03-05T12:14:59", delivered_at=last_moment),
@@ -230,4 +309,19 @@ def test_a_stream_runs_once_from_the_command_line(spark, awkward_dir, tmp_path,
     (data / "2025/03/05/file").write_text(log_line(request()))
     paths = [f"--data={data}", f"--target={target}", f"--checkpoint={tmp_path}/checkpoint"]
     assert cli.main(["stream", name, "--once", "--state-partitions=2", *paths], spark) == 0
-    assert sum(pq.read_metadata(file).num_rows for file in target.rglob("*.parquet")) > 0
+    assert sum(pq.read_metadata(file).num_rows for file in target.rglob("part-*.parquet")) > 0
+
+
+def test_the_end_of_input_publishes_the_last_snapshot_and_day_from_the_command_line(spark, sample_dir, tmp_path):
+    for table in ("object_inventory", "access_point_pages", "ip_ranges"):
+        (folder := tmp_path / f"data/{table}.parquet").mkdir(parents=True)
+        shutil.copyfile(f"{sample_dir}/{table}.parquet", folder / "all.parquet")
+    replay_log_deliveries(frame(spark, schemas.RAW_LOGS, [raw_line(request(key="opendata/a"))]), f"{tmp_path}/logs")
+
+    def run(name, kind, *more):
+        paths = [f"--data={tmp_path}/data", f"--target={tmp_path}/{name}", f"--checkpoint={tmp_path}/state/{name}"]
+        assert cli.main(["stream", name, "--once", "--until=2025-04-01", "--batch-bytes=1", *paths, *more], spark) == 0
+        return RecordTarget(f"{tmp_path}/{name}", kind).read(spark)
+
+    assert run("storage", schemas.SAMPLES).where("rate > 0").select("sample_time").distinct().count() == 6
+    assert rows(run("billing", schemas.EVENTS, f"--logs={tmp_path}/logs"), "quantity") == [(1,), (1,)]
