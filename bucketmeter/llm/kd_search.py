@@ -11,6 +11,8 @@ LEAF_SIZE = 256
 
 # Rounding must not hide a vector that ties with the worst neighbour found.
 _SLACK = 1e-9
+# From this share of a leaf on, picking out the wanted vectors costs more than multiplying them all.
+_DENSE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -114,29 +116,45 @@ class Block:
         points = projection.of_vectors(vectors)
         leaves = KdTree.build(points, math.ceil(len(ids) / LEAF_SIZE)).leaves
         self._projection = projection
-        self._leaves = [(ids[members], vectors[members]) for members in leaves]
+        self._leaves = [(ids[members], vectors[members], points[members]) for members in leaves]
         self._lows = np.array([points[members].min(axis=0) for members in leaves])
         self._highs = np.array([points[members].max(axis=0) for members in leaves])
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, count: int) -> Nearest:
-        """Verify each query's leaves from the nearest outwards, until the stopping test rules out the rest.
+        """Verify each query's projected neighbours leaf by leaf, nearest first, until the stopping test holds.
 
+        The test is applied to a leaf's box and then to each of its points, and tightens with every better neighbour.
         ``floors`` are the scores that results from other blocks already set. Leaves are taken in rounds of
-        doubling size, so that one leaf is verified for many queries at a time.
+        doubling size, so that one leaf is served for many queries at a time.
         """
         nearest, norms = Nearest(query_ids, floors, count), norms_of(queries)
-        distances = box_distances(self._projection.of_queries(queries), self._lows, self._highs)
+        origins = self._projection.of_queries(queries)
+        distances = box_distances(origins, self._lows, self._highs)
         rounds = np.log2(distances.argsort(axis=1, kind="stable").argsort(axis=1) + 1).astype(int)
         for current in range(rounds.max() + 1):
-            for leaf, (ids, vectors) in enumerate(self._leaves):
-                in_reach = distances[:, leaf] <= self._projection.reach(nearest.floors, norms)
-                asking = np.flatnonzero((rounds[:, leaf] == current) & in_reach)
+            for leaf, (ids, vectors, points) in enumerate(self._leaves):
+                reach = self._projection.reach(nearest.floors, norms)
+                asking = np.flatnonzero((rounds[:, leaf] == current) & (distances[:, leaf] <= reach))
                 if len(asking):
-                    # Unlike a BLAS product, this gives equal vectors exactly equal scores.
-                    nearest.offer(asking, ids, np.einsum("qd,vd->qv", queries[asking], vectors))
+                    in_reach = _point_distances(origins[asking], points) <= reach[asking, None]
+                    nearest.offer(asking, ids, _inner_products(queries[asking], vectors, in_reach))
         return nearest
 
 
+def _point_distances(origins: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return np.square(origins).sum(axis=1)[:, None] + np.square(points).sum(axis=1) - 2 * origins @ points.T
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The score of each wanted pair, else NaN. Unlike BLAS, ``einsum`` gives equal vectors exactly equal scores."""
+    if wanted.mean() > _DENSE_SHARE:
+        return np.where(wanted, np.einsum("qd,vd->qv", queries, vectors), np.nan)
+    scores = np.full(wanted.shape, np.nan)
+    for row in np.flatnonzero(wanted.any(axis=1)):
+        scores[row, wanted[row]] = np.einsum("d,vd->v", queries[row], vectors[wanted[row]])
+    return scores
+
+
 class Nearest:
     """For each query, the best ``ids`` and ``scores`` so far, the floor to beat, and how many were ``verified``."""
 
@@ -148,7 +166,7 @@ class Nearest:
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in the ``scores`` of some queries for the vectors ``ids``. No query is its own neighbour."""
-        self.verified[queries] += len(ids)
+        self.verified[queries] += np.count_nonzero(~np.isnan(scores), axis=1)
         rows, columns = np.nonzero((scores >= self.floors[queries, None]) & (ids != self.query_ids[queries, None]))
         changed, count = np.unique(queries[rows]), self.ids.shape[1]
         owners = np.concatenate([np.repeat(changed, count), queries[rows]])
