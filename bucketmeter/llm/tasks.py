@@ -36,7 +36,7 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
     folder, name = Folder(spark, shared_folder(spark)), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     folder.write_bytes(name, content.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
+    context.addPyFile(f"{folder.qualified()}/{name}")
     _supplied_contexts.add(context)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketmeter.llm.documents import plain_documents
-from bucketmeter.llm.ordering import with_total_before
+from bucketmeter.llm.ordering import range_index, with_total_before
 from bucketmeter.llm.tasks import Batches, binary_array, map_batches, slices
 from bucketmeter.llm.tokens import TOKEN, Encoder, encoder_for, share_tokenizer
 from bucketmeter.llm.wavelet import BLOCK_WORDS, WORD, WaveletMatrix
@@ -114,6 +114,10 @@ class TokenFiles:
     spark: SparkSession
     path: str
 
+    def manifest(self) -> DataFrame:
+        """Every shard's ``file``, number, ``n_tokens``, ``n_documents`` and ``start``."""
+        return self.spark.read.parquet(f"{self.path}/manifest")
+
     def documents(self) -> DataFrame:
         """Every document's ``doc_id``, ``start``, ``n_tokens`` and ``token_ids``."""
 
@@ -124,14 +128,16 @@ class TokenFiles:
         return self._ask(decode, doc_id="long", start="long", n_tokens="long", token_ids="binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each distinct ``position`` that lies in the corpus."""
+        """The ``token_id`` at each distinct ``position`` that lies in the corpus. Other shards stay shut."""
         wanted = np.unique(np.array(positions, np.int64))
+        before, to_end = (range_index(F.expr(last), wanted.tolist()) for last in ("start - 1", "start + n_tokens - 1"))
+        files = [row.file for row in self.manifest().where(before < to_end).collect()]
 
         def access(shard: Shard, start: int) -> list:
             inside = wanted[slice(*np.searchsorted(wanted, [start, start + shard.matrix.length]))]
             return [inside, shard.matrix.access(inside - start).astype(np.int64)]
 
-        return self._ask(access, position="long", token_id="long")
+        return self._ask(access, files, position="long", token_id="long")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The ``occurrences`` of each distinct ``token_id``."""
@@ -153,14 +159,14 @@ class TokenFiles:
 
         return self._ask(locate, position="long", doc_id="long", offset="long")
 
-    def _ask(self, question: Callable[[Shard, int], list], **columns: str) -> DataFrame:
+    def _ask(self, question: Callable[[Shard, int], list], only: list[str] | None = None, **columns: str) -> DataFrame:
         def answer(batches: Batches) -> Batches:
             for batch in batches:
                 for content, start in zip(batch["content"], batch["start"]):
                     yield pa.record_batch(question(Shard.from_bytes(content.as_py()), start.as_py()), list(columns))
 
-        manifest = self.spark.read.parquet(f"{self.path}/manifest")
-        shards = _shard_files(self.spark, self.path).join(manifest, "file").select("content", "start")
+        files = _shard_files(self.spark, self.path).where(F.lit(True) if only is None else F.col("file").isin(only))
+        shards = files.join(self.manifest(), "file").select("content", "start")
         return map_batches(shards, answer, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 

@@ -1,6 +1,5 @@
 """Token ids from a ``tokenizers`` file. Tokenizing is the costly part, so each distinct word goes through it once."""
 
-import os
 import re
 import string
 from array import array
@@ -45,8 +44,6 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -81,7 +78,7 @@ class Encoder:
         return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
 
     def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
+        text = word.decode(errors="replace")
         if self._plain_word.fullmatch(text):
             ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
         else:
