@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -45,6 +46,17 @@ class PassageRules:
         return self.min_words - 2 * (self.seed_window - 1)
 
 
+class Passage(NamedTuple):
+    """Words of a document that an earlier one also holds. Ends are exclusive."""
+
+    source_doc_id: int
+    first_word: int
+    end_word: int
+    source_first_word: int
+    source_end_word: int
+    edits: int
+
+
 def seeds_of(text: bytes, rules: PassageRules) -> dict[str, np.ndarray]:
     """A text's winnowed k-mers: their ``position``, their hash as ``seed``, and whether it ``is_new`` in the text."""
     kmers, chosen = _winnow(_word_hashes(text.lower().split()), rules)
@@ -89,10 +101,10 @@ def align_document(text: bytes, chains: Iterable[dict], repeated: Sequence[int],
         for match in [*align_chain(matches, words, source, rules.similarity), *exact]:
             if match.end - match.start >= rules.min_words and is_similar(match, rules.similarity):
                 start, end, first, last, edits = match
-                found.append((chain["source_id"], start, end, first + offset, last + offset, edits))
+                found.append(Passage(chain["source_id"], start, end, first + offset, last + offset, edits))
     positions = np.flatnonzero(is_open)
     windows = _kmer_hashes(hashes, rules.min_words)[positions] if len(positions) else positions
-    return {"passages": list(_outermost(found)), **_as_seeds(positions, windows)}
+    return {"passages": _fewest_covering(found), **_as_seeds(positions, windows)}
 
 
 def _merge_anchors(anchors: list[list[int]], rules: PassageRules) -> dict[int, list[Match]]:
@@ -117,12 +129,15 @@ def _exact_runs(match: Match, hashes: np.ndarray, source: np.ndarray, min_words:
                 yield Match(before + 1, end, before + 1 + shift, end + shift)
 
 
-def _outermost(passages: list[tuple]) -> Iterator[tuple]:
-    covered = 0
-    for passage in sorted(passages, key=lambda passage: (passage[1], -passage[2], passage)):
-        if passage[2] > covered:
-            covered = passage[2]
-            yield passage
+def _fewest_covering(passages: list[Passage]) -> list[Passage]:
+    """As few of the passages as cover the same words."""
+    kept: list[Passage] = []
+    for passage in sorted(passages, key=lambda passage: (passage.first_word, -passage.end_word, passage)):
+        if not kept or passage.end_word > kept[-1].end_word:
+            if len(kept) > 1 and kept[-2].end_word >= passage.first_word:
+                kept.pop()
+            kept.append(passage)
+    return kept
 
 
 def _as_seeds(positions: np.ndarray, seeds: np.ndarray) -> dict[str, np.ndarray]:

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketmeter.llm.documents import attach, plain_documents, screen, spare_name
-from bucketmeter.llm.passages import PassageRules, align_document, promising_chains, seeds_of
+from bucketmeter.llm.passages import Passage, PassageRules, align_document, promising_chains, seeds_of
 from bucketmeter.llm.tasks import map_rows
 from bucketmeter.session import materialize, materialize_as_table
 
 DEFAULT_RULES = PassageRules()
 
-_PASSAGE_FIELDS = ("source_doc_id", "first_word", "end_word", "source_first_word", "source_end_word", "edits")
 _SEEDS = "position array<int>, seed array<long>, is_new array<boolean>"
 _CHAINS = "chains array<struct<source_id: long, offset: int, end: int, matches: array<array<int>>>>"
 # Excerpts start and end at multiples of this, so that the many copies of a passage ask for the same one.
@@ -52,7 +51,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES)
     align, outputs = partial(align_document, rules=rules), f"passages array<array<long>>, {_SEEDS}"
     aligned = materialize(map_rows(work, align, ["text", "chains", "repeated"], outputs))
 
-    fields = [F.col("passage")[index].alias(name) for index, name in enumerate(_PASSAGE_FIELDS)]
+    fields = [F.col("passage")[index].alias(name) for index, name in enumerate(Passage._fields)]
     passages = aligned.withColumn("passage", F.explode("passages")).select("doc_key", "doc_id", *fields)
     return passages.unionByName(_equal_windows(aligned.drop("passages"), rules)).distinct()
 
@@ -65,7 +64,7 @@ def remove_repeated_passages(
     The first document to hold a passage keeps it. A word goes with the white space after it, and nothing else in a
     text changes. ``report_column``, if named, gets a struct of the row's ``removed_words`` and ``passages``.
     """
-    passages = F.sort_array(F.collect_list(F.struct(*_PASSAGE_FIELDS))).alias("passages")
+    passages = F.sort_array(F.collect_list(F.struct(*Passage._fields))).alias("passages")
     findings = materialize(find_repeated_passages(docs, rules).groupBy("doc_key").agg(passages))
     finding, units, kept = (spare_name(docs, name) for name in ("finding", "units", "kept"))
     found = F.col(finding)["passages"]
