@@ -37,6 +37,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     cut, is_shortened = remove_repeated_passages(docs, report_column=report), F.col(report)["removed_words"] > 0
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(is_shortened, F.length("text")).otherwise(F.col("n_chars")))
+    # Behind a generator, the filter does not compute the new text a second time.
     whole_rows = cut.select(F.inline(F.array(F.struct("*"))))
     return whole_rows.where(~is_shortened | F.col("text").rlike(r"\S")).drop(report)
 
