@@ -58,7 +58,7 @@ class Passage(NamedTuple):
 
 
 def seeds_of(text: bytes, rules: PassageRules) -> dict[str, np.ndarray]:
-    """A text's winnowed k-mers: their ``position``, their hash as ``seed``, and whether it ``is_new`` in the text."""
+    """A text's winnowed k-mers: their ``position``, their hash as ``seed``, and its ``earlier`` uses in the text."""
     kmers, chosen = _winnow(_word_hashes(text.lower().split()), rules)
     positions = np.concatenate([chosen[:1], chosen[1:][chosen[1:] != chosen[:-1]]])
     return _as_seeds(positions, kmers[positions])
@@ -141,9 +141,9 @@ def _fewest_covering(passages: list[Passage]) -> list[Passage]:
 
 
 def _as_seeds(positions: np.ndarray, seeds: np.ndarray) -> dict[str, np.ndarray]:
-    is_new = np.zeros(len(seeds), bool)
-    is_new[np.unique(seeds, return_index=True)[1]] = True
-    return {"position": positions.astype(np.int32), "seed": seeds, "is_new": is_new}
+    order, earlier = seeds.argsort(kind="stable"), np.empty(len(seeds), np.int32)
+    earlier[order] = np.arange(len(seeds)) - seeds[order].searchsorted(seeds[order])
+    return {"position": positions.astype(np.int32), "seed": seeds, "earlier": earlier}
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:

@@ -3,8 +3,9 @@
 1. Every document gives winnowed word k-mers as seeds (Schleimer, Wilkerson and Aiken, 2003).
 2. Each seed is joined with its first occurrence only, so a passage in n documents gives n - 1 links, not n².
 3. A document's anchors are chained per source, and each chain is aligned with an excerpt of its source.
-4. A repeat can slip through step 2 if all its seeds first occur in other, shorter matches. The windows where that
-   is possible are hashed whole and joined in the same way, so no exact repeat is ever missed.
+4. A repeat can slip through if its seeds first occur in other, shorter matches, or recur too often within one text
+   to say where a match lies. The windows where that is possible are hashed whole and joined in the same way, so no
+   exact repeat is ever missed.
 
 A very common seed or source is a hot key only in joins of a flat table with one row per key. Adaptive execution
 splits those. What is gathered for one document is bounded by its own length.
@@ -23,10 +24,12 @@ from bucketmeter.session import materialize, materialize_as_table
 
 DEFAULT_RULES = PassageRules()
 
-_SEEDS = "position array<int>, seed array<long>, is_new array<boolean>"
+_SEEDS = "position array<int>, seed array<long>, earlier array<int>"
 _CHAINS = "chains array<struct<source_id: long, offset: int, end: int, matches: array<array<int>>>>"
 # Excerpts start and end at multiples of this, so that the many copies of a passage ask for the same one.
 _EXCERPT_GRID = 32
+# A text that goes round in circles would give a chain per word. Later uses of a seed are left to the whole windows.
+_CHAINED_USES = 3
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES) -> DataFrame:
@@ -87,13 +90,16 @@ def remove_repeated_passages(
 
 
 def _anchors(seeded: DataFrame) -> DataFrame:
-    """Each later occurrence of a seed that documents share, with the ``source_id`` and position of its first."""
-    arrays = ["position", "seed", "is_new"]
+    """Each occurrence of a seed that documents share, with the place of its first and its ``most_uses`` in a text."""
+    arrays = ["position", "seed", "earlier"]
     seeds = seeded.select(*seeded.drop(*arrays).columns, F.inline(F.arrays_zip(*arrays)))
-    first = F.min("doc_id").alias("source_id"), F.min_by("position", "doc_id").alias("source_position")
-    shared = seeds.where("is_new").groupBy("seed").agg(*first, F.count("*").alias("holders")).where("holders > 1")
-    joined = seeds.join(materialize_as_table(shared.drop("holders")).hint("merge"), "seed")
-    return joined.where("doc_id != source_id OR position != source_position")
+    by_seed = seeds.groupBy("seed").agg(
+        F.expr("min(doc_id) AS source_id"),
+        F.expr("min_by(position, if(earlier = 0, doc_id, NULL)) AS source_position"),
+        F.expr("max(earlier) + 1 AS most_uses"),
+        F.expr("count_if(earlier = 0) AS holders"),
+    )
+    return seeds.join(materialize_as_table(by_seed.where("holders > 1").drop("holders")).hint("merge"), "seed")
 
 
 def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
@@ -106,7 +112,10 @@ def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
             chains.append((source_id, offset - offset % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, matches))
         return {"doc_id": doc_id, "repeated": np.unique(table[:, 1]).astype(np.int32), "chains": chains}
 
-    by_document = anchors.groupBy("doc_id").agg(
+    # An anchor that points into its own document starts no chain, and only marks its position as repeated.
+    repeated = anchors.where(f"doc_id != source_id OR earlier > 0 OR most_uses > {_CHAINED_USES}")
+    repeated = repeated.withColumn("source_id", F.expr(f"if(earlier < {_CHAINED_USES}, source_id, doc_id)"))
+    by_document = repeated.groupBy("doc_id").agg(
         F.flatten(F.collect_list(F.array("source_id", "position", "source_position"))).alias("anchors"),
         (F.max("position") + rules.seed_words - F.min("position")).alias("span"),
         F.bool_or(F.col("source_id") == F.col("doc_id")).alias("repeats_itself"),
@@ -132,18 +141,26 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _equal_windows(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Runs of whole windows that an earlier document has too, as passages."""
+    """Runs of whole windows that an earlier document has too, as passages.
+
+    Of the runs that start within one window's length, the first and the one that ends last cover all the others.
+    """
     anchors = _anchors(windows).where("source_id != doc_id").withColumn("shift", F.expr("source_position - position"))
     diagonal = ["doc_key", "doc_id", "source_id", "shift"]
     run = F.col("position") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("position"))
     extent = F.min("position").alias("first_word"), (F.max("position") + rules.min_words).alias("end_word")
+    nearby = Window.partitionBy("doc_key", "doc_id", F.expr(f"first_word div {rules.min_words}"))
+    ranks = [F.row_number().over(nearby.orderBy(*by, "first_word")) for by in ([], [F.desc("end_word")])]
     return (
-        anchors.withColumn("run", run)
+        anchors.repartition("doc_id")
+        .withColumn("run", run)
         .groupBy(*diagonal, "run")
         .agg(*extent, F.lit(0).alias("edits"))
+        .withColumn("rank", F.least(*ranks))
+        .where("rank = 1")
         .withColumns({f"source_{name}": F.col(name) + F.col("shift") for name in ("first_word", "end_word")})
         .withColumnRenamed("source_id", "source_doc_id")
-        .drop("shift", "run")
+        .drop("shift", "run", "rank")
     )
 
 

@@ -100,6 +100,13 @@ def test_patchwork_and_periodic_texts_lose_every_exact_repeat_and_nothing_unfoun
         assert edit_distance(*sides) <= edits <= max(map(len, sides)) / 5
 
 
+def test_long_texts_that_go_round_in_circles_give_few_passages(spark):
+    texts = [phrase * (30_000 // len(phrase.split())) for phrase in ("ha ", f"{prose(6, 'phrase')} ") for _ in range(2)]
+    found = rows(find_repeated_passages(documents(spark, enumerate(texts))), *PASSAGE)
+    assert covered_words(found) == {(doc_id, place) for doc_id in (1, 3) for place in range(30_000)}
+    assert len(found) < 2 * 30_000 / 20
+
+
 def test_removal_from_odd_rows_changes_nothing_else(spark):
     early, late = ODD_ROWS[4][1], " ".join(ODD_ROWS[-1][1].split()[-60:])
     copies = [(8, f"\n é  {early}\t\tend \n"), (9, early), (9, early), (9, "unrelated"), (None, early), (10, late)]
