@@ -28,8 +28,8 @@ class PassageRules:
 
     min_words: int = 50
     similarity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 16
+    seed_words: int = 7
+    seed_window: int = 12
 
     def __post_init__(self) -> None:
         if min(self.seed_words, self.seed_window, self.seed_choices) < 1:
@@ -40,11 +40,6 @@ class PassageRules:
         """The windows of k-mers that lie wholly in the shortest passage."""
         return self.min_words - self.seed_words - self.seed_window + 2
 
-    @property
-    def seeded_words(self) -> int:
-        """The fewest words that the seeds of an exact repeat span."""
-        return self.min_words - 2 * (self.seed_window - 1)
-
 
 class Passage(NamedTuple):
     """Words of a document that an earlier one also holds. Ends are exclusive."""
@@ -64,21 +59,11 @@ def seeds_of(text: bytes, rules: PassageRules) -> dict[str, np.ndarray]:
     return _as_seeds(positions, kmers[positions])
 
 
-def promising_chains(anchors: np.ndarray, doc_id: int, rules: PassageRules) -> Iterator[tuple[int, list[Match]]]:
-    """The source and matches of each chain that may be part of a passage.
-
-    ``anchors`` has rows of source id, position and source position. A chain qualifies by its own span, or by that
-    of an unbroken stretch of repeated seeds around it, which may have been first seen in several sources.
-    """
-    positions = np.unique(anchors[:, 1])
-    stretches = np.split(positions, np.flatnonzero(np.diff(positions) > rules.seed_window) + 1)
-    least = rules.seeded_words - rules.seed_words
-    crowded = {position for stretch in stretches if stretch[-1] - stretch[0] >= least for position in stretch.tolist()}
-    for source_id, matches in _merge_anchors(anchors[anchors[:, 0] != doc_id].tolist(), rules).items():
+def chains_of(anchors: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, list[Match]]]:
+    """The source and matches of every chain among a document's rows of source id, position and source position."""
+    for source_id, matches in _merge_anchors(anchors.tolist(), rules).items():
         for chain in collinear_chains(matches):
-            span = range(chain[0].start, chain[-1].end)
-            if len(span) >= rules.seeded_words or not crowded.isdisjoint(span):
-                yield source_id, chain
+            yield source_id, chain
 
 
 def align_document(text: bytes, chains: Iterable[dict], repeated: Sequence[int], rules: PassageRules) -> dict:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketmeter.llm.documents import attach, plain_documents, screen, spare_name
-from bucketmeter.llm.passages import Passage, PassageRules, align_document, promising_chains, seeds_of
+from bucketmeter.llm.passages import Passage, PassageRules, align_document, chains_of, seeds_of
 from bucketmeter.llm.tasks import map_rows
 from bucketmeter.session import materialize, materialize_as_table
 
@@ -103,11 +103,11 @@ def _anchors(seeded: DataFrame) -> DataFrame:
 
 
 def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """The documents that may hold a passage, with their ``repeated`` seed positions and their ``chains``."""
+    """The documents that have ``repeated`` seeds, with the positions of those and their ``chains``."""
 
     def chain(doc_id: int, flat_anchors: np.ndarray) -> dict:
         table, chains = flat_anchors.reshape(-1, 3), []
-        for source_id, matches in promising_chains(table, doc_id, rules):
+        for source_id, matches in chains_of(table[table[:, 0] != doc_id], rules):
             offset, end = max(0, matches[0].source_start - rules.min_words), matches[-1].source_end + rules.min_words
             chains.append((source_id, offset - offset % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, matches))
         return {"doc_id": doc_id, "repeated": np.unique(table[:, 1]).astype(np.int32), "chains": chains}
@@ -115,14 +115,9 @@ def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     # An anchor that points into its own document starts no chain, and only marks its position as repeated.
     repeated = anchors.where(f"doc_id != source_id OR earlier > 0 OR most_uses > {_CHAINED_USES}")
     repeated = repeated.withColumn("source_id", F.expr(f"if(earlier < {_CHAINED_USES}, source_id, doc_id)"))
-    by_document = repeated.groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.array("source_id", "position", "source_position"))).alias("anchors"),
-        (F.max("position") + rules.seed_words - F.min("position")).alias("span"),
-        F.bool_or(F.col("source_id") == F.col("doc_id")).alias("repeats_itself"),
-    )
-    wide = by_document.where(F.col("span") >= rules.seeded_words)
-    chained = map_rows(wide, chain, ["doc_id", "anchors"], f"doc_id long, repeated array<int>, {_CHAINS}")
-    return chained.where("size(chains) > 0 OR repeats_itself").select("doc_id", "repeated", "chains")
+    flat = F.flatten(F.collect_list(F.array("source_id", "position", "source_position"))).alias("anchors")
+    by_document = repeated.groupBy("doc_id").agg(flat)
+    return map_rows(by_document, chain, ["doc_id", "anchors"], f"doc_id long, repeated array<int>, {_CHAINS}")
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:

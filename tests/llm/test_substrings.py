@@ -81,6 +81,14 @@ def test_edited_passages_are_found_and_short_or_internal_ones_are_not(spark):
     assert found == [(1, 30, 230, 0, 0, 200, 5), (2, 0, 105, 0, 0, 90, 15), (4, 30, 80, 0, 100, 150, 0)]
 
 
+def test_passages_with_every_tenth_word_replaced_are_nearly_all_found(spark):
+    originals = [prose(100, number) for number in range(100)]
+    copies = [edited(text, dict.fromkeys(range(5, 100, 10), "other")) for text in originals]
+    found = rows(find_repeated_passages(documents(spark, enumerate(originals + copies))), *PASSAGE)
+    assert len(found) >= 90
+    assert all(source == doc_id - 100 and end - first >= 95 for doc_id, first, end, source, *_ in found)
+
+
 def test_a_repeat_whose_seeds_all_occur_first_in_shorter_matches(spark):
     passage = prose(60, "passage").split()
     halves = [" ".join(passage[:45]), " ".join(passage[15:])]
@@ -123,7 +131,7 @@ def test_no_documents_give_no_rows(no_docs):
 
 def test_seeds_longer_than_a_passage_are_refused():
     with pytest.raises(ValueError, match="long enough"):
-        PassageRules(min_words=20)
+        PassageRules(min_words=20, seed_words=8, seed_window=16)
 
 
 def test_the_sample_corpus(spark, sample_dir):
