@@ -40,6 +40,11 @@ class PassageRules:
         """The windows of k-mers that lie wholly in the shortest passage."""
         return self.min_words - self.seed_words - self.seed_window + 2
 
+    @property
+    def margin(self) -> int:
+        """How far an alignment can reach beyond the outermost seeds of its chain."""
+        return 2 * self.min_words
+
 
 class Passage(NamedTuple):
     """Words of a document that an earlier one also holds. Ends are exclusive."""

@@ -108,7 +108,7 @@ def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     def chain(doc_id: int, flat_anchors: np.ndarray) -> dict:
         table, chains = flat_anchors.reshape(-1, 3), []
         for source_id, matches in chains_of(table[table[:, 0] != doc_id], rules):
-            offset, end = max(0, matches[0].source_start - rules.min_words), matches[-1].source_end + rules.min_words
+            offset, end = max(0, matches[0].source_start - rules.margin), matches[-1].source_end + rules.margin
             chains.append((source_id, offset - offset % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, matches))
         return {"doc_id": doc_id, "repeated": np.unique(table[:, 1]).astype(np.int32), "chains": chains}
 
