@@ -146,11 +146,10 @@ def _point_distances(origins: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The score of each wanted pair, else NaN. Unlike BLAS, ``einsum`` gives equal vectors exactly equal scores."""
-    if wanted.mean() > _DENSE_SHARE:
-        return np.where(wanted, np.einsum("qd,vd->qv", queries, vectors), np.nan)
-    scores = np.full(wanted.shape, np.nan)
-    for row in np.flatnonzero(wanted.any(axis=1)):
+    """The scores of at least the wanted pairs, else NaN. Unlike BLAS, ``einsum`` scores equal vectors exactly alike."""
+    scores, takes_all = np.full(wanted.shape, np.nan), wanted.mean(axis=1) > _DENSE_SHARE
+    scores[takes_all] = np.einsum("qd,vd->qv", queries[takes_all], vectors)
+    for row in np.flatnonzero(wanted.any(axis=1) & ~takes_all):
         scores[row, wanted[row]] = np.einsum("d,vd->v", queries[row], vectors[wanted[row]])
     return scores
 
