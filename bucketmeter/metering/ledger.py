@@ -75,7 +75,7 @@ def catch_up(
     usage = interval_usage(filed_on(logs, log_days), workspaces, ranges, intervals, strict)
     events = to_billing_events(sku_quantities(usage.join(pending, list(WORK_ITEM), "left_semi")))
     new_events = without_ids_of(events, ledger.read(first for first, _ in spans))
-    return ledger.append(as_published(new_events, clock)).select(*EVENTS.schema.names)
+    return ledger.read_paths(ledger.append(as_published(new_events, clock))).select(*EVENTS.schema.names)
 
 
 def restate(ledger: Ledger, events: DataFrame, clock: Moment) -> DataFrame:

@@ -60,7 +60,12 @@ class VersionedTable:
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Other partitions are not even listed."""
         wanted = self._current if partitions is None else {str(partition) for partition in partitions}
-        return self._read(name for part in sorted(wanted) for name in self._current.get(part, ()))
+        return self.read_paths(name for part in sorted(wanted) for name in self._current.get(part, ()))
+
+    def read_paths(self, names: Iterable[str]) -> DataFrame:
+        """The rows of some folders or files, named by their paths within the table."""
+        paths = [f"{self._folder.path}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
     def files(self, partition: Any) -> dict[str, int]:
         """The size of each data file that a reader of the partition opens, by its path within the table."""
@@ -70,8 +75,8 @@ class VersionedTable:
             for file, size in self._folder.data_files(name).items()
         }
 
-    def append(self, rows: DataFrame, apart: Column | None = None, **notes: Any) -> DataFrame:
-        """Add ``rows`` and record ``notes``, both or neither, and return the rows as stored.
+    def append(self, rows: DataFrame, apart: Column | None = None, **notes: Any) -> list[str]:
+        """Add ``rows`` and record ``notes``, both or neither, and return the paths of just these rows.
 
         Rows that differ in the number ``apart`` go to different files. A partition that earlier appends have left
         in more than ``MAX_FOLDERS`` folders is compacted before it gets another.
@@ -79,7 +84,7 @@ class VersionedTable:
         written = self._write(rows, apart)
         self.compact(part for part in written if sum(map(_is_folder, self._current.get(part, ()))) > MAX_FOLDERS)
         self._commit({part: [*self._current.get(part, ()), *names] for part, names in written.items()}, notes)
-        return self._read(chain(*written.values()))
+        return list(chain(*written.values()))
 
     def replace(self, rows: DataFrame, emptied: Iterable[str] = (), **notes: Any) -> None:
         """Make ``rows`` the whole content of the partitions they belong in and of those in ``emptied``."""
@@ -99,7 +104,7 @@ class VersionedTable:
         # Merged files compress better, so they are planned at twice the size. Another pass takes any that fall short.
         counts = {part: max(1, sum(map(sizes[part].get, names)) // (2 * file_bytes)) for part, names in small.items()}
         count = F.from_json(F.lit(json.dumps(counts)), "map<string, int>")[F.coalesce("part", F.lit(_NULL_PARTITION))]
-        rows = self._read(chain(*small.values())).select("*", self.partition)
+        rows = self.read_paths(chain(*small.values())).select("*", self.partition)
         number = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), count)
         merged = self._store(rows.repartition(sum(counts.values()), "part", number), ["part"])
         large = {part: sorted(sizes[part].keys() - names) for part, names in small.items()}
@@ -121,10 +126,6 @@ class VersionedTable:
         writes = [PurePosixPath(name) for name in self._folder.list() if name.startswith("write-")]
         return [f"{self._folder.path}/{path}" for write in writes for path in unused(write)]
 
-    def _read(self, names: Iterable[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in names]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
-
     def _write(self, rows: DataFrame, apart: Column | None = None) -> dict[str, list[str]]:
         levels = {"part": self.partition} | ({} if apart is None else {"apart": apart})
         # Rebalancing gathers a small partition into one file and splits a large one over several tasks.

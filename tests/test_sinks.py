@@ -106,7 +106,8 @@ def test_many_small_appends_leave_few_live_folders(spark, tmp_path):
 def test_compaction_keeps_every_row_and_large_file_even_across_a_stop(spark, tmp_path):
     table, limit = open_table(spark, tmp_path), 20_000
     values = spark.range(6_000).selectExpr("nullif(int(id % 2), 0) AS day", "sha2(string(id div 4), 256) AS value")
-    untouched = table.append(values.where("day = 1").union(frame(spark, COLUMNS, [(2, "a")]))).inputFiles()
+    table.append(values.where("day = 1").union(frame(spark, COLUMNS, [(2, "a")])))
+    untouched = table.read().inputFiles()
     table.append(values, apart=F.ascii("value"))
     before = rows(table.read())
     with mock.patch.object(Journal, "commit", side_effect=ConnectionError("stopped")), pytest.raises(ConnectionError):
