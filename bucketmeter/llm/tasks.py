@@ -20,6 +20,7 @@ from bucketmeter.session import shared_folder
 Batches = Iterable[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 2 << 20
 _ROWS_PER_SLICE = 512
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
@@ -41,8 +42,13 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a step that is defined in this package."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow`` for a step that is defined in this package.
+
+    A batch is held several times over outside the JVM's heap. So unless the session limits its bytes, this does.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(2 * _SLICE_BYTES)))
     return rows.mapInArrow(step, schema)
 
 
