@@ -16,6 +16,7 @@ from xxhash import xxh64_digest
 
 from bucketmeter.llm.components import label_components, smallest_linked
 from bucketmeter.llm.documents import document_key, plain_documents, spare_name
+from bucketmeter.llm.skew import salted_join
 from bucketmeter.llm.tasks import Batches, map_batches, map_rows
 from bucketmeter.operators.joins import spread_join
 from bucketmeter.session import materialize
@@ -100,7 +101,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_size: int =
     cells = materialize(cells)
 
     blocks = (
-        members.join(cells.where("blocks > 1"), ["segment", "value"], "left")
+        salted_join(members, cells.where("blocks > 1"), cells.drop("blocks"), "left")
         .groupBy("segment", "value", F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1))").alias("block"))
         .agg(F.collect_list("fingerprint"))
     )

@@ -7,8 +7,8 @@
    to say where a match lies. The windows where that is possible are hashed whole and joined in the same way, so no
    exact repeat is ever missed.
 
-A very common seed or source is a hot key only in joins of a flat table with one row per key. Adaptive execution
-splits those. What is gathered for one document is bounded by its own length.
+Seeds and excerpts are counted before they are joined, and the very common ones are salted by their count. What is
+gathered for one document is bounded by its own length.
 """
 
 from functools import partial
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bucketmeter.llm.documents import attach, plain_documents, screen, spare_name
 from bucketmeter.llm.passages import Passage, PassageRules, align_document, chains_of, seeds_of
+from bucketmeter.llm.skew import salted_join
 from bucketmeter.llm.tasks import map_rows
 from bucketmeter.session import materialize, materialize_as_table
 
@@ -98,8 +99,10 @@ def _anchors(seeded: DataFrame) -> DataFrame:
         F.expr("min_by(position, if(earlier = 0, doc_id, NULL)) AS source_position"),
         F.expr("max(earlier) + 1 AS most_uses"),
         F.expr("count_if(earlier = 0) AS holders"),
+        F.expr("count(*) AS count"),
     )
-    return seeds.join(materialize_as_table(by_seed.where("holders > 1").drop("holders")).hint("merge"), "seed")
+    shared = materialize_as_table(by_seed.where("holders > 1").drop("holders"))
+    return salted_join(seeds, shared.drop("count"), shared.select("seed", "count"))
 
 
 def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
@@ -123,16 +126,17 @@ def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's ``chains`` with their ``excerpt``. A source is split once, however many chains lead to it."""
     requests, place = chains.select("doc_id", F.inline("chains")), ["source_id", "offset", "end"]
-    wanted = requests.groupBy("source_id").agg(F.collect_set(F.struct("offset", "end")).alias("ranges"))
+    places = materialize_as_table(requests.groupBy(*place).count())
+    wanted = places.groupBy("source_id").agg(F.collect_list(F.struct("offset", "end")).alias("ranges"))
     excerpts = (
-        _screened(texts, requests.select("source_id"))
+        _screened(texts, places.select("source_id"))
         .join(wanted.hint("merge"), F.col("doc_id") == F.col("source_id"))
         .select("source_id", "ranges", F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"))
         .select("source_id", "words", F.inline("ranges"))
         .selectExpr(*place, "binary(array_join(slice(words, offset + 1, end - offset), ' ')) AS excerpt")
     )
     complete = F.collect_list(F.struct("source_id", "matches", "offset", "excerpt")).alias("chains")
-    return requests.join(excerpts.hint("merge"), place).groupBy("doc_id").agg(complete)
+    return salted_join(requests, excerpts, places).groupBy("doc_id").agg(complete)
 
 
 def _equal_windows(windows: DataFrame, rules: PassageRules) -> DataFrame:
