@@ -30,6 +30,8 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     document, the best predecessor is a prefix maximum over where the finished matches end in the source.
     """
     matches = sorted(matches)
+    if len(matches) == 1:
+        return [matches]
     source_ends = sorted({match.source_end for match in matches})
     unfinished = sorted(range(len(matches)), key=lambda index: matches[index].end, reverse=True)
     finished, scores, previous = _FenwickMaximum(len(source_ends)), [], []
@@ -82,6 +84,16 @@ def align_chain(chain: Sequence[Match], words: Sequence, source: Sequence, simil
         yield current
 
 
+def reach_of(chain: Sequence[Match], source_words: int) -> tuple[int, int]:
+    """The start and end of the words that aligning the chain can depend on.
+
+    An alignment that takes two words for each of the source's has long fallen below the drop-off.
+    """
+    start = min(match.start - 2 * match.source_start for match in chain)
+    end = max(match.start + 2 * (source_words - match.source_start) for match in chain)
+    return max(0, start - DROP_OFF), max(end, chain[-1].end) + DROP_OFF
+
+
 def is_similar(match: Match, similarity: float) -> bool:
     """Whether at least that share of the longer side needs no edit."""
     length = max(match.end - match.start, match.source_end - match.source_start)

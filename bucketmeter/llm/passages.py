@@ -4,14 +4,18 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from bucketmeter.llm.chaining import Match, align_chain, collinear_chains, is_similar
+from bucketmeter.llm.chaining import Match, align_chain, collinear_chains, is_similar, reach_of
 
 _POSITION_BITS = 2**32 - 1
+# Excerpts start and end at multiples of this, so that the many copies of a passage ask for the same one.
+_EXCERPT_GRID = 32
 
 
 @dataclass(frozen=True)
@@ -64,39 +68,81 @@ def seeds_of(text: bytes, rules: PassageRules) -> dict[str, np.ndarray]:
     return _as_seeds(positions, kmers[positions])
 
 
-def chains_of(anchors: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, list[Match]]]:
-    """The source and matches of every chain among a document's rows of source id, position and source position."""
+def chains_of(anchors: np.ndarray, rules: PassageRules) -> list[tuple[int, int, int, bytes]]:
+    """Every chain among a document's rows of source id, position and source position, by the excerpt that it needs.
+
+    Gives the excerpt's source id, offset and end, and packed rows of chain number, start, end and source start.
+    """
+    by_excerpt = defaultdict(list)
     for source_id, matches in _merge_anchors(anchors.tolist(), rules).items():
-        for chain in collinear_chains(matches):
-            yield source_id, chain
+        for number, chain in enumerate(collinear_chains(matches)):
+            offset, end = max(0, chain[0].source_start - rules.margin), chain[-1].source_end + rules.margin
+            excerpt = source_id, offset - offset % _EXCERPT_GRID, end + -end % _EXCERPT_GRID
+            by_excerpt[excerpt] += [(number, *match[:3]) for match in chain]
+    return [(*excerpt, np.array(rows, np.int32).tobytes()) for excerpt, rows in by_excerpt.items()]
 
 
 def align_document(text: bytes, chains: Iterable[dict], repeated: Sequence[int], rules: PassageRules) -> dict:
     """The ``passages`` along a document's chains and, as seeds, the whole windows that still have to be looked up.
 
-    A chain has its ``source_id`` and ``matches``, and an ``excerpt`` of the source from word ``offset`` on. A window
-    stays open if all its seeds are at ``repeated`` positions, but it equals none of the excerpts.
+    ``chains`` has each ``excerpt`` of a ``source_id`` from word ``offset`` on, with the ``matches`` that lead to it. A
+    window stays open if all its seeds are at ``repeated`` positions, but it equals none of the excerpts.
     """
     words = text.lower().split()
     hashes = _word_hashes(words)
     is_open = _all_set(np.isin(_winnow(hashes, rules)[1], repeated), rules.seed_choices)
     found = []
-    for chain in chains:
-        source, offset = chain["excerpt"].lower().split(), chain["offset"]
-        matches = [Match(start, end, first - offset, last - offset) for start, end, first, last, _ in chain["matches"]]
-        source_hashes = _word_hashes(source)
-        exact = [run for match in matches for run in _exact_runs(match, hashes, source_hashes, rules.min_words)]
-        for run in exact:
-            is_open[run.start : run.end - rules.min_words + 1] = False
-        for match in [*align_chain(matches, words, source, rules.similarity), *exact]:
-            if match.end - match.start >= rules.min_words and is_similar(match, rules.similarity):
-                start, end, first, last, edits = match
-                found.append(Passage(chain["source_id"], start, end, first + offset, last + offset, edits))
+    for group in chains:
+        source, offset = group["excerpt"].lower().split(), group["offset"]
+        for start, end, first, last, edits in _alignments(_unpack(group), words, hashes, source, rules):
+            found.append(Passage(group["source_id"], start, end, first + offset, last + offset, edits))
+            if not edits:
+                is_open[start : end - rules.min_words + 1] = False
     positions = np.flatnonzero(is_open)
     windows = _kmer_hashes(hashes, rules.min_words)[positions] if len(positions) else positions
     return {"passages": _fewest_covering(found), **_as_seeds(positions, windows)}
 
 
+def _unpack(group: dict) -> Iterator[list[Match]]:
+    """The chains that ``chains_of`` packed for one excerpt, with source positions counted within it."""
+    rows = (np.frombuffer(group["matches"], np.int32).reshape(-1, 4) - (0, 0, 0, group["offset"])).tolist()
+    for _, chain in groupby(rows, itemgetter(0)):
+        yield [Match(start, end, first, first + end - start) for _, start, end, first in chain]
+
+
+def _alignments(
+    chains: Iterable[list[Match]], words: list[bytes], hashes: np.ndarray, source: list[bytes], rules: PassageRules
+) -> Iterator[Match]:
+    """The passages along all chains to one source. A stretch that recurs, as in a periodic text, is aligned once."""
+    source_hashes, known = _word_hashes(source), {}
+    for chain in chains:
+        low, high = reach_of(chain, len(source))
+        matches = [Match(start - low, end - low, first, last) for start, end, first, last, _ in chain]
+        key = xxh3_64_intdigest(hashes[low:high].tobytes()), *matches
+        if key not in known:
+            known[key] = _accepted(matches, words[low:high], source, rules)
+            for match in matches:
+                known[key] += _exact_runs(match, hashes[low:high], source_hashes, rules.min_words)
+        for start, end, first, last, edits in known[key]:
+            yield Match(start + low, end + low, first, last, edits)
+
+
+def _accepted(chain: list[Match], words: Sequence, source: Sequence, rules: PassageRules) -> list[Match]:
+    """The alignments along a chain that count as passages.
+
+    A chain can run from one copy of a passage into the next, so the matches that it leaves over are tried alone.
+    """
+    found = [
+        match
+        for match in align_chain(chain, words, source, rules.similarity)
+        if match.end - match.start >= rules.min_words and is_similar(match, rules.similarity)
+    ]
+    for match in chain if len(chain) > 1 else ():
+        if not any(one.start <= match.start and match.end <= one.end for one in found):
+            found += _accepted([match], words, source, rules)
+    return found
+
+
 def _merge_anchors(anchors: list[list[int]], rules: PassageRules) -> dict[int, list[Match]]:
     """By source, one match for each run of consecutive seeds on a diagonal."""
     by_source = defaultdict(list)

@@ -26,11 +26,7 @@ from bucketmeter.session import materialize, materialize_as_table
 DEFAULT_RULES = PassageRules()
 
 _SEEDS = "position array<int>, seed array<long>, earlier array<int>"
-_CHAINS = "chains array<struct<source_id: long, offset: int, end: int, matches: array<array<int>>>>"
-# Excerpts start and end at multiples of this, so that the many copies of a passage ask for the same one.
-_EXCERPT_GRID = 32
-# A text that goes round in circles would give a chain per word. Later uses of a seed are left to the whole windows.
-_CHAINED_USES = 3
+_CHAINS = "chains array<struct<source_id: long, offset: int, end: int, matches: binary>>"
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES) -> DataFrame:
@@ -91,13 +87,12 @@ def remove_repeated_passages(
 
 
 def _anchors(seeded: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that documents share, with the place of its first and its ``most_uses`` in a text."""
+    """Each occurrence of a seed that documents share, with the place of its first."""
     arrays = ["position", "seed", "earlier"]
     seeds = seeded.select(*seeded.drop(*arrays).columns, F.inline(F.arrays_zip(*arrays)))
     by_seed = seeds.groupBy("seed").agg(
         F.expr("min(doc_id) AS source_id"),
         F.expr("min_by(position, if(earlier = 0, doc_id, NULL)) AS source_position"),
-        F.expr("max(earlier) + 1 AS most_uses"),
         F.expr("count_if(earlier = 0) AS holders"),
         F.expr("count(*) AS count"),
     )
@@ -109,15 +104,12 @@ def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents that have ``repeated`` seeds, with the positions of those and their ``chains``."""
 
     def chain(doc_id: int, flat_anchors: np.ndarray) -> dict:
-        table, chains = flat_anchors.reshape(-1, 3), []
-        for source_id, matches in chains_of(table[table[:, 0] != doc_id], rules):
-            offset, end = max(0, matches[0].source_start - rules.margin), matches[-1].source_end + rules.margin
-            chains.append((source_id, offset - offset % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, matches))
+        table = flat_anchors.reshape(-1, 3)
+        chains = chains_of(table[table[:, 0] != doc_id], rules)
         return {"doc_id": doc_id, "repeated": np.unique(table[:, 1]).astype(np.int32), "chains": chains}
 
     # An anchor that points into its own document starts no chain, and only marks its position as repeated.
-    repeated = anchors.where(f"doc_id != source_id OR earlier > 0 OR most_uses > {_CHAINED_USES}")
-    repeated = repeated.withColumn("source_id", F.expr(f"if(earlier < {_CHAINED_USES}, source_id, doc_id)"))
+    repeated = anchors.where("doc_id != source_id OR earlier > 0")
     flat = F.flatten(F.collect_list(F.array("source_id", "position", "source_position"))).alias("anchors")
     by_document = repeated.groupBy("doc_id").agg(flat)
     return map_rows(by_document, chain, ["doc_id", "anchors"], f"doc_id long, repeated array<int>, {_CHAINS}")

@@ -96,6 +96,17 @@ def test_a_repeat_whose_seeds_all_occur_first_in_shorter_matches(spark):
     assert rows(find_repeated_passages(documents(spark, enumerate(texts))), *PASSAGE) == [(5, 9, 69, 2, 0, 60, 0)]
 
 
+@pytest.mark.parametrize("between", [0, 40, 400])
+def test_every_copy_of_an_edited_passage_in_one_text_is_cut(spark, between):
+    # The edited copies are made up for the test.
+    passage, fillers = prose(60, "passage"), [prose(between, number) for number in range(10)]
+    copies = " ".join(f"{edited(passage, {30: 'other'})} {filler}" for filler in fillers)
+    cut = remove_repeated_passages(documents(spark, [(1, passage), (2, copies)]), report_column="report")
+    first, second = cut.orderBy("doc_id").collect()
+    assert first.text == passage
+    assert (second.report.removed_words, second.text.split()) == (600, " ".join(fillers).split())
+
+
 def test_patchwork_and_periodic_texts_lose_every_exact_repeat_and_nothing_unfounded(spark, many_partitions):
     draw, rules = random.Random(7), PassageRules(min_words=20, seed_words=4, seed_window=6)
     patches = [*(prose(draw.randint(3, 15), n) for n in range(12)), "ha " * 25, "a b c " * 6]
