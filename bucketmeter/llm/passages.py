@@ -86,11 +86,14 @@ def align_document(text: bytes, chains: Iterable[dict], repeated: Sequence[int],
     """The ``passages`` along a document's chains and, as seeds, the whole windows that still have to be looked up.
 
     ``chains`` has each ``excerpt`` of a ``source_id`` from word ``offset`` on, with the ``matches`` that lead to it. A
-    window stays open if all its seeds are at ``repeated`` positions, but it equals none of the excerpts.
+    window stays open if all its seeds are at ``repeated`` positions, but it equals none of the excerpts. The seeds at
+    those positions come back as ``shared``, for ``stretches_of``.
     """
     words = text.lower().split()
     hashes = _word_hashes(words)
-    is_open = _all_set(np.isin(_winnow(hashes, rules)[1], repeated), rules.seed_choices)
+    kmers, chosen = _winnow(hashes, rules)
+    is_repeated = np.isin(chosen, repeated)
+    is_open = _all_set(is_repeated, rules.seed_choices)
     found = []
     for group in chains:
         source, offset = group["excerpt"].lower().split(), group["offset"]
@@ -100,7 +103,48 @@ def align_document(text: bytes, chains: Iterable[dict], repeated: Sequence[int],
                 is_open[start : end - rules.min_words + 1] = False
     positions = np.flatnonzero(is_open)
     windows = _kmer_hashes(hashes, rules.min_words)[positions] if len(positions) else positions
-    return {"passages": _fewest_covering(found), **_as_seeds(positions, windows)}
+    passages = _fewest_covering(found)
+    shared = _shared_seeds(np.unique(chosen[is_repeated]), kmers, passages, rules)
+    return {"passages": passages, "shared": shared, **_as_seeds(positions, windows)}
+
+
+def stretches_of(shared: np.ndarray, rules: PassageRules) -> dict:
+    """The distinct ``stretches`` from one seed to another nearby, among a text's flat rows of ``shared`` seeds.
+
+    A stretch has its seeds, the extent of the repeated words around it and the positions of its two ends: those of
+    its first use, and those of all uses that hold an uncovered seed.
+    """
+    rows, found = sorted(set(map(tuple, shared.reshape(-1, 5).tolist()))), {}
+    for index, (start, first_seed, is_uncovered, run_start, _) in enumerate(rows):
+        seeds = (first_seed,)
+        for end, seed, uncovered, _, run_end in rows[index + 1 : index + 1 + rules.min_words]:
+            if end - start > rules.min_words or seed == first_seed:
+                break
+            is_uncovered |= uncovered
+            if seed not in seeds:
+                seeds += (seed,)
+                _, open_ends = found.setdefault((seeds, run_end - run_start), ([start, end], []))
+                if is_uncovered:
+                    open_ends += start, end
+    return {"stretches": [(*stretch, *uses) for stretch, uses in found.items()]}
+
+
+def _shared_seeds(positions: np.ndarray, kmers: np.ndarray, passages: list[Passage], rules: PassageRules) -> dict:
+    """Each seed, the unbroken run of seeds near it, and whether it is ``uncovered`` or ``wanted`` by one that is."""
+    is_covered = np.zeros(len(kmers) + rules.seed_words, bool)
+    for passage in passages:
+        is_covered[passage.first_word : passage.end_word] = True
+    uncovered = ~_all_set(is_covered, rules.seed_words)[positions]
+    low, high, left = positions - rules.min_words, positions + rules.min_words, positions[uncovered]
+    runs = np.cumsum(np.diff(positions, prepend=0) > rules.seed_window)
+    return {
+        "position": positions.astype(np.int32),
+        "seed": kmers[positions],
+        "uncovered": uncovered.astype(np.int8),
+        "wanted": (left.searchsorted(low) < left.searchsorted(high, "right")).astype(np.int8),
+        "run_start": np.maximum(positions[runs.searchsorted(runs)], low).astype(np.int32),
+        "run_end": np.minimum(positions[runs.searchsorted(runs, "right") - 1], high).astype(np.int32),
+    }
 
 
 def _unpack(group: dict) -> Iterator[list[Match]]:

@@ -18,7 +18,7 @@ def hot_keys(counts: DataFrame, most: int = MAX_HOT_KEYS) -> DataFrame:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, counts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table with one row per key onto distinct ``rows``, so that no task gets all rows of a frequent key.
+    """Join a table with few rows per key onto distinct ``rows``, so that no task gets all rows of a frequent key.
 
     ``counts`` has the key columns and each key's ``count`` among ``rows``. It is read twice, so it should be stored.
     It only steers the spreading: a key that it lacks is still joined. Only the table rows of ``hot_keys`` are copied.

@@ -3,9 +3,10 @@
 1. Every document gives winnowed word k-mers as seeds (Schleimer, Wilkerson and Aiken, 2003).
 2. Each seed is joined with its first occurrence only, so a passage in n documents gives n - 1 links, not n².
 3. A document's anchors are chained per source, and each chain is aligned with an excerpt of its source.
-4. A repeat can slip through if its seeds first occur in other, shorter matches, or recur too often within one text
-   to say where a match lies. The windows where that is possible are hashed whole and joined in the same way, so no
-   exact repeat is ever missed.
+4. A repeat can slip through if its seeds first occur in other, shorter matches. The windows where that is possible
+   are hashed whole and joined in the same way, so no exact repeat is ever missed.
+5. For edited repeats of that kind, each stretch of shared seeds that is still uncovered is compared with all distinct
+   stretches between the same two seeds. It is aligned with the earlier holders of every maximal set of its seeds.
 
 Seeds and excerpts are counted before they are joined, and the very common ones are salted by their count. What is
 gathered for one document is bounded by its own length.
@@ -14,11 +15,12 @@ gathered for one document is bounded by its own length.
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bucketmeter.functions.planning import once
 from bucketmeter.llm.documents import attach, plain_documents, screen, spare_name
-from bucketmeter.llm.passages import Passage, PassageRules, align_document, chains_of, seeds_of
+from bucketmeter.llm.passages import Passage, PassageRules, align_document, chains_of, seeds_of, stretches_of
 from bucketmeter.llm.skew import salted_join
 from bucketmeter.llm.tasks import map_rows
 from bucketmeter.session import materialize, materialize_as_table
@@ -27,6 +29,11 @@ DEFAULT_RULES = PassageRules()
 
 _SEEDS = "position array<int>, seed array<long>, earlier array<int>"
 _CHAINS = "chains array<struct<source_id: long, offset: int, end: int, matches: binary>>"
+_SHARED = (
+    "shared struct<position: array<int>, seed: array<long>, uncovered: array<byte>, wanted: array<byte>, "
+    "run_start: array<int>, run_end: array<int>>"
+)
+_STRETCHES = "stretches array<struct<seeds: array<long>, extent: int, ends: array<int>, open_ends: array<int>>>"
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES) -> DataFrame:
@@ -41,19 +48,12 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES)
     """
     texts = plain_documents(docs).dropna()
     seeds = materialize(map_rows(texts.drop("doc_key"), partial(seeds_of, rules=rules), ["text"], _SEEDS))
-    chains = materialize(_chains(_anchors(seeds), rules))
-    work = (
-        _screened(texts, chains.select("doc_id"))
-        .join(chains.drop("chains").hint("merge"), "doc_id")
-        .join(_with_excerpts(chains, texts).hint("merge"), "doc_id", "left")
-        .withColumn("chains", F.coalesce("chains", F.array()))
-    )
-    align, outputs = partial(align_document, rules=rules), f"passages array<array<long>>, {_SEEDS}"
-    aligned = materialize(map_rows(work, align, ["text", "chains", "repeated"], outputs))
+    aligned = materialize(_aligned(_anchors(seeds).where("doc_id != source_id OR earlier > 0"), texts, rules))
+    further = _aligned(_further_anchors(_stretches(aligned, rules)), texts, rules)
 
     fields = [F.col("passage")[index].alias(name) for index, name in enumerate(Passage._fields)]
-    passages = aligned.withColumn("passage", F.explode("passages")).select("doc_key", "doc_id", *fields)
-    return passages.unionByName(_equal_windows(aligned.drop("passages"), rules)).distinct()
+    passages = aligned.union(further).withColumn("passage", F.explode("passages")).select("doc_key", "doc_id", *fields)
+    return _outermost(passages.unionByName(_equal_windows(aligned.drop("passages", "shared"), rules)))
 
 
 def remove_repeated_passages(
@@ -100,6 +100,64 @@ def _anchors(seeded: DataFrame) -> DataFrame:
     return salted_join(seeds, shared.drop("count"), shared.select("seed", "count"))
 
 
+def _aligned(anchors: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """What ``align_document`` gives for each document that has anchors."""
+    chains = materialize(_chains(anchors, rules))
+    work = (
+        _screened(texts, chains.select("doc_id"))
+        .join(chains.drop("chains").hint("merge"), "doc_id")
+        .join(_with_excerpts(chains, texts).hint("merge"), "doc_id", "left")
+        .withColumn("chains", F.coalesce("chains", F.array()))
+    )
+    align, outputs = partial(align_document, rules=rules), f"passages array<array<long>>, {_SHARED}, {_SEEDS}"
+    return map_rows(work, align, ["text", "chains", "repeated"], outputs)
+
+
+def _stretches(aligned: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches of all documents, covered or not, that are made of seeds which an uncovered stretch has."""
+    shared = aligned.select("doc_key", "doc_id", "shared.*")
+    shared = shared.select("doc_key", "doc_id", F.inline(F.arrays_zip(*shared.columns[2:])))
+    wanted = screen(shared, F.xxhash64("seed"), shared.where("wanted = 1").select(F.xxhash64("seed")))
+    flat = F.flatten(F.collect_list(F.array("position", "seed", "uncovered", "run_start", "run_end")))
+    by_document = wanted.groupBy("doc_key", "doc_id").agg(flat.alias("shared"))
+    found = map_rows(by_document, partial(stretches_of, rules=rules), ["shared"], _STRETCHES)
+    keys = {"stretch": F.xxhash64("seeds"), "pair": F.expr("xxhash64(seeds[0], element_at(seeds, -1))")}
+    return materialize_as_table(found.select("doc_id", F.inline("stretches")).withColumns(keys))
+
+
+def _further_anchors(stretches: DataFrame) -> DataFrame:
+    """Anchors from the ends of each uncovered stretch to the earlier holders of every maximal set of its seeds.
+
+    Of the holders of one set, each counts that has more repeated words around it than all before it.
+    """
+    uncovered = stretches.where("size(open_ends) > 0")
+    asked = uncovered.groupBy("pair", "stretch", "seeds").agg(F.max("doc_id").alias("last"), F.expr("count(*) count"))
+    asked = materialize_as_table(asked)
+    first = F.min(F.struct(F.col("doc_id").alias("id"), "ends")).alias("source")
+    held = stretches.groupBy("pair", F.col("seeds").alias("held"), "extent").agg(first)
+    within = "forall(one.common, seed -> array_contains(other.common, seed))"
+
+    def unbeaten(beats: str) -> Column:
+        return F.expr(f"filter(partners, one -> NOT exists(partners, other -> {beats} AND {within}))")
+
+    partners = (
+        salted_join(held, asked.drop("count"), materialize_as_table(stretches.groupBy("pair").count()))
+        .where("source.id < last")
+        .groupBy("stretch", F.array_intersect("seeds", "held").alias("common"), "extent")
+        .agg(F.min("source").alias("source"))
+        .groupBy("stretch")
+        .agg(F.collect_list(F.struct("source", "common", "extent")).alias("partners"))
+        .withColumn("partners", unbeaten("other.source < one.source AND other.extent >= one.extent"))
+    )
+    return (
+        salted_join(uncovered.select("doc_id", "stretch", "open_ends"), partners, asked.select("stretch", "count"))
+        .withColumn("partners", once(F.expr("filter(partners, one -> one.source.id < doc_id)")))
+        .select("doc_id", "open_ends", F.inline(unbeaten("size(other.common) > size(one.common)")))
+        .select("doc_id", "source", F.posexplode("open_ends").alias("index", "position"))
+        .selectExpr("doc_id", "position", "source.id AS source_id", "source.ends[index % 2] AS source_position")
+    )
+
+
 def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents that have ``repeated`` seeds, with the positions of those and their ``chains``."""
 
@@ -109,9 +167,8 @@ def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
         return {"doc_id": doc_id, "repeated": np.unique(table[:, 1]).astype(np.int32), "chains": chains}
 
     # An anchor that points into its own document starts no chain, and only marks its position as repeated.
-    repeated = anchors.where("doc_id != source_id OR earlier > 0")
     flat = F.flatten(F.collect_list(F.array("source_id", "position", "source_position"))).alias("anchors")
-    by_document = repeated.groupBy("doc_id").agg(flat)
+    by_document = anchors.groupBy("doc_id").agg(flat)
     return map_rows(by_document, chain, ["doc_id", "anchors"], f"doc_id long, repeated array<int>, {_CHAINS}")
 
 
@@ -155,5 +212,12 @@ def _equal_windows(windows: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other of their document. They cover the same words as all do."""
+    in_order = Window.partitionBy("doc_key").orderBy("first_word", F.desc("end_word"), "edits", *Passage._fields)
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("end_word > nvl(reached, 0)").drop("reached")
+
+
 def _screened(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return screen(texts, F.xxhash64("doc_id"), ids.select(F.xxhash64(ids[0])))

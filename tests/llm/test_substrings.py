@@ -96,6 +96,26 @@ def test_a_repeat_whose_seeds_all_occur_first_in_shorter_matches(spark):
     assert rows(find_repeated_passages(documents(spark, enumerate(texts))), *PASSAGE) == [(5, 9, 69, 2, 0, 60, 0)]
 
 
+def test_an_edited_repeat_whose_seeds_all_occur_first_in_shorter_matches(spark):
+    # The edited copies are made up for the test.
+    texts, expected = [], []
+    for place in range(5, 55):
+        passage = prose(60, f"passage {place}")
+        halves = [" ".join(passage.split()[:45]), " ".join(passage.split()[15:])]
+        expected.append((len(texts) + 5, 9, 69, len(texts) + 2, 0, 60, 1))
+        texts += [*halves, passage, *halves, f"{prose(9, place)} {edited(passage, {place: 'new'})} {prose(9, -place)}"]
+    assert rows(find_repeated_passages(documents(spark, enumerate(texts))), *PASSAGE) == expected
+
+
+def test_edited_passages_made_of_frequent_lines_are_found(spark):
+    # The lines and the edited copies are made up for the test.
+    draw, lines = random.Random(3), [prose(12, number) for number in range(14)]
+    originals = [" ".join(draw.sample(lines, 6)) for _ in range(400)]
+    copies = [edited(text, {36: "other"}) for text in originals[-40:]]
+    found = rows(find_repeated_passages(documents(spark, enumerate(originals + copies))), *PASSAGE)
+    assert covered_words(found) >= {(doc_id, place) for doc_id in range(400, 440) for place in range(72)}
+
+
 @pytest.mark.parametrize("between", [0, 40, 400])
 def test_every_copy_of_an_edited_passage_in_one_text_is_cut(spark, between):
     # The edited copies are made up for the test.
