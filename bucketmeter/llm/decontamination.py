@@ -58,19 +58,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DE
     """One row per document and benchmark item that overlap.
 
     ``first_word`` and ``end_word`` bound the verified seeds in the document, and ``hits`` counts them. A passage
-    that several items share is verified once, under the smallest ``item_id``.
+    that several items share is verified once, and reported for each of them.
     """
-    item_seeds = _with_seeds(benchmark.select(F.col("item_id").cast("long"), "text"), seeds)
-    needed = F.least(F.size("words"), F.lit(seeds.window - seeds.substitutions)).alias("needed")
-    index = item_seeds.groupBy(F.col("seed").alias("item_seed"), _context(seeds).alias("item_words"), needed)
-    index = materialize_as_table(index.agg(F.min("item_id").alias("item_id")))
-    index_bytes = index.count() * 8 * (seeds.reach + seeds.window + len(index.columns) + 3)
-
-    doc_seeds = _with_seeds(plain_documents(docs), seeds)
-    hits = screen(doc_seeds, F.col("seed"), index.select("item_seed")).withColumn("words", _context(seeds))
-    paired = lookup_join(hits, index, index_bytes, F.col("seed") == F.col("item_seed"), "inner")
+    contexts = _item_contexts(benchmark, seeds)
+    items = materialize_as_table(contexts.select(F.col("context").alias("item_context"), "item_id").distinct())
+    items_bytes = items.count() * 8 * (len(items.columns) + 3)
+    hits = _verified_hits(docs, contexts, seeds)
     return (
-        paired.where(_best_agreement(seeds) >= F.col("needed"))
+        lookup_join(hits, items, items_bytes, F.col("context") == F.col("item_context"), "inner")
         .groupBy("doc_key", "doc_id", "item_id")
         .agg(
             F.min("position").alias("first_word"),
@@ -85,8 +80,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
     Words are runs of letters and digits, in lower case, and texts count whole. An item with too few words for a
     window must occur entirely, and one shorter than every mask is too short to be evidence. Null and empty texts
-    overlap nothing. Rows with a missing or repeated id are judged by their own text, repeated items count once,
-    and with no items everything is clean. Other columns are ignored.
+    overlap nothing. Rows with a missing or repeated id are judged by their own text, repeated items count once
+    for each id, and with no items everything is clean. Other columns are ignored.
     """
     judged = plain_documents(docs).drop("text").join(_overlaps_by_document(docs, benchmark, seeds), "doc_key", "left")
     return judged.selectExpr("doc_id", "overlaps IS NOT NULL AS contaminated", "nvl(overlaps, array()) AS overlaps")
@@ -95,7 +90,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, unchanged and with all their columns."""
     finding = spare_name(docs, "finding")
-    contaminated = materialize(find_overlaps(docs, benchmark, seeds).select("doc_key").distinct())
+    hits = _verified_hits(docs, _item_contexts(benchmark, seeds), seeds)
+    contaminated = materialize(hits.select("doc_key").distinct())
     return attach(docs, contaminated, finding).where(F.col(finding).isNull()).drop(finding)
 
 
@@ -104,6 +100,27 @@ def _overlaps_by_document(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSe
     return find_overlaps(docs, benchmark, seeds).groupBy("doc_key").agg(overlaps.alias("overlaps"))
 
 
+def _item_contexts(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each item's seeds with the words around them. Items that agree in both have the same ``context``."""
+    item_seeds = _with_seeds(benchmark.select(F.col("item_id").cast("long"), "text"), seeds)
+    needed = F.least(F.size("words"), F.lit(seeds.window - seeds.substitutions)).alias("needed")
+    rows = item_seeds.select("item_id", F.col("seed").alias("item_seed"), _context(seeds).alias("item_words"), needed)
+    # The hash skips nulls, which say where the item ends.
+    words = F.transform("item_words", lambda word: F.coalesce(word, F.lit(0)))
+    return rows.withColumn("context", F.xxhash64("item_seed", words, "needed"))
+
+
+def _verified_hits(docs: DataFrame, contexts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """One row per seed of a document and distinct ``context`` that its surroundings agree with."""
+    index = materialize_as_table(contexts.drop("item_id").distinct())
+    index_bytes = index.count() * 8 * (seeds.reach + seeds.window + len(index.columns) + 3)
+
+    doc_seeds = _with_seeds(plain_documents(docs), seeds)
+    hits = screen(doc_seeds, F.col("seed"), index.select("item_seed")).withColumn("words", _context(seeds))
+    paired = lookup_join(hits, index, index_bytes, F.col("seed") == F.col("item_seed"), "inner")
+    return paired.where(_best_agreement(seeds) >= F.col("needed"))
+
+
 def _with_seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """One row per ``position`` and mask that fits there, with the mask's ``span``, the ``seed`` and all ``words``."""
     hashes = [

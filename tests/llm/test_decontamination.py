@@ -44,6 +44,13 @@ def test_texts_of_few_distinct_words_when_nothing_can_be_broadcast(spark, no_bro
     assert rows(found, "doc_id", "item_id") == expected
 
 
+def test_items_with_the_same_words_are_all_reported(spark):
+    item = prose(20, "item")
+    items = benchmark(spark, [(1, item), (2, item.upper()), (2, item), (3, prose(20, "another"))])
+    found = find_overlaps(documents(spark, [(7, f"before {item} after")]), items)
+    assert rows(found, "item_id", "first_word", "end_word", "hits") == [(1, 1, 21, 26), (2, 1, 21, 26)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask"):
         SpacedSeeds(masks=("111111",))
