@@ -14,8 +14,11 @@ from xxhash import xxh3_64_intdigest
 from bucketmeter.llm.chaining import Match, align_chain, collinear_chains, is_similar, reach_of
 
 _POSITION_BITS = 2**32 - 1
+_ROUNDING = 1e-9
 # Excerpts start and end at multiples of this, so that the many copies of a passage ask for the same one.
 _EXCERPT_GRID = 32
+# Bounds are computed for whole blocks of so many words, so that neighbouring chains share them.
+_BOUND_GRID = 256
 
 
 @dataclass(frozen=True)
@@ -158,9 +161,14 @@ def _alignments(
     chains: Iterable[list[Match]], words: list[bytes], hashes: np.ndarray, source: list[bytes], rules: PassageRules
 ) -> Iterator[Match]:
     """The passages along all chains to one source. A stretch that recurs, as in a periodic text, is aligned once."""
-    source_hashes, known = _word_hashes(source), {}
+    source_hashes, bounds, known = _word_hashes(source), {}, {}
     for chain in chains:
         low, high = reach_of(chain, len(source))
+        left, right = block = low - low % _BOUND_GRID, high + -high % _BOUND_GRID
+        if block not in bounds:
+            bounds[block] = _furthest_ends(hashes[left:right], source_hashes, rules)
+        if left + bounds[block].take(chain[-1].end - left, mode="clip") < chain[0].start:
+            continue
         matches = [Match(start - low, end - low, first, last) for start, end, first, last, _ in chain]
         key = xxh3_64_intdigest(hashes[low:high].tobytes()), *matches
         if key not in known:
@@ -171,6 +179,23 @@ def _alignments(
             yield Match(start + low, end + low, first, last, edits)
 
 
+def _furthest_ends(hashes: np.ndarray, source: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """For each position, a bound on the end of any passage that starts there or before; -1 if there can be none.
+
+    The source must hold the share ``similarity`` of a passage's words, and none of its own can match twice.
+    """
+    vocabulary, counts = np.unique(source, return_counts=True)
+    slots = vocabulary.searchsorted(hashes)
+    is_held = vocabulary.searchsorted(hashes, "right") > slots
+    surplus = np.append(0, np.cumsum(is_held - rules.similarity + _ROUNDING))
+    ends = len(hashes) - np.maximum.accumulate(surplus[::-1]).searchsorted(surplus)
+    starts = np.arange(len(ends))
+    ends = np.maximum.accumulate(np.where(ends - starts >= rules.min_words, ends, -1))
+    uses = np.bincount(slots[is_held & (ends > starts)[:-1]], minlength=len(counts))
+    is_enough = np.minimum(uses, counts).sum() + _ROUNDING >= rules.similarity * rules.min_words
+    return np.where(is_enough, ends, -1)
+
+
 def _accepted(chain: list[Match], words: Sequence, source: Sequence, rules: PassageRules) -> list[Match]:
     """The alignments along a chain that count as passages.
 
