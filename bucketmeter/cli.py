@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from bucketmeter.metering.cycles import Cycles
 from bucketmeter.metering.runs import Locations, Status
-from bucketmeter.metering.service import run_cycle, serve
+from bucketmeter.metering.service import run_cycle
 from bucketmeter.periods import parse_allowance, parse_interval, utc
 from bucketmeter.plans.catalog import JOBS, STREAMS
 from bucketmeter.session import build_session, scratch_path
@@ -48,15 +48,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _meter(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.clock and not options.once:
-        raise ValueError("--clock needs --once")
+    if not options.once:
+        raise ValueError("meter needs --once: schedule such runs, or meter continuously with 'stream service'")
     locations, settings = _from_options(Locations, options), _from_options(Settings, options)
     progress = options.progress or scratch_path(spark, "progress")
     cycles = Cycles(spark, progress, options.interval, options.backfill, settings.allowance, options.republish)
-    if options.once:
-        run_cycle(spark, cycles, locations, settings, options.clock)
-    else:
-        serve(spark, cycles, locations, settings)
+    run_cycle(spark, cycles, locations, settings, options.clock)
 
 
 def _job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,7 +123,7 @@ def _add_meter_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--interval", type=_interval, default="1d", help="such as 30s, 30m, 2h or 1d (default)")
     parser.add_argument("--backfill", type=int, default=3, help="intervals to go back at start-up (default 3)")
     parser.add_argument("--republish", action="store_true", help="send backfilled events again, under the same ids")
-    parser.add_argument("--once", action="store_true", help="run one cycle and exit")
+    parser.add_argument("--once", action="store_true", help="run one cycle and exit (required)")
     parser.add_argument("--clock", type=utc, help="with --once: the ISO time of the run (default now)")
     _add_settings(parser)
 

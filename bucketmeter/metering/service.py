@@ -1,20 +1,14 @@
-"""The metering service: one cycle, or one after another as intervals fall due."""
+"""The metering service: one cycle per run, for a scheduler to repeat."""
 
-import logging
-from datetime import UTC, datetime, timedelta
-from time import sleep
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from bucketmeter.metering.cycles import Cycles
-from bucketmeter.metering.runs import Locations, Status, run_metering
-from bucketmeter.periods import Intervals, Moment, next_due_time
+from bucketmeter.metering.runs import Locations, run_metering
+from bucketmeter.periods import Intervals, Moment
 from bucketmeter.settings import Settings
 
-logger = logging.getLogger(__name__)
-
-RETRY_AFTER = timedelta(minutes=10)
-
 
 def now() -> datetime:
     """The wall clock, which nothing outside this module reads."""
@@ -30,18 +24,3 @@ def run_cycle(
         run_metering(spark, locations, due.start, time, due.length, settings, cycles.republish)
 
     cycles.run(clock or now(), bill)
-
-
-def serve(spark: SparkSession, cycles: Cycles, locations: Locations, settings: Settings) -> None:
-    """Run a cycle whenever an interval falls due, until one fails in a way that a retry cannot mend."""
-    while True:
-        started = now()
-        try:
-            run_cycle(spark, cycles, locations, settings, started)
-            wake_up = next_due_time(started, cycles.interval, cycles.allowance)
-        except Exception as error:
-            if Status.of(error) is Status.PERMANENT_FAILURE:
-                raise
-            logger.exception("the cycle failed and will be tried again")
-            wake_up = now() + RETRY_AFTER
-        sleep(max((wake_up - now()).total_seconds(), 0))

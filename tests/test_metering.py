@@ -255,23 +255,23 @@ class TestRuns:
         with mock.patch.object(RecordTarget, "append", unreachable):
             assert self.meter(spark, locations, "--once") == 1
 
-    def test_the_service_retries_after_ten_minutes_and_stops_on_a_permanent_failure(self, spark, locations):
-        now, outcomes = [utc("2025-01-01T12:00")], [None, ConnectionError(), None, ValueError()]
-
-        def sleep(seconds):
-            now[0] += seconds / 3_600 * HOUR
-
-        with (
-            mock.patch.object(service, "now", lambda: now[0]),
-            mock.patch.object(service, "sleep", sleep),
-            mock.patch.object(service, "run_metering", side_effect=outcomes) as run,
-        ):
+    def test_metering_without_once_is_refused(self, spark, locations, caplog):
+        with mock.patch.object(service, "run_metering", side_effect=ValueError()) as run:
             assert self.meter(spark, locations) == 2
+        assert not run.called and "stream service" in caplog.text
+
+    def test_scheduled_runs_take_up_a_failed_cycle_and_report_a_permanent_failure(self, spark, locations, tmp_path):
+        clocks = "01-01T12:00:00", "01-02T03:00:01", "01-02T03:10:01", "01-03T03:00:01"
+        meter = partial(self.meter, spark, locations, "--once", f"--progress={tmp_path}/progress")
+        outcomes = [None, ConnectionError(), None, ValueError()]
+        with mock.patch.object(service, "run_metering", side_effect=outcomes) as run:
+            assert [meter(f"--clock=2025-{clock}") for clock in clocks] == [0, 1, 0, 2]
+        # Every run is a restart, and so goes back three intervals.
         assert [f"{call.args[2]:%m-%d} at {call.args[3]:%m-%d %X}" for call in run.call_args_list] == [
             "12-29 at 01-01 12:00:00",
-            "01-01 at 01-02 03:00:01",
-            "01-01 at 01-02 03:10:01",
-            "01-02 at 01-03 03:00:01",
+            "12-30 at 01-02 03:00:01",
+            "12-30 at 01-02 03:10:01",
+            "12-31 at 01-03 03:00:01",
         ]
 
     def test_a_job_takes_its_options_from_the_command_line(self, spark, awkward_dir, tmp_path):
