@@ -1,12 +1,14 @@
 """Writing tables out in the file layouts that the sources read, for archives, hand-overs and replays."""
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bucketmeter.filesystem import Folder
+from bucketmeter.periods import HOUR, SECOND
 from bucketmeter.sources.listings import (
     ACCESS_POINT_RESPONSE,
     CSV_OPTIONS,
@@ -14,6 +16,7 @@ from bucketmeter.sources.listings import (
     check_listing_format,
     flatten_listing,
 )
+from bucketmeter.sources.log_folders import BUNDLE_SUFFIX, STAMPED_LINE_SQL
 
 _MICROSECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -39,18 +42,25 @@ def write_log_folders(lines: DataFrame, root: str) -> None:
             _merge_folder(tree, f"{incoming}/{written}", written.removeprefix("log_date=").replace("-", "/"))
 
 
-def replay_log_deliveries(lines: DataFrame, root: str) -> None:
-    """Like ``write_log_folders``, with a file per delivery, dated ``delivered_at`` rounded up to milliseconds."""
+def replay_log_deliveries(lines: DataFrame, root: str, span: timedelta = 6 * HOUR, file_lines: int = 100_000) -> None:
+    """Like ``write_log_folders``, but ``stream_log_lines`` gives each line back with its own ``delivered_at``.
+
+    The deliveries of one ``span`` to one folder share bundles of at most ``file_lines`` lines. Every file costs the
+    writer and the stream several calls to the file system, so their number must not follow that of the deliveries.
+    """
     tree, incoming = Folder(lines.sparkSession, root), f"_incoming/{uuid.uuid4().hex}"
-    timed = lines.selectExpr("line", "concat(log_date, '.', (unix_micros(delivered_at) + 999) div 1000) AS delivery")
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    timed.repartition(tasks, "delivery").write.partitionBy("delivery").text(f"{tree.path}/{incoming}")
+    micros = "unix_micros(delivered_at)"
+    span_start = f"({micros} - pmod({micros}, {span // SECOND} * 1000000L)) div 1000"
+    stamped = lines.selectExpr(STAMPED_LINE_SQL, f"concat(log_date, '.', {span_start}) AS bundle")
+    writer = stamped.hint("rebalance", "bundle").write.option("maxRecordsPerFile", file_lines)
+    writer.partitionBy("bundle").text(f"{tree.path}/{incoming}")
     for written in tree.list(incoming):
-        day, _, millis = written.removeprefix("delivery=").replace("-", "/").partition(".")
+        day, _, millis = written.removeprefix("bundle=").partition(".")
+        folder = day.replace("-", "/")
         for file in tree.data_files(f"{incoming}/{written}"):
             tree.set_time(f"{incoming}/{written}/{file}", int(millis))
-            tree.make(day)
-            tree.move(f"{incoming}/{written}/{file}", f"{day}/{millis}-{file}")
+            tree.make(folder)
+            tree.move(f"{incoming}/{written}/{file}", f"{folder}/{millis}_{file}{BUNDLE_SUFFIX}")
 
 
 def export_access_points(pages: DataFrame, path: str) -> None:

@@ -1,10 +1,15 @@
-"""Reading delivered log files, which lie in one ``yyyy/MM/dd`` folder per day."""
+"""Reading delivered log files, which lie in one ``yyyy/MM/dd`` folder per day.
+
+A file is one delivery, and its modification time says when that was. Only a *bundle* holds many: each of its lines
+follows its delivery time in microseconds and a space. A bundle is dated, and its name starts, with a time in
+milliseconds that none of its deliveries precedes.
+"""
 
 import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketmeter.filesystem import Folder
@@ -18,6 +23,12 @@ LOG_LINES = struct_of(line=TEXT, log_date=DATE)
 # The date of the folder that the file being read lies in.
 LOG_DATE_SQL = "try_cast(replace(left(substring_index(_metadata.file_path, '/', -4), 10), '/', '-') AS date) log_date"
 
+BUNDLE_SUFFIX = ".log-bundle"
+_IN_BUNDLE = f"endswith(_metadata.file_name, '{BUNDLE_SUFFIX}')"
+# A line as a bundle holds it, and the line as it was logged, from a file of either kind.
+STAMPED_LINE_SQL = "concat_ws(' ', string(unix_micros(delivered_at)), nvl(line, '')) AS value"
+LINE_SQL = f"if({_IN_BUNDLE}, string(substr(binary(value), instr(value, ' ') + 1)), value) AS line"
+
 
 def day_folders(spark: SparkSession, root: str, first: date, last: date = date.max) -> dict[date, str]:
     """The paths of the day folders that exist from ``first`` to ``last``. No day folder is opened for this."""
@@ -37,7 +48,7 @@ def scan_log_days(spark: SparkSession, root: str, first: date, last: date = date
     paths = list(day_folders(spark, root, first, last).values())
     if not paths:
         return empty_frame(spark, LOG_LINES)
-    return spark.read.text(paths).select(F.expr("value AS line"), F.expr(LOG_DATE_SQL))
+    return spark.read.text(paths).select(F.expr(LINE_SQL), F.expr(LOG_DATE_SQL))
 
 
 def read_period(
@@ -50,7 +61,7 @@ def read_period(
 
 
 def stream_log_lines(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """The lines of log files as they arrive, with ``log_date`` and the file's time as ``delivered_at``.
+    """The lines of log files as they arrive, with their ``log_file``, ``log_date`` and ``delivered_at``.
 
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
     """
@@ -59,14 +70,26 @@ def stream_log_lines(spark: SparkSession, root: str, **options: str) -> DataFram
         raise FileNotFoundError(f"the log root {root} does not exist")
     days = "/".join("[0-9]" * digits for digits in (4, 2, 2))
     files = spark.readStream.options(**options).text(f"{root.rstrip('/')}/{days}")
+    stamp = "timestamp_micros(bigint(substring_index(value, ' ', 1)))"
     return files.select(
         F.expr("_metadata.file_name AS log_file"),
         F.expr(LOG_DATE_SQL),
-        F.expr("_metadata.file_modification_time AS delivered_at"),
-        F.expr("value AS line"),
+        F.expr(f"if({_IN_BUNDLE}, {stamp}, _metadata.file_modification_time) AS delivered_at"),
+        F.expr(LINE_SQL),
     )
 
 
+def complete_before(logs: DataFrame) -> Column:
+    """The time before which a stream has seen every delivery, once it has come to this row.
+
+    That is the row's ``delivered_at``. But bundles overlap in time, so their rows only vouch for the bundle's date.
+    """
+    if "log_file" not in logs.columns:
+        return F.col("delivered_at")
+    dated = "timestamp_millis(try_cast(substring_index(log_file, '_', 1) AS bigint))"
+    return F.expr(f"if(endswith(log_file, '{BUNDLE_SUFFIX}'), {dated}, delivered_at)")
+
+
 def _folder_day(path: str) -> date | None:
     try:
         return date.fromisoformat(path.replace("/", "-"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bucketmeter.filesystem import Folder
 from bucketmeter.functions.times import log_time_sql
 from bucketmeter.schemas import LOG_TABLE
-from bucketmeter.sources.log_folders import LOG_DATE_SQL, scan_log_days
+from bucketmeter.sources.log_folders import LINE_SQL, LOG_DATE_SQL, scan_log_days
 from bucketmeter.sources.log_lines import parse_access_logs, parsing_query
 
 # Folders before this day are not part of the Parquet copy, unless another day is given.
@@ -83,7 +83,7 @@ def define_live_log_table(spark: SparkSession, name: str, root: str, first_day:
     table, root = _identifier(name), Folder(spark, root).qualified()
     depth = len(re.findall("[^/]+", root))
     lines = f"""
-        SELECT value AS line, {LOG_DATE_SQL}
+        SELECT {LINE_SQL}, {LOG_DATE_SQL}
         FROM text.`{root.replace("`", "``")}` WITH (recursiveFileLookup = 'true')
         WHERE _metadata.file_path RLIKE '^([^/]+/+){{{depth}}}[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[^/]+$'
     """

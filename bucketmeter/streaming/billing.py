@@ -18,6 +18,7 @@ from bucketmeter.settings import DEFAULTS, Settings
 from bucketmeter.sinks.targets import RecordTarget
 from bucketmeter.sinks.versioned import VersionedTable
 from bucketmeter.sources.dated_exports import Roster
+from bucketmeter.sources.log_folders import complete_before
 from bucketmeter.streaming.runtime import StreamOptions
 
 OPEN_USAGE = struct_of(
@@ -43,7 +44,7 @@ def stream_billing_events(
 ) -> StreamingQuery:
     """Publish each interval's events once, when deliveries or the end of input have passed its due time.
 
-    The log records must be in order of ``delivered_at``; those delivered after the due time are dropped. Each
+    Records, or their bundles, must come in order of delivery; those delivered after the due time are dropped. Each
     batch is added up by folder, and only when an interval is due is it matched to the workspaces of that moment,
     so a tenant who has just joined pays for the whole interval. Idle workspaces get events only with ``bill_idle``.
     The sums of open intervals lie beside the checkpoint, and are dropped from there once they are published.
@@ -54,7 +55,7 @@ def stream_billing_events(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id > state.notes.get("batch_id", -1):
             with cached(batch):
-                clock = batch.selectExpr("unix_micros(max(delivered_at))").first()[0]
+                clock = batch.selectExpr("unix_micros(max(complete_before))").first()[0]
                 placed = with_due_time(assign_intervals(batch, intervals, settings.strict), settings.allowance)
                 sums = condense(placed.where("delivered_at <= due_time"), ranges)
                 state.append(sums, batch_id=batch_id, clock=max(clock or 0, state.notes.get("clock", 0)))
@@ -74,8 +75,8 @@ def stream_billing_events(
             state.forget([day for day in state.partitions if day < str(run.end.date())], published=published)
 
     # Spark cannot prune columns across foreachBatch, so the unused ones are dropped here.
-    writer = logs.select(*BILLED_FIELDS, "log_date", "delivered_at").writeStream.foreachBatch(process)
-    return options.start(spark, writer, "events", at_end=publish_due)
+    used = logs.select(*BILLED_FIELDS, "log_date", "delivered_at", complete_before(logs).alias("complete_before"))
+    return options.start(spark, used.writeStream.foreachBatch(process), "events", at_end=publish_due)
 
 
 def open_usage(spark: SparkSession, options: StreamOptions) -> VersionedTable:

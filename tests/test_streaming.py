@@ -21,6 +21,7 @@ from bucketmeter.sinks.exports import replay_log_deliveries
 from bucketmeter.sinks.journal import Journal
 from bucketmeter.sinks.targets import RecordTarget
 from bucketmeter.sources.dated_exports import DatedExports, current_roster
+from bucketmeter.sources.log_folders import scan_log_days, stream_log_lines
 from bucketmeter.sources.log_lines import parse_access_logs
 from bucketmeter.sources.tables import Tables
 from bucketmeter.streaming.alerts import egress_alerts, missing_sample_alerts, write_alerts, write_workspace_alerts
@@ -126,6 +127,34 @@ def test_a_tenant_who_joins_pays_for_the_whole_open_day(spark, tmp_path):
     assert rows(target.read(spark), "workspace", "quantity") == [("new&longer", 1), ("new&longer", 2)]
 
 
+def test_many_deliveries_share_few_files_and_keep_their_own_times(spark, tmp_path):
+    # The malformed lines are made up for the test.
+    root, table, texts = str(tmp_path / "logs"), str(tmp_path / "table"), ["", " 12 é\t東 ", "34 junk"] * 40
+    deliveries = [
+        {"log_file": "file", "log_date": date(2025, 3, 5), "delivered_at": DUE + number * SECOND / 7, "line": text}
+        for number, text in enumerate(texts)
+    ]
+    lines, kept = frame(spark, schemas.RAW_LOGS, deliveries), ("line", "log_date", "delivered_at")
+    replay_log_deliveries(lines, root)
+    assert len(list(Path(root).glob("2025/03/05/[!.]*"))) == 1
+    await_all(streams.ingest(spark, root, table, StreamOptions(str(tmp_path / "checkpoint"), once=True)))
+    assert rows(quarantined_lines(spark, table), *kept) == rows(lines, *kept)
+    assert rows(scan_log_days(spark, root, date.min)) == rows(lines, "line", "log_date")
+
+
+def test_a_day_stays_open_until_all_bundles_around_its_due_time_are_read(spark, tmp_path):
+    root, target = str(tmp_path / "logs"), RecordTarget(str(tmp_path / "events"), schemas.EVENTS)
+    lines = frame(spark, schemas.RAW_LOGS, [raw_line(request(delivered_at=DUE + late)) for late in (0 * HOUR, HOUR)])
+    for file_lines in (2, 2, 1):
+        replay_log_deliveries(lines, root, file_lines=file_lines)
+    options = StreamOptions(str(tmp_path / "checkpoint"), once=True, batch_bytes=1, until=DUE)
+    logs = parse_access_logs(stream_log_lines(spark, root, **options.source_options))
+    roster = current_roster(lambda: workspaces(spark, "ws"))
+    query = stream_billing_events(logs, roster, ranges(spark), TWO_DAYS, target, options)
+    assert query.lastProgress["batchId"] == 3
+    assert rows(target.read(spark), "workspace", "quantity") == [("ws", 3), ("ws", 3)]
+
+
 def test_the_running_service_meters_a_new_tenant_and_feeds_corrections(spark, tmp_path):
     data_dir, target = write_tables(tmp_path / "data", ip_ranges=RANGES), str(tmp_path / "out")
     logs, snapshots = tmp_path / "logs/2025/03/05", DatedExports(spark, str(tmp_path / "snapshots"))
