@@ -45,11 +45,18 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: Str
     """``mapInArrow`` for a step that is defined in this package.
 
     A batch is held several times over outside the JVM's heap. So unless the session limits its bytes, this does.
+    The worker outlives its task, so afterwards it hands the memory that the step has freed back to the system.
     """
+
+    def step_and_release(batches: Batches) -> Batches:
+        yield from step(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     spark = rows.sparkSession
     ship_package(spark)
     spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(2 * _SLICE_BYTES)))
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(step_and_release, schema)
 
 
 def map_rows(rows: DataFrame, compute: Callable[..., dict], inputs: Sequence[str], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -50,7 +51,8 @@ class Encoder:
         self._model = self._tokenizer.model
         self._spelling = _model_spelling(self._tokenizer)
         self._plain_word = re.compile(f" [{''.join(map(chr, self._spelling)).strip()}]+" if self._spelling else "(?!)")
-        self._known: dict[bytes, bytes] = {}
+        # These stay in the worker beside the executor's heap. As Python objects they would take far more room.
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         trial = "  a ".join([*added, _TRIAL_TEXT])
@@ -66,27 +68,40 @@ class Encoder:
         return flat_values(pa.array(encoded, pa.large_binary()), np.uint32)
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # Frequent words turn up early, so it is the latest ones that make room.
-        for _ in range(len(self._known) - _REMEMBERED_WORDS):
-            self._known.popitem()
         content, text_bounds = flat_values(texts, np.uint8)
         word_bounds = _word_bounds(content, text_bounds)
         words = binary_array(content, word_bounds).dictionary_encode()
-        known = self._known.get
-        encoded = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        ids, id_bounds = flat_values(pa.array(encoded, pa.large_binary()).take(words.indices), np.uint32)
+        ids, id_bounds = flat_values(self._encode_distinct(words.dictionary).take(words.indices), np.uint32)
         return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
 
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known_words, words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new_words = words.filter(is_new)
+        encoded = map(self._encode_word, new_words.to_numpy(zero_copy_only=False))
+        new_ids = pa.array(encoded, pa.large_binary())
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()).cast(pa.large_binary()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.append(known, np.flatnonzero(is_new)).argsort())
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        # Frequent words turn up early, so it is the latest ones that find no room.
+        room = _REMEMBERED_WORDS - len(self._known_words)
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _REMEMBERED_WORD_BYTES)[:room]
+        if len(kept):
+            self._known_words, self._known_ids = (
+                pa.concat_arrays([self._known_words, words.take(kept)]),
+                pa.concat_arrays([self._known_ids, ids.take(kept).cast(pa.binary())]),
+            )
+
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if self._plain_word.fullmatch(text):
             ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
         else:
             ids = self._ids_of(text)
-        encoded = array("I", ids).tobytes()
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            self._known[word] = encoded
-        return encoded
+        return array("I", ids).tobytes()
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -1,6 +1,7 @@
 """Running totals, screens, components and tokenizing."""
 
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -65,6 +66,22 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(request, kind):
     settings(max_examples=400, deadline=None, database=None)(given(st.lists(st.none() | TEXTS, max_size=5))(check))()
 
 
+def test_remembered_words_take_little_more_room_than_their_letters_and_ids(byte_tokenizer):
+    encoder, words = Encoder(Path(byte_tokenizer).read_text()), 20_000
+    text = " ".join(f"w{number}" for number in range(words))
+    arrow_before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(pa.array([text]), 7)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_before
+    finally:
+        tracemalloc.stop()
+    assert held < 50 * words
+    partly_known = f"new {text} words"
+    expected = Tokenizer.from_file(byte_tokenizer).encode(partly_known, add_special_tokens=False).ids
+    assert ids_by_text(encoder, [partly_known]) == [[*expected, 7]]
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(byte_tokenizer):
     tokenizer = Tokenizer.from_file(byte_tokenizer)
     tokenizer.add_tokens(["ice cream"])
