@@ -12,6 +12,9 @@ DROP_OFF = 24
 # The longest gap that a passage may span between two of a chain's matches.
 LONGEST_GAP = 24
 
+# An edit advances by a word at most, so it lowers an alignment's score by at least this much.
+_LEAST_LOSS = EDIT_COST - 1
+
 
 class Match(NamedTuple):
     """Words of a document that equal words of a source, but for so many insertions, deletions and substitutions."""
@@ -103,26 +106,44 @@ def is_similar(match: Match, similarity: float) -> bool:
 def _extend(words: Sequence, source: Sequence, path: range, source_path: range) -> tuple[int, int, int]:
     """The words, source words and edits of the best alignment along two paths (Zhang et al., 2000).
 
-    For each number of edits, ``front`` holds how far every diagonal that is still promising has come.
+    For each number of edits, ``front`` holds how far every diagonal that is still promising has come. A diagonal
+    is not, if it could not beat the best alignment even by matching all the words that are left.
     """
+    start, source_start, step = path.start, source_path.start, path.step
+    length, source_length = len(path), len(source_path)
     best, best_score, front, edits = (0, 0, 0), 0.0, {0: 0}, 0
     while front:
         following: dict[int, int] = {}
+        cost = EDIT_COST * edits
         for diagonal, done in front.items():
-            limit = min(len(path), len(source_path) - diagonal)
-            while done < limit and words[path[done]] == source[source_path[done + diagonal]]:
-                done += 1
-            score = done + diagonal / 2 - EDIT_COST * edits
-            if done > limit or score < best_score - DROP_OFF:
+            limit = length if length < source_length - diagonal else source_length - diagonal
+            if done > limit:
                 continue
+            while done < limit and words[start + step * done] == source[source_start + step * (done + diagonal)]:
+                done += 1
+            score = done + diagonal / 2 - cost
             if score > best_score:
                 best, best_score = (done, done + diagonal, edits), score
-            for neighbour, reached in ((diagonal, done + 1), (diagonal - 1, done + 1), (diagonal + 1, done)):
-                following[neighbour] = max(reached, following.get(neighbour, 0))
+            if score < best_score - DROP_OFF or score + limit - done - _LEAST_LOSS <= best_score:
+                continue
+            if diagonal not in following or following[diagonal] <= done:
+                following[diagonal] = done + 1
+            if diagonal - 1 not in following or following[diagonal - 1] <= done:
+                following[diagonal - 1] = done + 1
+            if diagonal + 1 not in following or following[diagonal + 1] < done:
+                following[diagonal + 1] = done
+        if following and not edits and _part_ways(words, source, path[done:], source_path[done:]):
+            break
         front, edits = following, edits + 1
     return best
 
 
+def _part_ways(words: Sequence, source: Sequence, path: range, source_path: range) -> bool:
+    """Whether every alignment along the paths falls below the drop-off before it can match a word."""
+    reach = DROP_OFF // _LEAST_LOSS + 2
+    return {words[place] for place in path[:reach]}.isdisjoint([source[place] for place in source_path[:reach]])
+
+
 class _FenwickMaximum:
     """Prefix maxima of (score, item) over the positions from 1 to ``size``, whose values only ever rise."""
 

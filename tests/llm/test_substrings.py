@@ -1,7 +1,7 @@
 """Repeated passages against looking up every window, and chaining and alignment against their plain forms."""
 
 import random
-from collections import Counter
+from collections import Counter, UserList
 from itertools import pairwise
 
 import pytest
@@ -67,6 +67,20 @@ def test_an_alignment_needs_no_more_edits_than_it_reports(changes):
     assert found.start == 0 and found.end >= min(changes, default=80)
 
 
+@pytest.mark.parametrize("unrelated", [0, 100])
+def test_an_alignment_stops_where_the_source_ends_or_goes_its_own_way(unrelated):
+    class CountedWords(UserList):
+        reads = 0
+
+        def __getitem__(self, place):
+            self.reads += 1
+            return self.data[place]
+
+    words, source = CountedWords(range(200)), [*range(60), -1, -2, -3, *range(1000, 1000 + unrelated)]
+    assert list(align_chain([Match(0, 7, 0, 7)], words, source, 0.8)) == [Match(0, 60, 0, 60)]
+    assert words.reads <= 60 + 12
+
+
 def test_edited_passages_are_found_and_short_or_internal_ones_are_not(spark):
     passage, own = prose(200, "passage").split(), prose(60, "own")
     texts = [
